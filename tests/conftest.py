@@ -4,9 +4,11 @@ import os
 
 import pytest
 
+from tests.support import awkward, build, small_chain
+from tillroll.schemas import TABLE_SCHEMAS
 from tillroll.session import open_session
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support.compare")
 
 
 @pytest.fixture(scope="session")
@@ -25,10 +27,56 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_root():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_root():
+    """The sample chain of about fifteen branches."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_root():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def large_root():
+    """The sample chain of about 140 branches."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_root(tmp_path_factory):
+    """A tiny chain full of nulls, repeats, odd names and damaged files."""
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward.write_chain(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_root(tmp_path_factory):
+    """Every table, without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLE_SCHEMAS:
+        build.write_table(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(scope="session", params=["awkward_root", "sample_root"])
+def root(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def roots(tmp_path):
+    """The input root of a two-branch chain that has uploaded nothing yet, and an output root."""
+    small_chain.set_up(tmp_path / "in")
+    return str(tmp_path / "in"), str(tmp_path / "out")

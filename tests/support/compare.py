@@ -1,7 +1,9 @@
-"""Comparing results as bags of rows, and running the plain SQL statements in DuckDB."""
+"""Comparing results with the plain SQL statements, and reading what a job wrote."""
 
+import csv
 import math
 from pathlib import Path
+from urllib.parse import unquote
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -28,11 +30,43 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, root) -> None:
-    """Equal to the statement's result, in column names and in rows."""
+def assert_matches_sql(result: DataFrame, statement: str, root) -> int:
+    """Equal to the statement's result, in column names and in rows. Returns the row count."""
     expected = database(root).sql(statement)
     assert result.columns == list(expected.columns)
-    assert_same_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)
+
+
+def written_files(folder) -> dict[tuple, list[list[list[str]]]]:
+    """The rows of each CSV part file below ``folder``, by the values of its folder names."""
+    found = {}
+    for path in sorted(Path(folder).rglob("part-*")):
+        names = path.relative_to(folder).parts[:-1]
+        with path.open(newline="", encoding="utf-8") as file:
+            key = tuple(unquote(name.partition("=")[2]) for name in names)
+            found.setdefault(key, []).append(list(csv.reader(file)))
+    return found
+
+
+def written_tables(folder) -> dict[tuple, list[list[str]]]:
+    """``written_files`` with each folder's parts put together in order, under one header."""
+    tables = {}
+    for key, parts in written_files(folder).items():
+        assert all(part[0] == parts[0][0] for part in parts)
+        tables[key] = [parts[0][0], *(row for part in parts for row in part[1:])]
+    return tables
+
+
+def as_cells(row) -> list[str]:
+    """Values as a CSV file spells them."""
+    return ["" if value is None else str(value) for value in row]
+
+
+def file_stamps(folder) -> dict[Path, int]:
+    """When each file below ``folder`` was written, to show that a job left them alone."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
 def _in_order(rows) -> list[tuple]:

@@ -1,0 +1,24 @@
+"""Every query that has a plain SQL statement returns what that statement does."""
+
+from importlib import import_module
+
+import pytest
+
+from tests.support.compare import assert_matches_sql
+from tillroll.plain_sql import PACKAGES, statements
+
+STATED = [
+    pytest.param(getattr(import_module(f"tillroll.{package}.queries"), name), statement, id=name)
+    for package in PACKAGES
+    for name, statement in statements(package).items()
+]
+
+
+@pytest.mark.parametrize(("query", "statement"), STATED)
+def test_query_matches_its_statement(spark, awkward_root, query, statement):
+    assert assert_matches_sql(query(spark, awkward_root), statement, awkward_root) > 0
+
+
+@pytest.mark.parametrize(("query", "statement"), STATED)
+def test_query_matches_its_statement_without_rows(spark, empty_root, query, statement):
+    assert_matches_sql(query(spark, empty_root), statement, empty_root)

@@ -28,58 +28,78 @@ def dish_shares(lines: DataFrame, menu: DataFrame) -> DataFrame:
     per_item = totals_by_dish(lines.where("quanty > 0"), menu, [QUANTITY])
     dish = comparable_name("descript").alias("dish")
     sold = combine(per_item, ["branch", dish], [QUANTITY]).where("dish <> ''")
-    totals = sold.groupBy("branch").agg(F.sum("quantity").alias("all"))
-    share = "CAST(double(quantity) / all AS decimal(13,12)) AS share"
+    totals = sold.groupBy("branch").agg(F.sum("quantity").alias("whole"))
+    share = "CAST(double(quantity) / whole AS decimal(13,12)) AS share"
     return sold.join(totals, "branch").selectExpr("branch", "dish", share)
 
 
 def suggest_dishes(shares: DataFrame, menu: DataFrame, count: int = 5) -> DataFrame:
     """Each branch's ``count`` best proven dishes that were never on its menu, ``place`` from 1.
 
-    ``expected_share`` is the dish's mean share over the branch's peers, those without it counting
-    as 0. ``peers_selling`` of those ``peers`` sell it.
+    ``expected_share`` is the dish's mean share over the branch's ``peers``, of which
+    ``peers_selling`` sell it. The average branch counts as one more peer, so that a branch unlike
+    any other is offered what sells across the chain.
     """
     shares = materialize(shares)
     branches = shares.select("branch").distinct().count()
-    needed = max(2, math.ceil(PROVEN_SHARE * branches))
-    proven = materialize(shares.groupBy("dish").count().where(F.col("count") >= needed))
+    proven = materialize(
+        shares.groupBy("dish")
+        .agg(F.count("*").alias("sellers"), F.expr(f"double(sum(share)) / {branches} AS average"))
+        .where(F.col("sellers") >= max(2, math.ceil(PROVEN_SHARE * branches)))
+    )
     groups = min(MAX_PEER_GROUPS, math.isqrt(branches))
     members = materialize(cluster_branches(_profiles(shares, proven), groups).drop("profile"))
+    offered = F.collect_set(comparable_name("descript")).alias("offered")
 
-    rankings = (
-        shares.join(proven, "dish", "semi")
-        .join(members, "branch")
-        .groupBy("cluster", "dish")
-        .agg(F.expr("struct(-sum(share) AS rank, dish, count(*) AS peers_selling) AS entry"))
-        .groupBy("cluster")
-        .agg(F.array_sort(F.collect_list("entry")).alias("ranking"))
-        .join(members.groupBy("cluster").agg(F.expr("count(*) - 1 AS peers")), "cluster")
-    )
-    offered = menu.groupBy("branch").agg(F.collect_set(comparable_name("descript")).alias("offered"))
     # At most the whole menu is struck from a ranking, so nothing further down can make the list.
     contenders = f"slice(ranking, 1, size(offered) + {count})"
     best = f"slice(filter({contenders}, e -> NOT array_contains(offered, e.dish)), 1, {count})"
     return (
-        members.join(offered, "branch")
-        .join(rankings, "cluster")
-        .selectExpr("branch", "peers", f"posexplode({best}) AS (ahead, entry)")
+        members.join(menu.groupBy("branch").agg(offered), "branch")
+        .join(_rankings(shares, proven, members, groups), "cluster")
+        .selectExpr("branch", "members", f"posexplode({best}) AS (ahead, entry)")
         .selectExpr(
             "branch",
             "ahead + 1 AS place",
             "entry.dish",
-            "try_divide(double(-entry.rank), peers) AS expected_share",
+            "entry.shares / members AS expected_share",
+            "members - 1 AS peers",
             "entry.peers_selling",
-            "peers",
         )
     )
 
 
 def _profiles(shares: DataFrame, proven: DataFrame) -> DataFrame:
-    """Square roots of the shares of the proven dishes, so that best sellers don't drown the rest."""
+    """Square roots of the proven dishes' shares, so that best sellers don't drown the rest."""
     return (
-        shares.groupBy("branch")
-        .agg(F.expr("map_from_entries(collect_list(struct(dish, sqrt(share)))) AS roots"))
+        shares.join(proven.select("dish", "sellers"), "dish", "left")
+        .groupBy("branch")
+        .agg(F.expr("collect_list(IF(sellers > 0, struct(dish, sqrt(share)), NULL)) AS sold"))
         .withColumn("dishes", proven.agg(F.array_sort(F.collect_list("dish"))).scalar())
-        .selectExpr("branch", "transform(dishes, dish -> coalesce(roots[dish], 0)) AS profile")
+        .withColumn("zeros", F.expr("map_from_arrays(dishes, array_repeat(0D, size(dishes)))"))
+        .selectExpr(
+            "branch",
+            """map_values(map_zip_with(
+                zeros, map_from_entries(sold), (dish, zero, root) -> coalesce(root, zero)
+            )) AS profile""",
+        )
         .where("size(profile) > 0")
     )
+
+
+def _rankings(shares: DataFrame, proven: DataFrame, members: DataFrame, groups: int) -> DataFrame:
+    """Each peer group's number of ``members`` and its ``ranking`` of all proven dishes."""
+    in_group = (
+        shares.join(proven, "dish", "semi")
+        .join(members, "branch")
+        .groupBy("cluster", "dish")
+        .agg(F.sum("share").alias("own"), F.count("*").alias("selling"))
+    )
+    entry = "average + coalesce(own, 0) AS shares, dish, coalesce(selling, 0) AS peers_selling"
+    return (
+        proven.selectExpr("dish", "average", f"explode(sequence(0, {groups - 1})) AS cluster")
+        .join(in_group, ["cluster", "dish"], "left")
+        .groupBy("cluster")
+        .agg(F.expr(f"sort_array(collect_list(struct({entry})), false) AS ranking"))
+        .join(members.groupBy("cluster").agg(F.count("*").alias("members")), "cluster")
+    )

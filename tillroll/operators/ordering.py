@@ -90,15 +90,17 @@ def _number_copies(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], block_span: int
 ) -> DataFrame:
     """Number rows of which some repeat heavily: count the copies, then deal them out in runs."""
+    tasks = task_count(rows.sparkSession)
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     runs = (
         running_totals(distinct, by, order, _first="_copies")
         .withColumn("_last", F.expr("_first + _copies - 1"))
         .withColumn("_run", F.explode(F.expr(f"sequence(_first, _last, {block_span})")))
-        .repartitionByRange(task_count(rows.sparkSession), *by, "_run")
+        .repartition(tasks, *by, "_run")
     )
     numbers = F.expr(f"sequence(_run, least(_run + {block_span} - 1, _last))")
-    return runs.select(*rows.columns, F.explode(numbers).alias("row_no"))
+    numbered = runs.select(*rows.columns, F.explode(numbers).alias("row_no"))
+    return numbered.repartitionByRange(tasks, *by, "row_no")
 
 
 def _earlier(keys: Sequence[str], order: Sequence[str | Column]):

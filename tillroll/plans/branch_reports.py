@@ -9,7 +9,7 @@ from tillroll.plans.conversion import convert_files
 from tillroll.reports.layouts import ITEM_SALES_RC, REPORTED_KINDS
 from tillroll.reports.lookups import Lookups, branch_lookups
 from tillroll.reports.sales import all_reports
-from tillroll.reports.stored import control_totals, publish_reports
+from tillroll.reports.stored import control_totals, publish_per_export
 from tillroll.schemas import EXPORT, KINDS
 from tillroll.session import run_together
 from tillroll.sinks.outputs import Outputs
@@ -80,7 +80,7 @@ def build_exports(
                 kind: read_stored(spark, f"{scratch}/records/kind={kind.name}", kind.table_schema)
                 for kind in REPORTED_KINDS
             }
-            publish_reports(all_reports(tables, lookups), outputs, exports, keep_others)
+            publish_per_export(all_reports(tables, lookups), outputs, exports, keep_others)
 
     run_together(spark, [report, partial(convert_files, files, outputs, keep_others, encodings)])
 
@@ -105,7 +105,7 @@ def run_staged_reports(
             spark, [partial(branch_lookups, spark, input_root, outputs), *parsing]
         )
         reports = all_reports(dict(zip(REPORTED_KINDS, tables)), lookups)
-        publish_reports(reports, outputs, complete(gaps))
+        publish_per_export(reports, outputs, complete(gaps))
     return reports[ITEM_SALES_RC]
 
 

@@ -30,6 +30,14 @@ from tillroll.sources.inputs import read_loaded, read_table
 from tillroll.storage import checkpoint, materialize, partition_values
 
 
+def run_master_merge(
+    spark: SparkSession, input_root: str, output_root: str, run_date: date
+) -> DataFrame:
+    """Merge the reports of sales by menu group already stored under a run date into masters."""
+    roster = read_table(spark, input_root, "branches")
+    return merge_stored_reports(Outputs(output_root, run_date), roster)
+
+
 def merge_stored_reports(
     outputs: Outputs, roster: DataFrame, periods: Sequence[date] | None = None
 ) -> DataFrame:
@@ -100,7 +108,7 @@ def publish_master(
     # A rerun that can no longer publish some period replaces all masters of its run date.
     path = outputs.folder("masters", report.master_name)
     outdated = {*partition_values(rows.sparkSession, path, "period")} - {*map(str, published)}
-    folders = {"period": F.col("period")}
+    folders = {"period": "period"}
     write_csv(master, path, report.master_fields, folders, ["list_pos", "row_no"], not outdated)
     return status
 

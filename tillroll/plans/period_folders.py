@@ -31,8 +31,8 @@ def export_tables(spark: SparkSession, tables: Mapping[Kind, DataFrame], path: s
 
     def export(kind: Kind) -> None:
         rows = tables[kind].select(*EXPORT, "rec_no", *kind.columns)
-        folders = {"branch": F.col("branch"), "period": F.col("period"), "file": staged_name(kind)}
-        numbered = number_rows(rows, EXPORT, ["rec_no"])
+        numbered = number_rows(rows, EXPORT, ["rec_no"]).withColumn("file", staged_name(kind))
+        folders = {name: name for name in (*EXPORT, "file")}
         write_csv(numbered, path, (ROW_NO, *kind.fields), folders, ["row_no"], keep_others=True)
 
     run_together(spark, (partial(export, kind) for kind in tables))

@@ -46,16 +46,16 @@ def run_snapshots(
 ) -> DataFrame:
     """Write the snapshot of ``run_date``, or of every upload date; return all stored snapshots."""
     bills, centers = read_tables(spark, input_root, "sls", "revcent")
-    folders = {"output_name": F.expr(f"concat('{ITEM_SALES_RC.name}_', run_date, '.csv')")}
+    folders = {"run_date": "run_date", "output_name": "output_name"}
     if run_date is None:
         snapshots = center_snapshots(bills, centers)
-        folders = {"run_date": F.col("run_date"), **folders}
     else:
         snapshots = center_snapshots(bills.where(F.col("upload_date") <= run_date), centers)
-        snapshots = snapshots.where(F.col("run_date") == run_date)
+        snapshots = snapshots.where(F.col(folders.pop("run_date")) == run_date)
+    name = F.expr(f"concat('{ITEM_SALES_RC.name}_', run_date, '.csv')")
+    named = snapshots.repartitionByRange("run_date", *EXPORT).withColumn("output_name", name)
     path = Outputs(output_root, run_date).folder("snapshots")
-    spread = snapshots.repartitionByRange("run_date", *EXPORT)
-    write_csv(spread, path, _FIELDS, folders, _CENTER, keep_others=run_date is None)
+    write_csv(named, path, _FIELDS, folders, _CENTER, keep_others=run_date is None)
     return read_snapshots(spark, output_root)
 
 

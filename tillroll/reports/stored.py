@@ -1,4 +1,8 @@
-"""Reports as CSV, one folder per export: writing them and reading them back."""
+"""Reports as CSV: writing them and reading them back.
+
+A report lies in one folder per month. Where each branch is to have a file of its own, a month's
+folder has a subfolder for each branch.
+"""
 
 from collections.abc import Mapping
 from functools import partial
@@ -12,39 +16,55 @@ from tillroll.operators.joins import stack
 from tillroll.operators.ordering import number_rows
 from tillroll.reports.layouts import REPORTS, Report
 from tillroll.schemas import BINARY_FILE_SCHEMA, EXPORT
-from tillroll.session import run_together, task_count
-from tillroll.sinks.folders import read_csv, write_csv, write_headers
+from tillroll.session import run_together
+from tillroll.sinks.folders import read_csv, write_csv, write_csv_per_place
 from tillroll.sinks.outputs import Outputs
-from tillroll.storage import exists, no_rows
+from tillroll.storage import checkpoint, no_rows, partition_values
+
+_BY_MONTH = {"period": "period"}
 
 # The files have a Branch column, and Spark ignores case, so the folder needs another name.
-_FOLDER_SCHEMA = "branch_name string, period date"
+_BY_EXPORT = {**_BY_MONTH, "branch_name": "branch"}
 
 
-def publish_report(
-    report: Report,
-    rows: DataFrame,
-    outputs: Outputs,
-    exports: DataFrame | None = None,
-    keep_others: bool = False,
-) -> DataFrame:
-    """Write a report in its row order and return its rows, numbered if it is a detail report.
+def publish_report(report: Report, rows: DataFrame, outputs: Outputs) -> DataFrame:
+    """Write a report for all branches in a few large files, replacing the run's earlier ones.
 
-    What the run had written before is replaced; with ``keep_others``, only for the exports
-    written now. Each of ``exports`` gets a file even if it has no rows. A very long detail report
-    spans several part files, in order.
+    Each export's rows are together and in order. Returns them, numbered in a detail report.
     """
-    path = outputs.folder("reports", report.name)
-    folders = {"branch_name": F.col("branch"), "period": F.col("period")}
     if report.is_detail:
-        arranged, order = number_detail_rows(report, rows, EXPORT), ["row_no"]
+        rows, order = number_detail_rows(report, rows, ("period", "branch")), ["row_no"]
     else:
-        arranged, order = rows.repartition(task_count(rows.sparkSession), *EXPORT), report.order
-    write_csv(arranged, path, report.fields, folders, order, keep_others)
-    if exports is not None:
+        rows, order = checkpoint(rows.repartition(*EXPORT)), report.order
+    path = outputs.folder("reports", report.name)
+    write_csv(rows, path, report.fields, _BY_MONTH, ["branch", *order])
+    return rows.select(*EXPORT, *report.columns)
+
+
+def publish_per_export(
+    reports: Mapping[Report, DataFrame],
+    outputs: Outputs,
+    exports: DataFrame,
+    keep_others: bool = False,
+) -> None:
+    """Give each of ``exports`` its own file of each report, with only a header if it is empty.
+
+    What the run had written before is replaced; with ``keep_others``, only for these exports.
+    A very long detail report spans several part files, in order.
+    """
+
+    def publish(report: Report) -> None:
+        rows, path = reports[report], outputs.folder("reports", report.name)
+        layout = path, report.fields, _BY_EXPORT
+        if not report.is_detail:
+            write_csv_per_place(rows, exports, *layout, report.order, keep_others)
+            return
+        numbered = number_detail_rows(report, rows, ("period", "branch"))
+        write_csv(numbered, *layout, ["row_no"], keep_others)
         empty = exports.join(rows.select(*EXPORT).distinct(), list(EXPORT), "anti")
-        write_headers(empty, path, report.fields, folders)
-    return arranged.select(*EXPORT, *report.columns)
+        write_csv_per_place(numbered.limit(0), empty, *layout, [], keep_others=True)
+
+    run_together(exports.sparkSession, (partial(publish, report) for report in reports))
 
 
 def number_detail_rows(report: Report, rows: DataFrame, by: tuple[str, ...]) -> DataFrame:
@@ -54,32 +74,18 @@ def number_detail_rows(report: Report, rows: DataFrame, by: tuple[str, ...]) ->
     return number_rows(rows.select(*needed), by, report.order)
 
 
-def publish_reports(
-    reports: Mapping[Report, DataFrame],
-    outputs: Outputs,
-    exports: DataFrame,
-    keep_others: bool = False,
-) -> None:
-    """Write several reports side by side, as ``publish_report`` does."""
-    steps = (
-        partial(publish_report, report, rows, outputs, exports, keep_others)
-        for report, rows in reports.items()
-    )
-    run_together(exports.sparkSession, steps)
-
-
 def read_report(spark: SparkSession, report: Report, outputs: Outputs) -> DataFrame:
-    """The rows of a report that ``publish_report`` wrote. Empty text comes back as null."""
-    rows = read_csv(spark, outputs.folder("reports", report.name), report.fields, _FOLDER_SCHEMA)
-    return rows.selectExpr("branch_name AS branch", "period", *report.columns)
+    """The rows of a report that this module wrote. Empty text comes back as null."""
+    rows = read_csv(spark, outputs.folder("reports", report.name), report.fields, "period date")
+    return rows.select(*EXPORT, *report.columns)
 
 
 def report_files(spark: SparkSession, report: Report, outputs: Outputs) -> DataFrame:
-    """The stored files of a report, with their export, to be read by their headers."""
+    """The files of a report that is stored per export, to be read by their own headers."""
     path = outputs.folder("reports", report.name)
-    schema = f"{BINARY_FILE_SCHEMA}, {_FOLDER_SCHEMA}"
+    schema = f"{BINARY_FILE_SCHEMA}, period date, branch_name string"
     reader = spark.read.format("binaryFile").schema(schema)
-    files = reader.load(path) if exists(spark, path) else no_rows(spark, schema)
+    files = reader.load(path) if partition_values(spark, path, "period") else no_rows(spark, schema)
     return files.selectExpr("branch_name AS branch", "period", "path", "content")
 
 
@@ -88,10 +94,11 @@ def control_totals(outputs: Outputs, exports: DataFrame) -> DataFrame:
     spark = exports.sparkSession
 
     def written(report: Report) -> DataFrame:
-        rows = read_report(spark, report, outputs)
-        amounts = rows.selectExpr(*EXPORT, f"{report.amount} AS amount", "true AS written")
-        return stack([amounts, exports]).withColumn("report", F.lit(report.name))
+        return read_report(spark, report, outputs).selectExpr(
+            *EXPORT, f"'{report.name}' AS report", f"{report.amount} AS amount", "true AS written"
+        )
 
-    rows = stack(run_together(spark, (partial(written, report) for report in REPORTS)))
+    due = exports.withColumn("report", F.explode(F.lit([report.name for report in REPORTS])))
+    rows = stack([*run_together(spark, (partial(written, report) for report in REPORTS)), due])
     measures = [tally("row_count", where="written"), amount("amount", "amount")]
     return summarize(rows, [*EXPORT, "report"], measures)

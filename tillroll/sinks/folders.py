@@ -1,11 +1,13 @@
 """Writing partitioned folders of CSV or Parquet so that a rerun replaces what it should."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schemas import Field
+from tillroll.operators.joins import stack
+from tillroll.schemas import TEXT, Field
+from tillroll.session import task_count
 from tillroll.storage import exists, no_rows, partition_values
 
 # RFC 4180 quoting. Spark's own default escapes quotes with a backslash.
@@ -31,33 +33,49 @@ def write_csv(
     rows: DataFrame,
     path: str,
     fields: Sequence[Field],
-    folders: dict[str, Column],
+    folders: Mapping[str, str],
     order: Sequence[str],
     keep_others: bool = False,
+    header: bool = True,
 ) -> None:
     """Write ``fields`` under their labels, in ``order``, into a ``name=value`` tree of folders.
 
-    Nothing is shuffled here: a folder gets one part file from each task that has rows for it.
+    ``folders`` gives the column behind each name. Nothing is shuffled here: a folder gets one part
+    file from each task that has rows for it.
     """
     cells = (
-        rows.withColumns(folders)
+        rows.withColumns({name: F.col(column) for name, column in folders.items()})
         .sortWithinPartitions(*folders, *order)
         .select(*folders, *(F.col(field.name).alias(field.label) for field in fields))
     )
     writer = replacing(cells, list(folders), keep_others)
-    writer.options(header=True, **_DIALECT, **_VERBATIM, **_NO_SIDE_FILES).csv(path)
+    writer.options(header=header, **_DIALECT, **_VERBATIM, **_NO_SIDE_FILES).csv(path)
 
 
-def write_headers(
-    places: DataFrame, path: str, fields: Sequence[Field], folders: dict[str, Column]
+def write_csv_per_place(
+    rows: DataFrame,
+    places: DataFrame,
+    path: str,
+    fields: Sequence[Field],
+    folders: Mapping[str, str],
+    order: Sequence[str],
+    keep_others: bool = False,
 ) -> None:
-    """Replace the folder of each row in ``places`` by a CSV file with a header and no rows."""
-    headers = places.select(
-        *(folder.alias(name) for name, folder in folders.items()),
-        *(F.lit(field.label).alias(f"label_{place}") for place, field in enumerate(fields)),
-    )
-    writer = replacing(headers, list(folders), keep_others=True)
-    writer.options(**_DIALECT, **_VERBATIM, **_NO_SIDE_FILES).csv(path)
+    """``write_csv`` for small tables: exactly one file in the folder of each of ``places``.
+
+    Spark opens no file for a folder without rows, so here the header is written as a row.
+    """
+    keys = list(folders.values())
+    cells = [Field(f"cell_{place}", TEXT) for place in range(len(fields))]
+    labels = (F.lit(field.label).alias(cell.name) for field, cell in zip(fields, cells))
+    values = (f"string({field.name}) AS {cell.name}" for field, cell in zip(fields, cells))
+    lines = stack(
+        [
+            places.select(*keys, *labels, F.lit(False).alias("is_data")),
+            rows.selectExpr(*keys, *order, *values, "true AS is_data"),
+        ]
+    ).repartition(task_count(rows.sparkSession), *keys)
+    write_csv(lines, path, cells, folders, ["is_data", *order], keep_others, header=False)
 
 
 def write_text(texts: DataFrame, path: str, folders: Sequence[str], keep_others: bool) -> None:

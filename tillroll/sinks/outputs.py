@@ -3,7 +3,7 @@
 ::
 
     converted/run_date=<date>/branch=<branch>/period=<month>/file=SDET_<date>.csv/
-    reports/<REPORT>/run_date=<date>/branch_name=<branch>/period=<month>/
+    reports/<REPORT>/run_date=<date>/period=<month>/branch_name=<branch>/
     masters/<MASTER>/run_date=<date>/period=<month>/
     logs/<log>/run_date=<date>/
 

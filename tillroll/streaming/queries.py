@@ -1,7 +1,6 @@
 """Backfills: each replays stored tables through a streaming job and returns its final table.
 
-To follow live data, give the job ``watch_table`` or ``watch_uploads`` and a lasting folder, or use
-the command line.
+To follow live data instead, see ``tillroll.streaming.live``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -11,7 +11,7 @@ from tillroll.plans.conversion import convert_files
 from tillroll.reports.layouts import ITEM_SALES_GROUP, ITEM_SALES_RC, REPORTED_KINDS, Report
 from tillroll.reports.lookups import branch_lookups
 from tillroll.reports.sales import all_reports
-from tillroll.reports.stored import publish_reports, read_report
+from tillroll.reports.stored import publish_per_export, read_report
 from tillroll.schemas import EXPORT, KINDS
 from tillroll.session import run_together
 from tillroll.sinks.outputs import Outputs
@@ -43,7 +43,7 @@ def ingest_uploads(files: DataFrame, input_root: str, output_root: str) -> None:
             exports = materialize(complete(export_gaps(touched, KINDS.values())))
             if not exports.isEmpty():
                 tables = archive.tables(current.join(exports, list(EXPORT), "semi"))
-                publish_reports(all_reports(tables, lookups()), outputs, exports, keep_others=True)
+                publish_per_export(all_reports(tables, lookups()), outputs, exports, keep_others=True)
 
         convert = partial(convert_files, open_files(arrived, promoted), outputs, keep_others=True)
         log = partial(outputs.log, "rejected_files", rejected_files(archive.arrivals()))
