@@ -72,7 +72,7 @@ def test_refresh_resumes_with_the_unfinished_exports_only(spark, roots, monkeypa
         ],
     )
     rebuilt = written_tables(Outputs(output_root, RUN_DATE).folder("reports", "SUMIF_GRP"))
-    assert {branch for branch, _ in rebuilt} == {"Mill", "Pier"}
+    assert {branch for _, branch in rebuilt} == {"Mill", "Pier"}
     assert first_outputs.items() <= file_stamps(output_root).items()
 
 

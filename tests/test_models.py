@@ -156,5 +156,4 @@ def test_suggestions_recover_hidden_dishes_better_than_the_chain_wide_ranking(sp
             chain_wide[dish] += share
     ranking = [dish for dish, _ in chain_wide.most_common()]
     plain = {p for b in branches for p in [(b, d) for d in ranking if (b, d) not in offered][:5]}
-    print(len(suggested & hidden), len(plain & hidden))
     assert len(suggested & hidden) > 1.3 * len(plain & hidden)

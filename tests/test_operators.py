@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tillroll.operators.components import connected_components
-from tillroll.operators.itemsets import frequent_sets
-from tillroll.operators.ordering import number_rows, running_totals
+from tillroll.operators.itemsets import frequent_sets, weighted_baskets
+from tillroll.operators.joins import match
+from tillroll.operators.ordering import number_joined_rows, number_rows, running_totals
 from tillroll.operators.sequences import latest_earlier, missing_runs
 
 
@@ -38,6 +39,23 @@ def test_numbering_is_gapless_ordered_and_spread(spark, chance, copies_of_one_ro
     assert largest_task_share(numbered) < 0.25
 
 
+@pytest.mark.parametrize("entries_of_one_key", [2, 300])
+def test_numbering_counts_the_rows_that_a_join_adds(spark, chance, entries_of_one_key):
+    rows = [("hot", n, chance.choice([1, 1, 2, 3, None])) for n in range(200)]
+    entries = [("hot", 1, 0), ("hot", None, 1), *(("hot", 2, 2 + n) for n in range(entries_of_one_key))]
+    names = spark.createDataFrame(entries, "key string, item long, entry long")
+    numbered = number_joined_rows(
+        spark.createDataFrame(rows, "key string, rec_no long, item long"),
+        "item",
+        lambda table: match(table, names, "item", scope=["key"]),
+        by=["key"],
+        order=["rec_no", "entry"],
+        block_span=20,
+    )
+    joined = [(*r, e) for r in rows for e in [e[2] for e in entries if e[1] == r[2]] or [None]]
+    assert_same_rows(numbered, [(*row, n) for n, row in enumerate(joined)])
+
+
 @pytest.mark.parametrize("by", [["key"], []])
 def test_running_totals(spark, chance, by):
     rows = [(chance.choice("aaab"), chance.choice([5, 5, 5, n]), n) for n in range(2000)]
@@ -87,7 +105,9 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, chance):
 
 def baskets_table(spark, baskets):
     rows = [(scope, n, items) for n, (scope, items) in enumerate(baskets)]
-    return spark.createDataFrame(rows, "scope string, basket long, items array<long>")
+    table = spark.createDataFrame(rows, "scope string, basket long, items array<long>")
+    members = table.select("scope", "basket", F.explode("items").alias("item"))
+    return weighted_baskets(members, ["scope"], ["basket"], "item")
 
 
 def sets_by_brute_force(baskets, min_baskets, size):
@@ -98,7 +118,7 @@ def sets_by_brute_force(baskets, min_baskets, size):
 @pytest.mark.parametrize("min_baskets", [1, 5, 70])
 def test_frequent_sets(spark, chance, min_baskets):
     baskets = [
-        (chance.choice("aaab"), chance.sample(range(9), chance.randint(1, 9))) for _ in range(420)
+        (chance.choice("aaab"), chance.sample(range(11), chance.randint(2, 11))) for _ in range(420)
     ]
     levels = frequent_sets(baskets_table(spark, baskets), ["scope"], min_baskets, max_size=4)
     for size, level in enumerate(levels, 1):

@@ -62,7 +62,10 @@ def reports(spark):
         center_lookup(build.frame(spark, "rc_lookup", CENTER_LOOKUP)),
     )
     built = sales.all_reports(dict(tables), lookups)
-    return {report.name: rows.drop("period", "own_lookup") for report, rows in built.items()}
+    return {
+        report.name: (rows.rows() if report.is_detail else rows).drop("period", "own_lookup")
+        for report, rows in built.items()
+    }
 
 
 def test_details_keep_unmatched_rows_and_match_null_to_null(reports):

@@ -59,7 +59,7 @@ def outputs(spark, root, tmp_path_factory):
 def assert_reports_written(outputs, reports, exports):
     for name, header in HEADERS.items():
         assert written_tables(outputs.folder("reports", name)) == {
-            (branch, str(period)): [
+            (str(period), branch): [
                 header.split(","),
                 *(as_cells([*row, branch]) for row in reports[name][branch, period]),
             ]
@@ -200,7 +200,7 @@ def test_rerun_replaces_its_own_date_even_by_nothing(spark, roots):
     assert master_lines(output_root) == ["0,1,Soups,10.00,0.00,10.00,Mill"]
     for name, header in HEADERS.items():
         written = written_tables(Outputs(output_root, RUN_DATE).folder("reports", name))
-        assert written["Quay", "2024-04-01"] == [header.split(",")]
+        assert written["2024-04-01", "Quay"] == [header.split(",")]
 
     build.write_table(input_root, "branches", [("Pier", 1)], part="opened")
     status = masters.run_master_merge(spark, *roots, RUN_DATE)
@@ -231,7 +231,7 @@ def test_rerun_after_a_stop_finishes_the_work(spark, roots, monkeypatch):
 
 def store_report(output_root, branch, text):
     folder = Outputs(output_root, RUN_DATE).folder("reports", "ITEM_SALES_GROUP")
-    build.write_files(folder, {f"branch_name={branch}/period=2024-04-01/report.csv": text.encode()})
+    build.write_files(folder, {f"period=2024-04-01/branch_name={branch}/report.csv": text.encode()})
 
 
 def test_master_reads_foreign_reports_by_header_name(spark, roots):

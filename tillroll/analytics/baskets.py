@@ -6,31 +6,31 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.itemsets import frequent_sets
+from tillroll.operators.itemsets import frequent_sets, weighted_baskets
 from tillroll.operators.joins import stack
 from tillroll.reports.naming import with_dish_names
 from tillroll.schemas import EXPORT
-from tillroll.storage import materialize
 
 MIN_BASKETS = 5
 
 
 def item_pairs(lines: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Each branch's pairs of items in ``min_baskets`` or more baskets, with confidence and lift."""
-    baskets = _baskets(lines, "ref_no")
+    baskets = _baskets(lines, ["branch"], "ref_no")
     singles, pairs = frequent_sets(baskets, ["branch"], min_baskets, max_size=2)
     pairs = pairs.selectExpr("branch", "items[0] AS ref_a", "items[1] AS ref_b", "baskets")
     for side in "ab":
         holding = singles.selectExpr("branch", f"items[0] AS ref_{side}", f"baskets AS with_{side}")
         pairs = pairs.join(holding, ["branch", f"ref_{side}"])
-    return pairs.join(baskets.groupBy("branch").count(), "branch").selectExpr(
+    totals = baskets.groupBy("branch").agg(F.sum("weight").alias("total"))
+    return pairs.join(totals, "branch").selectExpr(
         "branch",
         "ref_a",
         "ref_b",
         "baskets",
         "baskets / with_a AS confidence_ab",
         "baskets / with_b AS confidence_ba",
-        "(baskets / with_a) / (with_b / count) AS lift",
+        "(baskets / with_a) / (with_b / total) AS lift",
     )
 
 
@@ -42,8 +42,8 @@ def dish_sets(
     max_size: int = 4,
 ) -> DataFrame:
     """Sets of two or more dishes in at least ``min_baskets`` and ``min_support`` of all baskets."""
-    baskets = _baskets(with_dish_names(lines, menu), "descript")
-    total = baskets.count()
+    baskets = _baskets(with_dish_names(lines, menu), [], "descript")
+    total = baskets.agg(F.sum("weight")).first()[0] or 0
     needed = max(min_baskets, math.ceil(total * min_support))
     return stack(frequent_sets(baskets, [], needed, max_size)[1:]).selectExpr(
         *(f"get(items, {place}) AS item_{place + 1}" for place in range(max_size)),
@@ -53,8 +53,6 @@ def dish_sets(
     )
 
 
-def _baskets(lines: DataFrame, item: str) -> DataFrame:
-    """A basket holds each item once, so the menu bounds its size however many lines a bill has."""
+def _baskets(lines: DataFrame, scope: list[str], item: str) -> DataFrame:
     sold = lines.where(f"bill_no IS NOT NULL AND {item} IS NOT NULL AND quanty > 0")
-    bills = sold.groupBy(*EXPORT, "bill_no").agg(F.collect_set(item).alias("items"))
-    return materialize(bills.select("branch", F.struct(*EXPORT, "bill_no").alias("basket"), "items"))
+    return weighted_baskets(sold, scope, [*EXPORT, "bill_no"], item)

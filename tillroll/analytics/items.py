@@ -46,7 +46,8 @@ def abc_classes(lines: DataFrame, menu: DataFrame) -> DataFrame:
 
 def unsold(lines: DataFrame, menu: DataFrame) -> DataFrame:
     """Menu items without a sale in a month, with the last earlier month in which they had one."""
-    sold = lines.where("quanty > 0").groupBy(*_ITEM).agg(F.collect_set("period").alias("sold_in"))
+    sales = lines.where("quanty > 0").select(*_ITEM, "period").distinct()
+    sold = sales.groupBy(*_ITEM).agg(F.collect_list("period").alias("sold_in"))
     listed = first_entries(menu, "ref_no", "descript", "page_num")
     last_sold = F.expr("array_max(filter(sold_in, month -> month < period)) AS last_sold_period")
     return (
@@ -82,11 +83,7 @@ def identities(menu: DataFrame) -> DataFrame:
     every branch's menu is a single node.
     """
     name = F.nullif(comparable_name("descript"), F.lit("")).alias("name")
-    items = materialize(
-        menu.where("ref_no IS NOT NULL")
-        .select(*_ITEM, name)
-        .distinct()
-    )
+    items = materialize(menu.where("ref_no IS NOT NULL").select(*_ITEM, name).distinct())
     first_names = items.groupBy(*_ITEM).agg(F.min("name").alias("node"))
     roots = connected_components(items.join(first_names, _ITEM).selectExpr("name AS a", "node AS b"))
     dishes = first_names.join(roots, "node", "left").selectExpr(*_ITEM, "coalesce(root, node) AS dish")

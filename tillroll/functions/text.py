@@ -1,6 +1,7 @@
 """Reading values out of text, and writing text into CSV."""
 
 import codecs
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,11 @@ _WHOLE_NUMERAL = r"^ *[+-]?\d+(?:\.0*)? *\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once. Inside a lambda, Spark would repeat it per use."""
+    return F.transform(F.array(value), use)[0]
+
+
 def without_null_tokens(cell: Column) -> Column:
     """The cell's text, untrimmed, or null if it is empty or a null token."""
     return F.when(~cell.isin(*NULL_TOKENS), cell)

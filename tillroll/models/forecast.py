@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analytics.trends import trading_days
+from tillroll.functions.measures import ratio
+from tillroll.session import task_count
 from tillroll.storage import checkpoint
 
 HORIZON_DAYS = 14
@@ -45,8 +47,9 @@ def _last_day(days: DataFrame) -> date:
 def _forecast(past: DataFrame, start: date) -> DataFrame:
     origins = [start - timedelta(n * HORIZON_DAYS) for n in range(BACKTESTS + 1)]
     estimates = checkpoint(_estimates(past, origins))
-    misses = (f"sum(CAST(abs({_blended(blend)} - sales) AS decimal(38,4)))" for blend in BLENDS)
-    errors = past.join(estimates, ["branch", "bill_date"]).selectExpr(*misses).first()
+    misses = (f"try_sum(floor(100 * abs({_blended(blend)} - sales)))" for blend in BLENDS)
+    actual = past.withColumn("sales", F.col("sales").cast("double"))
+    errors = actual.join(estimates, ["branch", "bill_date"]).selectExpr(*misses).first()
     best = min(range(len(BLENDS)), key=lambda place: errors[place] or 0)
     ahead = estimates.where(F.col("origin") == start)
     return ahead.selectExpr("branch", "bill_date", f"{_blended(BLENDS[best])} AS forecast")
@@ -58,33 +61,35 @@ def _blended(blend: tuple[int, ...]) -> str:
 
 def _estimates(past: DataFrame, origins: list[date]) -> DataFrame:
     """The ``ESTIMATES`` for the fortnight from each origin, from the days before that origin."""
-
-    def mean(where: str) -> str:
-        return f"try_divide(double(sum(IF({where}, sales, NULL))), count_if({where}))"
-
-    def per_weekday(figure: str) -> str:
-        return f"array({', '.join(figure.format(f'weekday(bill_date) = {n}') for n in range(7))})"
-
+    recent = f"datediff(origin, bill_date) <= {RECENT_DAYS}"
+    by_weekday = "map_from_entries(collect_list(struct(weekday, struct(mean, median))))"
     profiles = (
-        past.withColumn("origin", F.explode(F.lit(origins)))
+        past.repartition(task_count(past.sparkSession), "branch")
+        .withColumn("origin", F.explode(F.lit(origins)))
         .where("bill_date < origin")
+        .groupBy("branch", "origin", F.weekday("bill_date").alias("weekday"))
+        .agg(
+            F.sum("sales").alias("total"),
+            F.count("*").alias("days"),
+            F.expr(f"sum(IF({recent}, sales, NULL)) AS recent_total"),
+            F.expr(f"count_if({recent}) AS recent_days"),
+            F.expr("median(double(sales)) AS median"),
+        )
+        .withColumn("mean", ratio("total", "days"))
         .groupBy("branch", "origin")
         .agg(
-            F.expr(mean("true")).alias("overall_mean"),
-            F.expr(mean(f"datediff(origin, bill_date) <= {RECENT_DAYS}")).alias("recent_mean"),
-            F.expr(per_weekday(mean("{0}"))).alias("means"),
-            F.expr(per_weekday("median(IF({0}, double(sales), NULL))")).alias("medians"),
+            ratio("sum(total)", "sum(days)").alias("overall_mean"),
+            ratio("sum(recent_total)", "sum(recent_days)").alias("recent_mean"),
+            F.expr(by_weekday).alias("weekdays"),
         )
     )
-    fortnight = f"sequence(0, {HORIZON_DAYS - 1})"
-    weekday_mean = "coalesce(means[weekday(bill_date)], overall_mean)"
     trend = "least(greatest(coalesce(try_divide(recent_mean, overall_mean), 1), 0.5), 2)"
-    return profiles.selectExpr("*", f"explode({fortnight}) AS ahead").selectExpr(
+    return profiles.selectExpr("*", f"explode(sequence(0, {HORIZON_DAYS - 1})) AS ahead").selectExpr(
         "branch",
         "origin",
         "date_add(origin, ahead) AS bill_date",
-        f"{weekday_mean} AS weekday_mean",
-        "coalesce(medians[weekday(bill_date)], overall_mean) AS weekday_median",
+        "coalesce(weekdays[weekday(bill_date)].mean, overall_mean) AS weekday_mean",
+        "coalesce(weekdays[weekday(bill_date)].median, overall_mean) AS weekday_median",
         f"weekday_mean * {trend} AS weekday_trend",
         "overall_mean",
     )

@@ -2,10 +2,12 @@
 
 Listing every subset of every basket would let one long basket swamp the job. Instead:
 
-* Items too rare to be in a frequent set are removed, and equal baskets become one weighted row.
+* Equal baskets become one weighted row, and long baskets lose the items too rare to matter.
 * The longest baskets are never expanded. They are too few to make a set frequent by themselves,
   so the others turn up every candidate, and a bit mask per item adds their share to the counts.
 * A set is extended only once it has proved frequent, and only by items that did so with it.
+
+A *stem* is a set of ``items`` with the ``rest`` of a basket, the greater items that may extend it.
 """
 
 from collections.abc import Sequence
@@ -14,53 +16,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import top_per_key
+from tillroll.session import task_count
 from tillroll.storage import checkpoint, materialize
 
+# Up to this many items, a basket is cheaper to expand than to prune.
+SHORT_BASKET = 8
+
 _MASK_BITS = 64
 
 
+def weighted_baskets(
+    rows: DataFrame, scope: Sequence[str], basket: Sequence[str], item: str
+) -> DataFrame:
+    """Each scope's baskets of sorted, distinct ``items``, with the ``weight`` of their copies.
+
+    Long baskets stay apart, identified by ``long_basket``. A basket holds an item once, so the
+    range of items bounds its size however many rows it has.
+    """
+    baskets = rows.groupBy(*dict.fromkeys([*scope, *basket])).agg(
+        F.sort_array(F.collect_set(item)).alias("items")
+    )
+    long_basket = F.when(F.size("items") > SHORT_BASKET, F.struct(*basket)).alias("long_basket")
+    return checkpoint(baskets.groupBy(*scope, "items", long_basket).agg(F.count("*").alias("weight")))
+
+
 def frequent_sets(
     baskets: DataFrame, scope: Sequence[str], min_baskets: int, max_size: int
 ) -> list[DataFrame]:
-    """The sets found in at least ``min_baskets`` of a scope's baskets: one table per size from 1.
+    """The sets in at least ``min_baskets`` of a scope's ``weighted_baskets``, by size from 1.
 
-    ``baskets`` has the ``scope`` columns, a unique ``basket`` and its distinct ``items``. Each
-    result has the ``scope`` columns, the sorted ``items`` and their number of ``baskets``.
+    Each table has the ``scope`` columns, the sorted ``items`` and their number of ``baskets``.
     """
-    members = baskets.select(*scope, "basket", F.explode("items").alias("item"))
-    singles = materialize(
-        members.groupBy(*scope, "item")
-        .agg(F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
+    frequent = F.col("baskets") >= min_baskets
+    members = baskets.select(*scope, "long_basket", "weight", F.explode("items").alias("item"))
+    singles = members.groupBy(*scope, "item").agg(F.sum("weight").alias("baskets"))
+    singles = materialize(singles.where(frequent))
+
+    pruned = (
+        members.where("long_basket IS NOT NULL")
+        .join(singles, [*scope, "item"], "semi")
+        .groupBy(*scope, "long_basket", "weight")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-    pruned = checkpoint(
-        members.join(singles, [*scope, "item"], "semi")
-        .groupBy(*scope, "basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where("size(rest) > 1")
-    )
-    longest_first = [F.size("rest").desc(), "basket"]
+    longest_first = [F.size("items").desc(), "long_basket"]
     longest = materialize(top_per_key(pruned, scope, longest_first, min(min_baskets - 1, _MASK_BITS)))
     masks = (
-        longest.select(*scope, "place", F.explode("rest").alias("item"))
+        longest.select(*scope, "place", F.explode("items").alias("item"))
         .groupBy(*scope, "item")
         .agg(F.expr("bit_or(shiftleft(1L, place - 1)) AS item_mask"))
     )
+
+    def first_stems(whole: DataFrame) -> DataFrame:
+        unstarted = whole.selectExpr(*scope, "weight", "items AS rest", "slice(items, 1, 0) AS items")
+        return _grow(unstarted, scope)
+
+    long_stems = first_stems(pruned.join(longest, "long_basket", "anti"))
+    stems = first_stems(baskets.where("long_basket IS NULL")).unionByName(
+        long_stems.repartition(task_count(baskets.sparkSession), "items", "rest")
+    )
     level = singles.join(masks, [*scope, "item"], "left").selectExpr(
         *scope, "array(item) AS items", "baskets", "item_mask AS mask"
     )
-    others = pruned.join(longest, "basket", "anti").groupBy(*scope, "rest")
-    stems = others.agg(F.count("*").alias("weight")).withColumn("items", F.slice("rest", 1, 0))
-
     levels = [level]
-    for size in range(2, max_size + 1):
-        stems = _grow(stems if size == 2 else _keep_frequent(stems, level, scope), scope)
-        if size < max_size:
-            stems = checkpoint(stems)
-        level = _count(stems, level, masks, scope).where(F.col("baskets") >= min_baskets)
-        level = materialize(level) if size < max_size else level
+    for _ in range(2, max_size):
+        stems = checkpoint(stems)
+        level = materialize(_count(stems, level, masks, scope).where(frequent))
         levels.append(level)
-    return [level.select(*scope, "items", "baskets") for level in levels]
+        stems = _grow(_keep_frequent(stems, level, scope), scope)
+    levels.append(_count(stems, level, masks, scope).where(frequent))
+    return [level.select(*scope, "items", "baskets") for level in levels[:max_size]]
 
 
 def _grow(stems: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -4,13 +4,14 @@ A window over a whole group sorts that group in a single task. These operators c
 blocks, run the window inside each block, and add the total of the blocks before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import match
 from tillroll.session import task_count
-from tillroll.storage import checkpoint
+from tillroll.storage import checkpoint, materialize
 
 BLOCK_SPAN = 250_000
 
@@ -70,8 +71,35 @@ def number_rows(
     """
     blocks = rows.withColumn("_block", F.expr(f"{order[0]} div {block_span}"))
     sizes = checkpoint(blocks.groupBy(*by, "_block").agg(F.count("*").alias("_size")))
+    return _number_blocks(blocks, sizes, by, order, block_span)
+
+
+def number_joined_rows(
+    rows: DataFrame,
+    key: str,
+    join: Callable[[DataFrame], DataFrame],
+    by: Sequence[str],
+    order: Sequence[str],
+    block_span: int = BLOCK_SPAN,
+) -> DataFrame:
+    """``number_rows`` of ``join(rows)``, for left joins that depend only on ``by`` and ``key``.
+
+    The joins are applied to a count of each block's keys. That tells how large the blocks will be
+    without joining the rows twice, and leaves the rows a single join in which the block salts
+    the key.
+    """
+    blocks = rows.withColumn("_block", F.expr(f"{order[0]} div {block_span}"))
+    keys = materialize(join(blocks.groupBy(*by, "_block", key).agg(F.count("*").alias("_size"))))
+    sizes = keys.groupBy(*by, "_block").agg(F.sum("_size").alias("_size"))
+    joined = match(blocks, keys.drop("_size"), key, scope=[*by, "_block"])
+    return _number_blocks(joined, sizes, by, order, block_span)
+
+
+def _number_blocks(
+    blocks: DataFrame, sizes: DataFrame, by: Sequence[str], order: Sequence[str], block_span: int
+) -> DataFrame:
     if not sizes.where(F.col("_size") > _CROWDING * block_span).isEmpty():
-        return _number_copies(rows, by, order, block_span)
+        return _number_copies(blocks.drop("_block"), by, order, block_span)
 
     # Each block's start travels as a marker row through the one shuffle that the rows need.
     start = _sum_over("_size", _earlier(by, ["_block"])).alias("_start")
@@ -79,7 +107,7 @@ def number_rows(
     earlier_rows = _earlier([*by, "_block"], [F.desc_nulls_last("_start"), *order])
     return (
         blocks.unionByName(markers, allowMissingColumns=True)
-        .repartitionByRange(task_count(rows.sparkSession), *by, "_block")
+        .repartitionByRange(task_count(blocks.sparkSession), *by, "_block")
         .withColumn("row_no", _sum_over("coalesce(_start, 1)", earlier_rows))
         .where("_start IS NULL")
         .drop("_block", "_start")

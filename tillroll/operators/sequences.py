@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import stack
-from tillroll.operators.ordering import BLOCK_SPAN
+from tillroll.operators.joins import last_per_key, stack
+from tillroll.storage import materialize
 
 
 def missing_runs(
@@ -41,7 +41,7 @@ def latest_earlier(
     events: DataFrame,
     keys: Sequence[str],
     name: str,
-    block_span: int = BLOCK_SPAN,
+    block_span: int = 10_000,
 ) -> DataFrame:
     """Give each probe the last event with equal ``keys`` before it, by ``period`` and ``rec_no``.
 
@@ -51,34 +51,27 @@ def latest_earlier(
     """
     block = F.expr(f"rec_no div {block_span}")
     block_keys = [*keys, "period", "_block"]
-    details = [c for c in events.columns if c not in (*keys, "period", "rec_no")]
-    probes = probes.withColumns({"_block": block, "_probe": F.lit(True)})
-    events = events.dropna(subset=list(keys)).select(
-        *keys,
-        "period",
-        "rec_no",
-        block.alias("_block"),
-        F.struct("period", "rec_no", *details).alias(name),
-    )
-    probed = probes.select(*block_keys, "_probe").distinct()
+    details = [column for column in events.columns if column not in (*keys, "period")]
+    event = F.struct("period", *details)
+    probes = materialize(probes.withColumns({"_block": block, "_probe": F.lit(True)}))
+    events = events.dropna(subset=list(keys)).withColumn("_block", block)
 
-    def last_before(partition: Sequence[str], *order):
-        window = Window.partitionBy(*partition).orderBy(*order)
+    def last_before(partition: Sequence[str], *order: str | Column) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*order, F.desc_nulls_last("_probe"))
         return F.last(name, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
+    block_ends = last_per_key(events, block_keys, details).withColumn(name, event)
     carried = (
-        stack([events, probed])
-        .groupBy(*block_keys)
-        .agg(F.max_by(name, "rec_no").alias(name), F.bool_or("_probe").alias("_probe"))
-        .withColumn("_carried", last_before(keys, "period", "_block"))
-        .where("_probe AND _carried IS NOT NULL")
-        .select(*block_keys, F.col("_carried").alias(name))
+        stack([block_ends, probes.select(*block_keys, "_probe").distinct()])
+        .withColumn(name, last_before(keys, "period", "_block"))
+        .where(f"_probe AND {name} IS NOT NULL")
+        .select(*block_keys, name)
     )
+    nearby = events.join(probes, block_keys, "semi").distinct().withColumn(name, event)
     # The carried event has no record number and sorts first; a probe precedes its own record.
-    in_order = (F.asc_nulls_first("rec_no"), F.desc_nulls_last("_probe"))
     return (
-        stack([probes, carried, events.join(probed, block_keys, "semi").distinct()])
-        .withColumn(name, last_before(block_keys, *in_order))
+        stack([probes, carried, nearby.select(*block_keys, "rec_no", name)])
+        .withColumn(name, last_before(block_keys, F.asc_nulls_first("rec_no")))
         .where("_probe")
         .drop("_block", "_probe")
     )

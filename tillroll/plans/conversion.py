@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import csv_cell
+from tillroll.functions.text import csv_cell, once
 from tillroll.schemas import EXPORT
 from tillroll.sinks.folders import write_text
 from tillroll.sinks.outputs import Outputs
@@ -21,7 +21,7 @@ from tillroll.sources.dbf_headers import (
     open_files,
     rejected_files,
 )
-from tillroll.sources.dbf_records import BLOCK_BYTES, Encodings, field_cell, record_blocks
+from tillroll.sources.dbf_records import BLOCK_BYTES, Encodings, record_blocks, record_cells
 from tillroll.sources.inputs import read_uploads
 from tillroll.storage import checkpoint
 
@@ -96,13 +96,11 @@ def deletable_files(catalog: DataFrame, converted: DataFrame) -> DataFrame:
 
 def _csv_row(record: Column, place: Column, encodings: Encodings) -> Column:
     """A record's ``line`` of CSV, and how many of its values are ``nulls``."""
-    cells = F.transform("header.fields", lambda field: field_cell(record, field, encodings))
 
-    def row(values: Column) -> Column:
+    def row(cells: Column) -> Column:
         number = (F.col("live_before") + place).cast("string")
-        line = F.concat_ws(",", number, F.array_join(values, ",", ""))
-        nulls = F.size(F.filter(values, lambda value: value.isNull()))
+        line = F.concat_ws(",", number, F.array_join(cells, ",", ""))
+        nulls = F.size(F.filter(cells, F.isnull))
         return F.struct(line.alias("line"), nulls.alias("nulls"))
 
-    # Binding the cells to a lambda's variable decodes them once for both uses.
-    return F.transform(F.array(cells), row)[0]
+    return once(record_cells(record, encodings), row)

@@ -5,6 +5,7 @@ not at all, and the logs say who is missing. Branches that aren't on the roster
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -18,8 +19,8 @@ from tillroll.operators.ordering import running_totals
 from tillroll.operators.periods import each_period, periods_in
 from tillroll.reports.layouts import ITEM_SALES_GROUP, REPORTED_KINDS, REPORTS, Report
 from tillroll.reports.lookups import shared_lookups
-from tillroll.reports.sales import all_reports
-from tillroll.reports.stored import number_detail_rows, report_files
+from tillroll.reports.sales import Detail, all_reports
+from tillroll.reports.stored import report_files
 from tillroll.schemas import EXPORT
 from tillroll.session import run_together
 from tillroll.sinks.folders import read_csv, write_csv
@@ -83,7 +84,7 @@ def run_masters(spark: SparkSession, input_root: str, output_root: str, run_date
 
 def publish_master(
     report: Report,
-    rows: DataFrame,
+    rows: Detail | DataFrame,
     present: DataFrame,
     roster: DataFrame,
     periods: Sequence[date],
@@ -97,17 +98,21 @@ def publish_master(
     """
     status = _check_roster(report, present, roster, periods, outputs)
     published = periods_in(status.where("published"))
-    listed = rows.where(F.col("period").isin(published)).join(roster, "branch")
+
+    def listed(table: DataFrame) -> DataFrame:
+        return table.where(F.col("period").isin(published)).join(roster, "branch")
+
     if report.is_detail:
-        master = number_detail_rows(report, listed, ("period", "list_pos"))
+        detail = replace(rows, transactions=listed(rows.transactions))
+        master = detail.numbered(by=("period", "list_pos", "branch"))
     else:
         in_report = Window.partitionBy("period", "list_pos").orderBy(*(order or report.order))
-        spread = checkpoint(listed).repartitionByRange("period", "list_pos")
+        spread = checkpoint(listed(rows)).repartitionByRange("period", "list_pos")
         master = spread.withColumn("row_no", F.row_number().over(in_report) - 1)
 
     # A rerun that can no longer publish some period replaces all masters of its run date.
     path = outputs.folder("masters", report.master_name)
-    outdated = {*partition_values(rows.sparkSession, path, "period")} - {*map(str, published)}
+    outdated = {*partition_values(roster.sparkSession, path, "period")} - {*map(str, published)}
     folders = {"period": "period"}
     write_csv(master, path, report.master_fields, folders, ["list_pos", "row_no"], not outdated)
     return status

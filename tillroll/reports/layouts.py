@@ -59,7 +59,7 @@ GROUP_SALES = Report(
         Field("sales_vat", "decimal(19,2)"),
         _BRANCH,
     ),
-    order=("rec_no", "menu_rec_no", "page_rec_no"),
+    order=("row_no",),
     amount="sales_vat",
     needs=_FROM_LINES,
 )
@@ -76,7 +76,7 @@ RC_SALES = Report(
         Field("taxes", AMOUNT),
         _BRANCH,
     ),
-    order=("rec_no", "center_rec_no"),
+    order=("row_no",),
     amount="received",
     needs=_FROM_BILLS,
 )

@@ -61,8 +61,9 @@ def sumif_own_lookups(spark: SparkSession, root: str, outputs: Outputs | None =
 def staged_group_sales_vat_added(spark: SparkSession, root: str) -> DataFrame:
     """The item-line report from staged CSV, with the tax added instead of subtracted."""
     report = layouts.GROUP_SALES
-    tables = read_complete_exports(read_sheets(spark, root), report.needs)
-    return sales.group_sales(*tables.values(), add_vat=True).select(*EXPORT, *report.columns)
+    lines, menu, pages = read_complete_exports(read_sheets(spark, root), report.needs).values()
+    detail = sales.group_sales(lines.withColumn("rec_no", lines["row_no"]), menu, pages, add_vat=True)
+    return detail.rows().withColumnRenamed("rec_no", "row_no").select(*EXPORT, *report.columns)
 
 
 def sales_by_group_type(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,8 @@ The two detail reports keep every transaction, matched or not. The four summarie
 whatever has no group, center or category, so their totals can be lower than the details'.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from tillroll.functions.measures import (
 )
 from tillroll.operators.aggregates import combine, summarize
 from tillroll.operators.joins import match
+from tillroll.operators.ordering import number_joined_rows
 from tillroll.reports import layouts
 from tillroll.reports.layouts import Report
 from tillroll.reports.lookups import Lookup, Lookups
@@ -36,22 +38,52 @@ from tillroll.storage import checkpoint
 GROUP_NAMES = {"page_num": "group_number", "page_name": "group_name"}
 
 
-def group_sales(
-    lines: DataFrame, menu: DataFrame, pages: DataFrame, add_vat: bool = False
-) -> DataFrame:
-    """Every item line with its name, its group and ``sales_vat``, plus the record numbers that
-    order the report. The tax is subtracted from the line's amount, or added with ``add_vat``."""
+@dataclass(frozen=True)
+class Detail:
+    """A detail report: ``transactions``, and the joins that ``name`` them by their ``key``.
+
+    The two are kept apart because numbering the rows is much cheaper that way.
+    """
+
+    transactions: DataFrame
+    key: str
+    name: Callable[[DataFrame], DataFrame]
+    order: tuple[str, ...]
+
+    def rows(self) -> DataFrame:
+        """The named transactions, in no order."""
+        return self.name(self.transactions)
+
+    def numbered(self, by: Sequence[str] = ("period", "branch")) -> DataFrame:
+        """The rows with their ``row_no`` in file order. ``by`` identifies and orders the exports."""
+        return number_joined_rows(self.transactions, self.key, self.name, by, self.order)
+
+
+def group_sales(lines: DataFrame, menu: DataFrame, pages: DataFrame, add_vat: bool = False) -> Detail:
+    """Every item line with its name, its group and ``sales_vat``.
+
+    The tax is subtracted from the line's amount, or added to it with ``add_vat``.
+    """
     items = menu.selectExpr(*EXPORT, "ref_no", "descript", "page_num", "rec_no AS menu_rec_no")
     groups = pages.selectExpr(*EXPORT, "page_num", "page_name", "rec_no AS page_rec_no")
-    sales_vat = F.expr(LINE_AMOUNT_VAT_ADDED if add_vat else LINE_AMOUNT)
-    named = match(lines.withColumn("sales_vat", sales_vat), items, "ref_no")
-    return match(named, groups, "page_num")
+    sales_vat = LINE_AMOUNT_VAT_ADDED if add_vat else LINE_AMOUNT
+    return Detail(
+        lines.selectExpr(*EXPORT, "rec_no", "ord_date", "ref_no", f"{sales_vat} AS sales_vat"),
+        key="ref_no",
+        name=lambda rows: match(match(rows, items, "ref_no"), groups, "page_num"),
+        order=("rec_no", "menu_rec_no", "page_rec_no"),
+    )
 
 
-def rc_sales(bills: DataFrame, centers: DataFrame) -> DataFrame:
-    """Every bill with its center's name, plus the record numbers that order the report."""
+def rc_sales(bills: DataFrame, centers: DataFrame) -> Detail:
+    """Every bill with its revenue center's name."""
     names = centers.selectExpr(*EXPORT, "rev_center", "rc_name", "rec_no AS center_rec_no")
-    return match(bills, names, "rev_center")
+    return Detail(
+        bills.select(*EXPORT, "rec_no", "bill_date", "bill_no", "rev_center", "received", "taxes"),
+        key="rev_center",
+        name=lambda rows: match(rows, names, "rev_center"),
+        order=("rec_no", "center_rec_no"),
+    )
 
 
 def group_totals(lines: DataFrame, menu: DataFrame, pages: DataFrame) -> DataFrame:
@@ -107,8 +139,10 @@ def sumif_rc(center_summary: DataFrame, lookup: Lookup) -> DataFrame:
     return summarize(lookup.categorize(center_summary), keys, [amount("total", "total")])
 
 
-def all_reports(tables: Mapping[Kind, DataFrame], lookups: Lookups) -> dict[Report, DataFrame]:
-    """The rows of all six reports. The four summaries share one pass over each transaction table."""
+def all_reports(
+    tables: Mapping[Kind, DataFrame], lookups: Lookups
+) -> dict[Report, Detail | DataFrame]:
+    """All six reports. The four summaries share one pass over each transaction table."""
     by_line = tables[SDET], tables[MENU], tables[PAGES]
     by_bill = tables[SLS], tables[REVCENT]
     groups, centers = run_together(

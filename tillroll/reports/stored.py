@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import amount, tally
 from tillroll.operators.aggregates import summarize
 from tillroll.operators.joins import stack
-from tillroll.operators.ordering import number_rows
 from tillroll.reports.layouts import REPORTS, Report
+from tillroll.reports.sales import Detail
 from tillroll.schemas import BINARY_FILE_SCHEMA, EXPORT
 from tillroll.session import run_together
 from tillroll.sinks.folders import read_csv, write_csv, write_csv_per_place
@@ -27,22 +27,19 @@ _BY_MONTH = {"period": "period"}
 _BY_EXPORT = {**_BY_MONTH, "branch_name": "branch"}
 
 
-def publish_report(report: Report, rows: DataFrame, outputs: Outputs) -> DataFrame:
+def publish_report(report: Report, rows: Detail | DataFrame, outputs: Outputs) -> DataFrame:
     """Write a report for all branches in a few large files, replacing the run's earlier ones.
 
     Each export's rows are together and in order. Returns them, numbered in a detail report.
     """
-    if report.is_detail:
-        rows, order = number_detail_rows(report, rows, ("period", "branch")), ["row_no"]
-    else:
-        rows, order = checkpoint(rows.repartition(*EXPORT)), report.order
+    rows = rows.numbered() if report.is_detail else checkpoint(rows.repartition(*EXPORT))
     path = outputs.folder("reports", report.name)
-    write_csv(rows, path, report.fields, _BY_MONTH, ["branch", *order])
+    write_csv(rows, path, report.fields, _BY_MONTH, ["branch", *report.order])
     return rows.select(*EXPORT, *report.columns)
 
 
 def publish_per_export(
-    reports: Mapping[Report, DataFrame],
+    reports: Mapping[Report, Detail | DataFrame],
     outputs: Outputs,
     exports: DataFrame,
     keep_others: bool = False,
@@ -55,25 +52,18 @@ def publish_per_export(
 
     def publish(report: Report) -> None:
         rows, path = reports[report], outputs.folder("reports", report.name)
-        layout = path, report.fields, _BY_EXPORT
-        if not report.is_detail:
-            write_csv_per_place(rows, exports, *layout, report.order, keep_others)
-            return
-        numbered = number_detail_rows(report, rows, ("period", "branch"))
-        write_csv(numbered, *layout, ["row_no"], keep_others)
-        empty = exports.join(rows.select(*EXPORT).distinct(), list(EXPORT), "anti")
-        write_csv_per_place(numbered.limit(0), empty, *layout, [], keep_others=True)
+        layout = path, report.fields, _BY_EXPORT, report.order
+        if report.is_detail:
+            numbered = rows.numbered()
+            write_csv(numbered, *layout, keep_others)
+            empty = exports.join(rows.transactions.select(*EXPORT).distinct(), list(EXPORT), "anti")
+            write_csv_per_place(numbered.limit(0), empty, *layout, keep_others=True)
+        else:
+            write_csv_per_place(rows, exports, *layout, keep_others)
 
     run_together(exports.sparkSession, (partial(publish, report) for report in reports))
 
 
-def number_detail_rows(report: Report, rows: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    """Number a detail report's rows within ``by``, carrying only what the file needs."""
-    needed = dict.fromkeys([*by, *EXPORT, *report.order, *report.columns])
-    del needed["row_no"]
-    return number_rows(rows.select(*needed), by, report.order)
-
-
 def read_report(spark: SparkSession, report: Report, outputs: Outputs) -> DataFrame:
     """The rows of a report that this module wrote. Empty text comes back as null."""
     rows = read_csv(spark, outputs.folder("reports", report.name), report.fields, "period date")

@@ -55,21 +55,23 @@ def read_rows(
         .selectExpr(*kept, *places, "posexplode_outer(blocks) AS (block_no, block)")
         .repartition(task_count(files.sparkSession), "path", "block_no")
     )
-    rows = blocks.select(
-        *kept, *places, "block_no", F.posexplode(F.regexp_extract_all("block", F.lit(_ROW), 0))
-    ).withColumn("cells", _cells(F.col("col")))
+    cells = (
+        blocks.select("*", F.posexplode(F.regexp_extract_all("block", F.lit(_ROW), 0)))
+        .withColumn("cells", _cells(F.col("col")))
+        .selectExpr(
+            *kept,
+            f"block_no * {block_rows}L + pos AS rec_no",
+            *(f"get(cells, {field.name}_at) AS {field.name}" for field in fields),
+        )
+        .withColumns({field.name: _unquoted(F.col(field.name)) for field in fields})
+    )
 
     def value(field: Field) -> Column:
-        cell = _unquoted(F.get("cells", f"{field.name}_at"))
         if field.type == TEXT and null_tokens:
-            return without_null_tokens(cell)
-        return parse(cell, field.type)
+            return without_null_tokens(F.col(field.name))
+        return parse(F.col(field.name), field.type)
 
-    return rows.select(
-        *kept,
-        F.expr(f"block_no * {block_rows}L + pos AS rec_no"),
-        *(value(field).alias(field.name) for field in fields),
-    )
+    return cells.withColumns({field.name: value(field) for field in fields})
 
 
 def _cells(row: Column) -> Column:

@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import BYTES_AS_TEXT, NUMERAL, csv_cell, parse, recode
-from tillroll.schemas import DATE, EXPORT, TEXT, Kind
+from tillroll.functions.text import BYTES_AS_TEXT, NUMERAL, csv_cell, once, parse, recode
+from tillroll.schemas import DATE, EXPORT, TEXT, Field, Kind
 from tillroll.session import task_count
 from tillroll.sources.dbf_headers import IS_SOUND
 
@@ -51,12 +51,13 @@ def record_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     per_block = (
         f"greatest({block_bytes} div header.record_length, ceil(header.record_count / {tasks}), 1)"
     )
-    one_block = "concat('(?s).{1,', per_block * header.record_length, '}|^$')"
+    one_block = "concat('(?s).{1,', per_block * header.record_length, '}')"
+    blocks = f"IF(header.record_count > per_block, regexp_extract_all(text, {one_block}, 0), array(text))"
     one_record = "concat('(?s).{', header.record_length, '}')"
     return (
         files.where(IS_SOUND)
-        .withColumn("per_block", F.expr(per_block))
-        .withColumn("blocks", F.expr(f"regexp_extract_all({counted_records()}, {one_block}, 0)"))
+        .withColumns({"per_block": F.expr(per_block), "text": F.expr(counted_records())})
+        .withColumn("blocks", F.expr(blocks))
         .withColumns(
             {
                 "live_counts": F.expr(f"transform(blocks, block -> {live_count('block')})"),
@@ -105,37 +106,46 @@ def read_records(
         .withColumns({**places, "code_page": F.col("header.code_page")})
         .selectExpr(*kept, *places, "code_page", "records_before", "posexplode_outer(records)")
         .where("startswith(col, ' ')")
+        .selectExpr(
+            *kept,
+            "code_page",
+            "records_before + pos AS rec_no",
+            *(f"substr(col, {f.name}_at.start, {f.name}_at.width) AS {f.name}" for f in fields),
+        )
     )
 
-    def value(name: str, column_type: str) -> Column:
-        raw = F.expr(f"substr(col, {name}_at.start, {name}_at.width)")
-        if column_type == TEXT:
+    def value(field: Field) -> Column:
+        raw = F.col(field.name)
+        if field.type == TEXT:
             return _text(raw, F.col("code_page"), encodings)
-        return _date(raw) if column_type == DATE else parse(raw, column_type)
+        return _date(raw) if field.type == DATE else parse(raw, field.type)
 
-    return records.select(
-        *kept,
-        F.expr("records_before + pos AS rec_no"),
-        *(value(field.name, field.type).alias(field.name) for field in fields),
-    )
+    return records.select(*kept, "rec_no", *(value(field).alias(field.name) for field in fields))
 
 
-def field_cell(record: Column, field: Column, encodings: Encodings = None) -> Column:
-    """Any field of a block's record as a CSV cell; null if it holds no valid value."""
-    raw = F.substr(record, field["start"], field["width"])
-    flag = F.trim(raw)
-    truth = F.when(flag.isin("T", "Y"), "True").when(flag.isin("F", "N"), "False")
-    return (
-        F.when(field["type"] == "C", csv_cell(_text(raw, F.col("header.code_page"), encodings)))
-        .when(field["type"] == "D", _date(raw).cast("string"))
-        .when(field["type"] == "L", truth)
-        .when(raw.rlike(NUMERAL), F.trim(raw))
-    )
+def record_cells(record: Column, encodings: Encodings = None) -> Column:
+    """All fields of a block's record as CSV cells, null where a field holds no valid value."""
+
+    def cell(raw: Column, letter: Column) -> Column:
+        flag = F.trim(raw)
+        return (
+            F.when(letter.isin("N", "F"), F.when(raw.rlike(NUMERAL), F.trim(raw)))
+            .when(letter == "C", csv_cell(_text(raw, F.col("header.code_page"), encodings)))
+            .when(letter == "D", _date(raw).cast("string"))
+            .when(flag.isin("T", "Y"), "True")
+            .when(flag.isin("F", "N"), "False")
+        )
+
+    def read(field: Column) -> Column:
+        raw = F.substr(record, field["start"], field["width"])
+        return once(raw, lambda bound: cell(bound, field["type"]))
+
+    return F.transform("header.fields", read)
 
 
 def _date(raw: Column) -> Column:
-    parts = F.substring(raw, 1, 4), F.substring(raw, 5, 2), F.rtrim(F.substr(raw, F.lit(7)))
-    return parse(F.concat_ws("-", *parts), DATE)
+    parts = F.substring(raw, 1, 4), F.substring(raw, 5, 2), F.substring(raw, 7, 2)
+    return F.when(raw.rlike(r"^(?!0000)\d{8} *\z"), F.concat_ws("-", *parts).try_cast(DATE))
 
 
 def _text(raw: Column, code_page: Column, encodings: Encodings) -> Column:
