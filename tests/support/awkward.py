@@ -15,7 +15,7 @@ ROSTER = ["007", "Quay, \"North\" [1]", "a=b%20 é", "NA"]
 BRANCHES = [*ROSTER, " unlisted"]
 PERIODS = [date(2023, 11, 1), date(2023, 12, 1), date(2024, 1, 1), date(2024, 3, 1)]
 
-GROUPS = ["Soups", "soups ", "Soupz", "Crème, brûlée", 'The "Grill"', "two\r\nlines", "", "NA", None]
+GROUPS = ["Soups", "soups ", "Soupz", "Crème, glacé", 'The "Grill"', "two\r\nlines", "", "NA", None]
 DISHES = ["Tea", "TEA", " Tea", "Fig  Tart", "fig tart", "Pâté", "点心", "a\\", "#1", "", "  ", None]
 STAPLES = ["Tea", "Pâté"] * 5
 CENTERS = ["Hall", "hall", "Bar, up", "", "N/A", None]

@@ -94,10 +94,12 @@ def _decode(file: Upload) -> str:
     closing = [at for at in range(32, min(start, len(content)), 32) if content[at] == 0x0D]
     if len(content) < start or not closing:
         return "bad_header"
-    for name, letter, width, decimals in struct.iter_unpack("<11sc4xBB14x", content[32 : closing[0]]):
+    descriptors = struct.iter_unpack("<11sc4xBB14x", content[32 : closing[0]])
+    for name, letter, width, decimals in descriptors:
         name = name.split(b"\0")[0].decode("latin-1")
         file.fields.append((name, letter.decode("latin-1"), width, decimals))
-    if length != 1 + sum(f[2] for f in file.fields) or any(f[1] not in "CNFDL" for f in file.fields):
+    known_types = all(f[1] in "CNFDL" for f in file.fields)
+    if length != 1 + sum(f[2] for f in file.fields) or not known_types:
         return "bad_header"
     if {f.label for f in KINDS[file.kind].fields} - {f[0] for f in file.fields}:
         return "missing_field"
@@ -109,7 +111,10 @@ def _decode(file: Upload) -> str:
     file.count, stream = count, io.BytesIO(content[start:])
     for position in range(count):
         flag = stream.read(1)
-        values = {n: _dbf_value(stream.read(w), letter, encoding) for n, letter, w, _ in file.fields}
+        values = {
+            name: _dbf_value(stream.read(width), letter, encoding)
+            for name, letter, width, _ in file.fields
+        }
         if flag == b" ":
             file.records[position] = values
     return "sound"
@@ -189,8 +194,10 @@ def _cells(content: bytes) -> dict[tuple, str]:
 
 
 def _kind(month: str, name: str, extension: str) -> str | None:
-    names = {f"{k.name}{month if k.transactions else ''}{extension}": k.name for k in KINDS.values()}
-    return names.get(name) if _month(month) else None
+    for kind in KINDS.values():
+        if _month(month) and name == kind.name + (month if kind.transactions else "") + extension:
+            return kind.name
+    return None
 
 
 def _month(code: str) -> date | None:

@@ -37,7 +37,8 @@ def reports(tables_root, lookups_root, own_lookups=True) -> dict[str, dict[tuple
     found = {report.name: defaultdict(list) for report in REPORTS}
 
     def collect(name: str, owner=None, owners=()) -> None:
-        for branch, period, *row in tables.sql(f"FROM ({sql[name.lower()]}) ORDER BY ALL").fetchall():
+        in_order = tables.sql(f"FROM ({sql[name.lower()]}) ORDER BY ALL")
+        for branch, period, *row in in_order.fetchall():
             if owner == (branch if branch in owners else None):
                 found[name][branch, period].append(tuple(row))
 
@@ -48,7 +49,11 @@ def reports(tables_root, lookups_root, own_lookups=True) -> dict[str, dict[tuple
         ("SUMIF_GRP", "group_lookup", "page_name TEXT, simple_group TEXT"),
         ("SUMIF_RC", "rc_lookup", "rc_name TEXT, simple_revcent TEXT"),
     ]:
-        own = {b: rows for (b, t), rows in books.items() if t == lookup.upper() and rows is not None}
+        own = {
+            branch: rows
+            for (branch, title), rows in books.items()
+            if title == lookup.upper() and rows is not None
+        }
         for owner, rows in [(None, by_hand.rows_of(lookups_root, lookup)), *own.items()]:
             tables.execute(f"CREATE OR REPLACE TEMP TABLE {lookup} ({columns})")
             for row in rows:

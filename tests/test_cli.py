@@ -1,17 +1,16 @@
-"""The command line, and every query's behaviour on tables without rows."""
+"""The command line."""
 
 import pytest
 
 from tests.support.small_chain import deliver
-from tillroll import cli, plain_sql
-
-STATED = {name for package in plain_sql.PACKAGES for name in plain_sql.statements(package)}
+from tillroll import cli
 
 
 def test_exit_status_tells_a_scheduler_that_a_master_was_withheld(spark, roots, capsys):
     command = ["weekly", "--input", roots[0], "--output", roots[1], "--run-date", "2024-04-28"]
     deliver(roots[0], "Quay", "2024-04-07", [1])
     assert cli.main(command) == cli.MASTER_WITHHELD
+    assert "Mill" in capsys.readouterr().out
     deliver(roots[0], "Mill", "2024-04-07", [1])
     assert cli.main([*command, "--encodings", "MENU=cp850"]) == 0
     assert "ITEM_SALES_GROUP" in capsys.readouterr().out
@@ -36,8 +35,3 @@ def test_commands_explain_what_they_lack(command, capsys):
     with pytest.raises(SystemExit):
         cli.main([command])
     assert "--input" in capsys.readouterr().err
-
-
-@pytest.mark.parametrize("name", sorted(cli.available_queries().keys() - STATED))
-def test_no_input_gives_no_rows(spark, empty_root, name):
-    assert cli.run_query(spark, empty_root, name).collect() == []

@@ -192,3 +192,10 @@ def test_folder_reads_like_the_table(spark, awkward_root, tmp_path):
     assert read_export_table(spark, folder_root, "Quay*", "0424", kind).isEmpty()
     with pytest.raises(ValueError, match="MMYY"):
         read_export_table(spark, folder_root, branch, "2024-04", kind)
+
+
+def test_empty_file_in_a_folder_is_listed_as_damaged(spark, tmp_path):
+    path = build.upload_path(MENU, "Quay & 50% é+")
+    build.write_files(tmp_path / "dbf_files", {path: b"", build.upload_path(REVCENT): CENTERS})
+    rejected = queries.rejected_uploads(spark, str(tmp_path)).select("path", "status")
+    assert_same_rows(rejected, [(path, "bad_header")])

@@ -20,7 +20,8 @@ def test_distinct_bills_within_five_percent(spark, root):
     rows = queries.approx_bills_per_group(spark, root).collect()
     assert sorted(row[:2] for row in rows) == sorted(key[:2] for key in exact if key[1] is not None)
     for period, name, bills, all_bills, share in rows:
-        for estimate, true in [(bills, exact[period, name, 0]), (all_bills, exact[period, None, 1])]:
+        pairs = (bills, exact[period, name, 0]), (all_bills, exact[period, None, 1])
+        for estimate, true in pairs:
             assert estimate >= 1 and abs(estimate - true) <= max(2, 0.05 * true)
         assert share == bills / all_bills
 

@@ -53,9 +53,9 @@ def test_refresh_resumes_with_the_unfinished_exports_only(spark, roots, monkeypa
     deliver(input_root, "Pier", "2024-04-21", [], only=[TIPOPAG])
     build_exports, waves = refresh.build_exports, []
 
-    def stop_in_the_second_wave(uploads, catalog, exports, *arguments, **options):
+    def stop_in_the_second_wave(files, exports, *arguments, **options):
         waves.append([export.branch for export in exports.collect()])
-        (stop if len(waves) == 2 else build_exports)(uploads, catalog, exports, *arguments, **options)
+        return (stop if len(waves) == 2 else build_exports)(files, exports, *arguments, **options)
 
     monkeypatch.setattr(refresh, "build_exports", stop_in_the_second_wave)
     with pytest.raises(Stopped):
@@ -83,10 +83,11 @@ def test_history_takes_each_export_from_its_current_file(spark, root, tmp_path):
         before = defaultdict(list)
         for row in by_hand.rows_of(root, kind.table):
             before[row[:2]].append(row)
-        files = {export: kinds[kind.name] for export, kinds in current.items() if kind.name in kinds}
+        files = {e: kinds[kind.name] for e, kinds in current.items() if kind.name in kinds}
         after = dict(before)
         for export, file in files.items():
-            after[export] = [(*export, n, *file.pos_values(n), file.upload_date) for n in file.records]
+            records = ((n, *file.pos_values(n)) for n in file.records)
+            after[export] = [(*export, *record, file.upload_date) for record in records]
         merged = history.read_history(spark, str(tmp_path), kind)
         assert_same_rows(merged, [row for rows in after.values() for row in rows])
 
@@ -146,6 +147,10 @@ def test_corrected_menu_splits_and_rejoins_a_version(spark, roots):
     assert_same_rows(merge("Tea", []), unbroken)
     assert_same_rows(
         merge("Chai", [MARCH]),
-        [(1, "Tea", FEBRUARY, MARCH), (2, "Chai", MARCH, build.APRIL), (3, "Tea", build.APRIL, None)],
+        [
+            (1, "Tea", FEBRUARY, MARCH),
+            (2, "Chai", MARCH, build.APRIL),
+            (3, "Tea", build.APRIL, None),
+        ],
     )
     assert_same_rows(merge("Tea", [MARCH]), unbroken)

@@ -67,7 +67,8 @@ def test_forecast_never_sees_the_days_it_is_tested_on(spark):
     def forecasts(test_amount):
         takings = [("old", n, 100 + n + n % 7 * 10) for n in range(70)] + [("young", 69, 40)]
         takings += [(b, n, test_amount) for b in ("old", "young", "new") for n in range(70, 84)]
-        return sorted(forecast.forecast_latest_days(daily_bills(spark, takings)).drop("sales").collect())
+        tested = forecast.forecast_latest_days(daily_bills(spark, takings))
+        return sorted(tested.drop("sales").collect())
 
     rows = forecasts(1)
     assert rows == forecasts(9999)
@@ -106,14 +107,15 @@ def test_categories_of_held_out_names(spark, sample_root):
 
 
 def test_categories_come_from_training_labels_only(spark):
-    rows = [("Leek Soup", "Food", "train"), ("Green Tea", "Drink", "test"), ("?", None, "unlabelled")]
+    rows = [("Leek Soup", "Food", "train"), ("Tea", "Drink", "test"), ("?", None, "unlabelled")]
     names = spark.createDataFrame(rows, "descript string, label string, split string")
     assert {row.predicted for row in categories.suggest_categories(names).collect()} == {"Food"}
 
 
 def test_segments_are_settled_and_tight(spark, sample_root):
     tables = read_tables(spark, sample_root, "sdet", "menu", "pos_pages", "group_lookup")
-    profiles = np.array([row.profile for row in sorted(segments.category_profiles(*tables).collect())])
+    branches = sorted(segments.category_profiles(*tables).collect())
+    profiles = np.array([branch.profile for branch in branches])
     rows = sorted(queries.branch_segments(spark, sample_root).collect())
     chosen = np.array([row.segment for row in rows])
     assert set(chosen) == set(range(5))
@@ -122,7 +124,8 @@ def test_segments_are_settled_and_tight(spark, sample_root):
     distances = np.linalg.norm(profiles[:, None] - means, axis=2)
     np.testing.assert_allclose(profiles.sum(axis=1), 1)
     np.testing.assert_allclose([row.distance for row in rows], distances.min(axis=1), atol=1e-9)
-    assert sum(row.distance**2 for row in rows) < ((profiles - profiles.mean(axis=0)) ** 2).sum() / 2
+    unsegmented = ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert sum(row.distance**2 for row in rows) < unsegmented / 2
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5, 40])

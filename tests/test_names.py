@@ -39,8 +39,9 @@ def test_suggestions(spark, root):
 
 def test_edits_count_code_points(spark):
     pages = [("A", APRIL, 0, 1, name) for name in ["🍰🍰É", "点心", "é́́"]]
-    tables = build.frame(spark, "pos_pages", pages), build.frame(spark, "group_lookup", [(0, "é", "x")])
-    distances = name_suggestions(*tables).select("page_name", "distance")
+    lookup = build.frame(spark, "group_lookup", [(0, "é", "x")])
+    suggestions = name_suggestions(build.frame(spark, "pos_pages", pages), lookup)
+    distances = suggestions.select("page_name", "distance")
     assert_same_rows(distances, zip((page[-1] for page in pages), [2, 2, None]))
 
 

@@ -42,7 +42,7 @@ def test_numbering_is_gapless_ordered_and_spread(spark, chance, copies_of_one_ro
 @pytest.mark.parametrize("entries_of_one_key", [2, 300])
 def test_numbering_counts_the_rows_that_a_join_adds(spark, chance, entries_of_one_key):
     rows = [("hot", n, chance.choice([1, 1, 2, 3, None])) for n in range(200)]
-    entries = [("hot", 1, 0), ("hot", None, 1), *(("hot", 2, 2 + n) for n in range(entries_of_one_key))]
+    entries = [("hot", item, n) for n, item in enumerate([1, None, *[2] * entries_of_one_key])]
     names = spark.createDataFrame(entries, "key string, item long, entry long")
     numbered = number_joined_rows(
         spark.createDataFrame(rows, "key string, rec_no long, item long"),
@@ -81,7 +81,7 @@ def test_missing_runs_across_blocks(spark, chance):
 def test_latest_earlier_across_blocks_and_months(spark, chance):
     def places(count):
         keys, months = [1, 1, 1, 2, 3, None], [date(2024, month, 1) for month in (1, 2, 4)]
-        return [(chance.choice(keys), chance.choice(months), chance.randrange(60)) for _ in range(count)]
+        return [tuple(map(chance.choice, (keys, months, range(60)))) for _ in range(count)]
 
     probes, events = places(150), places(90)
     schema = "key long, period date, rec_no long"
@@ -111,7 +111,9 @@ def baskets_table(spark, baskets):
 
 
 def sets_by_brute_force(baskets, min_baskets, size):
-    counts = Counter((scope, s) for scope, items in baskets for s in combinations(sorted(items), size))
+    counts = Counter(
+        (scope, subset) for scope, items in baskets for subset in combinations(sorted(items), size)
+    )
     return [(scope, list(items), n) for (scope, items), n in counts.items() if n >= min_baskets]
 
 

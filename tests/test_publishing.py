@@ -72,7 +72,7 @@ def test_extract_replaces_only_the_periods_asked_for(spark, roots):
     first, second, third = awkward.PERIODS[:3]
     for kind in KINDS.values():
         build.write_table(input_root, kind.table, [])
-    build.write_table(input_root, "sdet", [("Quay", period, 0) for period in (first, second, third)])
+    build.write_table(input_root, "sdet", [("Quay", month, 0) for month in (first, second, third)])
     run_extract(spark, *roots)
     untouched = file_stamps(Path(output_root, "dashboard", f"period={first}"))
 

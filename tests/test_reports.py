@@ -23,7 +23,13 @@ LINES = [
     ("B", 10, 224, 24),
 ]
 # Branch, center, payment and taxes.
-BILLS = [("A", 1, 168, 18), ("A", 1, None, 4), ("A", 2, 10, 1), ("A", 7, -28, -3), ("B", 1, 224, 24)]
+BILLS = [
+    ("A", 1, 168, 18),
+    ("A", 1, None, 4),
+    ("A", 2, 10, 1),
+    ("A", 7, -28, -3),
+    ("B", 1, 224, 24),
+]
 ITEMS = [
     ("A", 10, "Pancakes", 1),
     ("A", 11, "Café latte", 2),
@@ -142,4 +148,5 @@ def test_staged_lines_with_tax_added(spark, root, tmp_path):
             AND m.ref_no IS NOT DISTINCT FROM l.ref_no
         LEFT JOIN pos_pages p ON p.branch = l.branch AND p.period = l.period
             AND p.page_num IS NOT DISTINCT FROM m.page_num"""
-    assert assert_matches_sql(queries.staged_group_sales_vat_added(spark, root), statement, tmp_path)
+    lines = queries.staged_group_sales_vat_added(spark, root)
+    assert assert_matches_sql(lines, statement, tmp_path) > 0

@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 
 from tests.support import build, by_hand
 from tests.support.compare import assert_same_rows
-from tillroll.schemas import MENU, SDET, SLS, TEXT, Field
+from tillroll.audits.queries import lookup_conflicts, staged_cell_check
+from tillroll.functions.text import NULL_TOKENS
+from tillroll.schemas import KINDS, MENU, SDET, SLS, TEXT, Field
 from tillroll.sources import queries
 from tillroll.sources.csv_files import ROW_NO, read_rows
 from tillroll.sources.staged import MENU_EXTRAS, read_staged
@@ -76,6 +78,23 @@ def test_staged_menus(spark, root):
     assert_same_rows(queries.union_branch_menus(spark, root), staged_rows(root, MENU, MENU_EXTRAS))
 
 
+def test_unreadable_cells_are_found(spark, sample_root):
+    expected = []
+    for export, files in by_hand.staged(sample_root).items():
+        for kind, rows in files.items():
+            for field in KINDS[kind].fields:
+                unreadable = [
+                    (n, row[field.label])
+                    for n, row in enumerate(rows)
+                    if row[field.label] not in NULL_TOKENS
+                    and by_hand.typed(row, [field])[1] is None
+                ]
+                if unreadable:
+                    expected.append((*export, kind, field.label, len(unreadable), *unreadable[0]))
+    assert expected
+    assert_same_rows(staged_cell_check(spark, sample_root), expected)
+
+
 def test_workbook_cells_of_every_form(spark):
     shared = (
         "<si><r><t>So</t></r><r><t>ups </t></r><rPh><t>hint</t></rPh></si>"
@@ -97,10 +116,11 @@ def test_workbook_cells_of_every_form(spark):
 def test_unusable_workbooks_are_named_with_the_reason(spark):
     # Made-up workbooks, most of them deliberately broken.
     narrow = build.workbook([[None, "name", "category"]])
+    wide = build.workbook_of_xml('<row><c r="AC1"><v>1</v></c></row>')
     files = {
         "lookups/fine/GROUP_LOOKUP.xlsx": narrow,
         "lookups/narrow/RC_LOOKUP.xlsx": narrow,
-        "lookups/wide/GROUP_LOOKUP.xlsx": build.workbook_of_xml('<row><c r="AC1"><v>1</v></c></row>'),
+        "lookups/wide/GROUP_LOOKUP.xlsx": wide,
         "lookups/blank/GROUP_LOOKUP.xlsx": build.workbook([]),
         "lookups/cut/GROUP_LOOKUP.xlsx": narrow[:-30],
         "lookups/garbled/GROUP_LOOKUP.xlsx": build.workbook_of_xml("<row>"),
@@ -124,6 +144,22 @@ def test_all_workbooks(spark, root):
     assert_same_rows(queries.rejected_workbooks(spark, root).select("branch", "lookup"), unusable)
 
 
+def test_workbooks_that_contradict_the_shared_lookups(spark, awkward_root):
+    def filed(entries):
+        return {
+            name: " + ".join(sorted(e[2] for e in entries if e[1] == name and e[2] is not None))
+            for name in {entry[1] for entry in entries}
+        }
+
+    expected = []
+    for (branch, lookup), entries in by_hand.workbooks(awkward_root).items():
+        own, shared = filed(entries or []), filed(by_hand.rows_of(awkward_root, lookup.lower()))
+        differing = (name for name in own.keys() & shared.keys() if own[name] != shared[name])
+        expected += [(branch, lookup, name, own[name], shared[name]) for name in differing]
+    assert expected
+    assert_same_rows(lookup_conflicts(spark, awkward_root), expected)
+
+
 def test_folder_reads_like_the_table(spark, awkward_root, tmp_path):
     files = {path: content for path, _, content in by_hand.rows_of(awkward_root, "sheet_files")}
     build.write_files(tmp_path / "sheet_files", files)

@@ -28,10 +28,11 @@ def interrupted(spark, monkeypatch):
         feeds.catch_up(stream, folder, handle_then_stop, **options)
 
     def start(*arguments):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        with monkeypatch.context() as patch:
             for module in (loads, summaries, uploads):
                 patch.setattr(module, "catch_up", catch_up)
-            follow(spark, *arguments)
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                follow(spark, *arguments)
 
     return start
 
@@ -49,7 +50,8 @@ def interrupted(spark, monkeypatch):
 def test_stop_loses_and_doubles_nothing(spark, awkward_root, roots, interrupted, result, statement):
     def land(part):
         for name in ("sdet", "sls"):
-            build.write_table(roots[0], name, by_hand.rows_of(awkward_root, name)[part::3], str(part))
+            rows = by_hand.rows_of(awkward_root, name)
+            build.write_table(roots[0], name, rows[part::3], str(part))
 
     for name in ("menu", "pos_pages"):
         build.write_table(roots[0], name, by_hand.rows_of(awkward_root, name))
@@ -58,7 +60,8 @@ def test_stop_loses_and_doubles_nothing(spark, awkward_root, roots, interrupted,
     land(1)
     interrupted(*roots, result)
     land(2)
-    assert_matches_sql(follow(spark, *roots, result), statements("streaming")[statement], awkward_root)
+    table = follow(spark, *roots, result)
+    assert_matches_sql(table, statements("streaming")[statement], awkward_root)
 
 
 @pytest.mark.parametrize("order", [("sdet", "sls"), ("sls", "sdet")])
@@ -75,7 +78,8 @@ def test_bills_without_a_number_go_to_quarantine(spark, sample_root, tmp_path):
     follow(spark, sample_root, str(tmp_path), "bills")
     unnumbered = [row for row in by_hand.rows_of(sample_root, "sls") if row[3] is None]
     assert unnumbered
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/live/bills/quarantine").drop("batch"), unnumbered)
+    quarantine = spark.read.parquet(f"{tmp_path}/live/bills/quarantine")
+    assert_same_rows(quarantine.drop("batch"), unnumbered)
 
 
 def test_replay_makes_several_batches(spark, sample_root, tmp_path):
@@ -94,7 +98,8 @@ def test_deliveries_become_ready_with_their_seventh_kind(spark, root):
     for delivery, files in deliveries.items():
         sound = [file for file in files if file.status == "sound"]
         firsts = {file.kind: file.modified_at.timestamp() for file in reversed(sound)}
-        moments = files[0].modified_at.timestamp(), max(firsts.values()) if len(firsts) == 7 else None
+        ready_at = max(firsts.values()) if len(firsts) == 7 else None
+        moments = files[0].modified_at.timestamp(), ready_at
         statuses.append((*delivery, len(files), len(files) - len(sound), len(firsts), *moments))
     rows = queries.stream_delivery_ready(spark, root).collect()
     assert {(*row[:-2], *(t and t.timestamp() for t in row[-2:])) for row in rows} == set(statuses)

@@ -46,9 +46,10 @@ def growth(lines: DataFrame, menu: DataFrame, pages: DataFrame) -> DataFrame:
         tally("before", where="NOT own"),
     ]
     export = Window.partitionBy(*EXPORT)
+    sold_in_both = (F.max("now").over(export) > 0) & (F.max("before").over(export) > 0)
     return (
         summarize(entries, [*EXPORT, "group_name"], measures)
-        .withColumn("compared", F.least(F.max("now").over(export), F.max("before").over(export)) > 0)
+        .withColumn("compared", sold_in_both)
         .where("compared")
         .drop("now", "before", "compared")
         .withColumn("change", F.expr("total - previous_total"))

@@ -85,8 +85,9 @@ def identities(menu: DataFrame) -> DataFrame:
     name = F.nullif(comparable_name("descript"), F.lit("")).alias("name")
     items = materialize(menu.where("ref_no IS NOT NULL").select(*_ITEM, name).distinct())
     first_names = items.groupBy(*_ITEM).agg(F.min("name").alias("node"))
-    roots = connected_components(items.join(first_names, _ITEM).selectExpr("name AS a", "node AS b"))
-    dishes = first_names.join(roots, "node", "left").selectExpr(*_ITEM, "coalesce(root, node) AS dish")
+    renames = items.join(first_names, _ITEM).selectExpr("name AS a", "node AS b")
+    rooted = first_names.join(connected_components(renames), "node", "left")
+    dishes = rooted.selectExpr(*_ITEM, "coalesce(root, node) AS dish")
     sizes = dishes.groupBy("dish").agg(
         F.count("*").alias("items"), F.count_distinct("branch").alias("branches")
     )

@@ -5,7 +5,8 @@ WITH weeks AS (
     count(*) AS trans, coalesce(sum(received), 0) + coalesce(sum(taxes), 0) AS total
   FROM sls b
   LEFT JOIN revcent c
-    ON (c.branch, c.period) = (b.branch, b.period) AND c.rev_center IS NOT DISTINCT FROM b.rev_center
+    ON (c.branch, c.period) = (b.branch, b.period)
+    AND c.rev_center IS NOT DISTINCT FROM b.rev_center
   JOIN rc_lookup k ON k.rc_name = c.rc_name
   WHERE b.rev_center IS NOT NULL AND bill_date IS NOT NULL AND simple_revcent IS NOT NULL
   GROUP BY ALL

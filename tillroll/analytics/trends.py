@@ -22,7 +22,8 @@ def trading_days(bills: DataFrame) -> DataFrame:
 
 def daily_trend(bills: DataFrame) -> DataFrame:
     """Each branch's daily takings, beside the month so far, the last 7 days and a week earlier."""
-    days = summarize(bills.where("bill_date IS NOT NULL"), ["branch", "bill_date"], [TRANS, TAKINGS])
+    dated = bills.where("bill_date IS NOT NULL")
+    days = summarize(dated, ["branch", "bill_date"], [TRANS, TAKINGS])
     by_day = Window.partitionBy("branch").orderBy("day")
     in_month = Window.partitionBy("branch", F.trunc("bill_date", "month")).orderBy("day")
     return days.withColumn("day", F.unix_date("bill_date")).select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.trends import trading_days
 from tillroll.functions.dates import DATED_IN_PERIOD, DAYS_BETWEEN_RUNS
-from tillroll.functions.measures import TRANS, amount, greatest, tally
+from tillroll.functions.measures import BILL_TOTALS, TRANS, amount, greatest, tally
 from tillroll.operators.aggregates import summarize
 from tillroll.operators.joins import stack
 from tillroll.operators.sequences import missing_runs
@@ -44,6 +44,29 @@ def bills_against_lines(lines: DataFrame, bills: DataFrame) -> DataFrame:
     )
 
 
+def tax_in_payments(lines: DataFrame, bills: DataFrame) -> DataFrame:
+    """Per export, whether its payments include the tax, and what that does to the center reports.
+
+    Those reports add the taxes to the payments, which counts them twice wherever the till has
+    already included them. Each taxed bill with a single record votes: ``included`` if its payment
+    equals what its lines cost, ``excluded`` if payment and taxes together do.
+    """
+    per_line = summarize(lines, [*EXPORT, "bill_no"], [amount("paid", "price_paid")])
+    per_bill = summarize(bills, [*EXPORT, "bill_no"], BILL_TOTALS)
+    votes = "trans = 1 AND taxes <> 0"
+    measures = [
+        tally("included", where=f"{votes} AND sales = paid"),
+        tally("excluded", where=f"{votes} AND sales + taxes = paid"),
+        amount("taxes", "taxes"),
+    ]
+    convention = """CASE WHEN included > excluded THEN 'included'
+        WHEN included < excluded THEN 'excluded' ELSE 'unknown' END"""
+    both = per_bill.join(per_line, [*EXPORT, "bill_no"], "left")
+    return summarize(both, EXPORT, measures).selectExpr(
+        "*", f"{convention} AS convention", "IF(included > excluded, taxes, 0) AS counted_twice"
+    )
+
+
 def skipped_numbers(bills: DataFrame) -> DataFrame:
     """Runs of bill numbers absent between an export's lowest and highest."""
     runs = missing_runs(bills, EXPORT, "bill_no")
@@ -51,7 +74,7 @@ def skipped_numbers(bills: DataFrame) -> DataFrame:
 
 
 def late_arrivals(bills: DataFrame) -> DataFrame:
-    """Per export, the bills that missed their weekly run, or are dated ahead or in another month."""
+    """Per export, the bills that missed their weekly run or have an implausible date."""
     late = f"delay > {DAYS_BETWEEN_RUNS}"
     measures = [
         TRANS,

@@ -1,11 +1,11 @@
-"""Checks on the shared lookups: which names they miss and what that does to the reports."""
+"""Checks on the lookups: which names they miss and what that does to the reports."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import LINE_AMOUNT, SALES_VAT, amount, money_sum, tally
 from tillroll.operators.aggregates import combine, summarize
-from tillroll.operators.joins import first_per_key, match
+from tillroll.operators.joins import first_per_key, match, stack
 from tillroll.reports.lookups import Lookup, Lookups
 from tillroll.reports.naming import item_totals_by_group, totals_by_center, totals_by_group
 from tillroll.schemas import EXPORT
@@ -71,6 +71,25 @@ def name_suggestions(pages: DataFrame, lookup: DataFrame, max_edits: int = 2) ->
     )
 
 
+def lookup_conflicts(entries: DataFrame, lookups: Lookups) -> DataFrame:
+    """Names that a branch's workbook files otherwise than the shared lookup does.
+
+    Such a branch's category figures cannot be compared with the others'. Each side is given as its
+    sorted categories, so a name entered twice, which counts twice, shows as well.
+    """
+
+    def shared_entries(lookup: Lookup) -> DataFrame:
+        columns = f"{lookup.name} AS name", f"{lookup.category} AS category"
+        return lookup.shared.selectExpr(f"'{lookup.title}' AS lookup", *columns)
+
+    listed = F.array_join(F.sort_array(F.collect_list("category")), " + ")
+    own = entries.groupBy("branch", "lookup", "name").agg(listed.alias("own_categories"))
+    shared = stack(map(shared_entries, lookups)).groupBy("lookup", "name")
+    shared = shared.agg(listed.alias("shared_categories"))
+    both = match(own, shared, "name", "inner", scope=["lookup"])
+    return both.where("own_categories <> shared_categories")
+
+
 def report_reconciliation(
     lines: DataFrame, menu: DataFrame, pages: DataFrame, lookup: DataFrame
 ) -> DataFrame:

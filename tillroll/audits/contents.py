@@ -1,10 +1,16 @@
-"""A first look at a load: its leading rows and a profile of its columns."""
+"""A first look at a load: its leading rows, its unreadable cells and its columns' ranges."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import parse
 from tillroll.operators.ordering import top_per_key
-from tillroll.schemas import AMOUNT, DATE, EXPORT, NUMBER, Kind
+from tillroll.schemas import AMOUNT, DATE, EXPORT, KINDS, NUMBER, TEXT, Field, Kind
+from tillroll.sources.csv_files import read_rows
+from tillroll.sources.dbf_headers import pos_field_names
+from tillroll.sources.paths import staged_files
 
 # SQL that turns each type into a whole number of the same order, and that number into text.
 _AS_NUMBER = {NUMBER: "{}", AMOUNT: "bigint({} * 100)", DATE: "bigint(unix_date({}))"}
@@ -21,6 +27,33 @@ def preview(table: DataFrame, kind: Kind, count: int = 5) -> DataFrame:
     return first.selectExpr(*EXPORT, "place - 1L AS row_no", "rec_no", *kind.columns)
 
 
+def unreadable_cells(files: DataFrame) -> DataFrame:
+    """Per staged file and POS column, the cells whose text is no value of the column's type.
+
+    The staged reports take such cells as null without a word. ``first_row`` is the position of the
+    first one in the file, from 0, and ``first_text`` is what it says.
+    """
+    typed = dict.fromkeys(f for kind in KINDS.values() for f in kind.fields if f.type != TEXT)
+    as_text = [replace(field, type=TEXT) for field in typed]
+    rows = read_rows(staged_files(files).select("path", *EXPORT, "kind", "content"), as_text)
+
+    def if_unreadable(field: Field) -> Column:
+        text = F.col(field.name)
+        cell = F.struct(F.lit(field.label).alias("column_name"), text.alias("text"))
+        return F.when(text.isNotNull() & parse(text, field.type).isNull(), cell)
+
+    return (
+        rows.select("*", F.inline(F.array_compact(F.array(*map(if_unreadable, typed)))))
+        .groupBy(*EXPORT, "kind", "column_name")
+        .agg(
+            F.count("*").alias("cells"),
+            F.min("rec_no").alias("first_row"),
+            F.min_by("text", "rec_no").alias("first_text"),
+        )
+        .where(F.array_contains(pos_field_names(), F.col("column_name")))
+    )
+
+
 def profile(table: DataFrame, kind: Kind) -> DataFrame:
     """Nulls, exact distinct values and range of each POS column of a transaction table, by month.
 

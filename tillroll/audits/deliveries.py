@@ -58,9 +58,12 @@ def field_layouts(files: DataFrame) -> DataFrame:
         .where(IS_SOUND)
         .selectExpr("kind", "branch", "explode(array_append(header.fields, NULL)) AS field")
     )
-    definition = ("field.name AS field_name", "field.type AS field_type", "field.width AS width")
     counts = fields.groupBy(
-        "kind", *map(F.expr, (*definition, "field.decimals AS decimals"))
+        "kind",
+        F.col("field.name").alias("field_name"),
+        F.col("field.type").alias("field_type"),
+        F.col("field.width").alias("width"),
+        F.col("field.decimals").alias("decimals"),
     ).agg(F.count("*").alias("files"), F.count_distinct("branch").alias("branches"))
     return (
         counts.withColumn("sound_files", F.max("files").over(Window.partitionBy("kind")))
@@ -115,13 +118,11 @@ def changed_lines(files: DataFrame) -> DataFrame:
     chain = delivered_files(catalog_uploads(files, SDET)).select("path", following.alias("due"))
     opened = open_files(files, chain).join(chain, "path", "left")
     versions = Window.partitionBy(*EXPORT, "rec_no").orderBy("upload_date")
+    in_next_delivery = F.lead("upload_date").over(versions) == F.col("due")
     return (
         read_records(opened, [SDET], carry=["due"])
         .select(*_DELIVERY, "rec_no", "due", F.struct(*SDET.columns).alias("old"))
-        .withColumn(
-            "new",
-            F.when(F.lead("upload_date").over(versions) == F.col("due"), F.lead("old").over(versions)),
-        )
+        .withColumn("new", F.when(in_next_delivery, F.lead("old").over(versions)))
         .where("due IS NOT NULL AND NOT old <=> new")
         .selectExpr(
             *EXPORT,

@@ -9,7 +9,8 @@ from tillroll.reports.lookups import shared_lookups
 from tillroll.schemas import SDET, SLS
 from tillroll.sinks.outputs import Outputs
 from tillroll.sources.dbf_headers import catalog_uploads
-from tillroll.sources.inputs import read_loaded, read_table, read_tables, read_uploads
+from tillroll.sources.inputs import read_loaded, read_sheets, read_table, read_tables, read_uploads
+from tillroll.sources.workbooks import open_workbooks, workbook_entries
 
 
 def dbf_file_check(spark: SparkSession, root: str, outputs: Outputs | None = None) -> DataFrame:
@@ -61,6 +62,12 @@ def lookup_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return categories.name_suggestions(*read_tables(spark, root, "pos_pages", "group_lookup"))
 
 
+def lookup_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Names that a branch's own workbook puts in another category than the shared lookup does."""
+    entries = workbook_entries(open_workbooks(read_sheets(spark, root)))
+    return categories.lookup_conflicts(entries, shared_lookups(spark, root))
+
+
 def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Why the detail, group and category reports disagree."""
     tables = read_tables(spark, root, "sdet", "menu", "pos_pages", "group_lookup")
@@ -72,6 +79,11 @@ def bill_line_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return bills.bills_against_lines(*read_tables(spark, root, "sdet", "sls"))
 
 
+def payment_tax_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Which branches' payments already include the tax that the center reports add to them."""
+    return bills.tax_in_payments(*read_tables(spark, root, "sdet", "sls"))
+
+
 def bill_number_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Skipped bill numbers, which may point to deleted or lost bills."""
     return bills.skipped_numbers(read_table(spark, root, "sls"))
@@ -112,6 +124,11 @@ def preview_head(spark: SparkSession, root: str) -> DataFrame:
     return contents.preview(read_table(spark, root, "sdet"), SDET)
 
 
+def staged_cell_check(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers and dates in the staged CSV files that cannot be read, and so count as null."""
+    return contents.unreadable_cells(read_sheets(spark, root))
+
+
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Nulls, distinct values and range of every POS column of the lines and bills, by month."""
     tables = read_loaded(spark, root, (SDET, SLS))

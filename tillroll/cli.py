@@ -12,15 +12,18 @@ from tillroll.plans.branch_reports import run_branch_reports, run_staged_reports
 from tillroll.plans.conversion import run_conversion
 from tillroll.plans.dashboard import run_extract
 from tillroll.plans.history import merge_uploads
-from tillroll.plans.masters import run_master_merge, run_masters
+from tillroll.plans.masters import missing_branches, run_master_merge, run_masters
 from tillroll.plans.menu_history import run_menu_history
 from tillroll.plans.period_folders import run_export
 from tillroll.plans.refresh import run_refresh
 from tillroll.plans.snapshots import run_snapshots
 from tillroll.plans.weekly import run_weekly
+from tillroll.reports.layouts import REPORTS
 from tillroll.schemas import KINDS
 from tillroll.session import open_session
+from tillroll.sinks.outputs import Outputs
 from tillroll.sources.selection import read_export_table
+from tillroll.storage import tidying_up
 from tillroll.streaming.live import FOLLOWED, follow
 
 # The exit status when a job ran to its end but had to hold back a master.
@@ -45,7 +48,9 @@ def run_query(spark: SparkSession, input_root: str, query: str) -> DataFrame:
     return available_queries()[query](spark, input_root)
 
 
-def load_table(spark: SparkSession, input_root: str, branch: str, month: str, kind: str) -> DataFrame:
+def load_table(
+    spark: SparkSession, input_root: str, branch: str, month: str, kind: str
+) -> DataFrame:
     """Read the current upload of one branch, month and kind."""
     return read_export_table(spark, input_root, branch, month, KINDS[kind])
 
@@ -129,12 +134,25 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     save, show = options.pop("save"), options.pop("show")
     spark = open_session(f"tillroll {command}")
-    result = COMMANDS[command](spark, **options)
-    if save:
-        result.write.parquet(save)
-        result = spark.read.parquet(save)
-    result.show(show, truncate=False)
-    withheld = "published" in result.columns and not result.where("NOT published").isEmpty()
+    with tidying_up(spark):
+        result = COMMANDS[command](spark, **options)
+        if save:
+            result.write.parquet(save)
+            result = spark.read.parquet(save)
+        result.show(show, truncate=False)
+        if COMMANDS[command] not in (run_weekly, run_master_merge, run_masters):
+            return 0
+        return _explain_masters(result, Outputs(options["output_root"], options["run_date"]), show)
+
+
+def _explain_masters(status: DataFrame, outputs: Outputs, show: int) -> int:
+    """Name the branches that held up a master, if any did, and return the exit status."""
+    withheld = status.where("NOT published").selectExpr("collect_set(report)").first()[0]
+    for report in REPORTS:
+        if report.name in withheld:
+            print(f"{report.master_name} is withheld for want of:")
+            missing = missing_branches(status.sparkSession, report, outputs)
+            missing.orderBy("period", "list_pos").show(show, truncate=False)
     return MASTER_WITHHELD if withheld else 0
 
 

@@ -40,7 +40,7 @@ _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once. Inside a lambda, Spark would repeat it per use."""
+    """``use(value)`` with ``value`` computed once. In a lambda, Spark repeats it per use."""
     return F.transform(F.array(value), use)[0]
 
 

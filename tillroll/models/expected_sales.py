@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.analytics.trends import trading_days
 from tillroll.storage import checkpoint
 
-TOLERANCE = 1e-12
+TOLERANCE = 1e-11
 MAX_STEPS = 2000
 
 # Anderson acceleration: how many past steps it draws on, and how far it may jump, in logarithms.
@@ -25,7 +25,7 @@ _MAX_JUMP = 2.0
 
 
 def expected_sales(bills: DataFrame) -> DataFrame:
-    """Each branch-day with sales above 0, its ``expected`` sales and their ratio, ``performance``."""
+    """Each branch-day with sales above 0, the ``expected`` sales and its ``performance``."""
     days = checkpoint(trading_days(bills).where("sales > 0"))
     calendar = sorted(days.groupBy("bill_date").agg(F.sum("sales").cast("double")).collect())
     dates = _constant([str(day) for day, _ in calendar], "array<date>")

@@ -84,7 +84,8 @@ def _estimates(past: DataFrame, origins: list[date]) -> DataFrame:
         )
     )
     trend = "least(greatest(coalesce(try_divide(recent_mean, overall_mean), 1), 0.5), 2)"
-    return profiles.selectExpr("*", f"explode(sequence(0, {HORIZON_DAYS - 1})) AS ahead").selectExpr(
+    days = profiles.selectExpr("*", f"explode(sequence(0, {HORIZON_DAYS - 1})) AS ahead")
+    return days.selectExpr(
         "branch",
         "origin",
         "date_add(origin, ahead) AS bill_date",

@@ -37,7 +37,8 @@ def weighted_baskets(
         F.sort_array(F.collect_set(item)).alias("items")
     )
     long_basket = F.when(F.size("items") > SHORT_BASKET, F.struct(*basket)).alias("long_basket")
-    return checkpoint(baskets.groupBy(*scope, "items", long_basket).agg(F.count("*").alias("weight")))
+    weighted = baskets.groupBy(*scope, "items", long_basket).agg(F.count("*").alias("weight"))
+    return checkpoint(weighted)
 
 
 def frequent_sets(
@@ -52,6 +53,28 @@ def frequent_sets(
     singles = members.groupBy(*scope, "item").agg(F.sum("weight").alias("baskets"))
     singles = materialize(singles.where(frequent))
 
+    masks, long_baskets = _set_aside(members, singles, scope, min(min_baskets - 1, _MASK_BITS))
+    tasks = task_count(baskets.sparkSession)
+    stems = _first_stems(baskets.where("long_basket IS NULL"), scope).unionByName(
+        _first_stems(long_baskets, scope).repartition(tasks, "items", "rest")
+    )
+    level = singles.join(masks, [*scope, "item"], "left").selectExpr(
+        *scope, "array(item) AS items", "baskets", "item_mask AS mask"
+    )
+    levels = [level]
+    for _ in range(2, max_size):
+        stems = checkpoint(stems)
+        level = materialize(_count(stems, level, masks, scope).where(frequent))
+        levels.append(level)
+        stems = _grow(_keep_frequent(stems, level, scope), scope)
+    levels.append(_count(stems, level, masks, scope).where(frequent))
+    return [level.select(*scope, "items", "baskets") for level in levels[:max_size]]
+
+
+def _set_aside(
+    members: DataFrame, singles: DataFrame, scope: Sequence[str], count: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each item's mask of its scope's ``count`` longest baskets, and the other long baskets."""
     pruned = (
         members.where("long_basket IS NOT NULL")
         .join(singles, [*scope, "item"], "semi")
@@ -59,32 +82,18 @@ def frequent_sets(
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
     longest_first = [F.size("items").desc(), "long_basket"]
-    longest = materialize(top_per_key(pruned, scope, longest_first, min(min_baskets - 1, _MASK_BITS)))
+    longest = materialize(top_per_key(pruned, scope, longest_first, count))
     masks = (
         longest.select(*scope, "place", F.explode("items").alias("item"))
         .groupBy(*scope, "item")
         .agg(F.expr("bit_or(shiftleft(1L, place - 1)) AS item_mask"))
     )
+    return masks, pruned.join(longest, [*scope, "long_basket"], "anti")
 
-    def first_stems(whole: DataFrame) -> DataFrame:
-        unstarted = whole.selectExpr(*scope, "weight", "items AS rest", "slice(items, 1, 0) AS items")
-        return _grow(unstarted, scope)
 
-    long_stems = first_stems(pruned.join(longest, "long_basket", "anti"))
-    stems = first_stems(baskets.where("long_basket IS NULL")).unionByName(
-        long_stems.repartition(task_count(baskets.sparkSession), "items", "rest")
-    )
-    level = singles.join(masks, [*scope, "item"], "left").selectExpr(
-        *scope, "array(item) AS items", "baskets", "item_mask AS mask"
-    )
-    levels = [level]
-    for _ in range(2, max_size):
-        stems = checkpoint(stems)
-        level = materialize(_count(stems, level, masks, scope).where(frequent))
-        levels.append(level)
-        stems = _grow(_keep_frequent(stems, level, scope), scope)
-    levels.append(_count(stems, level, masks, scope).where(frequent))
-    return [level.select(*scope, "items", "baskets") for level in levels[:max_size]]
+def _first_stems(baskets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    unstarted = baskets.selectExpr(*scope, "weight", "items AS rest", "slice(items, 1, 0) AS items")
+    return _grow(unstarted, scope)
 
 
 def _grow(stems: DataFrame, scope: Sequence[str]) -> DataFrame:

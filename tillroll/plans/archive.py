@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import stack
 from tillroll.schemas import EXPORT, Kind
-from tillroll.sources.dbf_headers import catalog_uploads, current_files, open_files
+from tillroll.sources.dbf_headers import CATALOG_SCHEMA, catalog_uploads, current_files, open_files
 from tillroll.sources.dbf_records import read_records
 from tillroll.storage import materialize, no_rows, partition_values, read_stored, store
 
-_ARRIVALS_SCHEMA = """path string, modified_at timestamp, upload_date date, branch string,
-    period date, kind string, size_bytes bigint, status string, batch bigint"""
-
 
 @dataclass(frozen=True)
 class UploadArchive:
@@ -29,7 +26,7 @@ class UploadArchive:
 
     def arrivals(self) -> DataFrame:
         """The catalog of all files added, damaged ones and strays too, with their ``batch``."""
-        return read_stored(self.spark, f"{self.path}/arrivals", _ARRIVALS_SCHEMA)
+        return read_stored(self.spark, f"{self.path}/arrivals", f"{CATALOG_SCHEMA}, batch bigint")
 
     def current(self) -> DataFrame:
         """The arrivals that count."""
@@ -62,7 +59,8 @@ class UploadArchive:
 
         def part(kind: Kind, batch: int) -> DataFrame:
             folder = f"{self.path}/records/batch={batch}/kind={kind.name}"
-            return read_stored(self.spark, folder, kind.table_schema).withColumn("batch", F.lit(batch))
+            records = read_stored(self.spark, folder, kind.table_schema)
+            return records.withColumn("batch", F.lit(batch))
 
         def table(kind: Kind) -> DataFrame:
             nothing = no_rows(self.spark, f"{kind.table_schema}, batch bigint")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.conversion import convert_files
-from tillroll.reports.layouts import ITEM_SALES_RC, REPORTED_KINDS
+from tillroll.reports.layouts import ITEM_SALES_GROUP, ITEM_SALES_RC, REPORTED_KINDS
 from tillroll.reports.lookups import Lookups, branch_lookups
 from tillroll.reports.sales import all_reports
 from tillroll.reports.stored import control_totals, publish_per_export
@@ -50,28 +50,37 @@ def process_uploads(
     ``skipped_exports``, ``rejected_files`` and ``unusable_workbooks``.
     """
     uploads = read_uploads(spark, input_root)
-    (catalog, gaps), lookups = run_together(
+    catalog, lookups = run_together(
         spark,
-        [partial(_take_stock, uploads, outputs), partial(branch_lookups, spark, input_root, outputs)],
+        [partial(catalog_uploads, uploads), partial(branch_lookups, spark, input_root, outputs)],
     )
-    build_exports(uploads, catalog, complete(gaps), lookups, outputs, encodings=encodings)
+    gaps = materialize(export_gaps(catalog, KINDS.values(), IS_SOUND))
+    exports = complete(gaps)
+    files = open_files(uploads, current_files(catalog).join(exports, list(EXPORT), "semi"))
+    steps = [
+        partial(outputs.log, "rejected_files", rejected_files(catalog)),
+        partial(outputs.log, "skipped_exports", incomplete(gaps)),
+        partial(build_exports, files, exports, lookups, outputs, encodings=encodings),
+    ]
+    run_together(spark, steps)
     return gaps
 
 
 def build_exports(
-    uploads: DataFrame,
-    catalog: DataFrame,
+    files: DataFrame,
     exports: DataFrame,
     lookups: Lookups,
     outputs: Outputs,
     keep_others: bool = False,
     encodings: Encodings = None,
-) -> None:
-    """Write the converted tables and the reports of ``exports`` from their current files."""
-    spark = uploads.sparkSession
-    files = open_files(uploads, current_files(catalog).join(exports, list(EXPORT), "semi"))
+) -> DataFrame:
+    """Write the converted tables and the reports of ``exports`` from their opened ``files``.
+
+    Returns their sales by menu group.
+    """
+    spark = files.sparkSession
 
-    def report() -> None:
+    def report() -> DataFrame:
         # The reports read each table several times, so it is decoded once, into Parquet.
         with scratch_folder(spark) as scratch:
             records = read_records(files, REPORTED_KINDS, encodings).drop("path")
@@ -80,9 +89,12 @@ def build_exports(
                 kind: read_stored(spark, f"{scratch}/records/kind={kind.name}", kind.table_schema)
                 for kind in REPORTED_KINDS
             }
-            publish_per_export(all_reports(tables, lookups), outputs, exports, keep_others)
+            reports = all_reports(tables, lookups)
+            publish_per_export(reports, outputs, exports, keep_others)
+        return reports[ITEM_SALES_GROUP]
 
-    run_together(spark, [report, partial(convert_files, files, outputs, keep_others, encodings)])
+    convert = partial(convert_files, files, outputs, keep_others, encodings)
+    return run_together(spark, [report, convert])[0]
 
 
 def run_staged_reports(
@@ -107,11 +119,3 @@ def run_staged_reports(
         reports = all_reports(dict(zip(REPORTED_KINDS, tables)), lookups)
         publish_per_export(reports, outputs, complete(gaps))
     return reports[ITEM_SALES_RC]
-
-
-def _take_stock(uploads: DataFrame, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
-    catalog = catalog_uploads(uploads)
-    gaps = materialize(export_gaps(catalog, KINDS.values(), IS_SOUND))
-    outputs.log("rejected_files", rejected_files(catalog))
-    outputs.log("skipped_exports", incomplete(gaps))
-    return catalog, gaps

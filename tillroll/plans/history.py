@@ -19,46 +19,49 @@ from tillroll.plans.archive import UploadArchive
 from tillroll.schemas import EXPORT, SDET, SLS, Kind
 from tillroll.session import run_together
 from tillroll.sinks.folders import replace_partitions
-from tillroll.sources.inputs import read_table, read_uploads
-from tillroll.storage import exists, materialize, partition_values, read_stored, store
+from tillroll.sources.inputs import read_table, read_uploads, unseen_files
+from tillroll.storage import last_finished, materialize, read_stored, store
 
 # The amount that serves as each table's control total.
 AMOUNTS = {SDET: "raw_price", SLS: "received"}
 
 
 def merge_uploads(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
-    """Merge the uploads into the history below ``output_root``, leaving the inputs untouched.
+    """Merge the uploads into the history of lines and bills, leaving the inputs untouched.
 
-    Returns, per kind and export, the ``action`` taken and its rows before and after.
+    Returns, per kind and export, the ``action`` taken and its rows before and after. That summary
+    is stored last and marks the merge as finished.
     """
+    merges = f"{output_root}/merges"
+    last_merge = last_finished(spark, merges, "batch")
     archive = UploadArchive(spark, f"{output_root}/archive", tuple(AMOUNTS))
-    batch, last_merge = archive.next_batch(), _last_merge(spark, output_root)
-    unseen = read_uploads(spark, input_root).join(archive.arrivals(), ["path", "modified_at"], "anti")
-    current = archive.add(unseen, batch)
-    fresh = current if last_merge is None else current.where(F.col("batch") > last_merge)
-    due = F.lit(True) if last_merge is None else F.col("period").isin(periods_in(fresh))
-    uploaded = archive.tables(current.where(due))
+    batch = archive.next_batch()
+    current = archive.add(unseen_files(read_uploads(spark, input_root), archive.arrivals()), batch)
+    if last_merge is None:
+        unmerged, in_due_period = current, F.lit(True)
+    else:
+        unmerged = current.where(F.col("batch") > last_merge)
+        in_due_period = F.col("period").isin(periods_in(unmerged))
+    uploaded = archive.tables(current.where(in_due_period))
 
     def merge(kind: Kind) -> DataFrame:
         of_kind = F.col("kind") == kind.name
-        loaded = read_table(spark, input_root, kind.table).where(due)
+        loaded = read_table(spark, input_root, kind.table).where(in_due_period)
         if last_merge is None:
             before = _sizes(loaded, kind)
         else:
-            before = spark.read.parquet(_summary_path(output_root, last_merge)).where(of_kind)
-        files = fresh.where(of_kind).select(*EXPORT)
-        arrived = _sizes(stack([uploaded[kind].join(files, list(EXPORT), "semi"), files]), kind)
-        summary = materialize(_compare(before.where("rows_after > 0"), arrived, kind))
+            before = spark.read.parquet(f"{merges}/batch={last_merge}").where(of_kind)
+        summary = materialize(_summary(kind, before, unmerged.where(of_kind), uploaded[kind]))
 
         kept = loaded.join(current.where(of_kind), list(EXPORT), "anti")
-        sizes = summary.groupBy("period").agg(F.sum("rows_after").alias("size"))
-        emptied = periods_in(sizes.where("size = 0"))
+        period_sizes = summary.groupBy("period").agg(F.sum("rows_after").alias("size"))
+        emptied = periods_in(period_sizes.where("size = 0"))
         path = f"{output_root}/{kind.table}"
         replace_partitions(kept.unionByName(uploaded[kind]), path, "period", emptied)
         return summary
 
     summaries = run_together(spark, (partial(merge, kind) for kind in AMOUNTS))
-    return store(stack(summaries), _summary_path(output_root, batch))
+    return store(stack(summaries), f"{merges}/batch={batch}")
 
 
 def read_history(spark: SparkSession, output_root: str, kind: Kind) -> DataFrame:
@@ -66,27 +69,21 @@ def read_history(spark: SparkSession, output_root: str, kind: Kind) -> DataFrame
     return read_stored(spark, f"{output_root}/{kind.table}", kind.table_schema)
 
 
-def _summary_path(output_root: str, batch: int) -> str:
-    return f"{output_root}/merges/batch={batch}"
-
-
-def _last_merge(spark: SparkSession, output_root: str) -> int | None:
-    """The last batch whose merge ran to its end."""
-    batches = map(int, partition_values(spark, f"{output_root}/merges", "batch"))
-    done = (n for n in batches if exists(spark, f"{_summary_path(output_root, n)}/_SUCCESS"))
-    return max(done, default=None)
-
-
 def _sizes(rows: DataFrame, kind: Kind) -> DataFrame:
     counted = tally("rows_after", where="rec_no IS NOT NULL")
     return summarize(rows, EXPORT, [counted, amount("amount_after", AMOUNTS[kind])])
 
 
-def _compare(before: DataFrame, arrived: DataFrame, kind: Kind) -> DataFrame:
-    old = before.selectExpr(*EXPORT, "rows_after AS old_rows", "amount_after AS old_amount")
+def _summary(kind: Kind, before: DataFrame, new_files: DataFrame, records: DataFrame) -> DataFrame:
+    """What the ``records`` of ``new_files`` do to exports that had the sizes ``before``."""
+    exports = new_files.select(*EXPORT)
+    new = _sizes(stack([records.join(exports, list(EXPORT), "semi"), exports]), kind)
+    old = before.where("rows_after > 0").selectExpr(
+        *EXPORT, "rows_after AS old_rows", "amount_after AS old_amount"
+    )
     action = """CASE WHEN old_rows IS NULL THEN 'inserted'
         WHEN rows_after IS NULL THEN 'kept' ELSE 'replaced' END"""
-    return old.join(arrived, list(EXPORT), "full").selectExpr(
+    return old.join(new, list(EXPORT), "full").selectExpr(
         f"'{kind.name}' AS kind",
         *EXPORT,
         f"{action} AS action",

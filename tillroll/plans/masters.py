@@ -59,7 +59,9 @@ def merge_stored_reports(
     return publish_master(report, rows, readable, roster, periods, outputs, ("path", "rec_no"))
 
 
-def run_masters(spark: SparkSession, input_root: str, output_root: str, run_date: date) -> DataFrame:
+def run_masters(
+    spark: SparkSession, input_root: str, output_root: str, run_date: date
+) -> DataFrame:
     """Publish masters of the five other reports from the loaded tables.
 
     Returns the status of each period and report, with control totals of what was written.
@@ -94,6 +96,7 @@ def publish_master(
     """Write the master of each period in which every branch on the roster is ``present``.
 
     A master is staged and then moved into place as a folder, so readers never see part of one.
+    A branch's rows are in the report's own order unless ``order`` names another.
     Logs the ``missing_branches`` and returns the ``status`` log, one row per period.
     """
     status = _check_roster(report, present, roster, periods, outputs)
@@ -125,6 +128,11 @@ def read_master(spark: SparkSession, report: Report, outputs: Outputs) -> DataFr
     return rows.select(*dict.fromkeys([*EXPORT, "row_no", *report.columns]))
 
 
+def missing_branches(spark: SparkSession, report: Report, outputs: Outputs) -> DataFrame:
+    """The listed branches that held up a run's masters of ``report``, with the period."""
+    return spark.read.parquet(outputs.folder("logs", report.master_name, "missing_branches"))
+
+
 def with_master_positions(master: DataFrame, roster: DataFrame) -> DataFrame:
     """Add ``master_pos``, a row's place in its period's master, from 0."""
     listed = master.join(roster, "branch")

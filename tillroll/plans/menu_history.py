@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.reports.naming import first_entries
 from tillroll.schemas import EXPORT
 from tillroll.sources.inputs import read_table
-from tillroll.storage import exists, partition_values, read_stored, store
+from tillroll.storage import last_finished, read_stored, store
 
 _ITEM = ("branch", "ref_no")
 _STATE = ("descript", "page_num")
@@ -120,6 +120,4 @@ def _folder(output_root: str, edition: int) -> str:
 
 
 def _current_edition(spark: SparkSession, output_root: str) -> int:
-    editions = map(int, partition_values(spark, f"{output_root}/menu_history", "edition"))
-    finished = (n for n in editions if exists(spark, f"{_folder(output_root, n)}/months/_SUCCESS"))
-    return max(finished, default=0)
+    return last_finished(spark, f"{output_root}/menu_history", "edition", part="months") or 0

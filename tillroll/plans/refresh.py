@@ -1,7 +1,8 @@
 """A weekly run that redoes only the exports whose files have changed since they were last built.
 
-The *ledger* below the output root records the files behind each export's outputs. Exports are
-built in waves and entered after each wave, so a run that was stopped resumes with the rest.
+Each run logs its catalog, so the next one inspects only the files that have arrived since. The
+*ledger* below the output root records the files behind each export's outputs. Exports are built in
+waves and entered after each wave, so a run that was stopped resumes with the rest.
 """
 
 import math
@@ -12,21 +13,33 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import amount
 from tillroll.operators.aggregates import summarize
-from tillroll.operators.joins import last_per_key, stack
+from tillroll.operators.joins import stack
 from tillroll.plans.branch_reports import build_exports
-from tillroll.reports.layouts import ITEM_SALES_GROUP
-from tillroll.reports.lookups import branch_lookups
-from tillroll.reports.stored import read_report
+from tillroll.reports.lookups import Lookups, branch_lookups
 from tillroll.schemas import EXPORT, KINDS
 from tillroll.sinks.outputs import Outputs
-from tillroll.sources.dbf_headers import catalog_uploads, current_files, rejected_files
-from tillroll.sources.inputs import read_uploads
-from tillroll.storage import materialize, partition_values, read_stored
-
+from tillroll.sources.dbf_headers import (
+    CATALOG_COLUMNS,
+    CATALOG_SCHEMA,
+    current_files,
+    inspect_uploads,
+)
+from tillroll.sources.inputs import FILE_VERSION, pick_files, read_uploads, unseen_files
+from tillroll.storage import (
+    materialize,
+    no_rows,
+    partition_values,
+    read_stored,
+    scratch_folder,
+    store,
+)
+
+# A wave should be large enough to fill the cluster, so a larger run gets larger waves, not more.
 WAVE_EXPORTS = 20_000
+MAX_WAVES = 16
 
-_SEEN_SCHEMA = "branch string, period date, paths array<string>"
-_LEDGER_SCHEMA = f"{_SEEN_SCHEMA}, report_date date, total decimal(38,2), wave bigint"
+_LEDGER_SCHEMA = """branch string, period date, paths array<string>, report_date date,
+    total decimal(38,2), entry bigint"""
 _COMPLETE = f"size(paths) = {len(KINDS)}"
 
 
@@ -38,71 +51,87 @@ def run_refresh(
     backfill: bool = False,
     wave_exports: int = WAVE_EXPORTS,
 ) -> DataFrame:
-    """Build the new and changed exports under ``run_date``; return what became of each export.
+    """Convert and report only the new and changed exports; return what became of each export.
 
-    A ``backfill`` sees only the files that had arrived when ``run_date`` began, in UTC.
+    A ``backfill`` sees only the files that had arrived when ``run_date`` began, in UTC. The log
+    ``catalog`` has the status of every file seen.
     """
     outputs = Outputs(output_root, run_date)
     uploads = read_uploads(spark, input_root)
     if backfill:
         uploads = uploads.where(F.col("modified_at") < datetime.combine(run_date, time(), UTC))
-    catalog = catalog_uploads(uploads)
-    outputs.log("rejected_files", rejected_files(catalog))
-    paths = F.array_sort(F.collect_list("path")).alias("paths")
-    seen = outputs.log("current_files", current_files(catalog).groupBy(*EXPORT).agg(paths))
+    previous = _previous_catalog(spark, outputs)
+    arrived = inspect_uploads(unseen_files(uploads, previous)).select(*CATALOG_COLUMNS)
+    catalog = outputs.log("catalog", stack([previous.join(uploads, FILE_VERSION, "semi"), arrived]))
 
     built = _latest_builds(spark, outputs)
-    owed = materialize(seen.where(_COMPLETE).join(built, [*EXPORT, "paths"], "anti"))
-    waves = math.ceil(owed.count() / wave_exports)
-    lookups = branch_lookups(spark, input_root, outputs) if waves else None
-    for wave in range(waves):
-        exports = owed.where(F.pmod(F.xxhash64(*EXPORT), waves) == wave)
-        build_exports(uploads, catalog, exports.select(*EXPORT), lookups, outputs, keep_others=True)
-        _enter_in_ledger(exports, outputs)
-    return outputs.log("refresh_actions", _actions(seen, outputs))
+    owed = _current_paths(catalog).where(_COMPLETE).join(built, [*EXPORT, "paths"], "anti")
+    owed = materialize(owed)
+    if waves := min(MAX_WAVES, math.ceil(owed.count() / wave_exports)):
+        files = pick_files(uploads, current_files(catalog).join(owed, list(EXPORT), "semi"))
+        _build_in_waves(files, owed, waves, branch_lookups(spark, input_root, outputs), outputs)
+    return outputs.log("refresh_actions", _actions(catalog, previous, outputs))
+
 
+def _previous_catalog(spark: SparkSession, outputs: Outputs) -> DataFrame:
+    logs = Outputs(outputs.root).folder("logs", "catalog")
+    runs = [day for day in partition_values(spark, logs, "run_date") if day < str(outputs.run_date)]
+    if not runs:
+        return no_rows(spark, CATALOG_SCHEMA)
+    return read_stored(spark, f"{logs}/run_date={runs[-1]}", CATALOG_SCHEMA)
 
-def _ledger_path(outputs: Outputs) -> str:
-    return f"{outputs.root}/ledger"
+
+def _current_paths(catalog: DataFrame) -> DataFrame:
+    paths = F.array_sort(F.collect_list("path")).alias("paths")
+    return current_files(catalog).groupBy(*EXPORT).agg(paths)
 
 
 def _latest_builds(spark: SparkSession, outputs: Outputs) -> DataFrame:
     """Each export's last entry up to the run date, and the date it was ``first_built``."""
-    ledger = read_stored(spark, _ledger_path(outputs), _LEDGER_SCHEMA)
-    entries = ledger.where(F.col("report_date") <= outputs.run_date)
-    first = entries.groupBy(*EXPORT).agg(F.min("report_date").alias("first_built"))
-    columns = ["paths", "report_date", "total"]
-    latest = last_per_key(entries, EXPORT, columns, order="struct(report_date, wave)")
-    return latest.join(first, list(EXPORT))
-
-
-def _enter_in_ledger(exports: DataFrame, outputs: Outputs) -> None:
-    spark, ledger = exports.sparkSession, _ledger_path(outputs)
-    written = stack([read_report(spark, ITEM_SALES_GROUP, outputs), exports.select(*EXPORT)])
-    totals = summarize(written, EXPORT, [amount("total", "total")])
-    entries = exports.join(totals, list(EXPORT)).withColumn("report_date", F.lit(outputs.run_date))
-    wave = 1 + max(map(int, partition_values(spark, ledger, "wave")), default=0)
-    entries.write.parquet(f"{ledger}/wave={wave}")
-
-
-def _actions(seen: DataFrame, outputs: Outputs) -> DataFrame:
-    spark, today = seen.sparkSession, outputs.run_date
-    logs = Outputs(outputs.root).folder("logs", "current_files")
-    earlier_runs = [day for day in partition_values(spark, logs, "run_date") if day < str(today)]
-    previous = read_stored(spark, f"{logs}/run_date={max(earlier_runs, default='')}", _SEEN_SCHEMA)
+    latest = "max_by(struct(paths, report_date, total), struct(report_date, entry)) AS latest"
+    return (
+        read_stored(spark, f"{outputs.root}/ledger", _LEDGER_SCHEMA)
+        .where(F.col("report_date") <= outputs.run_date)
+        .groupBy(*EXPORT)
+        .agg(F.expr(latest), F.min("report_date").alias("first_built"))
+        .select(*EXPORT, "latest.*", "first_built")
+    )
+
+
+def _build_in_waves(
+    files: DataFrame, owed: DataFrame, waves: int, lookups: Lookups, outputs: Outputs
+) -> None:
+    spark, ledger = files.sparkSession, f"{outputs.root}/ledger"
+    wave_of_export = F.pmod(F.xxhash64(*EXPORT), waves)
+    first_entry = 1 + max(map(int, partition_values(spark, ledger, "entry")), default=0)
+    with scratch_folder(spark) as scratch:
+        # Sorting the files by wave once spares each wave a scan of the whole listing.
+        opened = inspect_uploads(files).withColumn("wave", wave_of_export)
+        opened = store(opened, f"{scratch}/files", "wave")
+        for wave in range(waves):
+            due = owed.where(wave_of_export == wave)
+            exports, wave_files = due.select(*EXPORT), opened.where(F.col("wave") == wave)
+            groups = build_exports(wave_files, exports, lookups, outputs, keep_others=True)
+            totals = summarize(stack([groups, exports]), EXPORT, [amount("total", "total")])
+            entries = due.withColumn("report_date", F.lit(outputs.run_date))
+            store(entries.join(totals, list(EXPORT)), f"{ledger}/entry={first_entry + wave}")
+
+
+def _actions(catalog: DataFrame, previous: DataFrame, outputs: Outputs) -> DataFrame:
     complete = F.expr(_COMPLETE)
     action = (
         F.when(~complete, "waiting")
-        .when(F.col("first_built") == today, "new")
-        .when(F.col("report_date") == today, "refreshed")
+        .when(F.col("first_built") == outputs.run_date, "new")
+        .when(F.col("report_date") == outputs.run_date, "refreshed")
         .otherwise("unchanged")
     )
     return (
-        seen.join(previous.withColumnRenamed("paths", "previous_paths"), list(EXPORT), "left")
-        .join(_latest_builds(spark, outputs).drop("paths"), list(EXPORT), "left")
+        _current_paths(catalog)
+        .join(_current_paths(previous).withColumnRenamed("paths", "before"), list(EXPORT), "left")
+        .join(_latest_builds(catalog.sparkSession, outputs).drop("paths"), list(EXPORT), "left")
         .select(
             *EXPORT,
-            F.expr("size(array_except(paths, coalesce(previous_paths, array()))) AS changed_kinds"),
+            F.expr("size(array_except(paths, coalesce(before, array()))) AS changed_kinds"),
             action.alias("action"),
             F.when(complete, F.col("report_date")).alias("report_date"),
             F.when(complete, F.col("total")).alias("total"),

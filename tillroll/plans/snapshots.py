@@ -37,7 +37,8 @@ def center_snapshots(bills: DataFrame, centers: DataFrame) -> DataFrame:
     )
     # A center's figures stand until the next upload that has bills for it.
     standing = "filter(run_dates, day -> day >= upload_date AND coalesce(day < next_upload, true))"
-    dated = running.join(run_dates, list(EXPORT)).withColumn("run_date", F.explode(F.expr(standing)))
+    run_date = F.explode(F.expr(standing))
+    dated = running.join(run_dates, list(EXPORT)).withColumn("run_date", run_date)
     return with_center_figures(dated).select("run_date", *EXPORT, *ITEM_SALES_RC.columns)
 
 
@@ -46,21 +47,22 @@ def run_snapshots(
 ) -> DataFrame:
     """Write the snapshot of ``run_date``, or of every upload date; return all stored snapshots."""
     bills, centers = read_tables(spark, input_root, "sls", "revcent")
-    folders = {"run_date": "run_date", "output_name": "output_name"}
-    if run_date is None:
-        snapshots = center_snapshots(bills, centers)
-    else:
-        snapshots = center_snapshots(bills.where(F.col("upload_date") <= run_date), centers)
-        snapshots = snapshots.where(F.col(folders.pop("run_date")) == run_date)
+    snapshots = center_snapshots(bills, centers)
+    if run_date:
+        snapshots = snapshots.where(F.col("run_date") == run_date)
     name = F.expr(f"concat('{ITEM_SALES_RC.name}_', run_date, '.csv')")
     named = snapshots.repartitionByRange("run_date", *EXPORT).withColumn("output_name", name)
+
+    # A single run date is written straight into its own folder, and so replaced even by no rows.
     path = Outputs(output_root, run_date).folder("snapshots")
-    write_csv(named, path, _FIELDS, folders, _CENTER, keep_others=run_date is None)
+    levels = ["output_name"] if run_date else ["run_date", "output_name"]
+    folders = {level: level for level in levels}
+    write_csv(named, path, _FIELDS, folders, _CENTER, keep_others=not run_date)
     return read_snapshots(spark, output_root)
 
 
 def read_snapshots(spark: SparkSession, output_root: str) -> DataFrame:
-    """All stored snapshots."""
+    """All stored snapshots. Every center in them has a name, so an empty cell is empty text."""
     path = Outputs(output_root).folder("snapshots")
     rows = read_csv(spark, path, _FIELDS, "run_date date, output_name string")
     figures = ("trans", "sales", "taxes", "total")

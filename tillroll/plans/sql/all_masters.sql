@@ -10,7 +10,8 @@ WITH lines AS (
   SELECT b.*, rc_name
   FROM sls b
   LEFT JOIN revcent c
-    ON (c.branch, c.period) = (b.branch, b.period) AND c.rev_center IS NOT DISTINCT FROM b.rev_center
+    ON (c.branch, c.period) = (b.branch, b.period)
+    AND c.rev_center IS NOT DISTINCT FROM b.rev_center
 ), centers AS (
   SELECT
     branch, period, rev_center, rc_name,

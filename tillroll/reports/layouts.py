@@ -2,16 +2,25 @@
 
 from dataclasses import dataclass
 
-from tillroll.schemas import AMOUNT, DATE, MENU, NUMBER, PAGES, REVCENT, SDET, SLS, TEXT, Field, Kind
+from tillroll.schemas import (
+    AMOUNT,
+    DATE,
+    MENU,
+    NUMBER,
+    PAGES,
+    REVCENT,
+    SDET,
+    SLS,
+    TEXT,
+    Field,
+    Kind,
+)
 from tillroll.sources.csv_files import ROW_NO
 
 _SUM = "decimal(38,2)"
 _BRANCH = Field("branch", TEXT, "Branch")
-_SALES_TAXES_TOTAL = (
-    Field("sales", _SUM, "Sales"),
-    Field("taxes", _SUM, "Taxes"),
-    Field("total", _SUM, "Total"),
-)
+_TOTAL = Field("total", _SUM, "Total")
+_SALES_TAXES_TOTAL = (Field("sales", _SUM, "Sales"), Field("taxes", _SUM, "Taxes"), _TOTAL)
 _FROM_LINES = (SDET, MENU, PAGES)
 _FROM_BILLS = (SLS, REVCENT)
 
@@ -20,8 +29,11 @@ REPORTED_KINDS = (*_FROM_LINES, *_FROM_BILLS)
 
 @dataclass(frozen=True)
 class Report:
-    """A report's ``fields`` in file order, the ``order`` of an export's rows, the ``amount`` that
-    serves as its control total and the kinds of table it ``needs``."""
+    """How a report is stored.
+
+    ``fields`` are in file order, ``order`` sorts an export's rows and ``amount`` is the column that
+    serves as its control total. It ``needs`` a kind of transactions and then some lists.
+    """
 
     name: str
     master_name: str
@@ -113,7 +125,7 @@ ITEM_SALES_RC = Report(
 SUMIF_RC = Report(
     name="SUMIF_RC",
     master_name="SUMIF_RC_Master",
-    fields=(Field("simple_revcent", TEXT, "Simple revcent"), Field("total", _SUM, "Total"), _BRANCH),
+    fields=(Field("simple_revcent", TEXT, "Simple revcent"), _TOTAL, _BRANCH),
     order=("simple_revcent",),
     amount="total",
     needs=_FROM_BILLS,

@@ -82,4 +82,5 @@ def branch_lookups(spark: SparkSession, input_root: str, outputs: Outputs) -> Lo
     """Each branch's own workbooks, else the shared tables. Logs ``unusable_workbooks``."""
     workbooks = materialize(open_workbooks(read_sheets(spark, input_root)))
     outputs.log("unusable_workbooks", unusable_workbooks(workbooks))
-    return Lookups(*(replace(each, workbooks=workbooks) for each in shared_lookups(spark, input_root)))
+    shared = shared_lookups(spark, input_root)
+    return Lookups(*(replace(lookup, workbooks=workbooks) for lookup in shared))

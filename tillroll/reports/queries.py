@@ -62,7 +62,8 @@ def staged_group_sales_vat_added(spark: SparkSession, root: str) -> DataFrame:
     """The item-line report from staged CSV, with the tax added instead of subtracted."""
     report = layouts.GROUP_SALES
     lines, menu, pages = read_complete_exports(read_sheets(spark, root), report.needs).values()
-    detail = sales.group_sales(lines.withColumn("rec_no", lines["row_no"]), menu, pages, add_vat=True)
+    as_numbered_in_file = lines.withColumn("rec_no", lines["row_no"])
+    detail = sales.group_sales(as_numbered_in_file, menu, pages, add_vat=True)
     return detail.rows().withColumnRenamed("rec_no", "row_no").select(*EXPORT, *report.columns)
 
 

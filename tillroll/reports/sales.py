@@ -55,11 +55,13 @@ class Detail:
         return self.name(self.transactions)
 
     def numbered(self, by: Sequence[str] = ("period", "branch")) -> DataFrame:
-        """The rows with their ``row_no`` in file order. ``by`` identifies and orders the exports."""
+        """The rows with their ``row_no`` in file order, the exports sorted ``by`` columns."""
         return number_joined_rows(self.transactions, self.key, self.name, by, self.order)
 
 
-def group_sales(lines: DataFrame, menu: DataFrame, pages: DataFrame, add_vat: bool = False) -> Detail:
+def group_sales(
+    lines: DataFrame, menu: DataFrame, pages: DataFrame, add_vat: bool = False
+) -> Detail:
     """Every item line with its name, its group and ``sales_vat``.
 
     The tax is subtracted from the line's amount, or added to it with ``add_vat``.
@@ -142,7 +144,11 @@ def sumif_rc(center_summary: DataFrame, lookup: Lookup) -> DataFrame:
 def all_reports(
     tables: Mapping[Kind, DataFrame], lookups: Lookups
 ) -> dict[Report, Detail | DataFrame]:
-    """All six reports. The four summaries share one pass over each transaction table."""
+    """All six reports.
+
+    The four summaries share one pass over each transaction table. It is made here and now, so
+    unlike the detail reports they remain readable after the transactions are gone.
+    """
     by_line = tables[SDET], tables[MENU], tables[PAGES]
     by_bill = tables[SLS], tables[REVCENT]
     groups, centers = run_together(

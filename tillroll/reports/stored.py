@@ -32,7 +32,7 @@ def publish_report(report: Report, rows: Detail | DataFrame, outputs: Outputs) -
 
     Each export's rows are together and in order. Returns them, numbered in a detail report.
     """
-    rows = rows.numbered() if report.is_detail else checkpoint(rows.repartition(*EXPORT))
+    rows = checkpoint(rows.numbered() if report.is_detail else rows.repartition(*EXPORT))
     path = outputs.folder("reports", report.name)
     write_csv(rows, path, report.fields, _BY_MONTH, ["branch", *report.order])
     return rows.select(*EXPORT, *report.columns)

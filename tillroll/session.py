@@ -1,5 +1,6 @@
 """Spark sessions, and how much of one a job uses at a time."""
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -29,10 +30,19 @@ def open_session(name: str = "tillroll", settings: dict[str, str] | None = None)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, with no cluster behind it."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage that costs more than its input size suggests, such as writing files."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """Tasks for a stage that costs more than its input size suggests, such as writing files.
+
+    A cluster may grow, so there the shuffle setting counts in full. One machine won't.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(wanted, 2 * cores) if is_local(spark) else wanted
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

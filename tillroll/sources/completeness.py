@@ -10,7 +10,7 @@ from tillroll.schemas import EXPORT, Kind
 
 
 def loaded_kinds(tables: Mapping[Kind, DataFrame]) -> DataFrame:
-    """A row for each export and ``kind`` that has rows: to loaded tables what a file is to uploads."""
+    """A row for each export and ``kind`` that has rows, standing for the file they came from."""
     return stack(
         table.select(*EXPORT, F.lit(kind.name).alias("kind")) for kind, table in tables.items()
     ).distinct()

@@ -22,6 +22,8 @@ from tillroll.sources.paths import label_uploads
 from tillroll.storage import materialize
 
 CATALOG_COLUMNS = ("path", "modified_at", "upload_date", *EXPORT, "kind", "size_bytes", "status")
+CATALOG_SCHEMA = """path string, modified_at timestamp, upload_date date, branch string,
+    period date, kind string, size_bytes bigint, status string"""
 IS_SOUND = "status = 'sound'"
 
 # After 32 fixed bytes come the 32-byte field descriptors, closed by a carriage return.

@@ -52,12 +52,12 @@ def record_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
         f"greatest({block_bytes} div header.record_length, ceil(header.record_count / {tasks}), 1)"
     )
     one_block = "concat('(?s).{1,', per_block * header.record_length, '}')"
-    blocks = f"IF(header.record_count > per_block, regexp_extract_all(text, {one_block}, 0), array(text))"
+    cut_up = f"regexp_extract_all(text, {one_block}, 0)"
     one_record = "concat('(?s).{', header.record_length, '}')"
     return (
         files.where(IS_SOUND)
         .withColumns({"per_block": F.expr(per_block), "text": F.expr(counted_records())})
-        .withColumn("blocks", F.expr(blocks))
+        .withColumn("blocks", F.expr(f"IF(header.record_count > per_block, {cut_up}, array(text))"))
         .withColumns(
             {
                 "live_counts": F.expr(f"transform(blocks, block -> {live_count('block')})"),

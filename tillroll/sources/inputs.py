@@ -10,12 +10,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import stack
 from tillroll.schemas import KINDS, LISTING_SCHEMA, TABLE_SCHEMAS, Kind
-from tillroll.storage import exists, no_rows, qualified
+from tillroll.storage import exists, input_paths, materialize, no_rows, qualified
 
 UPLOADS = "dbf_files"
 SHEETS = "sheet_files"
 
+FILE_VERSION = ["path", "modified_at"]
+
 
 def table_path(root: str, name: str) -> str:
     """Where the table ``name`` lies."""
@@ -50,9 +53,31 @@ def as_listing(binary_files: DataFrame, folder: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "") -> DataFrame:
-    """The listing of the files below ``folder``, or below its subfolders that match a glob."""
+    """The listing of the files below ``folder``, or below its subfolders that match a glob.
+
+    Spark lists empty files but yields no row for them. They are what a failed transfer leaves
+    behind, so they are put back, without an arrival time, to be reported as damaged.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return as_listing(reader.load(f"{folder}/{pattern}"), folder)
+    files = reader.load(f"{folder}/{pattern}")
+    empty = materialize(input_paths(files).join(files, "path", "anti"))
+    return as_listing(stack([files, empty.withColumn("content", F.lit(b""))]), folder)
+
+
+def pick_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The files of a listing that are among ``wanted``, by path and arrival time.
+
+    The earliest wanted arrival is pushed down to the scan, so that picking this week's files does
+    not read the contents of all the older ones.
+    """
+    earliest = wanted.agg(F.min("modified_at")).scalar()
+    return files.where(F.col("modified_at") >= earliest).join(wanted, FILE_VERSION, "semi")
+
+
+def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """The files of a listing that are not among ``seen``, or have been replaced since."""
+    unseen = files.select(FILE_VERSION).join(seen, FILE_VERSION, "anti")
+    return pick_files(files, materialize(unseen))
 
 
 def read_uploads(spark: SparkSession, root: str) -> DataFrame:

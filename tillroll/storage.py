@@ -1,6 +1,5 @@
 """Paths on the cluster's file systems, and intermediate results that outlive an executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.session import is_local
+
+_SCRATCH_SETTING = "spark.tillroll.scratch"
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as it understands it."""
@@ -28,6 +31,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def input_paths(source: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for ``source``, spelled as in ``qualified``.
+
+    ``DataFrame.inputFiles`` would fetch the paths into Python one by one.
+    """
+    spark = source.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(source._jdf.inputFiles()).toSeq()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    unescaped = "url_decode(replace(value, '+', '%2B'))"
+    return listed.selectExpr(f"replace({unescaped}, ':///', ':/') AS path")
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders directly below ``path``, sorted."""
     file_system, location = _locate(spark, path)
@@ -37,6 +53,12 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(name.partition("=")[2] for name in names if name.startswith(f"{column}="))
 
 
+def last_finished(spark: SparkSession, path: str, column: str, part: str = ".") -> int | None:
+    """The highest number among the ``column=number`` folders whose ``part`` is fully written."""
+    numbers = sorted(map(int, partition_values(spark, path, column)), reverse=True)
+    return next((n for n in numbers if exists(spark, f"{path}/{column}={n}/{part}/_SUCCESS")), None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, named by ``spark.checkpoint.dir``.
 
@@ -45,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillroll-")
     if context.getCheckpointDir() is None:
@@ -70,6 +92,17 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def tidying_up(spark: SparkSession) -> Iterator[None]:
+    """Materialize into a scratch folder inside the block. Use the results before it ends."""
+    with scratch_folder(spark) as scratch:
+        spark.conf.set(_SCRATCH_SETTING, scratch)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_SCRATCH_SETTING)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -88,7 +121,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a known size, so Spark can tell whether it is small
     enough to broadcast, and readers skip the columns they don't need.
     """
-    return store(rows, fresh_folder(rows.sparkSession, "table"))
+    spark = rows.sparkSession
+    scratch = spark.conf.get(_SCRATCH_SETTING, None)
+    return store(rows, f"{scratch}/{uuid.uuid4().hex}" if scratch else fresh_folder(spark, "table"))
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.schemas import BINARY_FILE_SCHEMA, TABLE_SCHEMAS
 from tillroll.sources.inputs import UPLOADS, as_listing, read_table, table_path
-from tillroll.storage import exists, fresh_folder
+from tillroll.storage import exists, fresh_folder, input_paths
 
 
 def watch_table(
@@ -23,7 +23,8 @@ def watch_table(
 def watch_uploads(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The listing of arriving uploads: from the folder ``dbf_files``, else from that table.
 
-    A file is known by its path, so a corrected file must come in a new delivery folder.
+    A file is known by its path, so a corrected file must come in a new delivery folder. In a
+    folder, Spark passes over files that are empty.
     """
     folder = f"{root}/{UPLOADS}"
     if not exists(spark, folder):
@@ -38,12 +39,12 @@ def replay_table(spark: SparkSession, root: str, name: str, batches: int = 3) ->
     A batch is made of whole files, so a table with too few is first copied into more.
     """
     table = read_table(spark, root, name)
-    if len(table.inputFiles()) < batches:
+    if input_paths(table).count() < batches:
         root = fresh_folder(spark, "replay")
         rows_per_file = max(1, math.ceil(table.count() / batches))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(table_path(root, name))
         table = read_table(spark, root, name)
-    return watch_table(spark, root, name, math.ceil(len(table.inputFiles()) / batches))
+    return watch_table(spark, root, name, math.ceil(input_paths(table).count() / batches))
 
 
 def catch_up(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.session import task_count
 from tillroll.sinks.folders import replace_partitions
 from tillroll.storage import no_rows, partition_values, read_stored, store
 
@@ -21,7 +22,7 @@ def append_batch(changes: DataFrame, journal: str, batch: int, month: str = "per
     """Record a batch; return all entries of the months it touches, each with its ``batch``."""
     spark = changes.sparkSession
     schema = changes.withColumn("batch", F.lit(batch).cast("bigint")).schema
-    store(changes, f"{journal}/batch={batch}", month)
+    store(changes.coalesce(task_count(spark)), f"{journal}/batch={batch}", month)
     touched = partition_values(spark, f"{journal}/batch={batch}", month)
     if not touched:
         return no_rows(spark, schema)
@@ -34,7 +35,8 @@ def update_table(
 ) -> None:
     """Record a batch and rebuild the months it touches. ``fold`` turns entries into table rows."""
     entries = append_batch(changes, f"{folder}/journal", batch, month)
-    replace_partitions(fold(entries), f"{folder}/table", month)
+    rows = fold(entries).coalesce(task_count(changes.sparkSession))
+    replace_partitions(rows, f"{folder}/table", month)
 
 
 def read_result(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

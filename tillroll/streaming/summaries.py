@@ -30,7 +30,9 @@ _PAIRED_SALES_SCHEMA = """branch string, period date, rev_center bigint, pairs b
     quantity decimal(38,2), sales_vat decimal(38,2)"""
 
 
-def follow_group_sales(lines: DataFrame, menu: DataFrame, pages: DataFrame, folder: str) -> DataFrame:
+def follow_group_sales(
+    lines: DataFrame, menu: DataFrame, pages: DataFrame, folder: str
+) -> DataFrame:
     """Keep sales by menu group up to date from a stream of ``lines``; return the stored summary.
 
     A batch is summed per item before it meets the lists, and only its own months' lists are read.
@@ -82,11 +84,12 @@ def follow_paired_sales(lines: DataFrame, bills: DataFrame, folder: str) -> Data
     in a journal, summed per bill and upload, and each batch adds the pairs that it completes.
     """
     bill = [*EXPORT, "bill_no"]
+    upload = [*bill, "upload_date"]
     figures = (tally("pairs"), QUANTITY, SALES_VAT)
     both = stack(
         [
-            lines.selectExpr(*bill, "upload_date", "quanty", "raw_price", "vat_adj", "true AS line"),
-            bills.selectExpr(*bill, "upload_date", "rev_center", "false AS line"),
+            lines.selectExpr(*upload, "quanty", "raw_price", "vat_adj", "true AS line"),
+            bills.selectExpr(*upload, "rev_center", "false AS line"),
         ]
     )
 
@@ -94,7 +97,7 @@ def follow_paired_sales(lines: DataFrame, bills: DataFrame, folder: str) -> Data
         return combine(partials, [*EXPORT, "rev_center"], figures)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        keys = [*bill, "upload_date", "line", "rev_center"]
+        keys = [*upload, "line", "rev_center"]
         arrived = summarize(rows, keys, [tally("copies"), QUANTITY, SALES_VAT])
         waiting = append_batch(arrived, f"{folder}/sides", batch)
         pairs = (

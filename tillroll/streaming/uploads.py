@@ -43,7 +43,8 @@ def ingest_uploads(files: DataFrame, input_root: str, output_root: str) -> None:
             exports = materialize(complete(export_gaps(touched, KINDS.values())))
             if not exports.isEmpty():
                 tables = archive.tables(current.join(exports, list(EXPORT), "semi"))
-                publish_per_export(all_reports(tables, lookups()), outputs, exports, keep_others=True)
+                reports = all_reports(tables, lookups())
+                publish_per_export(reports, outputs, exports, keep_others=True)
 
         convert = partial(convert_files, open_files(arrived, promoted), outputs, keep_others=True)
         log = partial(outputs.log, "rejected_files", rejected_files(archive.arrivals()))
