@@ -49,7 +49,9 @@ def test_refresh_resumes_with_the_unfinished_exports_only(spark, roots, monkeypa
     refresh.run_refresh(spark, *roots, EARLIER_RUN)
     first_outputs = file_stamps(output_root)
 
-    deliver(input_root, "Mill", "2024-04-21", [2, 20], only=[SDET, MENU])
+    deliver(input_root, "Mill", "2024-04-21", [], only=[MENU])
+    # This one overwrites the file that the first run saw.
+    deliver(input_root, "Mill", "2024-04-07", [2, 20], only=[SDET])
     deliver(input_root, "Pier", "2024-04-21", [], only=[TIPOPAG])
     build_exports, waves = refresh.build_exports, []
 

@@ -46,7 +46,7 @@ def test_numbering_counts_the_rows_that_a_join_adds(spark, chance, entries_of_on
     names = spark.createDataFrame(entries, "key string, item long, entry long")
     numbered = number_joined_rows(
         spark.createDataFrame(rows, "key string, rec_no long, item long"),
-        "item",
+        ["key", "item"],
         lambda table: match(table, names, "item", scope=["key"]),
         by=["key"],
         order=["rec_no", "entry"],

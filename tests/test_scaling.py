@@ -119,6 +119,15 @@ def test_scratch_lies_in_the_shared_folder_and_only_it_is_removed(spark, setting
     assert [path.name for path in tmp_path.iterdir()] == ["kept"]
 
 
+def test_tidying_up_leaves_no_intermediate_files(spark):
+    with storage.tidying_up(spark):
+        table = storage.materialize(storage.checkpoint(spark.range(3)))
+        written = [*table.inputFiles(), spark.sparkContext.getCheckpointDir()]
+        assert all(storage.exists(spark, path) for path in written)
+    assert not any(storage.exists(spark, path) for path in written)
+    assert storage.checkpoint(spark.range(3)).count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -33,8 +33,8 @@ def staged_rows(root, kind, extras=()):
 def test_any_text_survives_csv_whatever_block_it_falls_in(spark, rows):
     files = {end: build.csv_file(["A", 'B,"'], rows, end) for end in ("\n", "\r\n")}
     fields = [ROW_NO, Field("a", TEXT), Field("b", TEXT, 'B,"')]
-    read = read_rows(build.listing(spark, files), fields, null_tokens=False, block_rows=7)
-    expected = [(path, n, n, *row) for path in files for n, row in enumerate(rows)]
+    read = read_rows(build.listing(spark, files), fields, block_rows=7)
+    expected = [(p, n, n, a or None, b or None) for p in files for n, (a, b) in enumerate(rows)]
     assert_same_rows(read.drop("modified_at"), expected)
 
 

@@ -28,13 +28,9 @@ _DELIVERY = (*EXPORT, "upload_date")
 
 def check_files(files: DataFrame) -> DataFrame:
     """Every file's status, its live and deleted records if sound, and whether it is current."""
-    checked = materialize(
-        inspect_uploads(files).selectExpr(
-            *CATALOG_COLUMNS,
-            "header.record_count",
-            f"IF({IS_SOUND}, {live_count(counted_records())}, NULL) AS live_records",
-        )
-    )
+    live = F.when(F.expr(IS_SOUND), live_count(counted_records())).alias("live_records")
+    checked = inspect_uploads(files).select(*CATALOG_COLUMNS, "header.record_count", live)
+    checked = materialize(checked)
     current = current_files(checked).select("path", F.lit(True).alias("is_current"))
     return (
         checked.withColumn("deleted_records", F.expr("record_count - live_records"))

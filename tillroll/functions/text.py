@@ -66,24 +66,25 @@ def parse(text: Column, column_type: str) -> Column:
     raise ValueError(f"cannot read text as {column_type}")
 
 
-def recode(raw: Column, encoding: str) -> Column:
-    """Turn bytes held as ``BYTES_AS_TEXT`` into the text they mean in ``encoding``.
+def decode(raw: Column, encoding: str) -> Column:
+    """Bytes as text, in UTF-8 or any single-byte encoding. Undefined bytes become U+FFFD.
 
-    Spark decodes only a few character sets, so a single-byte code page is applied as a
-    character translation. Undefined bytes become U+FFFD.
+    Spark knows only a few character sets, so a code page is applied as a character translation.
     """
     if codecs.lookup(encoding).name == "utf-8":
-        return F.make_valid_utf8(F.encode(raw, BYTES_AS_TEXT).cast("string"))
+        return F.make_valid_utf8(raw.cast("string"))
     meanings = bytes(range(256)).decode(encoding, errors="replace")
     if len(meanings) != 256:
         raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte encoding")
     changes = {chr(byte): meant for byte, meant in enumerate(meanings) if chr(byte) != meant}
-    return F.translate(raw, "".join(changes), "".join(changes.values())) if changes else raw
+    text = F.decode(raw, BYTES_AS_TEXT)
+    return F.translate(text, "".join(changes), "".join(changes.values())) if changes else text
 
 
 def csv_cell(text: Column) -> Column:
     """Text as a CSV cell, quoted only where it has to be."""
     doubled = F.replace(text, F.lit('"'), F.lit('""'))
+    # The pattern matches, as a whole, any text that has more to it than harmless characters.
     return F.regexp_replace(doubled, r'(?s)^[^",\r\n]*+.+', '"$0"')
 
 

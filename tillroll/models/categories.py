@@ -2,8 +2,8 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import first_per_key
@@ -16,6 +16,9 @@ FEATURES = 1 << 16
 # A name is held out for testing if its length is a multiple of this.
 HOLD_OUT = 5
 
+_WORD = r"[\p{L}\p{M}\p{N}]++"
+_HEAD_WORD = rf"({_WORD})[^\p{{L}}\p{{N}},(]*+(?:[,(]|\z)"
+
 
 def labelled_names(menu: DataFrame, pages: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each item name with its most frequent category as ``label``, and its ``split``."""
@@ -36,17 +39,23 @@ def labelled_names(menu: DataFrame, pages: DataFrame, lookup: DataFrame) -> Data
 
 def suggest_categories(names: DataFrame) -> DataFrame:
     """Add the category ``predicted`` from each name's words by naive Bayes on the train split."""
-    names = checkpoint(names)
-    training = names.where("split = 'train'")
+    worded = checkpoint(names.withColumn("words", _words("descript")))
+    training = worded.where("split = 'train'")
     if training.isEmpty():
         return names.withColumn("predicted", F.lit(None).cast("string"))
     labels = StringIndexer(inputCol="label", outputCol="target", stringOrderType="alphabetAsc")
     labels = labels.fit(training)
     stages = [
-        RegexTokenizer(inputCol="descript", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
         NaiveBayes(labelCol="target", smoothing=0.001),
     ]
     model = Pipeline(stages=stages).fit(labels.transform(training))
     predicted = F.get(F.lit(labels.labels), F.col("prediction").cast("int"))
-    return model.transform(names).select(*names.columns, predicted.alias("predicted"))
+    return model.transform(worded).select(*names.columns, predicted.alias("predicted"))
+
+
+def _words(name: str) -> Column:
+    """A name's words, and once more the one that says what it is: the last before any remark."""
+    lower = F.lower(name)
+    head = F.concat(F.regexp_extract(lower, _HEAD_WORD, 1), F.lit("$"))
+    return F.array_append(F.regexp_extract_all(lower, F.lit(_WORD), 0), head)

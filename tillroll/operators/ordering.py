@@ -6,7 +6,7 @@ blocks, run the window inside each block, and add the total of the blocks before
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import match
@@ -69,32 +69,37 @@ def number_rows(
     ``order`` starts with a record number, and rows that tie in it must be copies. The result is
     range-partitioned by group and row number, so it can be written in order as it is.
     """
-    blocks = rows.withColumn("_block", F.expr(f"{order[0]} div {block_span}"))
+    blocks = _in_blocks(rows, order, block_span)
     sizes = checkpoint(blocks.groupBy(*by, "_block").agg(F.count("*").alias("_size")))
     return _number_blocks(blocks, sizes, by, order, block_span)
 
 
 def number_joined_rows(
     rows: DataFrame,
-    key: str,
+    on: Sequence[str],
     join: Callable[[DataFrame], DataFrame],
     by: Sequence[str],
     order: Sequence[str],
     block_span: int = BLOCK_SPAN,
 ) -> DataFrame:
-    """``number_rows`` of ``join(rows)``, for left joins that depend only on ``by`` and ``key``.
+    """``number_rows`` of ``join(rows)``, for joins that look only at the columns ``on``.
 
     The joins are applied to a count of each block's keys. That tells how large the blocks will be
     without joining the rows twice, and leaves the rows a single join in which the block salts
-    the key.
+    the key. Only the last column of ``on`` may be null.
     """
-    blocks = rows.withColumn("_block", F.expr(f"{order[0]} div {block_span}"))
-    keys = materialize(join(blocks.groupBy(*by, "_block", key).agg(F.count("*").alias("_size"))))
+    *scope, key = on
+    blocks = _in_blocks(rows, order, block_span)
+    keys = materialize(join(blocks.groupBy(*on, "_block").agg(F.count("*").alias("_size"))))
     sizes = keys.groupBy(*by, "_block").agg(F.sum("_size").alias("_size"))
-    joined = match(blocks, keys.drop("_size"), key, scope=[*by, "_block"])
+    joined = match(blocks, keys.drop("_size"), key, "inner", scope=[*scope, "_block"])
     return _number_blocks(joined, sizes, by, order, block_span)
 
 
+def _in_blocks(rows: DataFrame, order: Sequence[str], block_span: int) -> DataFrame:
+    return rows.withColumn("_block", F.expr(f"{order[0]} div {block_span}"))
+
+
 def _number_blocks(
     blocks: DataFrame, sizes: DataFrame, by: Sequence[str], order: Sequence[str], block_span: int
 ) -> DataFrame:
@@ -131,9 +136,9 @@ def _number_copies(
     return numbered.repartitionByRange(tasks, *by, "row_no")
 
 
-def _earlier(keys: Sequence[str], order: Sequence[str | Column]):
+def _earlier(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sum_over(term: str, window) -> Column:
+def _sum_over(term: str, window: WindowSpec) -> Column:
     return F.coalesce(F.expr(f"sum({term})").over(window), F.lit(0))

@@ -21,7 +21,13 @@ from tillroll.sources.dbf_headers import (
     open_files,
     rejected_files,
 )
-from tillroll.sources.dbf_records import BLOCK_BYTES, Encodings, record_blocks, record_cells
+from tillroll.sources.dbf_records import (
+    BLOCK_BYTES,
+    Encodings,
+    is_live,
+    record_blocks,
+    record_cells,
+)
 from tillroll.sources.inputs import read_uploads
 from tillroll.storage import checkpoint
 
@@ -64,7 +70,7 @@ def convert_files(
     suffix = f"_{outputs.run_date}.csv" if outputs.run_date else ".csv"
     names = F.col("header.fields.name")
     header = F.concat_ws(",", F.lit(""), F.transform(names, csv_cell))
-    live = F.filter("records", lambda record: record.startswith(" "))
+    live = F.filter("records", is_live)
     pieces = checkpoint(
         record_blocks(files, block_bytes)
         .withColumn("rows", F.transform(live, lambda record, i: _csv_row(record, i, encodings)))

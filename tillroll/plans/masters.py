@@ -101,23 +101,13 @@ def publish_master(
     """
     status = _check_roster(report, present, roster, periods, outputs)
     published = periods_in(status.where("published"))
-
-    def listed(table: DataFrame) -> DataFrame:
-        return table.where(F.col("period").isin(published)).join(roster, "branch")
-
-    if report.is_detail:
-        detail = replace(rows, transactions=listed(rows.transactions))
-        master = detail.numbered(by=("period", "list_pos", "branch"))
-    else:
-        in_report = Window.partitionBy("period", "list_pos").orderBy(*(order or report.order))
-        spread = checkpoint(listed(rows)).repartitionByRange("period", "list_pos")
-        master = spread.withColumn("row_no", F.row_number().over(in_report) - 1)
+    master = _in_roster_order(rows, roster, published, order or report.order)
 
     # A rerun that can no longer publish some period replaces all masters of its run date.
     path = outputs.folder("masters", report.master_name)
     outdated = {*partition_values(roster.sparkSession, path, "period")} - {*map(str, published)}
-    folders = {"period": "period"}
-    write_csv(master, path, report.master_fields, folders, ["list_pos", "row_no"], not outdated)
+    folders, row_order = {"period": "period"}, ["list_pos", "row_no"]
+    write_csv(master, path, report.master_fields, folders, row_order, keep_others=not outdated)
     return status
 
 
@@ -140,6 +130,23 @@ def with_master_positions(master: DataFrame, roster: DataFrame) -> DataFrame:
     return placed.select(*dict.fromkeys([*EXPORT, "row_no", "master_pos", *master.columns]))
 
 
+def _in_roster_order(
+    rows: Detail | DataFrame, roster: DataFrame, periods: Sequence[date], order: Sequence[str]
+) -> DataFrame:
+    """The listed branches' rows of ``periods``, numbered, and range-partitioned by ``list_pos``."""
+    wanted = F.col("period").isin(list(periods))
+    if isinstance(rows, Detail):
+        listed = replace(
+            rows,
+            transactions=rows.transactions.where(wanted),
+            name=lambda keys: rows.name(keys).join(roster, "branch"),
+        )
+        return listed.numbered(by=("period", "list_pos"))
+    listed = checkpoint(rows.where(wanted).join(roster, "branch"))
+    row_no = F.row_number().over(Window.partitionBy("period", "list_pos").orderBy(*order)) - 1
+    return listed.repartitionByRange("period", "list_pos").withColumn("row_no", row_no)
+
+
 def _check_roster(
     report: Report, present: DataFrame, roster: DataFrame, periods: Sequence[date], outputs: Outputs
 ) -> DataFrame:

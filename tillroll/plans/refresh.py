@@ -38,9 +38,9 @@ from tillroll.storage import (
 WAVE_EXPORTS = 20_000
 MAX_WAVES = 16
 
-_LEDGER_SCHEMA = """branch string, period date, paths array<string>, report_date date,
-    total decimal(38,2), entry bigint"""
-_COMPLETE = f"size(paths) = {len(KINDS)}"
+_LEDGER_SCHEMA = """branch string, period date, report_date date,
+    files array<struct<path string, modified_at timestamp>>, total decimal(38,2), entry bigint"""
+_COMPLETE = f"size(files) = {len(KINDS)}"
 
 
 def run_refresh(
@@ -65,7 +65,7 @@ def run_refresh(
     catalog = outputs.log("catalog", stack([previous.join(uploads, FILE_VERSION, "semi"), arrived]))
 
     built = _latest_builds(spark, outputs)
-    owed = _current_paths(catalog).where(_COMPLETE).join(built, [*EXPORT, "paths"], "anti")
+    owed = _current_versions(catalog).where(_COMPLETE).join(built, [*EXPORT, "files"], "anti")
     owed = materialize(owed)
     if waves := min(MAX_WAVES, math.ceil(owed.count() / wave_exports)):
         files = pick_files(uploads, current_files(catalog).join(owed, list(EXPORT), "semi"))
@@ -81,14 +81,14 @@ def _previous_catalog(spark: SparkSession, outputs: Outputs) -> DataFrame:
     return read_stored(spark, f"{logs}/run_date={runs[-1]}", CATALOG_SCHEMA)
 
 
-def _current_paths(catalog: DataFrame) -> DataFrame:
-    paths = F.array_sort(F.collect_list("path")).alias("paths")
-    return current_files(catalog).groupBy(*EXPORT).agg(paths)
+def _current_versions(catalog: DataFrame) -> DataFrame:
+    versions = F.array_sort(F.collect_list(F.struct(*FILE_VERSION))).alias("files")
+    return current_files(catalog).groupBy(*EXPORT).agg(versions)
 
 
 def _latest_builds(spark: SparkSession, outputs: Outputs) -> DataFrame:
     """Each export's last entry up to the run date, and the date it was ``first_built``."""
-    latest = "max_by(struct(paths, report_date, total), struct(report_date, entry)) AS latest"
+    latest = "max_by(struct(files, report_date, total), struct(report_date, entry)) AS latest"
     return (
         read_stored(spark, f"{outputs.root}/ledger", _LEDGER_SCHEMA)
         .where(F.col("report_date") <= outputs.run_date)
@@ -125,13 +125,14 @@ def _actions(catalog: DataFrame, previous: DataFrame, outputs: Outputs) -> DataF
         .when(F.col("report_date") == outputs.run_date, "refreshed")
         .otherwise("unchanged")
     )
+    before = _current_versions(previous).withColumnRenamed("files", "before")
     return (
-        _current_paths(catalog)
-        .join(_current_paths(previous).withColumnRenamed("paths", "before"), list(EXPORT), "left")
-        .join(_latest_builds(catalog.sparkSession, outputs).drop("paths"), list(EXPORT), "left")
+        _current_versions(catalog)
+        .join(before, list(EXPORT), "left")
+        .join(_latest_builds(catalog.sparkSession, outputs).drop("files"), list(EXPORT), "left")
         .select(
             *EXPORT,
-            F.expr("size(array_except(paths, coalesce(before, array()))) AS changed_kinds"),
+            F.expr("size(array_except(files, coalesce(before, array()))) AS changed_kinds"),
             action.alias("action"),
             F.when(complete, F.col("report_date")).alias("report_date"),
             F.when(complete, F.col("total")).alias("total"),

@@ -1,4 +1,7 @@
-"""The six reports as files: their headers, row order and control total."""
+"""The six reports as files: their headers, row order and control total.
+
+The dashboards find files and columns by these names and headers, so they must not change.
+"""
 
 from dataclasses import dataclass
 

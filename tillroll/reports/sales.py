@@ -56,7 +56,8 @@ class Detail:
 
     def numbered(self, by: Sequence[str] = ("period", "branch")) -> DataFrame:
         """The rows with their ``row_no`` in file order, the exports sorted ``by`` columns."""
-        return number_joined_rows(self.transactions, self.key, self.name, by, self.order)
+        on = (*EXPORT, self.key)
+        return number_joined_rows(self.transactions, on, self.name, by, self.order)
 
 
 def group_sales(

@@ -63,7 +63,8 @@ def write_csv_per_place(
 ) -> None:
     """``write_csv`` for small tables: exactly one file in the folder of each of ``places``.
 
-    Spark opens no file for a folder without rows, so here the header is written as a row.
+    Spark opens no file for a folder without rows, so here the header is written as a row. All
+    ``rows`` must belong to ``places``.
     """
     keys = list(folders.values())
     cells = [Field(f"cell_{place}", TEXT) for place in range(len(fields))]

@@ -19,6 +19,8 @@ ROW_NO = Field("row_no", NUMBER, "")
 
 BLOCK_ROWS = 20_000
 
+# A cell is an optional quoted part, then anything up to a comma or line break. The quantifiers are
+# possessive, so matching takes linear time and no stack, however long a cell is.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _ROW = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 _HEADER = rf"^\x{{FEFF}}?+[\r\n]*+({_ROW})[\r\n]*+"
@@ -30,16 +32,11 @@ def header_labels() -> Column:
     return F.transform(_quote_aware_cells(header), _unquoted)
 
 
-def read_rows(
-    files: DataFrame,
-    fields: Sequence[Field],
-    null_tokens: bool = True,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
+def read_rows(files: DataFrame, fields: Sequence[Field], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The data rows of UTF-8 ``files``: their file's columns, ``rec_no`` and the typed ``fields``.
 
-    ``rec_no`` is the row's position in its file, from 0. A field that a file lacks, or a cell that
-    doesn't parse, is null. Without ``null_tokens``, empty text and names like ``NA`` stay text.
+    ``rec_no`` is the row's position in its file, from 0. A field that a file lacks is null, and so
+    is a cell that is empty, holds a null token or doesn't parse.
     """
     kept = [column for column in files.columns if column != "content"]
     body = F.regexp_replace(F.col("content").cast("string"), _HEADER, "")
@@ -67,7 +64,7 @@ def read_rows(
     )
 
     def value(field: Field) -> Column:
-        if field.type == TEXT and null_tokens:
+        if field.type == TEXT:
             return without_null_tokens(F.col(field.name))
         return parse(F.col(field.name), field.type)
 

@@ -65,9 +65,11 @@ def pos_field_names() -> Column:
 
 def inspect_uploads(files: DataFrame) -> DataFrame:
     """Add the ``CATALOG_COLUMNS`` and the parsed ``header`` to a listing. Any content is safe."""
-    preambles = label_uploads(files).selectExpr(
+    measured = label_uploads(files).selectExpr(
+        "*", "bigint(length(content)) AS size_bytes", "substr(content, 1, 32) AS preamble"
+    )
+    preambles = measured.selectExpr(
         "*",
-        "bigint(length(content)) AS size_bytes",
         f"{_little_endian(4, 4)} AS record_count",
         f"int({_little_endian(8, 2)}) AS header_length",
         f"int({_little_endian(10, 2)}) AS record_length",
@@ -115,6 +117,6 @@ def open_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _little_endian(offset: int, size: int) -> str:
-    """SQL for the unsigned number at a byte offset of the content; 0 if the file ends earlier."""
-    digits = ", ".join(f"hex(substr(content, {offset + n}, 1))" for n in range(size, 0, -1))
+    """SQL for the unsigned number at a byte offset of the preamble; 0 if it ends earlier."""
+    digits = ", ".join(f"hex(substr(preamble, {offset + n}, 1))" for n in range(size, 0, -1))
     return f"bigint(conv(concat('0', {digits}), 16, 10))"

@@ -1,4 +1,4 @@
-"""Records of DBF files, decoded by Spark's own string functions from each file's own header.
+"""Records of DBF files, decoded by Spark's own functions from each file's own header.
 
 Records have a fixed width, so a file is cut into blocks of whole records, which are dealt out
 over the cluster before any value is decoded. One large file therefore holds up no task, and Spark
@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import BYTES_AS_TEXT, NUMERAL, csv_cell, once, parse, recode
+from tillroll.functions.text import NUMERAL, csv_cell, decode, once, parse
 from tillroll.schemas import DATE, EXPORT, TEXT, Field, Kind
 from tillroll.session import task_count
 from tillroll.sources.dbf_headers import IS_SOUND
@@ -22,21 +22,29 @@ KIND_ENCODINGS = {"MENU": "ISO-8859-1", "PAGES": "ISO-8859-1"}
 MARK_ENCODINGS = {1: "cp437"}
 UNMARKED_ENCODING = "windows-1252"
 
+# The first byte of a record that has not been deleted.
+LIVE_FLAG = b" "
+
 BLOCK_BYTES = 4 << 20
 
 Encodings = Mapping[str, str] | None
 
 
-def live_count(records: str) -> str:
-    """SQL for the number of live records in a text of whole records: those flagged by a space."""
-    flag_and_fields = "concat('(?s)(?:( )|.).{', header.record_length - 1, '}')"
-    return f"bigint(length(regexp_replace({records}, {flag_and_fields}, '$1')))"
+def counted_records() -> Column:
+    """The bytes of the records that a sound file's header counts."""
+    size = "int(header.record_count * header.record_length)"
+    return F.expr(f"substr(content, header.header_length + 1, {size})")
+
+
+def is_live(record: Column) -> Column:
+    """Whether a record has not been deleted."""
+    return F.substring(record, 1, 1) == F.lit(LIVE_FLAG)
 
 
-def counted_records() -> str:
-    """SQL for a sound file's records as text, one character per byte."""
-    span = "header.header_length + 1, int(header.record_count * header.record_length)"
-    return f"decode(substr(content, {span}), '{BYTES_AS_TEXT}')"
+def live_count(records: Column) -> Column:
+    """The number of live records in the bytes of whole records."""
+    flags = _slices(records, step=F.col("header.record_length"), size=F.lit(1))
+    return F.size(F.filter(flags, is_live)).cast("bigint")
 
 
 def record_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -48,35 +56,30 @@ def record_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     """
     tasks = task_count(files.sparkSession)
     kept = [column for column in files.columns if column != "content"]
-    per_block = (
+    width = F.col("header.record_length")
+    per_block = F.expr(
         f"greatest({block_bytes} div header.record_length, ceil(header.record_count / {tasks}), 1)"
     )
-    one_block = "concat('(?s).{1,', per_block * header.record_length, '}')"
-    cut_up = f"regexp_extract_all(text, {one_block}, 0)"
-    one_record = "concat('(?s).{', header.record_length, '}')"
+    blocks = F.when(
+        F.col("header.record_count") > per_block, _slices(counted_records(), per_block * width)
+    ).otherwise(F.array(counted_records()))
+    live_before = "aggregate(slice(live_counts, 1, block_no), 0L, (sum, n) -> sum + n)"
     return (
         files.where(IS_SOUND)
-        .withColumns({"per_block": F.expr(per_block), "text": F.expr(counted_records())})
-        .withColumn("blocks", F.expr(f"IF(header.record_count > per_block, {cut_up}, array(text))"))
+        .withColumn("blocks", blocks)
         .withColumns(
             {
-                "live_counts": F.expr(f"transform(blocks, block -> {live_count('block')})"),
+                "live_counts": F.transform("blocks", live_count),
                 "first_task": F.expr(f"pmod(hash(path), {tasks} - size(blocks) + 1)"),
             }
         )
-        .selectExpr(
-            *kept,
-            "per_block",
-            "live_counts",
-            "first_task",
-            "posexplode_outer(blocks) AS (block_no, block)",
-        )
+        .selectExpr("*", "posexplode_outer(blocks) AS (block_no, block)")
         .repartitionById(tasks, F.expr("first_task + block_no"))
-        .selectExpr(
+        .select(
             *kept,
-            "block_no * per_block AS records_before",
-            "aggregate(slice(live_counts, 1, block_no), 0L, (sum, n) -> sum + n) AS live_before",
-            f"regexp_extract_all(block, {one_record}, 0) AS records",
+            (F.col("block_no") * per_block).alias("records_before"),
+            F.expr(live_before).alias("live_before"),
+            _slices(F.col("block"), width).alias("records"),
         )
     )
 
@@ -105,7 +108,7 @@ def read_records(
         record_blocks(chosen, block_bytes)
         .withColumns({**places, "code_page": F.col("header.code_page")})
         .selectExpr(*kept, *places, "code_page", "records_before", "posexplode_outer(records)")
-        .where("startswith(col, ' ')")
+        .where(is_live(F.col("col")))
         .selectExpr(
             *kept,
             "code_page",
@@ -115,10 +118,10 @@ def read_records(
     )
 
     def value(field: Field) -> Column:
-        raw = F.col(field.name)
         if field.type == TEXT:
-            return _text(raw, F.col("code_page"), encodings)
-        return _date(raw) if field.type == DATE else parse(raw, field.type)
+            return _text(F.col(field.name), F.col("code_page"), encodings)
+        digits = F.col(field.name).cast("string")
+        return _date(digits) if field.type == DATE else parse(digits, field.type)
 
     return records.select(*kept, "rec_no", *(value(field).alias(field.name) for field in fields))
 
@@ -126,33 +129,42 @@ def read_records(
 def record_cells(record: Column, encodings: Encodings = None) -> Column:
     """All fields of a block's record as CSV cells, null where a field holds no valid value."""
 
-    def cell(raw: Column, letter: Column) -> Column:
-        flag = F.trim(raw)
+    def cell(field: Column) -> Column:
+        raw, letter = F.substr(record, field["start"], field["width"]), field["type"]
+        plain = F.trim(raw.cast("string"))
         return (
-            F.when(letter.isin("N", "F"), F.when(raw.rlike(NUMERAL), F.trim(raw)))
+            F.when(letter.isin("N", "F"), F.when(plain.rlike(NUMERAL), plain))
             .when(letter == "C", csv_cell(_text(raw, F.col("header.code_page"), encodings)))
-            .when(letter == "D", _date(raw).cast("string"))
-            .when(flag.isin("T", "Y"), "True")
-            .when(flag.isin("F", "N"), "False")
+            .when(letter == "D", once(plain, _date).cast("string"))
+            .when(plain.isin("T", "Y"), "True")
+            .when(plain.isin("F", "N"), "False")
         )
 
-    def read(field: Column) -> Column:
-        raw = F.substr(record, field["start"], field["width"])
-        return once(raw, lambda bound: cell(bound, field["type"]))
+    return F.transform("header.fields", cell)
+
+
+def _slices(data: Column, step: Column, size: Column | None = None) -> Column:
+    """The ``size`` bytes, by default all, from every ``step``-th byte of ``data`` to the next."""
+    step = step.cast("int")
+    size = step if size is None else size
+
+    def cut(whole: Column) -> Column:
+        slots = F.array_repeat(F.lit(0), F.ceil(F.length(whole) / step).cast("int"))
+        return F.transform(slots, lambda _, n: F.substr(whole, n * step + 1, size))
 
-    return F.transform("header.fields", read)
+    # Each mention of a binary column copies it, so without this the cutting would be quadratic.
+    return once(data, cut)
 
 
-def _date(raw: Column) -> Column:
-    parts = F.substring(raw, 1, 4), F.substring(raw, 5, 2), F.substring(raw, 7, 2)
-    return F.when(raw.rlike(r"^(?!0000)\d{8} *\z"), F.concat_ws("-", *parts).try_cast(DATE))
+def _date(digits: Column) -> Column:
+    parts = F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2)
+    return F.when(digits.rlike(r"^(?!0000)\d{8} *\z"), F.concat_ws("-", *parts).try_cast(DATE))
 
 
 def _text(raw: Column, code_page: Column, encodings: Encodings) -> Column:
-    """Text without its padding of spaces and NULs, in the encoding of its kind or file."""
-    unpadded = F.rtrim(raw, F.lit(" \0"))
+    """Text in the encoding of its kind or file, without its padding of spaces and NULs."""
     by_kind = {**KIND_ENCODINGS, **(encodings or {})}
     rules = [(F.col("kind") == kind, encoding) for kind, encoding in by_kind.items()]
     rules += [(code_page == mark, encoding) for mark, encoding in MARK_ENCODINGS.items()]
-    readings = (F.when(applies, recode(unpadded, encoding)) for applies, encoding in rules)
-    return F.coalesce(*readings, recode(unpadded, UNMARKED_ENCODING))
+    readings = (F.when(applies, decode(raw, encoding)) for applies, encoding in rules)
+    return F.rtrim(F.coalesce(*readings, decode(raw, UNMARKED_ENCODING)), F.lit(" \0"))

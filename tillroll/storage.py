@@ -94,13 +94,16 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 @contextmanager
 def tidying_up(spark: SparkSession) -> Iterator[None]:
-    """Materialize into a scratch folder inside the block. Use the results before it ends."""
+    """Keep a block's intermediate results in a scratch folder. Use them before the block ends."""
+    shared = shared_folder(spark)
     with scratch_folder(spark) as scratch:
         spark.conf.set(_SCRATCH_SETTING, scratch)
+        spark.sparkContext.setCheckpointDir(scratch)
         try:
             yield
         finally:
             spark.conf.unset(_SCRATCH_SETTING)
+            spark.sparkContext.setCheckpointDir(shared)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
