@@ -45,7 +45,7 @@ def written_files(folder) -> dict[tuple, list[list[list[str]]]]:
     for path in sorted(Path(folder).rglob("part-*")):
         names = path.relative_to(folder).parts[:-1]
         with path.open(newline="", encoding="utf-8") as file:
-            key = tuple(unquote(name.partition("=")[2]) for name in names)
+            key = tuple(unquote(name.rpartition("=")[2]) for name in names)
             found.setdefault(key, []).append(list(csv.reader(file)))
     return found
 

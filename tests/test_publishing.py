@@ -47,14 +47,14 @@ def test_exported_tables_hold_their_rows_in_record_order(spark, awkward_root, tm
     for kind in KINDS.values():
         rows = sorted(by_hand.rows_of(awkward_root, kind.table), key=lambda row: row[2])
         for branch, period, _, *values in rows:
-            key = branch, str(period), f"{build.file_name(kind, period)[5:]}.csv"
+            key = kind.name, branch, str(period)
             table = tables.setdefault(key, [["", *(field.label for field in kind.fields)]])
             table.append(as_cells([len(table) - 1, *values[: len(kind.fields)]]))
     assert written_tables(tmp_path / "tables") == tables
 
     again = build.frame(spark, "revcent", [("007", awkward.PERIODS[0], 4, 1, "Roof")])
     export_tables(spark, {REVCENT: again}, f"{tmp_path}/tables")
-    tables["007", "2023-11-01", "REVCENT.csv"][1:] = [["0", "1", "Roof"]]
+    tables["REVCENT", "007", "2023-11-01"][1:] = [["0", "1", "Roof"]]
     assert written_tables(tmp_path / "tables") == tables
 
 

@@ -63,6 +63,24 @@ def test_joins_of_single_rows_split_a_hot_key(spark, hot_root, settings, capsys,
     assert "skew=true" in plan_of(result, capsys)
 
 
+@pytest.mark.parametrize(
+    ("package", "name", "repeated"),
+    [("audits", "refund_matching", "sdet"), ("reports", "lines_with_bills", "sls")],
+)
+def test_copies_of_one_record_are_split(spark, tmp_path, settings, capsys, package, name, repeated):
+    for part in range(4):
+        numbers = [0, *range(part, 2000, 4)]
+        lines = [("Quay", APRIL, n, n, n // 2, 1, 5, APRIL, 5 - n % 2 * 10, 0) for n in numbers]
+        bills = [("Quay", APRIL, n, n, APRIL, 1, 1, 5, 0) for n in numbers]
+        for table, rows in {"sdet": lines, "sls": bills}.items():
+            copies = rows[:1] * 20_000 if table == repeated else []
+            build.write_table(tmp_path, table, rows + copies, str(part))
+    settings({**NO_BROADCASTS, **TINY_PARTITIONS})
+    result = run_query(spark, str(tmp_path), name)
+    assert_matches_sql(result, statements(package)[name], tmp_path)
+    assert "skew=true" in plan_of(result, capsys)
+
+
 def test_extract_splits_both_a_hot_bill_and_a_hot_item(spark, hot_root, settings, capsys):
     settings({**NO_BROADCASTS, **TINY_PARTITIONS})
     extract = wide_lines(read_loaded(spark, hot_root), shared_lookups(spark, hot_root))

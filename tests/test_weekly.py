@@ -229,6 +229,25 @@ def test_rerun_after_a_stop_finishes_the_work(spark, roots, monkeypatch):
     ]
 
 
+def test_files_alone_are_enough_for_the_weekly_job(spark, tmp_path):
+    input_root, output_root = str(tmp_path / "in"), str(tmp_path / "out")
+    hand_kept = {
+        "branches.csv": b"branch,list_pos\nQuay,1\n",
+        "GROUP_LOOKUP.xlsx": build.workbook([[None, "name", "category"], [0, "Soups", "Food"]]),
+        "RC_LOOKUP.xlsx": build.workbook([[None, "name", "category"]]),
+    }
+    build.write_files(input_root, hand_kept)
+    deliver(input_root, "Quay", "2024-04-07", [1, 2])
+    with pytest.raises(ValueError, match="RC_LOOKUP.xlsx has 3 columns, not 9"):
+        run_weekly(spark, input_root, output_root, RUN_DATE)
+
+    build.write_files(input_root, {"RC_LOOKUP.xlsx": build.workbook([[None, *"BCDEFGHI"]])})
+    run_weekly(spark, input_root, output_root, RUN_DATE)
+    assert master_lines(output_root) == ["0,1,Soups,3.00,0.00,3.00,Quay"]
+    categories = written_tables(Outputs(output_root, RUN_DATE).folder("reports", "SUMIF_GRP"))
+    assert categories["2024-04-01", "Quay"][1:] == [["Food", "3.00", "Quay"]]
+
+
 def store_report(output_root, branch, text):
     folder = Outputs(output_root, RUN_DATE).folder("reports", "ITEM_SALES_GROUP")
     build.write_files(folder, {f"period=2024-04-01/branch_name={branch}/report.csv": text.encode()})

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
@@ -92,8 +93,8 @@ OPTIONS = {
     "run_date": ("--run-date", {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}),
     "periods": ("--periods", {"type": _period, "nargs": "+", "metavar": "YYYY-MM"}),
     "encodings": ("--encodings", {"type": _encodings, "metavar": "KIND=ENCODING,..."}),
-    "list_deletable": ("--list-deletable", {"action": "store_true"}),
-    "backfill": ("--backfill", {"action": "store_true"}),
+    "list_deletable": ("--list-deletable", {"action": "store_true", "help": "log spent uploads"}),
+    "backfill": ("--backfill", {"action": "store_true", "help": "ignore later arrivals"}),
     "files_per_batch": ("--files-per-batch", {"type": int, "metavar": "N"}),
     "result": ("--result", {"choices": FOLLOWED}),
     "branch": ("--branch", {}),
@@ -109,7 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="Describe the queries.")
     for name, job in COMMANDS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+        command = commands.add_parser(name, help=_summary(job), description=_plain(job))
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in OPTIONS:
                 flag, details = OPTIONS[parameter.name]
@@ -132,6 +133,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name}: {_summary(query)}")
         return 0
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
     save, show = options.pop("save"), options.pop("show")
     spark = open_session(f"tillroll {command}")
     with tidying_up(spark):
@@ -157,4 +160,8 @@ def _explain_masters(status: DataFrame, outputs: Outputs, show: int) -> int:
 
 
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+    return _plain(function).splitlines()[0]
+
+
+def _plain(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")

@@ -8,6 +8,7 @@ links than it started with, and reduces a node's neighbours to their minimum wit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import match
 from tillroll.storage import materialize
 
 
@@ -29,13 +30,13 @@ def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each node's greater neighbours to the least node it knows."""
-    moved = links.join(_least_neighbours(links, "low"), "low", "left")
+    moved = match(links, _least_neighbours(links, "low"), "low", scope=())
     return moved.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    known = links.join(_least_neighbours(links, "high"), "high")
+    known = match(links, _least_neighbours(links, "high"), "high", scope=())
     return known.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

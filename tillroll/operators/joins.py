@@ -24,7 +24,8 @@ def match(
     key, and a key entered twice yields two rows. The result has one copy of the key columns.
 
     No side is hinted. The lists grow with the chain, so Spark broadcasts them while they measure
-    under its threshold, and beyond it shuffles and splits the partitions that are skewed.
+    under its threshold, and beyond it shuffles and splits the partitions that are skewed. It can
+    split only a join that shares no shuffle with an aggregate, and a null-safe join never does.
     """
     if not nulls_match:
         entries = entries.where(f"{key} IS NOT NULL")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import last_per_key, stack
+from tillroll.operators.joins import last_per_key, match, stack
 from tillroll.storage import materialize
 
 
@@ -60,14 +60,16 @@ def latest_earlier(
         window = Window.partitionBy(*partition).orderBy(*order, F.desc_nulls_last("_probe"))
         return F.last(name, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
+    probed = probes.select(*block_keys, "_probe").distinct()
     block_ends = last_per_key(events, block_keys, details).withColumn(name, event)
     carried = (
-        stack([block_ends, probes.select(*block_keys, "_probe").distinct()])
+        stack([block_ends, probed])
         .withColumn(name, last_before(keys, "period", "_block"))
         .where(f"_probe AND {name} IS NOT NULL")
         .select(*block_keys, name)
     )
-    nearby = events.join(probes, block_keys, "semi").distinct().withColumn(name, event)
+    nearby = match(events, probed, "_block", "semi", scope=[*keys, "period"])
+    nearby = nearby.distinct().withColumn(name, event)
     # The carried event has no record number and sorts first; a probe precedes its own record.
     return (
         stack([probes, carried, nearby.select(*block_keys, "rec_no", name)])

@@ -1,6 +1,6 @@
 """The loaded tables as undated CSV, in a folder per branch and month, for analysts to pick up.
 
-A table lies in ``branch=<branch>/period=<month>/file=<name>.csv/``.
+An export lies in ``<KIND>/branch=<branch>/period=<month>/``, so each kind is also one table.
 """
 
 from collections.abc import Mapping
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_code
+from tillroll.operators.joins import stack
 from tillroll.operators.ordering import number_rows
 from tillroll.schemas import EXPORT, KINDS, TEXT, Field, Kind
 from tillroll.session import run_together
@@ -17,12 +18,12 @@ from tillroll.sinks.folders import read_csv, write_csv
 from tillroll.sources.csv_files import ROW_NO
 from tillroll.sources.inputs import read_loaded
 from tillroll.sources.paths import staged_name
+from tillroll.storage import exists
 
 
 def run_export(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
     """Export all seven loaded tables and return the inventory of the folders."""
-    tables = read_loaded(spark, input_root)
-    export_tables(spark, tables, f"{output_root}/tables")
+    export_tables(spark, read_loaded(spark, input_root), f"{output_root}/tables")
     return inventory(spark, f"{output_root}/tables")
 
 
@@ -30,29 +31,30 @@ def export_tables(spark: SparkSession, tables: Mapping[Kind, DataFrame], path: s
     """Write each table's exports, numbered in record order. Other exports stay as they are."""
 
     def export(kind: Kind) -> None:
-        rows = tables[kind].select(*EXPORT, "rec_no", *kind.columns)
-        numbered = number_rows(rows, EXPORT, ["rec_no"]).withColumn("file", staged_name(kind))
-        folders = {name: name for name in (*EXPORT, "file")}
-        write_csv(numbered, path, (ROW_NO, *kind.fields), folders, ["row_no"], keep_others=True)
+        rows = number_rows(tables[kind], EXPORT, ["rec_no"])
+        fields, folders = (ROW_NO, *kind.fields), {name: name for name in EXPORT}
+        # A first export has nothing to keep, and is spared moving its folders in one by one.
+        table = f"{path}/{kind.name}"
+        write_csv(rows, table, fields, folders, ["row_no"], keep_others=exists(spark, table))
 
     run_together(spark, (partial(export, kind) for kind in tables))
 
 
 def inventory(spark: SparkSession, path: str) -> DataFrame:
-    """The ``row_count`` and ``empty_cells`` of every exported table, counted from the files."""
-    widest = max(len(kind.fields) for kind in KINDS.values())
-    cells = [Field(f"cell_{place}", TEXT) for place in range(widest)]
-    rows = read_csv(spark, path, (ROW_NO, *cells), "branch string, period date, file string")
-    counts = rows.groupBy(*EXPORT, "file").agg(
-        F.count("*").alias("row_count"),
-        F.expr(" + ".join(f"count({cell.name})" for cell in cells)).alias("filled"),
-    )
-    kind = F.regexp_extract("file", "^[A-Z]+", 0)
-    width = F.coalesce(*(F.when(kind == name, len(each.fields)) for name, each in KINDS.items()))
-    return counts.select(
-        kind.alias("kind"),
-        *EXPORT,
-        F.concat_ws("/", "branch", month_code("period"), "file").alias("output_name"),
-        "row_count",
-        (F.col("row_count") * width - F.col("filled")).alias("empty_cells"),
-    )
+    """The ``row_count`` and ``empty_cells`` of every exported table, counted from the files.
+
+    ``output_name`` is the name under which the staged reports would look for that table.
+    """
+
+    def count(kind: Kind) -> DataFrame:
+        cells = [Field(column, TEXT) for column in ("row_no", *kind.columns)]
+        rows = read_csv(spark, f"{path}/{kind.name}", cells, "branch string, period date")
+        empty = " + ".join(f"count_if({column} IS NULL)" for column in kind.columns)
+        name = F.concat_ws("/", "branch", month_code("period"), staged_name(kind))
+        return rows.groupBy(F.lit(kind.name).alias("kind"), *EXPORT).agg(
+            name.alias("output_name"),
+            F.count("*").alias("row_count"),
+            F.expr(empty).alias("empty_cells"),
+        )
+
+    return stack(run_together(spark, (partial(count, kind) for kind in KINDS.values())))

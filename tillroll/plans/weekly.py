@@ -19,10 +19,11 @@ def run_weekly(
     run_date: date,
     encodings: Encodings = None,
 ) -> DataFrame:
-    """Run the whole job and return, for each uploaded month, whether its master was published.
+    """Turn the uploads into converted tables, branch reports and the all-branch master.
 
-    The log ``ISG_Master/missing_branches`` names the branches that held a master up. Every step
-    replaces only what belongs to ``run_date``, so after a stop the same call finishes the work.
+    Returns, for each uploaded month, whether its master was published. The log
+    ``ISG_Master/missing_branches`` names the branches that held one up. Every step replaces only
+    what belongs to ``run_date``, so after a stop the same call finishes the work.
     """
     outputs = Outputs(output_root, run_date)
     roster = read_table(spark, input_root, "branches")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import BILL_TOTALS, LINE_TOTALS, LINES, QUANTITY
 from tillroll.operators.aggregates import combine, summarize
-from tillroll.operators.joins import match
+from tillroll.operators.joins import match, stack
 from tillroll.reports.naming import totals_by_group
 from tillroll.schemas import EXPORT
 
@@ -34,12 +34,14 @@ def sales_by_payment(bills: DataFrame, methods: DataFrame) -> DataFrame:
 
 
 def lines_with_bills(lines: DataFrame, bills: DataFrame) -> DataFrame:
-    """Each item line with every record of its bill, or once with nulls if it has none."""
-    line_columns = ("rec_no", "bill_no", "ref_no", "ord_date", "price_paid")
-    bill_columns = ("bill_no", "rec_no AS bill_rec_no", "bill_date", "rev_center", "pay_type")
-    return match(
-        lines.select(*EXPORT, *line_columns),
-        bills.selectExpr(*EXPORT, *bill_columns),
-        "bill_no",
-        nulls_match=False,
+    """Each item line with every record of its bill, or once with nulls if it has none.
+
+    Spark can split a skewed left join only on its left. As an inner join plus the lines left over,
+    a bill number with very many records is split as well.
+    """
+    lines = lines.select(*EXPORT, "rec_no", "bill_no", "ref_no", "ord_date", "price_paid")
+    bills = bills.where("bill_no IS NOT NULL").selectExpr(
+        *EXPORT, "bill_no", "rec_no AS bill_rec_no", "bill_date", "rev_center", "pay_type"
     )
+    left_over = match(lines, bills.select(*EXPORT, "bill_no").distinct(), "bill_no", "anti")
+    return stack([match(lines, bills, "bill_no", "inner"), left_over])

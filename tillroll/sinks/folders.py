@@ -1,5 +1,6 @@
 """Writing partitioned folders of CSV or Parquet so that a rerun replaces what it should."""
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,6 +11,8 @@ from tillroll.schemas import TEXT, Field
 from tillroll.session import task_count
 from tillroll.storage import exists, no_rows, partition_values
 
+logger = logging.getLogger(__name__)
+
 # RFC 4180 quoting. Spark's own default escapes quotes with a backslash.
 _DIALECT = {"escape": '"', "lineSep": "\n"}
 
@@ -50,6 +53,7 @@ def write_csv(
     )
     writer = replacing(cells, list(folders), keep_others)
     writer.options(header=header, **_DIALECT, **_VERBATIM, **_NO_SIDE_FILES).csv(path)
+    logger.info("wrote %s", path)
 
 
 def write_csv_per_place(
@@ -82,6 +86,7 @@ def write_csv_per_place(
 def write_text(texts: DataFrame, path: str, folders: Sequence[str], keep_others: bool) -> None:
     """Write the one column of ``texts`` that names no folder, as it is."""
     replacing(texts, folders, keep_others).options(**_NO_SIDE_FILES).text(path)
+    logger.info("wrote %s", path)
 
 
 def read_csv(spark: SparkSession, path: str, fields: Sequence[Field], folders: str) -> DataFrame:
@@ -104,3 +109,4 @@ def replace_partitions(
     nothing = replacing(rows.drop(column).limit(0), [], keep_others=False)
     for value in {str(v) for v in emptied} & {*partition_values(rows.sparkSession, path, column)}:
         nothing.parquet(f"{path}/{column}={value}")
+    logger.info("wrote %s", path)

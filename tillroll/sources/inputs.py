@@ -9,9 +9,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import stack
 from tillroll.schemas import KINDS, LISTING_SCHEMA, TABLE_SCHEMAS, Kind
+from tillroll.sources.workbooks import WIDTHS, read_shared_workbook
 from tillroll.storage import exists, input_paths, materialize, no_rows, qualified
 
 UPLOADS = "dbf_files"
@@ -26,8 +28,21 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    """One table, with its declared schema.
+
+    The three tables that people keep by hand need not be Parquet. The lookups may be the workbooks
+    ``GROUP_LOOKUP.xlsx`` and ``RC_LOOKUP.xlsx``, and the roster may be ``branches.csv``.
+    """
+    schema, path = TABLE_SCHEMAS[name], table_path(root, name)
+    workbook, roster = f"{root}/{name.upper()}.xlsx", f"{root}/branches.csv"
+    if not exists(spark, path):
+        if name.upper() in WIDTHS and exists(spark, workbook):
+            entries = read_shared_workbook(spark, workbook, name.upper())
+            return entries.toDF(*StructType.fromDDL(schema).names)
+        if name == "branches" and exists(spark, roster):
+            strict = {"enforceSchema": False, "mode": "FAILFAST"}
+            return spark.read.csv(roster, schema, header=True, escape='"', **strict)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

@@ -1,16 +1,17 @@
-"""Lookup workbooks that branches keep for themselves.
+"""Lookup workbooks, which a branch keeps for itself or the head office keeps for all.
 
 Only the first sheet counts and its columns go by position: A is an index, B a name as the till
 spells it and C that name's reporting category. Row 1 is a header with arbitrary texts.
 """
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import without_null_tokens
 from tillroll.sources import xlsx
 from tillroll.sources.paths import workbook_files
+from tillroll.storage import materialize
 
 GROUP_LOOKUP = "GROUP_LOOKUP"
 RC_LOOKUP = "RC_LOOKUP"
@@ -23,22 +24,17 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 def open_workbooks(files: DataFrame) -> DataFrame:
     """One row per workbook in a listing, with its ``rows`` and its ``problem``, null if usable."""
-    sheets = (
-        workbook_files(files)
-        .select("path", "branch", "lookup", "content")
-        .hint("rebalance")
-        .mapInArrow(
-            xlsx.unpack_sheets,
-            f"path string, branch string, lookup string, sheet {xlsx.SHEET_TYPE}",
-        )
-    )
-    expected = F.coalesce(*(F.when(F.col("lookup") == name, n) for name, n in WIDTHS.items()))
-    width = F.coalesce(F.array_max(F.transform("sheet.rows", _last_filled_column)), F.lit(0))
-    problem = F.coalesce(
-        F.concat(F.lit("cannot be opened: "), "sheet.error"),
-        F.when(width != expected, F.format_string("has %d columns, not %d", width, expected)),
-    )
-    return sheets.select("path", "branch", "lookup", problem.alias("problem"), "sheet.rows")
+    return _open(workbook_files(files))
+
+
+def read_shared_workbook(spark: SparkSession, path: str, lookup: str) -> DataFrame:
+    """The entries of a workbook that serves all branches. Nothing could stand in for it."""
+    file = spark.read.format("binaryFile").load(path)
+    workbook = materialize(_open(file.withColumns({"branch": F.lit(""), "lookup": F.lit(lookup)})))
+    verdict = workbook.select("problem").first()
+    if problem := verdict.problem if verdict else "is empty":
+        raise ValueError(f"{path} {problem}")
+    return workbook_entries(workbook).select("sheet_row", "name", "category")
 
 
 def usable_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -68,6 +64,24 @@ def workbook_entries(workbooks: DataFrame) -> DataFrame:
     )
 
 
+def _open(workbooks: DataFrame) -> DataFrame:
+    sheets = (
+        workbooks.select("path", "branch", "lookup", "content")
+        .hint("rebalance")
+        .mapInArrow(
+            xlsx.unpack_sheets,
+            f"path string, branch string, lookup string, sheet {xlsx.SHEET_TYPE}",
+        )
+    )
+    expected = F.coalesce(*(F.when(F.col("lookup") == name, n) for name, n in WIDTHS.items()))
+    width = F.coalesce(F.array_max(F.transform("sheet.rows", _last_filled_column)), F.lit(0))
+    problem = F.coalesce(
+        F.concat(F.lit("cannot be opened: "), "sheet.error"),
+        F.when(width != expected, F.format_string("has %d columns, not %d", width, expected)),
+    )
+    return sheets.select("path", "branch", "lookup", problem.alias("problem"), "sheet.rows")
+
+
 def _last_filled_column(row: Column) -> Column:
     filled = F.map_filter(row["cells"], lambda _, text: without_null_tokens(text).isNotNull())
     return F.array_max(F.map_keys(filled))
