@@ -66,8 +66,8 @@ def number_rows(
 ) -> DataFrame:
     """Add ``row_no``, counting each ``by`` group's rows from 0 in ``order``, without gaps.
 
-    ``order`` starts with a record number, and rows that tie in it must be copies. The result is
-    range-partitioned by group and row number, so it can be written in order as it is.
+    ``order`` starts with a record number, and rows that tie in it must be copies. A group ends
+    up in one task or in consecutive ones, so it can be written in order without another shuffle.
     """
     blocks = _in_blocks(rows, order, block_span)
     sizes = checkpoint(blocks.groupBy(*by, "_block").agg(F.count("*").alias("_size")))
@@ -80,20 +80,22 @@ def number_joined_rows(
     join: Callable[[DataFrame], DataFrame],
     by: Sequence[str],
     order: Sequence[str],
+    sort_groups: bool = False,
     block_span: int = BLOCK_SPAN,
 ) -> DataFrame:
     """``number_rows`` of ``join(rows)``, for joins that look only at the columns ``on``.
 
     The joins are applied to a count of each block's keys. That tells how large the blocks will be
     without joining the rows twice, and leaves the rows a single join in which the block salts
-    the key. Only the last column of ``on`` may be null.
+    the key. Only the last column of ``on`` may be null. With ``sort_groups``, the groups too are
+    dealt to the tasks in order.
     """
     *scope, key = on
     blocks = _in_blocks(rows, order, block_span)
     keys = materialize(join(blocks.groupBy(*on, "_block").agg(F.count("*").alias("_size"))))
     sizes = keys.groupBy(*by, "_block").agg(F.sum("_size").alias("_size"))
     joined = match(blocks, keys.drop("_size"), key, "inner", scope=[*scope, "_block"])
-    return _number_blocks(joined, sizes, by, order, block_span)
+    return _number_blocks(joined, sizes, by, order, block_span, sort_groups)
 
 
 def _in_blocks(rows: DataFrame, order: Sequence[str], block_span: int) -> DataFrame:
@@ -101,18 +103,30 @@ def _in_blocks(rows: DataFrame, order: Sequence[str], block_span: int) -> DataFr
 
 
 def _number_blocks(
-    blocks: DataFrame, sizes: DataFrame, by: Sequence[str], order: Sequence[str], block_span: int
+    blocks: DataFrame,
+    sizes: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    block_span: int,
+    sort_groups: bool = False,
 ) -> DataFrame:
-    if not sizes.where(F.col("_size") > _CROWDING * block_span).isEmpty():
+    """Number the rows in the cheapest way that the ``sizes`` of their blocks allow."""
+    largest, one_block = sizes.selectExpr("max(_size)", "min(_block) = max(_block)").first()
+    if (largest or 0) > _CROWDING * block_span:
         return _number_copies(blocks.drop("_block"), by, order, block_span)
 
+    tasks = task_count(blocks.sparkSession)
+    if one_block and not sort_groups:
+        row_no = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint") - 1
+        return blocks.drop("_block").repartition(tasks, *by).withColumn("row_no", row_no)
+
     # Each block's start travels as a marker row through the one shuffle that the rows need.
     start = _sum_over("_size", _earlier(by, ["_block"])).alias("_start")
     markers = sizes.select(*by, "_block", start).where("_start > 0")
     earlier_rows = _earlier([*by, "_block"], [F.desc_nulls_last("_start"), *order])
     return (
         blocks.unionByName(markers, allowMissingColumns=True)
-        .repartitionByRange(task_count(blocks.sparkSession), *by, "_block")
+        .repartitionByRange(tasks, *by, "_block")
         .withColumn("row_no", _sum_over("coalesce(_start, 1)", earlier_rows))
         .where("_start IS NULL")
         .drop("_block", "_start")

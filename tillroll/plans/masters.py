@@ -141,7 +141,7 @@ def _in_roster_order(
             transactions=rows.transactions.where(wanted),
             name=lambda keys: rows.name(keys).join(roster, "branch"),
         )
-        return listed.numbered(by=("period", "list_pos"))
+        return listed.numbered(sorted_by=("period", "list_pos"))
     listed = checkpoint(rows.where(wanted).join(roster, "branch"))
     row_no = F.row_number().over(Window.partitionBy("period", "list_pos").orderBy(*order)) - 1
     return listed.repartitionByRange("period", "list_pos").withColumn("row_no", row_no)

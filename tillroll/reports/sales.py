@@ -54,10 +54,12 @@ class Detail:
         """The named transactions, in no order."""
         return self.name(self.transactions)
 
-    def numbered(self, by: Sequence[str] = ("period", "branch")) -> DataFrame:
-        """The rows with their ``row_no`` in file order, the exports sorted ``by`` columns."""
-        on = (*EXPORT, self.key)
-        return number_joined_rows(self.transactions, on, self.name, by, self.order)
+    def numbered(self, sorted_by: Sequence[str] = ()) -> DataFrame:
+        """The rows with their ``row_no`` in file order. ``sorted_by`` also orders the exports."""
+        on, by = (*EXPORT, self.key), sorted_by or ("period", "branch")
+        return number_joined_rows(
+            self.transactions, on, self.name, by, self.order, sort_groups=bool(sorted_by)
+        )
 
 
 def group_sales(
