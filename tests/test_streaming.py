@@ -144,6 +144,6 @@ def test_ingest_follows_a_folder(spark, roots, interrupted):
     assert totals() == {"Quay": 3, "Mill": 10}
     of_quay = {(path, stamp) for path, stamp in everything.items() if "=Quay" in str(path)}
     assert of_quay and of_quay <= file_stamps(live).items()
-    assert len(written_tables(live / "converted")["Pier", "2024-04-01", "SDET.csv"]) == 1
+    assert len(written_tables(live / "converted")["SDET.csv", "2024-04-01", "Pier"]) == 1
     rejected = spark.read.parquet(f"{live}/logs/rejected_files").select("path", "status")
     assert_same_rows(rejected, [(damaged, "bad_header")])

@@ -82,7 +82,7 @@ def test_report_files_hold_the_right_rows_in_order(outputs, reports, exports):
 
 def test_converted_files_hold_every_field_unchanged(outputs, exports):
     assert written_tables(outputs.folder("converted")) == {
-        (branch, str(period), f"{kind}_2024-04-28.csv"): [
+        (f"{kind}_2024-04-28.csv", str(period), branch): [
             ["", *(field[0] for field in file.fields)],
             *(as_cells([n, *row.values()]) for n, row in enumerate(file.records.values())),
         ]

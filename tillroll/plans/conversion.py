@@ -86,7 +86,8 @@ def convert_files(
         )
     )
     texts = pieces.selectExpr(*EXPORT, "output_name AS file", "text")
-    write_text(texts, outputs.folder("converted"), [*EXPORT, "file"], keep_others)
+    # With the branch innermost there are few parent folders, which the commit makes one by one.
+    write_text(texts, outputs.folder("converted"), ["file", "period", "branch"], keep_others)
     return pieces.groupBy(*EXPORT, "kind", "source_path", "output_name", "fields").agg(
         F.sum("row_count").alias("row_count"), F.sum("null_values").alias("null_values")
     )

@@ -2,7 +2,7 @@
 
 ::
 
-    converted/run_date=<date>/branch=<branch>/period=<month>/file=SDET_<date>.csv/
+    converted/run_date=<date>/file=SDET_<date>.csv/period=<month>/branch=<branch>/
     reports/<REPORT>/run_date=<date>/period=<month>/branch_name=<branch>/
     masters/<MASTER>/run_date=<date>/period=<month>/
     logs/<log>/run_date=<date>/
