@@ -276,9 +276,9 @@ def test_failed_write_leaves_the_last_master_whole(spark, roots, monkeypatch):
     before = file_stamps(Path(output_root, "masters"))
     write_csv = masters.write_csv
 
-    def fail_at_the_second_branch(rows, *arguments):
+    def fail_at_the_second_branch(rows, *arguments, **options):
         name = F.when(F.col("branch") == "Mill", F.raise_error("lost")).otherwise("Tea")
-        write_csv(rows.withColumn("group_name", name), *arguments)
+        write_csv(rows.withColumn("group_name", name), *arguments, **options)
 
     monkeypatch.setattr(masters, "write_csv", fail_at_the_second_branch)
     with pytest.raises(PySparkException, match="lost"):
