@@ -30,16 +30,22 @@ def spark():
     return session
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_root():
     """The sample chain of about fifteen branches."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_root():
     """The sample chain of about 140 branches."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,8 @@
 from datetime import date
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -199,3 +201,27 @@ def test_empty_file_in_a_folder_is_listed_as_damaged(spark, tmp_path):
     build.write_files(tmp_path / "dbf_files", {path: b"", build.upload_path(REVCENT): CENTERS})
     rejected = queries.rejected_uploads(spark, str(tmp_path)).select("path", "status")
     assert_same_rows(rejected, [(path, "bad_header")])
+
+
+def test_hidden_names_in_a_folder_read_like_the_table(spark, tmp_path):
+    lines = build.dbf(SDET, [(1, 1, 1, 5, build.APRIL, 5, 0)])
+    branches = ["Quay", "12:30", "_Annex", ".Pop", "_{odd,one}", "_a=b"]
+    files = {build.upload_path(SDET, branch): lines for branch in branches}
+    strays = ["_old/.more/notes", ".DS_Store", "2024-04-07/_Annex/0424/_MENU.DBF"]
+    files |= {**dict.fromkeys(strays, b"stray"), build.upload_path(MENU, ".Pop"): b""}
+    build.write_files(tmp_path / "folder" / "dbf_files", files)
+    build.write_table(tmp_path / "table", "dbf_files", build.listing_rows(files))
+    for query, count in [(queries.dbf_scan, len(branches)), (queries.rejected_uploads, 4)]:
+        folder, table = (query(spark, f"{tmp_path}/{form}") for form in ("folder", "table"))
+        assert_same_rows(folder.drop("modified_at"), table.drop("modified_at"))
+        assert folder.count() == count
+
+
+def test_listing_of_many_large_files_reads_with_default_settings(spark, tmp_path):
+    """Held as one dictionary entry, the 300 contents are small on disk and 2.4 GB when read."""
+    paths = [build.upload_path(REVCENT, str(n)) for n in range(300)]
+    contents = pa.DictionaryArray.from_arrays([0] * 300, [CENTERS + bytes(8_000_000)])
+    table = pa.table({"path": paths, "content": contents})
+    pq.write_table(table, tmp_path / "dbf_files.parquet", dictionary_pagesize_limit=2**24)
+    assert queries.dbf_scan_encoded(spark, str(tmp_path)).count() == 600
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "4096"

@@ -46,7 +46,11 @@ def test_refresh_resumes_with_the_unfinished_exports_only(spark, roots, monkeypa
     deliver(input_root, "Quay", "2024-04-07", [1])
     deliver(input_root, "Mill", "2024-04-07", [2])
     deliver(input_root, "Pier", "2024-04-07", [3], without=[TIPOPAG])
+    failed_transfer = build.upload_path(TIPOPAG, "Pier")
+    build.write_files(f"{input_root}/dbf_files", {failed_transfer: b""})
     refresh.run_refresh(spark, *roots, EARLIER_RUN)
+    catalog = spark.read.parquet(Outputs(output_root, EARLIER_RUN).folder("logs", "catalog"))
+    assert_same_rows(catalog.where("status <> 'sound'").select("path"), [(failed_transfer,)])
     first_outputs = file_stamps(output_root)
 
     deliver(input_root, "Mill", "2024-04-21", [], only=[MENU])
@@ -126,8 +130,12 @@ def test_history_rewrites_only_touched_months_and_survives_a_stop(spark, roots,
     assert file_stamps(Path(output_root, "sdet", "period=2024-02-01")) == february
 
     merged = file_stamps(Path(output_root, "sdet"))
-    history.merge_uploads(spark, *roots)
+    again = history.merge_uploads(spark, *roots).where("kind = 'SDET' AND action <> 'kept'")
     assert file_stamps(Path(output_root, "sdet")) == merged
+    assert_same_rows(
+        again.drop("kind"),
+        [("Quay", build.APRIL, "inserted", 0, 0, 0), ("Mill", MARCH, "replaced", 1, 1, 5)],
+    )
 
 
 def test_menu_months_merge_in_any_order_and_any_number_of_times(spark, awkward_root, tmp_path):

@@ -42,19 +42,20 @@ def test_masters_stack_whole_reports_in_roster_order(spark, awkward_root, tmp_pa
 
 
 def test_exported_tables_hold_their_rows_in_record_order(spark, awkward_root, tmp_path):
-    run_export(spark, awkward_root, str(tmp_path))
+    inventory = run_export(spark, awkward_root, str(tmp_path)).collect()
     tables = {}
     for kind in KINDS.values():
         rows = sorted(by_hand.rows_of(awkward_root, kind.table), key=lambda row: row[2])
         for branch, period, _, *values in rows:
-            key = kind.name, branch, str(period)
+            key = branch, *f"{build.file_name(kind, period)}.csv".split("/")
             table = tables.setdefault(key, [["", *(field.label for field in kind.fields)]])
             table.append(as_cells([len(table) - 1, *values[: len(kind.fields)]]))
     assert written_tables(tmp_path / "tables") == tables
+    assert {tuple(row.output_name.split("/")) for row in inventory} == tables.keys()
 
     again = build.frame(spark, "revcent", [("007", awkward.PERIODS[0], 4, 1, "Roof")])
     export_tables(spark, {REVCENT: again}, f"{tmp_path}/tables")
-    tables["REVCENT", "007", "2023-11-01"][1:] = [["0", "1", "Roof"]]
+    tables["007", "1123", "REVCENT.csv"][1:] = [["0", "1", "Roof"]]
     assert written_tables(tmp_path / "tables") == tables
 
 

@@ -6,17 +6,28 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import build
 from tests.support.build import APRIL
 from tests.support.compare import assert_matches_sql
 from tillroll import storage
 from tillroll.cli import run_query
+from tillroll.operators.ordering import number_rows
 from tillroll.plain_sql import statements
 from tillroll.plans.dashboard import wide_lines
 from tillroll.reports import sales
 from tillroll.reports.lookups import shared_lookups
-from tillroll.sources.inputs import read_folder, read_loaded, read_tables, unseen_files
+from tillroll.session import task_count
+from tillroll.sources.dbf_headers import catalog_uploads, current_files, open_files
+from tillroll.sources.dbf_records import record_blocks
+from tillroll.sources.inputs import (
+    read_folder,
+    read_loaded,
+    read_tables,
+    read_uploads,
+    unseen_files,
+)
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -117,6 +128,37 @@ def test_unused_dbf_fields_are_not_decoded(spark, awkward_root, capsys):
     assert "raw_price_at" in plan and "quanty_at" not in plan
 
 
+def test_file_contents_cross_one_exchange(spark, awkward_root, settings, capsys):
+    settings(NO_BROADCASTS)
+    uploads = read_uploads(spark, awkward_root)
+    blocks = record_blocks(open_files(uploads, current_files(catalog_uploads(uploads))))
+    assert len(re.findall(r"\bExchange", plan_of(blocks, capsys))) == 1
+
+
+def test_lines_and_bills_are_shuffled_once_if_no_bill_is_hot(spark, hot_root, settings, capsys):
+    settings(NO_BROADCASTS)
+    plan = plan_of(run_query(spark, hot_root, "lines_with_bills"), capsys)
+    assert plan.count("FileScan") == plan.count("Exchange") == 2
+
+
+def test_task_count_grows_with_the_input(spark, sample_root, large_root, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "16k"})
+    small, large = (read_tables(spark, root, "sdet")[0] for root in (sample_root, large_root))
+    assert task_count(large) > 8 * task_count(small)
+    assert task_count(storage.checkpoint(spark.range(0, 99, 1, 70))) == 70
+
+
+def test_long_export_leaves_the_others_in_their_tasks_and_adds_no_shuffle(spark, capsys):
+    short = spark.range(200).selectExpr("string(id % 20) AS branch", "id AS rec_no")
+    long = spark.range(5000).selectExpr("'long' AS branch", "id AS rec_no")
+    alone, beside = (
+        number_rows(rows, ["branch"], ["rec_no"], 500).withColumn("task", F.spark_partition_id())
+        for rows in (short, short.union(long))
+    )
+    assert set(alone.collect()) < set(beside.collect())
+    assert len(re.findall(r"\bExchange", plan_of(beside, capsys))) == 1
+
+
 def test_old_uploads_are_not_read_again(spark, settings, tmp_path):
     settings({"spark.sql.sources.binaryFile.maxLength": "5"})
     build.write_files(tmp_path, {"old": b"too long to be read", "new": b"2"})

@@ -82,6 +82,31 @@ def test_bills_without_a_number_go_to_quarantine(spark, sample_root, tmp_path):
     assert_same_rows(quarantine.drop("batch"), unnumbered)
 
 
+def test_batch_rewrites_only_its_bucket_and_the_journal_keeps_only_that(spark, roots):
+    def land(part, branches, rec_no):
+        bills = [(f"branch {n}", build.APRIL, rec_no, 1) for n in branches]
+        build.write_table(roots[0], "sls", bills, part)
+        return follow(spark, *roots, "bills")
+
+    folder = Path(roots[1], "live", "bills")
+    land("first", range(60), rec_no=0)
+    before = file_stamps(folder / "table")
+    table = land("second", [7], rec_no=1)
+
+    assert_same_rows(table.select("branch", "rec_no"), [(f"branch {n}", n == 7) for n in range(60)])
+    changed = {path.parent for path, _ in before.items() ^ file_stamps(folder / "table").items()}
+    assert len(changed - {folder / "table"}) == 1
+    assert len(list((folder / "journal").rglob("*.parquet"))) == 1
+
+
+def test_watched_folder_includes_branches_with_hidden_names(spark, roots):
+    branches = ["Quay", "_Annex", ".Pop, {up}"]
+    for branch in branches:
+        deliver(roots[0], branch, "2024-04-07", [1])
+    deliveries = follow(spark, *roots, "deliveries").select("branch", "files")
+    assert_same_rows(deliveries, [(branch, 7) for branch in branches])
+
+
 def test_replay_makes_several_batches(spark, sample_root, tmp_path):
     sizes = []
     stream = feeds.replay_table(spark, sample_root, "sls")

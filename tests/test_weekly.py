@@ -19,11 +19,13 @@ from tests.support.small_chain import RUN_DATE, Stopped, deliver, stop
 from tillroll.functions.text import NULL_TOKENS
 from tillroll.plans import branch_reports, masters, queries
 from tillroll.plans.conversion import convert_files, run_conversion
+from tillroll.plans.period_folders import run_export
 from tillroll.plans.weekly import run_weekly
 from tillroll.reports.layouts import ITEM_SALES_GROUP, REPORTED_KINDS, REPORTS
 from tillroll.schemas import MENU, REVCENT, SDET, TIPOPAG
 from tillroll.sinks.outputs import Outputs
-from tillroll.sources.dbf_headers import inspect_uploads
+from tillroll.sources.dbf_headers import current_files, inspect_uploads
+from tillroll.sources.inputs import read_uploads
 
 HEADERS = {
     "GROUP_SALES": ",ORD_DATE,REF_NO,DESCRIPT,PAGE_NUM,PAGE_NAME,SALES_VAT,Branch",
@@ -161,6 +163,37 @@ def test_reports_from_staged_files(spark, root, tmp_path):
     assert_same_rows(skipped, [(*e, "REVCENT") for e in by_hand.staged(root) if e not in complete])
 
 
+@pytest.mark.parametrize("written_by", ["conversion", "export"])
+def test_reports_from_tables_written_here(spark, awkward_root, tmp_path, written_by):
+    current = by_hand.current(by_hand.uploads(awkward_root))
+    expected.load_uploads(current, tmp_path / "loaded")
+    tables = Outputs(str(tmp_path / "csv"), RUN_DATE)
+    if written_by == "export":
+        run_export(spark, str(tmp_path / "loaded"), tables.root)
+    else:
+        files = inspect_uploads(read_uploads(spark, awkward_root))
+        convert_files(current_files(files), tables, block_bytes=1000)
+        convert_files(current_files(files).limit(3), Outputs(tables.root, date(2024, 4, 21)))
+        assert max(map(len, written_files(tables.root).values())) > 1
+    assert {path.suffix for path in Path(tables.root).rglob("part-*")} == {".csv"}
+
+    for kind in REPORTED_KINDS:
+        rows = by_hand.rows_of(tmp_path / "loaded", kind.table)
+        reread = [[None if value in NULL_TOKENS else value for value in row] for row in rows]
+        build.write_table(tmp_path / "loaded", kind.table, reread)
+    outputs = Outputs(str(tmp_path / "out"), RUN_DATE)
+    branch_reports.run_staged_reports(spark, awkward_root, outputs.root, RUN_DATE, tables.root)
+    complete = [e for e, kinds in current.items() if all(k.name in kinds for k in REPORTED_KINDS)]
+    if written_by == "export":
+        complete = [e for e in complete if all(current[e][k.name].records for k in REPORTED_KINDS)]
+    assert_reports_written(outputs, expected.reports(tmp_path / "loaded", awkward_root), complete)
+
+
+def test_reports_say_so_if_nothing_was_converted(spark, roots):
+    with pytest.raises(FileNotFoundError, match="no converted tables"):
+        branch_reports.run_staged_reports(spark, *roots, RUN_DATE, tables_root=roots[1])
+
+
 def test_large_file_converts_to_ordered_parts(spark, tmp_path):
     content = build.dbf(REVCENT, [(n, f"c{n}") for n in range(200)], deleted=range(0, 200, 3))
     files = inspect_uploads(build.listing(spark, {build.upload_path(REVCENT): content}))
@@ -176,7 +209,8 @@ def test_large_file_converts_to_ordered_parts(spark, tmp_path):
 def test_deletable_files_are_listed_but_kept(spark, roots):
     input_root, output_root = roots
     deliver(input_root, "Quay", "2024-04-07", [1], only=[SDET])
-    deliver(input_root, "Quay", "2024-04-14", [1, 2], only=[SDET])
+    deliver(input_root, "Quay", "2024-04-14", [1, 2])
+    deliver(input_root, "Mill", "2024-04-21", [1], without=[TIPOPAG])
     build.write_files(f"{input_root}/dbf_files", {build.upload_path(MENU): b"cut"})
     before = file_stamps(input_root)
     run_conversion(spark, *roots, RUN_DATE, list_deletable=True)
@@ -184,7 +218,9 @@ def test_deletable_files_are_listed_but_kept(spark, roots):
     deletable = log(spark, Outputs(output_root, RUN_DATE), "deletable_files")
     reasons = {row.path[:10]: row.reason for row in deletable.collect()}
     assert reasons == {"2024-04-07": "superseded", "2024-04-14": "converted"}
-    assert file_stamps(input_root) == before
+    lines = deletable.where("kind = 'SDET'").select("current_path", "converted_rows")
+    assert_same_rows(lines, [(build.upload_path(SDET, day="2024-04-14"), 2)] * 2)
+    assert deletable.count() == 8 and file_stamps(input_root) == before
 
 
 def test_rerun_replaces_its_own_date_even_by_nothing(spark, roots):

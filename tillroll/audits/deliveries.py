@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import TAKINGS, TRANS, ratio
 from tillroll.operators.aggregates import combine, summarize
-from tillroll.operators.joins import stack
+from tillroll.operators.joins import broadcast_if_few, stack
 from tillroll.operators.periods import each_period, periods_in
 from tillroll.schemas import EXPORT, KINDS, SDET, SLS
 from tillroll.sinks.outputs import Outputs
@@ -21,7 +21,7 @@ from tillroll.sources.dbf_headers import (
     pos_field_names,
 )
 from tillroll.sources.dbf_records import counted_records, live_count, read_records
-from tillroll.storage import materialize, store
+from tillroll.storage import checkpoint, materialize, store
 
 _DELIVERY = (*EXPORT, "upload_date")
 
@@ -112,7 +112,8 @@ def changed_lines(files: DataFrame) -> DataFrame:
     """
     following = F.lead("upload_date").over(Window.partitionBy(*EXPORT).orderBy("upload_date"))
     chain = delivered_files(catalog_uploads(files, SDET)).select("path", following.alias("due"))
-    opened = open_files(files, chain).join(chain, "path", "left")
+    chain = checkpoint(chain)
+    opened = inspect_uploads(files.join(broadcast_if_few(chain), "path"))
     versions = Window.partitionBy(*EXPORT, "rec_no").orderBy("upload_date")
     in_next_delivery = F.lead("upload_date").over(versions) == F.col("due")
     return (

@@ -94,6 +94,9 @@ OPTIONS = {
     "periods": ("--periods", {"type": _period, "nargs": "+", "metavar": "YYYY-MM"}),
     "encodings": ("--encodings", {"type": _encodings, "metavar": "KIND=ENCODING,..."}),
     "list_deletable": ("--list-deletable", {"action": "store_true", "help": "log spent uploads"}),
+    "all_masters": ("--all-masters", {"action": "store_true", "help": "of all six reports"}),
+    "tables_root": ("--tables", {"metavar": "ROOT", "help": "output of a conversion or export"}),
+    "converted_on": ("--converted-on", {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}),
     "backfill": ("--backfill", {"action": "store_true", "help": "ignore later arrivals"}),
     "files_per_batch": ("--files-per-batch", {"type": int, "metavar": "N"}),
     "result": ("--result", {"choices": FOLLOWED}),

@@ -19,6 +19,9 @@ def month_code(period: str) -> Column:
     return F.date_format(period, "MMyy")
 
 
-def period_of(code: Column) -> Column:
-    """The first day of the month ``MMYY``, in the year 20YY; null if there is no such month."""
+def period_of(code: Column | str) -> Column:
+    """The first day of the month ``MMYY``, in the year 20YY; null if there is no such month.
+
+    A date that is written in full stands for itself.
+    """
     return F.regexp_replace(code, r"^(\d\d)(\d\d)$", "20$2-$1-01").try_cast("date")

@@ -53,10 +53,12 @@ def ratio(numerator: str, denominator: str) -> Column:
 def unit_price(total: str, quantity: str) -> Column:
     """A positive total per positive quantity, to the nearest cent with halves going up.
 
-    Whole-number division avoids the rounding that a decimal quotient would already have had.
+    A decimal quotient would already be rounded, so the remainder is taken off before dividing.
     """
-    cents = f"(200 * {total} + {quantity}) div (2 * {quantity})"
-    return F.expr(f"CAST(({cents}) * 0.01 AS decimal(38,2))")
+    step = f"{quantity} * 0.01"
+    rest = f"({total}) % ({step})"
+    rounded = f"({total} - {rest}) / {quantity} + IF(2 * ({rest}) >= {step}, 0.01, 0)"
+    return F.expr(f"CAST({rounded} AS decimal(38,2))")
 
 
 LINES = tally("lines")

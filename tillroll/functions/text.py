@@ -35,13 +35,14 @@ NULL_TOKENS = (
 BYTES_AS_TEXT = "ISO-8859-1"
 
 NUMERAL = r"^ *[+-]?(?:\d+\.?\d*|\.\d+) *\z"
+_SCIENTIFIC_NUMERAL = r"^ *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _WHOLE_NUMERAL = r"^ *[+-]?\d+(?:\.0*)? *\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once. In a lambda, Spark repeats it per use."""
-    return F.transform(F.array(value), use)[0]
+    return F.aggregate(F.array(), value, lambda same, _: same, use)
 
 
 def without_null_tokens(cell: Column) -> Column:
@@ -50,7 +51,7 @@ def without_null_tokens(cell: Column) -> Column:
 
 
 def parse(text: Column, column_type: str) -> Column:
-    """Read text as a whole number, a decimal, a date or text; null where it is no such value.
+    """Read text as a number of some type, a date or text; null where it is no such value.
 
     Spark's casts alone are too lenient (``2024-4`` would be a date) and too strict (``12.0``
     would be no whole number), so the text has to match a pattern first.
@@ -59,6 +60,8 @@ def parse(text: Column, column_type: str) -> Column:
         return F.when(text.rlike(_WHOLE_NUMERAL), F.substring_index(text, ".", 1).try_cast(NUMBER))
     if column_type.startswith("decimal"):
         return F.when(text.rlike(NUMERAL), text.try_cast(column_type))
+    if column_type == "double":
+        return F.when(text.rlike(_SCIENTIFIC_NUMERAL), text.try_cast(column_type))
     if column_type == DATE:
         return F.when(text.rlike(_ISO_DATE), text.try_cast(DATE))
     if column_type == TEXT:

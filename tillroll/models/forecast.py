@@ -35,9 +35,25 @@ def forecast_latest_days(bills: DataFrame) -> DataFrame:
 
 
 def forecast_coming_days(bills: DataFrame) -> DataFrame:
-    """A ``forecast`` for every branch and each of the 14 days after the last one with bills."""
+    """A ``forecast`` for every branch and each of the 14 days after the last one with bills.
+
+    What a trading day would bring is weighed by how often the branch traded on that weekday in the
+    last four weeks, so a closing day or a closed branch gets 0. Weeks before a branch first traded
+    don't count, and a weekday that it has not yet seen is taken to be open.
+    """
     days = checkpoint(trading_days(bills))
-    return _forecast(days, _last_day(days) + timedelta(1))
+    start = _last_day(days) + timedelta(1)
+    recent = F.when(F.col("bill_date") >= start - timedelta(RECENT_DAYS), F.col("bill_date"))
+    habits = days.groupBy("branch").agg(
+        F.min("bill_date").alias("opened"), F.collect_set(recent).alias("traded")
+    )
+    occasions = F.filter(
+        F.lit([start - timedelta(n + 1) for n in range(RECENT_DAYS)]),
+        lambda day: (F.weekday(day) == F.weekday("bill_date")) & (day >= F.col("opened")),
+    )
+    chance = F.try_divide(F.size(F.array_intersect(occasions, "traded")), F.size(occasions))
+    weighed = (F.col("forecast") * F.coalesce(chance, F.lit(1))).alias("forecast")
+    return _forecast(days, start).join(habits, "branch").select("branch", "bill_date", weighed)
 
 
 def _last_day(days: DataFrame) -> date:
@@ -64,7 +80,7 @@ def _estimates(past: DataFrame, origins: list[date]) -> DataFrame:
     recent = f"datediff(origin, bill_date) <= {RECENT_DAYS}"
     by_weekday = "map_from_entries(collect_list(struct(weekday, struct(mean, median))))"
     profiles = (
-        past.repartition(task_count(past.sparkSession), "branch")
+        past.repartition(task_count(past), "branch")
         .withColumn("origin", F.explode(F.lit(origins)))
         .where("bill_date < origin")
         .groupBy("branch", "origin", F.weekday("bill_date").alias("weekday"))

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import match
 from tillroll.operators.ordering import top_per_key
 from tillroll.session import task_count
 from tillroll.storage import checkpoint, materialize
@@ -54,10 +55,9 @@ def frequent_sets(
     singles = materialize(singles.where(frequent))
 
     masks, long_baskets = _set_aside(members, singles, scope, min(min_baskets - 1, _MASK_BITS))
-    tasks = task_count(baskets.sparkSession)
-    stems = _first_stems(baskets.where("long_basket IS NULL"), scope).unionByName(
-        _first_stems(long_baskets, scope).repartition(tasks, "items", "rest")
-    )
+    # Long baskets are spread while still whole. Their stems would be as many times larger.
+    long_baskets = long_baskets.repartition(task_count(baskets), "long_basket")
+    stems = _first_stems(baskets.where("long_basket IS NULL").unionByName(long_baskets), scope)
     level = singles.join(masks, [*scope, "item"], "left").selectExpr(
         *scope, "array(item) AS items", "baskets", "item_mask AS mask"
     )
@@ -132,8 +132,7 @@ def _keep_frequent(stems: DataFrame, level: DataFrame, scope: Sequence[str]) ->
         F.collect_list("item").alias("partners")
     )
     return (
-        stems.where("size(rest) > 1")
-        .join(partners, [*scope, "items"])
+        match(stems.where("size(rest) > 1"), partners, "items", "inner", scope=scope)
         .selectExpr(*scope, "items", "array_intersect(rest, partners) AS rest", "weight")
         .where("size(rest) > 1")
         .groupBy(*scope, "items", "rest")

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tillroll.schemas import EXPORT
 
+# Rows of a few numbers or a path that may be broadcast: 50 to 150 MB as a hash table.
+BROADCAST_ROWS = 1_000_000
+
 
 def match(
     rows: DataFrame,
@@ -35,6 +38,11 @@ def match(
     return joined.drop(*renamed.values())
 
 
+def broadcast_if_few(keys: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Hint a stored table of narrow rows for broadcast if it has few; else joins shuffle it."""
+    return F.broadcast(keys) if keys.count() <= most_rows else keys
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str = "rec_no"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import match
+from tillroll.operators.joins import broadcast_if_few, match
 from tillroll.session import task_count
 from tillroll.storage import checkpoint, materialize
 
@@ -39,26 +39,26 @@ def running_totals(
     are of even size however the values are distributed. Their bounds come from a sample, and the
     checkpoint pins them for both readers.
     """
-    spread = rows.repartitionByRange(task_count(rows.sparkSession), *by, *order)
+    spread = rows.repartitionByRange(task_count(rows), *by, *order)
     group = F.struct(*by) if by else F.lit(0)
-    blocks = checkpoint(spread.withColumns({"_group": group, "_block": F.spark_partition_id()}))
+    blocks = checkpoint(spread.withColumns({"_group": group, "_range": F.spark_partition_id()}))
 
-    earlier_blocks = _earlier(["_group"], ["_block"])
+    earlier_blocks = _earlier(["_group"], ["_range"])
     starts = (
-        blocks.groupBy("_group", "_block")
+        blocks.groupBy("_group", "_range")
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in totals.items()))
         .select(
             "_group",
-            "_block",
+            "_range",
             *(_sum_over(name, earlier_blocks).alias(f"_before_{name}") for name in totals),
         )
     )
-    earlier_rows = _earlier(["_group", "_block"], order)
+    earlier_rows = _earlier(["_group", "_range"], order)
     sums = (
         (F.col(f"_before_{name}") + _sum_over(term, earlier_rows)).alias(name)
         for name, term in totals.items()
     )
-    return blocks.join(starts, ["_group", "_block"]).select(*rows.columns, *sums)
+    return blocks.join(starts, ["_group", "_range"]).select(*rows.columns, *sums)
 
 
 def number_rows(
@@ -110,34 +110,50 @@ def _number_blocks(
     block_span: int,
     sort_groups: bool = False,
 ) -> DataFrame:
-    """Number the rows in the cheapest way that the ``sizes`` of their blocks allow."""
-    largest, one_block = sizes.selectExpr("max(_size)", "min(_block) = max(_block)").first()
-    if (largest or 0) > _CROWDING * block_span:
-        return _number_copies(blocks.drop("_block"), by, order, block_span)
-
-    tasks = task_count(blocks.sparkSession)
-    if one_block and not sort_groups:
-        row_no = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint") - 1
-        return blocks.drop("_block").repartition(tasks, *by).withColumn("row_no", row_no)
-
-    # Each block's start travels as a marker row through the one shuffle that the rows need.
-    start = _sum_over("_size", _earlier(by, ["_block"])).alias("_start")
-    markers = sizes.select(*by, "_block", start).where("_start > 0")
-    earlier_rows = _earlier([*by, "_block"], [F.desc_nulls_last("_start"), *order])
-    return (
-        blocks.unionByName(markers, allowMissingColumns=True)
-        .repartitionByRange(tasks, *by, "_block")
-        .withColumn("row_no", _sum_over("coalesce(_start, 1)", earlier_rows))
-        .where("_start IS NULL")
-        .drop("_block", "_start")
+    """Number the rows in one shuffle, given the ``sizes`` of their blocks.
+
+    A group of one block goes to a task by its hash. Only the blocks of longer groups, or all with
+    ``sort_groups``, are looked up in a table of places. Only crowded groups are counted first.
+    """
+    tasks, group = task_count(blocks), Window.partitionBy(*by)
+    sizes = sizes.withColumns(
+        {
+            "_start": _sum_over("_size", _earlier(by, ["_block"])),
+            "_long": F.count("*").over(group) > 1,
+            "_crowded": F.max("_size").over(group) > _CROWDING * block_span,
+        }
+    ).where(F.lit(sort_groups) | F.col("_long") | F.col("_crowded"))
+    placed_rows, any_crowded = sizes.selectExpr("sum(_size)", "bool_or(_crowded)").first()
+
+    task, start = F.pmod(F.hash(*by), F.lit(tasks)), F.lit(0).cast("bigint")
+    rows = blocks
+    if placed_rows:
+        places = running_totals(sizes, [], [*by, "_block"], _before="_size").selectExpr(
+            *by, "_block", "_start", "_crowded", f"int(_before * {tasks} div {placed_rows}) AS _at"
+        )
+        rows = blocks.join(broadcast_if_few(materialize(places)), [*by, "_block"], "left")
+        task, start = F.coalesce("_at", task), F.coalesce("_start", start)
+
+    columns = blocks.drop("_block").columns
+    in_block = Window.partitionBy("_task", *by, "_block").orderBy(*order)
+    numbered = (
+        (rows.where("_crowded IS NOT TRUE") if any_crowded else rows)
+        .withColumn("_task", task)
+        .repartitionById(tasks, "_task")
+        .select(*columns, (start + F.row_number().over(in_block) - 1).alias("row_no"))
     )
+    if not any_crowded:
+        return numbered
+    copies = _number_copies(rows.where("_crowded").select(columns), by, order, block_span)
+    both = numbered.union(copies)
+    return both.repartitionByRange(tasks, *by, "row_no") if sort_groups else both
 
 
 def _number_copies(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], block_span: int
 ) -> DataFrame:
     """Number rows of which some repeat heavily: count the copies, then deal them out in runs."""
-    tasks = task_count(rows.sparkSession)
+    tasks = task_count(rows)
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     runs = (
         running_totals(distinct, by, order, _first="_copies")

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import stack
+from tillroll.operators.joins import broadcast_if_few
 from tillroll.schemas import EXPORT, Kind
 from tillroll.sources.dbf_headers import CATALOG_SCHEMA, catalog_uploads, current_files, open_files
 from tillroll.sources.dbf_records import read_records
-from tillroll.storage import materialize, no_rows, partition_values, read_stored, store
+from tillroll.storage import materialize, partition_values, read_stored, store
 
 
 @dataclass(frozen=True)
@@ -38,34 +38,37 @@ class UploadArchive:
         return 1 + max(map(int, batches), default=-1)
 
     def add(self, uploads: DataFrame, batch: int) -> DataFrame:
-        """Add a listing as ``batch`` and return the catalog rows of all files now current.
+        """Add a listing as ``batch`` ; return the files now current in the exports that it touches.
 
         The arrivals are written last, and adding a batch again replaces it, so a stop at any
         point is harmless.
         """
         catalog = catalog_uploads(uploads)
-        earlier = self.arrivals().where(F.col("batch") < batch)
+        earlier = self.arrivals().where(F.col("batch") < batch).join(catalog, list(EXPORT), "semi")
         known = earlier.unionByName(catalog.withColumn("batch", F.lit(batch)))
         current = materialize(current_files(known, F.desc("batch")))
         promoted = open_files(uploads, current.where(F.col("batch") == batch))
         records = read_records(promoted, self.kinds).drop("path")
-        store(records, f"{self.path}/records/batch={batch}", "kind")
+        in_order = records.sortWithinPartitions("kind", "period", "branch")
+        store(in_order, f"{self.path}/records/batch={batch}", "kind", "period")
         store(catalog, f"{self.path}/arrivals/batch={batch}")
         return current
 
     def tables(self, files: DataFrame) -> dict[Kind, DataFrame]:
-        """The live records of current ``files``, laid out like the loaded tables."""
-        batches = files.agg(F.collect_set("batch")).first()[0]
+        """The live records of current ``files``, laid out like the loaded tables.
 
-        def part(kind: Kind, batch: int) -> DataFrame:
-            folder = f"{self.path}/records/batch={batch}/kind={kind.name}"
-            records = read_stored(self.spark, folder, kind.table_schema)
-            return records.withColumn("batch", F.lit(batch))
+        Each is one scan, pruned to the batches and months of those files.
+        """
+        figures = "collect_set(batch)", "collect_set(period)", "min(branch)", "max(branch)"
+        batches, periods, first, last = files.selectExpr(*figures).first()
+        near = F.col("batch").isin(batches) & F.col("period").isin(periods)
+        near &= F.col("branch").between(first, last)
+        chosen = broadcast_if_few(files.select(*EXPORT, "kind", "batch"))
 
         def table(kind: Kind) -> DataFrame:
-            nothing = no_rows(self.spark, f"{kind.table_schema}, batch bigint")
-            records = stack([nothing, *(part(kind, batch) for batch in batches)])
-            chosen = files.where(F.col("kind") == kind.name)
-            return records.join(chosen, [*EXPORT, "batch"], "semi").drop("batch")
+            schema = f"{kind.table_schema}, kind string, batch bigint"
+            records = read_stored(self.spark, f"{self.path}/records", schema)
+            own = records.where(near & (F.col("kind") == kind.name))
+            return own.join(chosen, chosen.columns, "semi").drop("kind", "batch")
 
         return {kind: table(kind) for kind in self.kinds}

@@ -1,11 +1,13 @@
 """From each branch's files to its thirteen outputs: seven converted tables and six reports."""
 
+import logging
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.plans.conversion import convert_files
+from tillroll.plans.conversion import convert_blocks
 from tillroll.reports.layouts import ITEM_SALES_GROUP, ITEM_SALES_RC, REPORTED_KINDS
 from tillroll.reports.lookups import Lookups, branch_lookups
 from tillroll.reports.sales import all_reports
@@ -21,11 +23,13 @@ from tillroll.sources.dbf_headers import (
     open_files,
     rejected_files,
 )
-from tillroll.sources.dbf_records import Encodings, read_records
+from tillroll.sources.dbf_records import Encodings, decode_blocks, record_blocks
 from tillroll.sources.inputs import read_sheets, read_uploads
 from tillroll.sources.paths import staged_files
-from tillroll.sources.staged import read_complete_exports
-from tillroll.storage import materialize, read_stored, scratch_folder, store
+from tillroll.sources.staged import converted_files, read_complete_exports
+from tillroll.storage import checkpoint, materialize, read_stored, scratch_folder, store
+
+logger = logging.getLogger(__name__)
 
 
 def run_branch_reports(
@@ -76,14 +80,14 @@ def build_exports(
 ) -> DataFrame:
     """Write the converted tables and the reports of ``exports`` from their opened ``files``.
 
-    Returns their sales by menu group.
+    The files are read and dealt out once, for both. Returns their sales by menu group.
     """
-    spark = files.sparkSession
+    spark, blocks = files.sparkSession, checkpoint(record_blocks(files))
 
     def report() -> DataFrame:
         # The reports read each table several times, so it is decoded once, into Parquet.
         with scratch_folder(spark) as scratch:
-            records = read_records(files, REPORTED_KINDS, encodings).drop("path")
+            records = decode_blocks(blocks, REPORTED_KINDS, encodings).drop("path")
             records.write.partitionBy("kind").parquet(f"{scratch}/records")
             tables = {
                 kind: read_stored(spark, f"{scratch}/records/kind={kind.name}", kind.table_schema)
@@ -93,29 +97,52 @@ def build_exports(
             publish_per_export(reports, outputs, exports, keep_others)
         return reports[ITEM_SALES_GROUP]
 
-    convert = partial(convert_files, files, outputs, keep_others, encodings)
+    convert = partial(convert_blocks, blocks, outputs, keep_others, encodings)
     return run_together(spark, [report, convert])[0]
 
 
 def run_staged_reports(
-    spark: SparkSession, input_root: str, output_root: str, run_date: date
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    run_date: date,
+    tables_root: str | None = None,
+    converted_on: date | None = None,
 ) -> DataFrame:
-    """Write the six reports from staged CSV instead of uploads; return the center summary.
+    """Write the six reports from CSV tables instead of uploads; return the center summary.
 
-    Exports that lack one of the five files needed go to the log ``skipped_exports``.
+    The tables are the staged files of the input root, or what a conversion or an export wrote to
+    ``tables_root``. Of conversions only that of ``converted_on`` counts, by default the run date.
+    Exports that lack one of the five tables needed go to the log ``skipped_exports``.
     """
-    outputs = Outputs(output_root, run_date)
-    sheets = read_sheets(spark, input_root)
-    gaps = materialize(export_gaps(staged_files(sheets), REPORTED_KINDS))
+    source = Outputs(tables_root, converted_on or run_date) if tables_root else None
+    return report_from_csv(spark, input_root, Outputs(output_root, run_date), source)[1]
+
+
+def report_from_csv(
+    spark: SparkSession, input_root: str, outputs: Outputs, source: Outputs | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Write the reports of the staged tables, or of those in ``source``.
+
+    Returns the exports reported and their center summary.
+    """
+    if source:
+        # Only its row numbers tell the order of a table that is in several parts.
+        files, order = converted_files(spark, source), {"rec_no": F.col("row_no")}
+    else:
+        files, order = staged_files(read_sheets(spark, input_root)), {}
+    gaps = materialize(export_gaps(files, REPORTED_KINDS))
+    if gaps.isEmpty():
+        logger.warning("found no converted tables under %s", source.root if source else input_root)
     outputs.log("skipped_exports", incomplete(gaps))
     with scratch_folder(spark) as scratch:
         parsing = (
-            partial(store, rows.drop("row_no"), f"{scratch}/{kind.table}")
-            for kind, rows in read_complete_exports(sheets, REPORTED_KINDS).items()
+            partial(store, rows.withColumns(order).drop("row_no"), f"{scratch}/{kind.table}")
+            for kind, rows in read_complete_exports(files, REPORTED_KINDS).items()
         )
         lookups, *tables = run_together(
             spark, [partial(branch_lookups, spark, input_root, outputs), *parsing]
         )
         reports = all_reports(dict(zip(REPORTED_KINDS, tables)), lookups)
         publish_per_export(reports, outputs, complete(gaps))
-    return reports[ITEM_SALES_RC]
+    return complete(gaps), reports[ITEM_SALES_RC]

@@ -1,18 +1,21 @@
 """Converting DBF files to CSV, with every field that each file happens to have.
 
-Spark's CSV writer takes one header for all files, and the tills' layouts differ. So each block of
-records is rendered to CSV text under its own file's header, and all kinds and layouts go out
-together in one pass. A file of several blocks becomes several part files, in order.
+Spark's CSV writer takes one set of columns for all files, and the tills' layouts differ. So records
+are rendered to finished lines under their own file's header, and all layouts go out in one pass.
+The writer would quote a line with a line break in it, so the few files that have one go out cell by
+cell, a pass for each number of fields. A file of several blocks becomes several parts, in order.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import csv_cell, once
-from tillroll.schemas import EXPORT
-from tillroll.sinks.folders import write_text
+from tillroll.functions.text import csv_cell
+from tillroll.schemas import EXPORT, KINDS
+from tillroll.session import run_together
+from tillroll.sinks.folders import write_cells
 from tillroll.sinks.outputs import Outputs
 from tillroll.sources.dbf_headers import (
     IS_SOUND,
@@ -24,6 +27,7 @@ from tillroll.sources.dbf_headers import (
 from tillroll.sources.dbf_records import (
     BLOCK_BYTES,
     Encodings,
+    block_records,
     is_live,
     record_blocks,
     record_cells,
@@ -31,6 +35,9 @@ from tillroll.sources.dbf_records import (
 from tillroll.sources.inputs import read_uploads
 from tillroll.storage import checkpoint
 
+# With the branch innermost there are few parent folders, which the commit makes one by one.
+_FOLDERS = {"file": "output_name", "period": "period", "branch": "branch"}
+
 
 def run_conversion(
     spark: SparkSession,
@@ -48,9 +55,13 @@ def run_conversion(
     outputs = Outputs(output_root, run_date)
     uploads = read_uploads(spark, input_root)
     catalog = catalog_uploads(uploads)
-    outputs.log("rejected_files", rejected_files(catalog))
-    current = open_files(uploads, current_files(catalog))
-    converted = outputs.log("converted_files", convert_files(current, outputs, encodings=encodings))
+
+    def convert() -> DataFrame:
+        current = open_files(uploads, current_files(catalog))
+        return outputs.log("converted_files", convert_files(current, outputs, encodings=encodings))
+
+    reject = partial(outputs.log, "rejected_files", rejected_files(catalog))
+    converted, _ = run_together(spark, [convert, reject])
     if list_deletable:
         outputs.log("deletable_files", deletable_files(catalog, converted))
     return converted
@@ -63,51 +74,93 @@ def convert_files(
     encodings: Encodings = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Write inspected ``files`` as UTF-8 CSV: a row number, then the live records' fields.
+    """``convert_blocks`` for inspected ``files``."""
+    blocks = checkpoint(record_blocks(files, block_bytes))
+    return convert_blocks(blocks, outputs, keep_others, encodings)
+
+
+def convert_blocks(
+    blocks: DataFrame, outputs: Outputs, keep_others: bool = False, encodings: Encodings = None
+) -> DataFrame:
+    """Write checkpointed ``record_blocks`` as UTF-8 CSV: a row number, then a live record's fields.
 
     Returns one row per file with its ``fields``, ``row_count`` and number of ``null_values``.
     """
+    spark, path = blocks.sparkSession, outputs.folder("converted")
     suffix = f"_{outputs.run_date}.csv" if outputs.run_date else ".csv"
-    names = F.col("header.fields.name")
-    header = F.concat_ws(",", F.lit(""), F.transform(names, csv_cell))
-    live = F.filter("records", is_live)
-    pieces = checkpoint(
-        record_blocks(files, block_bytes)
-        .withColumn("rows", F.transform(live, lambda record, i: _csv_row(record, i, encodings)))
-        .select(
+    blocks = blocks.withColumns(
+        {
+            "output_name": F.concat("kind", F.lit(suffix)),
+            "fields": F.array_join("header.fields.name", ","),
+            "width": F.size("header.fields") + 1,
+        }
+    )
+    multiline = F.col("line_breaks") | F.col("fields").rlike(r"[\r\n]")
+
+    def write(part: DataFrame, width: int | None, keep: bool) -> None:
+        write_cells(_rows(part, encodings, width is None), width, path, _FOLDERS, ["place"], keep)
+
+    def set_aside() -> dict[int, DataFrame]:
+        rest = checkpoint(blocks.where(multiline))
+        widths = rest.agg(F.collect_set("width")).first()[0]
+        return {width: rest.where(F.col("width") == width) for width in widths}
+
+    usual = partial(write, blocks.where(~multiline), None, keep_others)
+    _, by_width = run_together(spark, [usual, set_aside])
+    run_together(spark, (partial(write, part, width, True) for width, part in by_width.items()))
+    return _summary(blocks)
+
+
+def deletable_files(catalog: DataFrame, converted: DataFrame) -> DataFrame:
+    """The sound uploads of the exports whose tables of all seven kinds have been ``converted``.
+
+    Superseded files are listed with the current ones, or deleting those would bring them back.
+    """
+    tables = F.expr("collect_list(struct(kind, source_path, row_count)) AS tables")
+    cleared = converted.groupBy(*EXPORT).agg(tables).where(F.size("tables") == len(KINDS))
+    sources = cleared.select(*EXPORT, F.inline("tables"))
+    return (
+        catalog.where(IS_SOUND)
+        .join(sources, [*EXPORT, "kind"])
+        .selectExpr(
+            "path",
+            "upload_date",
             *EXPORT,
             "kind",
-            F.col("path").alias("source_path"),
-            F.concat("kind", F.lit(suffix)).alias("output_name"),
-            F.array_join(names, ",").alias("fields"),
-            F.concat_ws("\n", header, "rows.line").alias("text"),
-            F.size("rows").alias("row_count"),
-            F.expr("aggregate(rows.nulls, 0L, (sum, nulls) -> sum + nulls) AS null_values"),
+            "size_bytes",
+            "IF(path = source_path, 'converted', 'superseded') AS reason",
+            "source_path AS current_path",
+            "row_count AS converted_rows",
         )
     )
-    texts = pieces.selectExpr(*EXPORT, "output_name AS file", "text")
-    # With the branch innermost there are few parent folders, which the commit makes one by one.
-    write_text(texts, outputs.folder("converted"), ["file", "period", "branch"], keep_others)
-    return pieces.groupBy(*EXPORT, "kind", "source_path", "output_name", "fields").agg(
-        F.sum("row_count").alias("row_count"), F.sum("null_values").alias("null_values")
-    )
-
 
-def deletable_files(catalog: DataFrame, converted: DataFrame) -> DataFrame:
-    """Sound uploads that have been ``converted``, or ``superseded`` by one that has."""
-    sources = converted.select(*EXPORT, "kind", "source_path")
-    reason = "IF(path = source_path, 'converted', 'superseded') AS reason"
-    covered = catalog.where(IS_SOUND).join(sources, [*EXPORT, "kind"])
-    return covered.selectExpr("path", *EXPORT, "kind", "size_bytes", reason)
 
+def _rows(blocks: DataFrame, encodings: Encodings, as_lines: bool) -> DataFrame:
+    """Each block's header and live records, at their ``place``, as ``cells`` or a line of them."""
 
-def _csv_row(record: Column, place: Column, encodings: Encodings) -> Column:
-    """A record's ``line`` of CSV, and how many of its values are ``nulls``."""
+    def row(first: Column, others: Column) -> Column:
+        cells = F.concat(F.array(first), others)
+        return F.array(F.array_join(cells, ",", "")) if as_lines else cells
 
-    def row(cells: Column) -> Column:
+    def numbered(record: Column, place: Column) -> Column:
         number = (F.col("live_before") + place).cast("string")
-        line = F.concat_ws(",", number, F.array_join(cells, ",", ""))
-        nulls = F.size(F.filter(cells, F.isnull))
-        return F.struct(line.alias("line"), nulls.alias("nulls"))
+        return row(number, record_cells(record, encodings, quoted=as_lines))
 
-    return once(record_cells(record, encodings), row)
+    names = F.col("header.fields.name")
+    header = row(F.lit(""), F.transform(names, csv_cell) if as_lines else names)
+    rows = F.concat(F.array(header), F.transform(F.filter(block_records(), is_live), numbered))
+    return blocks.select(*_FOLDERS.values(), F.posexplode(rows).alias("place", "cells"))
+
+
+def _summary(blocks: DataFrame) -> DataFrame:
+    def nulls_in(record: Column) -> Column:
+        return F.size(F.filter(record_cells(record), F.isnull))
+
+    return (
+        blocks.withColumn("nulls", F.transform(F.filter(block_records(), is_live), nulls_in))
+        .groupBy(*EXPORT, "kind", F.col("path").alias("source_path"), "output_name", "fields")
+        .agg(
+            F.expr("sum(size(nulls)) AS row_count"),
+            F.expr("sum(aggregate(nulls, 0L, (sum, n) -> sum + n)) AS null_values"),
+        )
+    )

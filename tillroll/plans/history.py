@@ -36,12 +36,10 @@ def merge_uploads(spark: SparkSession, input_root: str, output_root: str) -> Dat
     last_merge = last_finished(spark, merges, "batch")
     archive = UploadArchive(spark, f"{output_root}/archive", tuple(AMOUNTS))
     batch = archive.next_batch()
-    current = archive.add(unseen_files(read_uploads(spark, input_root), archive.arrivals()), batch)
-    if last_merge is None:
-        unmerged, in_due_period = current, F.lit(True)
-    else:
-        unmerged = current.where(F.col("batch") > last_merge)
-        in_due_period = F.col("period").isin(periods_in(unmerged))
+    archive.add(unseen_files(read_uploads(spark, input_root), archive.arrivals()), batch)
+    current, in_due_period = materialize(archive.current()), F.lit(True)
+    if last_merge is not None:
+        in_due_period = F.col("period").isin(periods_in(current.where(F.col("batch") > last_merge)))
     uploaded = archive.tables(current.where(in_due_period))
 
     def merge(kind: Kind) -> DataFrame:
@@ -51,9 +49,11 @@ def merge_uploads(spark: SparkSession, input_root: str, output_root: str) -> Dat
             before = _sizes(loaded, kind)
         else:
             before = spark.read.parquet(f"{merges}/batch={last_merge}").where(of_kind)
-        summary = materialize(_summary(kind, before, unmerged.where(of_kind), uploaded[kind]))
+        files = current.where(of_kind).select(*EXPORT)
+        replaced = _sizes(stack([uploaded[kind], files.where(in_due_period)]), kind)
+        summary = materialize(_summary(kind, before, replaced, files))
 
-        kept = loaded.join(current.where(of_kind), list(EXPORT), "anti")
+        kept = loaded.join(files, list(EXPORT), "anti")
         period_sizes = summary.groupBy("period").agg(F.sum("rows_after").alias("size"))
         emptied = periods_in(period_sizes.where("size = 0"))
         path = f"{output_root}/{kind.table}"
@@ -74,20 +74,19 @@ def _sizes(rows: DataFrame, kind: Kind) -> DataFrame:
     return summarize(rows, EXPORT, [counted, amount("amount_after", AMOUNTS[kind])])
 
 
-def _summary(kind: Kind, before: DataFrame, new_files: DataFrame, records: DataFrame) -> DataFrame:
-    """What the ``records`` of ``new_files`` do to exports that had the sizes ``before``."""
-    exports = new_files.select(*EXPORT)
-    new = _sizes(stack([records.join(exports, list(EXPORT), "semi"), exports]), kind)
+def _summary(kind: Kind, before: DataFrame, replaced: DataFrame, files: DataFrame) -> DataFrame:
+    """The exports that had rows ``before`` or have ``files``, some of them just ``replaced``."""
     old = before.where("rows_after > 0").selectExpr(
         *EXPORT, "rows_after AS old_rows", "amount_after AS old_amount"
     )
+    new = files.withColumn("has_file", F.lit(True)).join(replaced, list(EXPORT), "left")
     action = """CASE WHEN old_rows IS NULL THEN 'inserted'
-        WHEN rows_after IS NULL THEN 'kept' ELSE 'replaced' END"""
+        WHEN has_file THEN 'replaced' ELSE 'kept' END"""
     return old.join(new, list(EXPORT), "full").selectExpr(
         f"'{kind.name}' AS kind",
         *EXPORT,
         f"{action} AS action",
         "coalesce(old_rows, 0) AS rows_before",
-        "coalesce(rows_after, old_rows) AS rows_after",
-        "coalesce(amount_after, old_amount) AS amount_after",
+        "coalesce(rows_after, old_rows, 0) AS rows_after",
+        "coalesce(amount_after, old_amount, 0) AS amount_after",
     )

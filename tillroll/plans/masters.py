@@ -14,49 +14,59 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import amount, tally
 from tillroll.operators.aggregates import summarize
-from tillroll.operators.joins import stack
+from tillroll.operators.joins import broadcast_if_few, stack
 from tillroll.operators.ordering import running_totals
 from tillroll.operators.periods import each_period, periods_in
 from tillroll.reports.layouts import ITEM_SALES_GROUP, REPORTED_KINDS, REPORTS, Report
 from tillroll.reports.lookups import shared_lookups
 from tillroll.reports.sales import Detail, all_reports
-from tillroll.reports.stored import report_files
+from tillroll.reports.stored import read_checked_report
 from tillroll.schemas import EXPORT
-from tillroll.session import run_together
-from tillroll.sinks.folders import read_csv, write_csv
+from tillroll.session import run_together, task_count
+from tillroll.sinks.folders import read_csv, write_csv, write_csv_per_place, write_nothing
 from tillroll.sinks.outputs import Outputs
 from tillroll.sources.completeness import complete, export_gaps, loaded_kinds
-from tillroll.sources.csv_files import header_labels, read_rows
 from tillroll.sources.inputs import read_loaded, read_table
-from tillroll.storage import checkpoint, materialize, partition_values
+from tillroll.storage import materialize, no_rows, partition_values, scratch_folder
 
 
 def run_master_merge(
-    spark: SparkSession, input_root: str, output_root: str, run_date: date
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    run_date: date,
+    all_masters: bool = False,
 ) -> DataFrame:
-    """Merge the reports of sales by menu group already stored under a run date into masters."""
+    """Merge the branch reports already stored under a run date into masters.
+
+    These are the masters of sales by menu group or, with ``all_masters``, of all six reports.
+    """
     roster = read_table(spark, input_root, "branches")
-    return merge_stored_reports(Outputs(output_root, run_date), roster)
+    return merge_stored_reports(Outputs(output_root, run_date), roster, all_masters=all_masters)
 
 
 def merge_stored_reports(
-    outputs: Outputs, roster: DataFrame, periods: Sequence[date] | None = None
+    outputs: Outputs,
+    roster: DataFrame,
+    periods: Sequence[date] | None = None,
+    all_masters: bool = False,
 ) -> DataFrame:
-    """Merge a run's stored reports of sales by menu group into masters; return their status.
+    """Merge a run's stored reports into masters; return their status.
 
-    The reports may have been written by anything: columns are found by header name, and a report
-    with a file that lacks one of them counts as missing. ``periods`` defaults to those stored.
+    The reports may have been written by anything. One that isn't readable, as
+    ``read_checked_report`` tells, counts as missing. ``periods`` defaults to those stored.
     """
-    report = ITEM_SALES_GROUP
-    fields = [field for field in report.fields if field.name in report.columns]
-    lacking = F.array_except(F.lit([field.label for field in fields]), header_labels())
-    files = materialize(
-        report_files(roster.sparkSession, report, outputs).withColumn("lacking", F.size(lacking))
-    )
-    readable = files.groupBy(*EXPORT).agg(F.max("lacking").alias("lacking")).where("lacking = 0")
-    rows = read_rows(files.drop("lacking"), fields)
-    periods = periods_in(files) if periods is None else periods
-    return publish_master(report, rows, readable, roster, periods, outputs, ("path", "rec_no"))
+    spark = roster.sparkSession
+
+    def merge(report: Report) -> DataFrame:
+        stored = partition_values(spark, outputs.folder("reports", report.name), "period")
+        due = [*map(date.fromisoformat, stored)] if periods is None else periods
+        with scratch_folder(spark) as scratch:
+            rows, readable = read_checked_report(spark, report, outputs, f"{scratch}/rows")
+            return publish_master(report, rows, readable, roster, due, outputs, ("path", "rec_no"))
+
+    reports = REPORTS if all_masters else [ITEM_SALES_GROUP]
+    return stack(run_together(spark, (partial(merge, report) for report in reports)))
 
 
 def run_masters(
@@ -96,18 +106,22 @@ def publish_master(
     """Write the master of each period in which every branch on the roster is ``present``.
 
     A master is staged and then moved into place as a folder, so readers never see part of one.
+    Only after that are the masters withdrawn that an earlier attempt published and this one can't.
     A branch's rows are in the report's own order unless ``order`` names another.
     Logs the ``missing_branches`` and returns the ``status`` log, one row per period.
     """
     status = _check_roster(report, present, roster, periods, outputs)
     published = periods_in(status.where("published"))
-    master = _in_roster_order(rows, roster, published, order or report.order)
-
-    # A rerun that can no longer publish some period replaces all masters of its run date.
-    path = outputs.folder("masters", report.master_name)
-    outdated = {*partition_values(roster.sparkSession, path, "period")} - {*map(str, published)}
-    folders, row_order = {"period": "period"}, ["list_pos", "row_no"]
-    write_csv(master, path, report.master_fields, folders, row_order, keep_others=not outdated)
+    master, filled = _in_roster_order(rows, roster, published, order or report.order)
+
+    spark, path = roster.sparkSession, outputs.folder("masters", report.master_name)
+    layout = path, report.master_fields, {"period": "period"}, ["list_pos", "row_no"]
+    write_csv(master, *layout, keep_others=True)
+    if empty := sorted({*published} - {*filled}):
+        places = spark.range(1).select(each_period(empty))
+        write_csv_per_place(no_rows(spark, master.schema), places, *layout, keep_others=True)
+    for withdrawn in {*partition_values(spark, path, "period")} - {*map(str, published)}:
+        write_nothing(spark, f"{path}/period={withdrawn}")
     return status
 
 
@@ -125,26 +139,33 @@ def missing_branches(spark: SparkSession, report: Report, outputs: Outputs) -> D
 
 def with_master_positions(master: DataFrame, roster: DataFrame) -> DataFrame:
     """Add ``master_pos``, a row's place in its period's master, from 0."""
-    listed = master.join(roster, "branch")
-    placed = running_totals(listed, ["period"], ["list_pos", "row_no"], master_pos="1")
+    sizes = materialize(master.groupBy(*EXPORT).count().join(roster, "branch"))
+    starts = running_totals(sizes, ["period"], ["list_pos"], start="count").select(*EXPORT, "start")
+    placed = master.join(broadcast_if_few(materialize(starts)), list(EXPORT))
+    placed = placed.withColumn("master_pos", F.expr("start + row_no"))
     return placed.select(*dict.fromkeys([*EXPORT, "row_no", "master_pos", *master.columns]))
 
 
 def _in_roster_order(
     rows: Detail | DataFrame, roster: DataFrame, periods: Sequence[date], order: Sequence[str]
-) -> DataFrame:
-    """The listed branches' rows of ``periods``, numbered, and range-partitioned by ``list_pos``."""
+) -> tuple[DataFrame, list[date]]:
+    """The listed branches' rows of ``periods``, numbered and dealt to tasks in the master's order.
+
+    Also returns the periods that have any.
+    """
     wanted = F.col("period").isin(list(periods))
+    source = (rows.transactions if isinstance(rows, Detail) else rows).where(wanted)
+    filled = periods_in(source.select(*EXPORT).distinct().join(roster, "branch"))
     if isinstance(rows, Detail):
         listed = replace(
-            rows,
-            transactions=rows.transactions.where(wanted),
-            name=lambda keys: rows.name(keys).join(roster, "branch"),
+            rows, transactions=source, name=lambda keys: rows.name(keys).join(roster, "branch")
         )
-        return listed.numbered(sorted_by=("period", "list_pos"))
-    listed = checkpoint(rows.where(wanted).join(roster, "branch"))
+        return listed.numbered(sorted_by=("period", "list_pos")), filled
+    listed = source.join(roster, "branch")
+    if "row_no" in rows.columns:
+        return listed.repartitionByRange(task_count(rows), "period", "list_pos", "row_no"), filled
     row_no = F.row_number().over(Window.partitionBy("period", "list_pos").orderBy(*order)) - 1
-    return listed.repartitionByRange("period", "list_pos").withColumn("row_no", row_no)
+    return listed.repartitionByRange("period", "list_pos").withColumn("row_no", row_no), filled
 
 
 def _check_roster(

@@ -1,6 +1,6 @@
 """The loaded tables as undated CSV, in a folder per branch and month, for analysts to pick up.
 
-An export lies in ``<KIND>/branch=<branch>/period=<month>/``, so each kind is also one table.
+The table ``Quay/0424/SDET0424.csv`` is the folder ``branch=Quay/month=0424/file=SDET0424.csv``.
 """
 
 from collections.abc import Mapping
@@ -9,52 +9,55 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_code
-from tillroll.operators.joins import stack
+from tillroll.functions.dates import month_code, period_of
 from tillroll.operators.ordering import number_rows
 from tillroll.schemas import EXPORT, KINDS, TEXT, Field, Kind
 from tillroll.session import run_together
 from tillroll.sinks.folders import read_csv, write_csv
+from tillroll.sinks.outputs import EXPORT_FOLDERS, EXPORTED_TABLES
 from tillroll.sources.csv_files import ROW_NO
 from tillroll.sources.inputs import read_loaded
-from tillroll.sources.paths import staged_name
-from tillroll.storage import exists
+from tillroll.sources.paths import kind_of, staged_name
 
 
 def run_export(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
     """Export all seven loaded tables and return the inventory of the folders."""
-    export_tables(spark, read_loaded(spark, input_root), f"{output_root}/tables")
-    return inventory(spark, f"{output_root}/tables")
+    path = f"{output_root}/{EXPORTED_TABLES}"
+    export_tables(spark, read_loaded(spark, input_root), path)
+    return inventory(spark, path)
 
 
 def export_tables(spark: SparkSession, tables: Mapping[Kind, DataFrame], path: str) -> None:
     """Write each table's exports, numbered in record order. Other exports stay as they are."""
+    # A period that MMYY would not give back, one of another century, is written in full.
+    code = month_code("period")
+    month = F.when(period_of(code) == F.col("period"), code).otherwise(F.expr("string(period)"))
+    folders = {name: name for name in ("branch", "month", "file")}
 
     def export(kind: Kind) -> None:
         rows = number_rows(tables[kind], EXPORT, ["rec_no"])
-        fields, folders = (ROW_NO, *kind.fields), {name: name for name in EXPORT}
-        # A first export has nothing to keep, and is spared moving its folders in one by one.
-        table = f"{path}/{kind.name}"
-        write_csv(rows, table, fields, folders, ["row_no"], keep_others=exists(spark, table))
+        named = rows.withColumns({"month": month, "file": staged_name(kind)})
+        write_csv(named, path, (ROW_NO, *kind.fields), folders, ["row_no"], keep_others=True)
 
     run_together(spark, (partial(export, kind) for kind in tables))
 
 
 def inventory(spark: SparkSession, path: str) -> DataFrame:
-    """The ``row_count`` and ``empty_cells`` of every exported table, counted from the files.
-
-    ``output_name`` is the name under which the staged reports would look for that table.
-    """
-
-    def count(kind: Kind) -> DataFrame:
-        cells = [Field(column, TEXT) for column in ("row_no", *kind.columns)]
-        rows = read_csv(spark, f"{path}/{kind.name}", cells, "branch string, period date")
-        empty = " + ".join(f"count_if({column} IS NULL)" for column in kind.columns)
-        name = F.concat_ws("/", "branch", month_code("period"), staged_name(kind))
-        return rows.groupBy(F.lit(kind.name).alias("kind"), *EXPORT).agg(
-            name.alias("output_name"),
-            F.count("*").alias("row_count"),
-            F.expr(empty).alias("empty_cells"),
+    """The ``row_count`` and ``empty_cells`` of every exported table, counted from the files."""
+    widths = {name: len(kind.fields) for name, kind in KINDS.items()}
+    cells = [Field(f"cell_{place}", TEXT) for place in range(max(widths.values()))]
+    width = f"CASE kind {' '.join(f'WHEN {name!r} THEN {n}' for name, n in widths.items())} END"
+    filled = " + ".join(f"count({cell.name})" for cell in cells)
+    return (
+        read_csv(spark, path, [ROW_NO, *cells], EXPORT_FOLDERS)
+        .groupBy("branch", "month", "file")
+        .agg(F.count("*").alias("row_count"), F.expr(filled).alias("filled"))
+        .withColumns({"kind": kind_of("file"), "period": period_of("month")})
+        .selectExpr(
+            "kind",
+            *EXPORT,
+            "concat_ws('/', branch, date_format(period, 'MMyy'), file) AS output_name",
+            "row_count",
+            f"row_count * {width} - filled AS empty_cells",
         )
-
-    return stack(run_together(spark, (partial(count, kind) for kind in KINDS.values())))
+    )

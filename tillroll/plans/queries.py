@@ -4,21 +4,25 @@ To publish for real, call the job itself with an output root, or use the command
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.joins import stack
 from tillroll.operators.periods import periods_in
-from tillroll.plans.branch_reports import run_branch_reports, run_staged_reports
+from tillroll.plans.branch_reports import report_from_csv, run_branch_reports, run_staged_reports
 from tillroll.plans.conversion import run_conversion
 from tillroll.plans.dashboard import run_extract
 from tillroll.plans.history import merge_uploads
-from tillroll.plans.masters import read_master, run_masters
+from tillroll.plans.masters import read_master, run_masters, with_master_positions
 from tillroll.plans.menu_history import run_menu_history
 from tillroll.plans.period_folders import run_export
 from tillroll.plans.refresh import run_refresh
 from tillroll.plans.snapshots import run_snapshots
 from tillroll.plans.weekly import run_weekly
-from tillroll.reports.layouts import ITEM_SALES_GROUP
+from tillroll.reports.layouts import ITEM_SALES_GROUP, REPORTS, Report
+from tillroll.reports.stored import control_totals
+from tillroll.session import run_together
 from tillroll.sinks.outputs import Outputs
 from tillroll.sources.inputs import read_table
 
@@ -30,6 +34,25 @@ def weekly_run(spark: SparkSession, root: str) -> DataFrame:
     return read_master(spark, ITEM_SALES_GROUP, trial)
 
 
+def weekly_masters(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly job with all six masters; returns the name and amount of each of their rows."""
+    trial, roster = Outputs.trial(spark), read_table(spark, root, "branches")
+    run_weekly(spark, root, trial.root, trial.run_date, all_masters=True)
+
+    def rows(report: Report) -> DataFrame:
+        return with_master_positions(read_master(spark, report, trial), roster).selectExpr(
+            "period",
+            f"'{report.name}' AS report",
+            "master_pos",
+            "branch",
+            "row_no",
+            f"{report.title} AS name",
+            f"CAST({report.amount} AS decimal(38,2)) AS amount",
+        )
+
+    return stack(run_together(spark, (partial(rows, report) for report in REPORTS)))
+
+
 def branch_reports(spark: SparkSession, root: str) -> DataFrame:
     """Each branch's converted tables and six reports; returns their control totals."""
     trial = Outputs.trial(spark)
@@ -42,6 +65,21 @@ def convert_tables(spark: SparkSession, root: str) -> DataFrame:
     return run_conversion(spark, root, trial.root, trial.run_date)
 
 
+def deletable_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Converts the uploads; returns those that may then be deleted, older deliveries included."""
+    trial = Outputs.trial(spark)
+    run_conversion(spark, root, trial.root, trial.run_date, list_deletable=True)
+    return spark.read.parquet(trial.folder("logs", "deletable_files"))
+
+
+def reports_from_converted(spark: SparkSession, root: str) -> DataFrame:
+    """Converts the uploads, then reports from that CSV alone; returns the control totals."""
+    trial = Outputs.trial(spark)
+    run_conversion(spark, root, trial.root, trial.run_date)
+    exports, _ = report_from_csv(spark, root, trial, source=trial)
+    return control_totals(trial, exports)
+
+
 def reports_from_staged(spark: SparkSession, root: str) -> DataFrame:
     """The six reports from staged CSV; returns the revenue-center summary."""
     trial = Outputs.trial(spark)

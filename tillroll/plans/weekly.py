@@ -18,9 +18,11 @@ def run_weekly(
     output_root: str,
     run_date: date,
     encodings: Encodings = None,
+    all_masters: bool = False,
 ) -> DataFrame:
     """Turn the uploads into converted tables, branch reports and the all-branch master.
 
+    That is the master of sales by menu group or, with ``all_masters``, one of each of the reports.
     Returns, for each uploaded month, whether its master was published. The log
     ``ISG_Master/missing_branches`` names the branches that held one up. Every step replaces only
     what belongs to ``run_date``, so after a stop the same call finishes the work.
@@ -28,4 +30,4 @@ def run_weekly(
     outputs = Outputs(output_root, run_date)
     roster = read_table(spark, input_root, "branches")
     uploaded = process_uploads(spark, input_root, outputs, encodings)
-    return merge_stored_reports(outputs, roster, periods_in(uploaded))
+    return merge_stored_reports(outputs, roster, periods_in(uploaded), all_masters)

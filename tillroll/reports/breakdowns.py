@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import BILL_TOTALS, LINE_TOTALS, LINES, QUANTITY
 from tillroll.operators.aggregates import combine, summarize
-from tillroll.operators.joins import match, stack
+from tillroll.operators.joins import broadcast_if_few, match, stack
 from tillroll.reports.naming import totals_by_group
 from tillroll.schemas import EXPORT
+from tillroll.storage import materialize
+
+HOT_BILL = 10_000
 
 
 def sales_by_group_type(
@@ -36,12 +39,19 @@ def sales_by_payment(bills: DataFrame, methods: DataFrame) -> DataFrame:
 def lines_with_bills(lines: DataFrame, bills: DataFrame) -> DataFrame:
     """Each item line with every record of its bill, or once with nulls if it has none.
 
-    Spark can split a skewed left join only on its left. As an inner join plus the lines left over,
-    a bill number with very many records is split as well.
+    Spark can split a skewed left join only on its left. So a bill number with over ``HOT_BILL``
+    records is joined apart, as an inner join. If there is none, each side is shuffled once.
     """
     lines = lines.select(*EXPORT, "rec_no", "bill_no", "ref_no", "ord_date", "price_paid")
     bills = bills.where("bill_no IS NOT NULL").selectExpr(
         *EXPORT, "bill_no", "rec_no AS bill_rec_no", "bill_date", "rev_center", "pay_type"
     )
-    left_over = match(lines, bills.select(*EXPORT, "bill_no").distinct(), "bill_no", "anti")
-    return stack([match(lines, bills, "bill_no", "inner"), left_over])
+    bill = [*EXPORT, "bill_no"]
+    hot = materialize(bills.groupBy(bill).count().where(F.col("count") > HOT_BILL).drop("count"))
+    if hot.isEmpty():
+        return match(lines, bills, "bill_no")
+    hot = broadcast_if_few(hot)
+    return stack(
+        match(lines.join(hot, bill, chosen), bills.join(hot, bill, chosen), "bill_no", how)
+        for chosen, how in [("anti", "left"), ("semi", "inner")]
+    ).select(*dict.fromkeys([*lines.columns, *bills.columns]))

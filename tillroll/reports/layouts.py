@@ -21,7 +21,7 @@ from tillroll.schemas import (
 from tillroll.sources.csv_files import ROW_NO
 
 _SUM = "decimal(38,2)"
-_BRANCH = Field("branch", TEXT, "Branch")
+BRANCH = Field("branch", TEXT, "Branch")
 _TOTAL = Field("total", _SUM, "Total")
 _SALES_TAXES_TOTAL = (Field("sales", _SUM, "Sales"), Field("taxes", _SUM, "Taxes"), _TOTAL)
 _FROM_LINES = (SDET, MENU, PAGES)
@@ -34,14 +34,16 @@ REPORTED_KINDS = (*_FROM_LINES, *_FROM_BILLS)
 class Report:
     """How a report is stored.
 
-    ``fields`` are in file order, ``order`` sorts an export's rows and ``amount`` is the column that
-    serves as its control total. It ``needs`` a kind of transactions and then some lists.
+    ``fields`` are in file order, ``order`` sorts an export's rows, ``title`` is the column that
+    names a row and ``amount`` the one that serves as its control total. It ``needs`` a kind of
+    transactions and then some lists.
     """
 
     name: str
     master_name: str
     fields: tuple[Field, ...]
     order: tuple[str, ...]
+    title: str
     amount: str
     needs: tuple[Kind, ...]
 
@@ -53,7 +55,7 @@ class Report:
     @property
     def columns(self) -> list[str]:
         """Names of the fields other than the branch."""
-        return [field.name for field in self.fields if field != _BRANCH]
+        return [field.name for field in self.fields if field != BRANCH]
 
     @property
     def master_fields(self) -> tuple[Field, ...]:
@@ -72,9 +74,10 @@ GROUP_SALES = Report(
         Field("page_num", NUMBER),
         Field("page_name", TEXT),
         Field("sales_vat", "decimal(19,2)"),
-        _BRANCH,
+        BRANCH,
     ),
     order=("row_no",),
+    title="page_name",
     amount="sales_vat",
     needs=_FROM_LINES,
 )
@@ -89,9 +92,10 @@ RC_SALES = Report(
         Field("rc_name", TEXT),
         Field("received", AMOUNT),
         Field("taxes", AMOUNT),
-        _BRANCH,
+        BRANCH,
     ),
     order=("row_no",),
+    title="rc_name",
     amount="received",
     needs=_FROM_BILLS,
 )
@@ -102,9 +106,10 @@ ITEM_SALES_GROUP = Report(
         Field("group_number", NUMBER, "Group Number"),
         Field("group_name", TEXT, "Group"),
         *_SALES_TAXES_TOTAL,
-        _BRANCH,
+        BRANCH,
     ),
     order=("group_number", "group_name"),
+    title="group_name",
     amount="total",
     needs=_FROM_LINES,
 )
@@ -119,25 +124,28 @@ ITEM_SALES_RC = Report(
         *_SALES_TAXES_TOTAL,
         Field("trans_average", "double", "Trans Average"),
         Field("customer_average", "double", "Customer Average"),
-        _BRANCH,
+        BRANCH,
     ),
     order=("rev_center", "rc_name"),
+    title="rc_name",
     amount="total",
     needs=_FROM_BILLS,
 )
 SUMIF_RC = Report(
     name="SUMIF_RC",
     master_name="SUMIF_RC_Master",
-    fields=(Field("simple_revcent", TEXT, "Simple revcent"), _TOTAL, _BRANCH),
+    fields=(Field("simple_revcent", TEXT, "Simple revcent"), _TOTAL, BRANCH),
     order=("simple_revcent",),
+    title="simple_revcent",
     amount="total",
     needs=_FROM_BILLS,
 )
 SUMIF_GRP = Report(
     name="SUMIF_GRP",
     master_name="SUMIF_GRP_Master",
-    fields=(Field("simple_group", TEXT, "Simple group"), Field("sales_vat", _SUM), _BRANCH),
+    fields=(Field("simple_group", TEXT, "Simple group"), Field("sales_vat", _SUM), BRANCH),
     order=("simple_group",),
+    title="simple_group",
     amount="sales_vat",
     needs=_FROM_LINES,
 )

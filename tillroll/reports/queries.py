@@ -11,6 +11,7 @@ from tillroll.reports.stored import publish_report
 from tillroll.schemas import EXPORT
 from tillroll.sinks.outputs import Outputs
 from tillroll.sources.inputs import read_sheets, read_table, read_tables
+from tillroll.sources.paths import staged_files
 from tillroll.sources.staged import read_complete_exports
 
 
@@ -61,7 +62,8 @@ def sumif_own_lookups(spark: SparkSession, root: str, outputs: Outputs | None =
 def staged_group_sales_vat_added(spark: SparkSession, root: str) -> DataFrame:
     """The item-line report from staged CSV, with the tax added instead of subtracted."""
     report = layouts.GROUP_SALES
-    lines, menu, pages = read_complete_exports(read_sheets(spark, root), report.needs).values()
+    staged = staged_files(read_sheets(spark, root))
+    lines, menu, pages = read_complete_exports(staged, report.needs).values()
     as_numbered_in_file = lines.withColumn("rec_no", lines["row_no"])
     detail = sales.group_sales(as_numbered_in_file, menu, pages, add_vat=True)
     return detail.rows().withColumnRenamed("rec_no", "row_no").select(*EXPORT, *report.columns)

@@ -5,21 +5,24 @@ folder has a subfolder for each branch.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import amount, tally
+from tillroll.functions.text import without_null_tokens
 from tillroll.operators.aggregates import summarize
 from tillroll.operators.joins import stack
-from tillroll.reports.layouts import REPORTS, Report
+from tillroll.reports.layouts import BRANCH, REPORTS, Report
 from tillroll.reports.sales import Detail
-from tillroll.schemas import BINARY_FILE_SCHEMA, EXPORT
+from tillroll.schemas import EXPORT, TEXT
 from tillroll.session import run_together
-from tillroll.sinks.folders import read_csv, write_csv, write_csv_per_place
+from tillroll.sinks.folders import read_csv, read_parts, write_csv, write_csv_per_place
 from tillroll.sinks.outputs import Outputs
-from tillroll.storage import checkpoint, no_rows, partition_values
+from tillroll.sources.csv_files import ROW_NO, header_labels, read_rows
+from tillroll.storage import checkpoint, store
 
 _BY_MONTH = {"period": "period"}
 
@@ -30,9 +33,10 @@ _BY_EXPORT = {**_BY_MONTH, "branch_name": "branch"}
 def publish_report(report: Report, rows: Detail | DataFrame, outputs: Outputs) -> DataFrame:
     """Write a report for all branches in a few large files, replacing the run's earlier ones.
 
-    Each export's rows are together and in order. Returns them, numbered in a detail report.
+    Each export's rows are together and in order. Returns them, numbered in a detail report. Those
+    are written only as CSV, so whoever reads the result has them joined and numbered again.
     """
-    rows = checkpoint(rows.numbered() if report.is_detail else rows.repartition(*EXPORT))
+    rows = rows.numbered() if report.is_detail else checkpoint(rows.repartition(*EXPORT))
     path = outputs.folder("reports", report.name)
     write_csv(rows, path, report.fields, _BY_MONTH, ["branch", *report.order])
     return rows.select(*EXPORT, *report.columns)
@@ -70,13 +74,40 @@ def read_report(spark: SparkSession, report: Report, outputs: Outputs) -> DataFr
     return rows.select(*EXPORT, *report.columns)
 
 
-def report_files(spark: SparkSession, report: Report, outputs: Outputs) -> DataFrame:
-    """The files of a report that is stored per export, to be read by their own headers."""
+def read_checked_report(
+    spark: SparkSession, report: Report, outputs: Outputs, scratch: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of a report that is stored per export, and the exports whose report is readable.
+
+    Columns go by header name, and only ``Branch`` may be absent. A report is cut off or garbled if
+    a header is unfinished, a row isn't intact or names another branch, a summary lacks a figure, or
+    row numbers are missing. The files are parsed once, into a table at ``scratch``.
+    """
     path = outputs.folder("reports", report.name)
-    schema = f"{BINARY_FILE_SCHEMA}, period date, branch_name string"
-    reader = spark.read.format("binaryFile").schema(schema)
-    files = reader.load(path) if partition_values(spark, path, "period") else no_rows(spark, schema)
-    return files.selectExpr("branch_name AS branch", "period", "path", "content")
+    parts = read_parts(spark, path, "period date, branch_name string")
+    needed = F.lit([field.label for field in report.fields if field != BRANCH])
+    finished = F.contains("content", F.lit(b"\n"))
+    files = parts.withColumn("labels", header_labels()).select(
+        F.col("branch_name").alias("branch"),
+        "period",
+        "path",
+        "content",
+        ((F.size(F.array_except(needed, "labels")) == 0) & finished).alias("headed"),
+        F.array_contains("labels", BRANCH.label).alias("signed"),
+    )
+    fields = [replace(f, name="signer") if f == BRANCH else f for f in report.fields]
+    rows = store(read_rows(files, fields, checked=True), scratch)
+
+    sound = F.col("intact") & (
+        ~F.col("signed") | F.col("signer").eqNullSafe(without_null_tokens(F.col("branch")))
+    )
+    for field in [ROW_NO] if report.is_detail else report.fields:
+        sound &= F.lit(field.type == TEXT) | F.col(field.name).isNotNull()
+    readable = F.bool_and(F.col("headed") & (F.col("rec_no").isNull() | sound))
+    if report.is_detail:
+        readable &= F.expr("coalesce(max(row_no) + 1, 0) = count(rec_no)")
+    verdicts = rows.groupBy(*EXPORT).agg(readable.alias("readable"))
+    return rows.where("rec_no IS NOT NULL"), verdicts.where("readable")
 
 
 def control_totals(outputs: Outputs, exports: DataFrame) -> DataFrame:

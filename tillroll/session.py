@@ -1,12 +1,13 @@
 """Spark sessions, and how much of one a job uses at a time."""
 
+import math
 import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -35,14 +36,37 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage that costs more than its input size suggests, such as writing files.
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A copy of the session with other settings. A table read through it keeps them."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
 
-    A cluster may grow, so there the shuffle setting counts in full. One machine won't.
+
+def task_count(rows: DataFrame) -> int:
+    """Tasks to deal ``rows`` over: as many as it takes to read their sources, or all the cores.
+
+    Adaptive execution never splits an explicit repartition, so the count has to grow with the
+    data. A cluster may grow too, so there the shuffle setting counts in full. One machine won't.
     """
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    wanted = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return min(wanted, 2 * cores) if is_local(spark) else wanted
+    least = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(min(least, 2 * cores) if is_local(spark) else least, _source_splits(rows))
+
+
+def _source_splits(rows: DataFrame) -> int:
+    """The splits of the files and checkpoints behind ``rows``, known without running a job."""
+    split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    sources, splits = rows._jdf.queryExecution().analyzed().collectLeaves(), 0
+    checkpoints = [0]
+    for source in map(sources.apply, range(sources.size())):
+        if source.nodeName() == "LogicalRelation":
+            splits += source.relation().sizeInBytes() / split_bytes
+        elif source.nodeName() == "LogicalRDD":
+            checkpoints.append(source.rdd().getNumPartitions())
+    return max(math.ceil(splits), *checkpoints)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

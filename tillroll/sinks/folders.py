@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import stack
-from tillroll.schemas import TEXT, Field
+from tillroll.schemas import BINARY_FILE_SCHEMA, TEXT, Field
 from tillroll.session import task_count
-from tillroll.storage import exists, no_rows, partition_values
+from tillroll.storage import exists, has_partitions, no_rows, partition_values
 
 logger = logging.getLogger(__name__)
 
@@ -19,6 +19,12 @@ _DIALECT = {"escape": '"', "lineSep": "\n"}
 # Text goes out untrimmed, and null and empty text alike as an empty cell.
 _VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 
+# A cell is quoted only if it has a line break, so one without can hold a whole finished line.
+_FINISHED_LINES = {"sep": "\r", "quote": "\r", "escape": "\r"}
+
+# A file whose cells may hold line breaks is read by one task, so none gets more rows than this.
+PART_ROWS = 2_000_000
+
 # On a mounted file system Hadoop would put a hidden checksum file beside each of the many CSVs.
 _NO_SIDE_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -39,20 +45,21 @@ def write_csv(
     folders: Mapping[str, str],
     order: Sequence[str],
     keep_others: bool = False,
-    header: bool = True,
+    **options: str | bool | int,
 ) -> None:
     """Write ``fields`` under their labels, in ``order``, into a ``name=value`` tree of folders.
 
     ``folders`` gives the column behind each name. Nothing is shuffled here: a folder gets one part
-    file from each task that has rows for it.
+    file from each task that has rows for it, or more if it has over ``PART_ROWS``.
     """
     cells = (
         rows.withColumns({name: F.col(column) for name, column in folders.items()})
         .sortWithinPartitions(*folders, *order)
         .select(*folders, *(F.col(field.name).alias(field.label) for field in fields))
     )
+    usual = {"header": True, "maxRecordsPerFile": PART_ROWS, **_DIALECT, **_VERBATIM}
     writer = replacing(cells, list(folders), keep_others)
-    writer.options(header=header, **_DIALECT, **_VERBATIM, **_NO_SIDE_FILES).csv(path)
+    writer.options(**{**usual, **_NO_SIDE_FILES, **options}).csv(path)
     logger.info("wrote %s", path)
 
 
@@ -71,22 +78,40 @@ def write_csv_per_place(
     ``rows`` must belong to ``places``.
     """
     keys = list(folders.values())
-    cells = [Field(f"cell_{place}", TEXT) for place in range(len(fields))]
-    labels = (F.lit(field.label).alias(cell.name) for field, cell in zip(fields, cells))
-    values = (f"string({field.name}) AS {cell.name}" for field, cell in zip(fields, cells))
+    labels = F.lit([field.label for field in fields]).alias("cells")
+    values = f"array({', '.join(f'string({field.name})' for field in fields)}) AS cells"
     lines = stack(
         [
-            places.select(*keys, *labels, F.lit(False).alias("is_data")),
-            rows.selectExpr(*keys, *order, *values, "true AS is_data"),
+            places.select(*keys, labels, F.lit(False).alias("is_data")),
+            rows.selectExpr(*keys, *order, values, "true AS is_data"),
         ]
-    ).repartition(task_count(rows.sparkSession), *keys)
-    write_csv(lines, path, cells, folders, ["is_data", *order], keep_others, header=False)
+    )
+    lines = lines.repartition(task_count(lines), *keys)
+    write_cells(lines, len(fields), path, folders, ["is_data", *order], keep_others)
 
 
-def write_text(texts: DataFrame, path: str, folders: Sequence[str], keep_others: bool) -> None:
-    """Write the one column of ``texts`` that names no folder, as it is."""
-    replacing(texts, folders, keep_others).options(**_NO_SIDE_FILES).text(path)
-    logger.info("wrote %s", path)
+def write_cells(
+    rows: DataFrame,
+    width: int | None,
+    path: str,
+    folders: Mapping[str, str],
+    order: Sequence[str],
+    keep_others: bool,
+) -> None:
+    """``write_csv`` for arrays of ``width`` text ``cells``, among which are the headers.
+
+    Without a width, each array holds one finished line of CSV, which must have no line break.
+    """
+    fields = [Field(f"cell_{place}", TEXT) for place in range(width or 1)]
+    rows = rows.selectExpr("*", *(f"cells[{n}] AS {field.name}" for n, field in enumerate(fields)))
+    options = {"header": False, "maxRecordsPerFile": 0, **({} if width else _FINISHED_LINES)}
+    write_csv(rows, path, fields, folders, order, keep_others, **options)
+
+
+def write_nothing(spark: SparkSession, path: str) -> None:
+    """Replace an output folder by one without files."""
+    writer = replacing(no_rows(spark, "folder int, cell int"), ["folder"], keep_others=False)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, fields: Sequence[Field], folders: str) -> DataFrame:
@@ -97,6 +122,14 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[Field], folders: s
     return spark.read.schema(schema).options(header=True, multiLine=True, **_DIALECT).csv(path)
 
 
+def read_parts(spark: SparkSession, path: str, folders: str) -> DataFrame:
+    """The ``path`` and ``content`` of each part file, with the folder columns of that schema."""
+    schema = f"{BINARY_FILE_SCHEMA}, {folders}"
+    if not has_partitions(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.format("binaryFile").schema(schema).load(path)
+
+
 def replace_partitions(
     rows: DataFrame, path: str, column: str, emptied: Collection[object] = ()
 ) -> None:

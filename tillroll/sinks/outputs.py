@@ -6,6 +6,7 @@
     reports/<REPORT>/run_date=<date>/period=<month>/branch_name=<branch>/
     masters/<MASTER>/run_date=<date>/period=<month>/
     logs/<log>/run_date=<date>/
+    tables/branch=<branch>/month=<MMYY>/file=SDET<MMYY>.csv/
 
 Outputs that are kept up to date in place have no run date, and no such folder level.
 """
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.storage import fresh_folder, store
 
+EXPORTED_TABLES = "tables"
+EXPORT_FOLDERS = "branch string, month string, file string"
+
 # The run date of a trial run. A real run is always told its date and never reads the clock.
 TRIAL_DATE = date(2024, 4, 28)
 

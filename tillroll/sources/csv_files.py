@@ -23,6 +23,8 @@ BLOCK_ROWS = 20_000
 # possessive, so matching takes linear time and no stack, however long a cell is.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _ROW = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+_CLOSED_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_CLOSED_ROW = rf"^{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
 _HEADER = rf"^\x{{FEFF}}?+[\r\n]*+({_ROW})[\r\n]*+"
 
 
@@ -32,11 +34,15 @@ def header_labels() -> Column:
     return F.transform(_quote_aware_cells(header), _unquoted)
 
 
-def read_rows(files: DataFrame, fields: Sequence[Field], block_rows: int = BLOCK_ROWS) -> DataFrame:
+def read_rows(
+    files: DataFrame, fields: Sequence[Field], block_rows: int = BLOCK_ROWS, checked: bool = False
+) -> DataFrame:
     """The data rows of UTF-8 ``files``: their file's columns, ``rec_no`` and the typed ``fields``.
 
     ``rec_no`` is the row's position in its file, from 0. A field that a file lacks is null, and so
-    is a cell that is empty, holds a null token or doesn't parse.
+    is a cell that is empty, holds a null token or doesn't parse. ``checked`` adds whether a row is
+    ``intact``: it has as many cells as the header, no open quote, and no field that doesn't parse.
+    A file without data rows then has one row, with a null ``rec_no``.
     """
     kept = [column for column in files.columns if column != "content"]
     body = F.regexp_replace(F.col("content").cast("string"), _HEADER, "")
@@ -47,16 +53,19 @@ def read_rows(files: DataFrame, fields: Sequence[Field], block_rows: int = BLOCK
     }
     blocks = (
         files.withColumn("labels", header_labels())
-        .withColumns(places)
+        .withColumns({**places, "width": F.size("labels")})
         .withColumn("blocks", F.regexp_extract_all(body, one_block, 0))
-        .selectExpr(*kept, *places, "posexplode_outer(blocks) AS (block_no, block)")
-        .repartition(task_count(files.sparkSession), "path", "block_no")
+        .selectExpr(*kept, *places, "width", "posexplode_outer(blocks) AS (block_no, block)")
+        .repartition(task_count(files), "path", "block_no")
     )
+    explode = F.posexplode_outer if checked else F.posexplode
     cells = (
-        blocks.select("*", F.posexplode(F.regexp_extract_all("block", F.lit(_ROW), 0)))
+        blocks.select("*", explode(F.regexp_extract_all("block", F.lit(_ROW), 0)))
         .withColumn("cells", _cells(F.col("col")))
+        .withColumn("whole", (F.size("cells") == F.col("width")) & F.col("col").rlike(_CLOSED_ROW))
         .selectExpr(
             *kept,
+            "whole",
             f"block_no * {block_rows}L + pos AS rec_no",
             *(f"get(cells, {field.name}_at) AS {field.name}" for field in fields),
         )
@@ -68,7 +77,11 @@ def read_rows(files: DataFrame, fields: Sequence[Field], block_rows: int = BLOCK
             return without_null_tokens(F.col(field.name))
         return parse(F.col(field.name), field.type)
 
-    return cells.withColumns({field.name: value(field) for field in fields})
+    intact = F.col("whole")
+    for field in fields:
+        intact &= value(field).isNotNull() | without_null_tokens(F.col(field.name)).isNull()
+    values = {field.name: value(field) for field in fields}
+    return cells.withColumns({**values, **({"intact": intact} if checked else {})}).drop("whole")
 
 
 def _cells(row: Column) -> Column:

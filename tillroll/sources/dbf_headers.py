@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import BYTES_AS_TEXT
+from tillroll.operators.joins import broadcast_if_few
 from tillroll.operators.ordering import top_per_key
 from tillroll.schemas import EXPORT, KINDS, Kind
 from tillroll.sources.paths import label_uploads
-from tillroll.storage import materialize
+from tillroll.storage import checkpoint, materialize
 
 CATALOG_COLUMNS = ("path", "modified_at", "upload_date", *EXPORT, "kind", "size_bytes", "status")
 CATALOG_SCHEMA = """path string, modified_at timestamp, upload_date date, branch string,
@@ -65,9 +66,9 @@ def pos_field_names() -> Column:
 
 def inspect_uploads(files: DataFrame) -> DataFrame:
     """Add the ``CATALOG_COLUMNS`` and the parsed ``header`` to a listing. Any content is safe."""
-    measured = label_uploads(files).selectExpr(
-        "*", "bigint(length(content)) AS size_bytes", "substr(content, 1, 32) AS preamble"
-    )
+    unread = "unread_bytes" if "unread_bytes" in files.columns else "NULL"
+    size = f"coalesce(bigint(length(content)), {unread}) AS size_bytes"
+    measured = label_uploads(files).selectExpr("*", size, "substr(content, 1, 32) AS preamble")
     preambles = measured.selectExpr(
         "*",
         f"{_little_endian(4, 4)} AS record_count",
@@ -112,8 +113,12 @@ def delivered_files(catalog: DataFrame) -> DataFrame:
 
 
 def open_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The inspected files whose ``path`` is in ``chosen``, ready to have their records read."""
-    return inspect_uploads(files.join(chosen.select("path"), "path", "semi"))
+    """The inspected files whose ``path`` is in ``chosen``, ready to have their records read.
+
+    Unless there are over a million, the paths go to the scan, so that no content is shuffled here.
+    """
+    paths = broadcast_if_few(checkpoint(chosen.select("path")))
+    return inspect_uploads(files.join(paths, "path", "semi"))
 
 
 def _little_endian(offset: int, size: int) -> str:

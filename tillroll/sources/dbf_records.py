@@ -48,13 +48,13 @@ def live_count(records: Column) -> Column:
 
 
 def record_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Replace the content of inspected, sound files by blocks of undecoded ``records``.
+    """Replace the content of inspected, sound files by each ``block`` of their records.
 
-    ``records_before`` and ``live_before`` place a block in its file. A file's blocks go to
-    consecutive tasks, one each, so whatever those tasks write is in file order. A file without
-    records has one empty block.
+    ``records_before`` and ``live_before`` place a block in its file, and ``line_breaks`` says
+    whether the file has any. A file's blocks go to consecutive tasks, one each, so whatever those
+    tasks write is in file order. A file without records has one empty block.
     """
-    tasks = task_count(files.sparkSession)
+    tasks = task_count(files)
     kept = [column for column in files.columns if column != "content"]
     width = F.col("header.record_length")
     per_block = F.expr(
@@ -70,6 +70,7 @@ def record_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
         .withColumns(
             {
                 "live_counts": F.transform("blocks", live_count),
+                "line_breaks": F.exists("blocks", _has_line_break),
                 "first_task": F.expr(f"pmod(hash(path), {tasks} - size(blocks) + 1)"),
             }
         )
@@ -79,11 +80,17 @@ def record_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
             *kept,
             (F.col("block_no") * per_block).alias("records_before"),
             F.expr(live_before).alias("live_before"),
-            _slices(F.col("block"), width).alias("records"),
+            "line_breaks",
+            "block",
         )
     )
 
 
+def block_records() -> Column:
+    """The undecoded records of a ``block``, deleted ones too."""
+    return _slices(F.col("block"), F.col("header.record_length"))
+
+
 def read_records(
     files: DataFrame,
     kinds: Sequence[Kind],
@@ -91,7 +98,15 @@ def read_records(
     carry: Sequence[str] = (),
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The live records of the sound files of ``kinds`` among inspected ``files``.
+    """``decode_blocks`` for the sound files of ``kinds`` among inspected ``files``."""
+    chosen = files.where(F.col("kind").isin([kind.name for kind in kinds]))
+    return decode_blocks(record_blocks(chosen, block_bytes), kinds, encodings, carry)
+
+
+def decode_blocks(
+    blocks: DataFrame, kinds: Sequence[Kind], encodings: Encodings = None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The live records in the ``record_blocks`` of ``kinds``.
 
     Each row has what its file's path says, the file's columns named in ``carry``, its ``rec_no``
     (the position from 0, deleted records counted) and the typed POS columns of all ``kinds``.
@@ -99,14 +114,13 @@ def read_records(
     """
     fields = list(dict.fromkeys(field for kind in kinds for field in kind.fields))
     kept = ["path", "upload_date", *EXPORT, "kind", *carry]
-    chosen = files.where(F.col("kind").isin([kind.name for kind in kinds]))
     places = {
         f"{field.name}_at": F.expr(f"get(filter(header.fields, f -> f.name = '{field.label}'), 0)")
         for field in fields
     }
     records = (
-        record_blocks(chosen, block_bytes)
-        .withColumns({**places, "code_page": F.col("header.code_page")})
+        blocks.where(F.col("kind").isin([kind.name for kind in kinds]))
+        .withColumns({**places, "code_page": F.col("header.code_page"), "records": block_records()})
         .selectExpr(*kept, *places, "code_page", "records_before", "posexplode_outer(records)")
         .where(is_live(F.col("col")))
         .selectExpr(
@@ -126,15 +140,18 @@ def read_records(
     return records.select(*kept, "rec_no", *(value(field).alias(field.name) for field in fields))
 
 
-def record_cells(record: Column, encodings: Encodings = None) -> Column:
-    """All fields of a block's record as CSV cells, null where a field holds no valid value."""
+def record_cells(record: Column, encodings: Encodings = None, quoted: bool = False) -> Column:
+    """All fields of a block's record as text, null where a field holds no valid value.
+
+    With ``quoted``, the texts are ready to be joined into a line of CSV.
+    """
 
     def cell(field: Column) -> Column:
         raw, letter = F.substr(record, field["start"], field["width"]), field["type"]
-        plain = F.trim(raw.cast("string"))
+        plain, text = F.trim(raw.cast("string")), _text(raw, F.col("header.code_page"), encodings)
         return (
             F.when(letter.isin("N", "F"), F.when(plain.rlike(NUMERAL), plain))
-            .when(letter == "C", csv_cell(_text(raw, F.col("header.code_page"), encodings)))
+            .when(letter == "C", csv_cell(text) if quoted else text)
             .when(letter == "D", once(plain, _date).cast("string"))
             .when(plain.isin("T", "Y"), "True")
             .when(plain.isin("F", "N"), "False")
@@ -143,6 +160,10 @@ def record_cells(record: Column, encodings: Encodings = None) -> Column:
     return F.transform("header.fields", cell)
 
 
+def _has_line_break(block: Column) -> Column:
+    return F.contains(block, F.lit(b"\n")) | F.contains(block, F.lit(b"\r"))
+
+
 def _slices(data: Column, step: Column, size: Column | None = None) -> Column:
     """The ``size`` bytes, by default all, from every ``step``-th byte of ``data`` to the next."""
     step = step.cast("int")

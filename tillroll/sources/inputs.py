@@ -5,22 +5,39 @@ its relative ``path``, ``modified_at`` and ``content``. A listing is read either
 from a folder of real files, and nothing downstream can tell which.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.joins import stack
+from tillroll.operators.joins import broadcast_if_few, stack
 from tillroll.schemas import KINDS, LISTING_SCHEMA, TABLE_SCHEMAS, Kind
+from tillroll.session import with_settings
 from tillroll.sources.workbooks import WIDTHS, read_shared_workbook
-from tillroll.storage import exists, input_paths, materialize, no_rows, qualified
+from tillroll.storage import (
+    entry_at,
+    exists,
+    hidden_entries,
+    in_session,
+    input_paths,
+    literal_glob,
+    materialize,
+    no_rows,
+    qualified,
+)
 
 UPLOADS = "dbf_files"
 SHEETS = "sheet_files"
 
 FILE_VERSION = ["path", "modified_at"]
 
+# The most names that the path of an upload, a staged table or a workbook is made of.
+FOLDER_DEPTH = 4
+
+# Parquet is read thousands of rows at a time, which is gigabytes where each row holds a file.
+FEW_ROWS_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "8"}
+
 
 def table_path(root: str, name: str) -> str:
     """Where the table ``name`` lies."""
@@ -34,6 +51,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     ``GROUP_LOOKUP.xlsx`` and ``RC_LOOKUP.xlsx``, and the roster may be ``branches.csv``.
     """
     schema, path = TABLE_SCHEMAS[name], table_path(root, name)
+    if schema == LISTING_SCHEMA:
+        files = with_settings(spark, FEW_ROWS_AT_A_TIME).read.schema(schema).parquet(path)
+        return in_session(spark, files)
     workbook, roster = f"{root}/{name.upper()}.xlsx", f"{root}/branches.csv"
     if not exists(spark, path):
         if name.upper() in WIDTHS and exists(spark, workbook):
@@ -60,23 +80,30 @@ def read_loaded(
 def as_listing(binary_files: DataFrame, folder: str) -> DataFrame:
     """Rows of Spark's ``binaryFile`` source as a listing, with paths relative to ``folder``."""
     prefix = qualified(binary_files.sparkSession, folder).rstrip("/") + "/"
-    return binary_files.select(
-        F.expr(f"substr(path, {len(prefix) + 1}) AS path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    listing = binary_files.withColumn("path", F.expr(f"substr(path, {len(prefix) + 1})"))
+    return listing.withColumnRenamed("modificationTime", "modified_at").drop("length")
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "") -> DataFrame:
-    """The listing of the files below ``folder``, or below its subfolders that match a glob.
+def read_folder(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """The listing of the files below ``folder``. Only those that match ``names`` are sure to be in.
 
-    Spark lists empty files but yields no row for them. They are what a failed transfer leaves
-    behind, so they are put back, without an arrival time, to be reported as damaged.
+    Spark's file source passes over empty files, and over names that start with ``_`` or ``.``.
+    Folders so named are given to it one by one. The files can only be failed transfers and strays,
+    so they are listed unread, with ``unread_bytes`` in place of any content.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(f"{folder}/{pattern}")
-    empty = materialize(input_paths(files).join(files, "path", "anti"))
-    return as_listing(stack([files, empty.withColumn("content", F.lit(b""))]), folder)
+    hidden = hidden_entries(spark, folder, FOLDER_DEPTH)
+    roots = [folder, *(entry.path for entry in hidden if entry.is_folder)]
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
+    files = reader.load([literal_glob(root) for root in roots])
+
+    empty = input_paths(files).join(files, "path", "anti").collect()
+    unread = {*hidden, *(entry_at(spark, file.path) for file in empty)}
+    if unread := [entry[:3] for entry in unread if not entry.is_folder]:
+        described = spark.createDataFrame(unread, "path string, ms long, unread_bytes long")
+        content = "IF(unread_bytes = 0, X'', NULL) AS content"
+        arrival = "timestamp_millis(ms) AS modificationTime"
+        files = stack([files, described.selectExpr("path", arrival, content, "unread_bytes")])
+    return as_listing(files, folder)
 
 
 def pick_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -85,21 +112,26 @@ def pick_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
     The earliest wanted arrival is pushed down to the scan, so that picking this week's files does
     not read the contents of all the older ones.
     """
-    earliest = wanted.agg(F.min("modified_at")).scalar()
-    return files.where(F.col("modified_at") >= earliest).join(wanted, FILE_VERSION, "semi")
+    wanted = materialize(wanted.select(FILE_VERSION))
+    recent = files.where(F.col("modified_at") >= wanted.agg(F.min("modified_at")).scalar())
+    return recent.join(broadcast_if_few(wanted), FILE_VERSION, "semi")
 
 
 def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
     """The files of a listing that are not among ``seen``, or have been replaced since."""
-    unseen = files.select(FILE_VERSION).join(seen, FILE_VERSION, "anti")
-    return pick_files(files, materialize(unseen))
+    return pick_files(files, files.select(FILE_VERSION).join(seen, FILE_VERSION, "anti"))
 
 
-def read_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """The uploaded DBF files: the folder ``dbf_files`` if there is one, else that table."""
+def read_uploads(spark: SparkSession, root: str, kinds: Sequence[Kind] = ()) -> DataFrame:
+    """The uploaded DBF files: the folder ``dbf_files`` if there is one, else that table.
+
+    With ``kinds``, files whose names begin like none of them are dropped at the scan.
+    """
     if exists(spark, f"{root}/{UPLOADS}"):
-        return read_folder(spark, f"{root}/{UPLOADS}")
-    return read_table(spark, root, UPLOADS)
+        any_case = ("".join(f"[{c}{c.lower()}]" for c in kind.name) for kind in kinds)
+        return read_folder(spark, f"{root}/{UPLOADS}", f"{{{','.join(any_case)}}}*")
+    files, beginnings = read_table(spark, root, UPLOADS), "|".join(kind.name for kind in kinds)
+    return files.where(F.col("path").rlike(rf"(?i)/(?:{beginnings})[^/]*\z")) if kinds else files
 
 
 def read_sheets(spark: SparkSession, root: str) -> DataFrame:

@@ -52,6 +52,11 @@ def staged_name(kind: Kind) -> Column:
     return F.concat(F.lit(kind.name), suffix, F.lit(".csv"))
 
 
+def kind_of(name: str) -> Column:
+    """The kind of a converted table, from a column with its name."""
+    return F.regexp_extract(name, "^[A-Z]*", 0)
+
+
 def _labels(pattern: str) -> dict[str, Column]:
     name = F.regexp_extract("path", pattern, 4)
     return {

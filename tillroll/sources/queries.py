@@ -14,13 +14,13 @@ from tillroll.sources.workbooks import open_workbooks, unusable_workbooks, workb
 
 def dbf_scan(spark: SparkSession, root: str) -> DataFrame:
     """The item lines of every sound upload, superseded ones too. See also ``rejected_uploads``."""
-    lines = read_records(inspect_uploads(read_uploads(spark, root)), [SDET])
+    lines = read_records(inspect_uploads(read_uploads(spark, root, [SDET])), [SDET])
     return lines.select("path", "rec_no", "upload_date", *EXPORT, *SDET.columns)
 
 
 def dbf_scan_encoded(spark: SparkSession, root: str, encodings: Encodings = None) -> DataFrame:
     """The numbers and names in every sound upload of the five lists, each in its own encoding."""
-    records = read_records(inspect_uploads(read_uploads(spark, root)), LISTS, encodings)
+    records = read_records(inspect_uploads(read_uploads(spark, root, LISTS)), LISTS, encodings)
     number, name = (
         F.coalesce(*(F.when(F.col("kind") == k.name, F.col(k.columns[place])) for k in LISTS))
         for place in (0, 1)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillroll.schemas import EXPORT, LISTING_SCHEMA, Kind
 from tillroll.sources.dbf_headers import current_files, inspect_uploads, open_files
 from tillroll.sources.dbf_records import Encodings, read_records
-from tillroll.sources.inputs import UPLOADS, read_folder, read_table
-from tillroll.storage import exists, no_rows
+from tillroll.sources.inputs import UPLOADS, as_listing, read_table
+from tillroll.storage import exists, literal_glob, no_rows
 
 
 def read_export_table(
@@ -35,9 +35,10 @@ def _candidates(spark: SparkSession, root: str, branch: str, month: str) -> Data
     """The listing table, or of an upload folder only the deliveries of this export."""
     if not exists(spark, f"{root}/{UPLOADS}"):
         return read_table(spark, root, UPLOADS)
-    literal_branch = re.sub(r"([\\*?\[\]{}])", r"\\\1", branch)
+    deliveries = f"{literal_glob(root)}/{UPLOADS}/*/{literal_glob(branch)}/{month}"
     try:
-        return read_folder(spark, f"{root}/{UPLOADS}", f"*/{literal_branch}/{month}")
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(deliveries)
+        return as_listing(files, f"{root}/{UPLOADS}")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

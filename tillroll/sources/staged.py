@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import period_of
 from tillroll.schemas import AMOUNT, EXPORT, TEXT, Field, Kind
+from tillroll.sinks.folders import read_parts
+from tillroll.sinks.outputs import EXPORT_FOLDERS, EXPORTED_TABLES, Outputs
 from tillroll.sources.completeness import complete, export_gaps
 from tillroll.sources.csv_files import ROW_NO, read_rows
-from tillroll.sources.paths import staged_files
+from tillroll.sources.paths import kind_of, staged_files
+from tillroll.storage import exists
 
 # Columns that only some branches' tills add to the menu.
 MENU_EXTRAS = (Field("list_price", AMOUNT), Field("prep_area", TEXT))
@@ -22,9 +26,23 @@ def read_staged(files: DataFrame, kind: Kind, extras: Sequence[Field] = ()) -> D
     return _read_kind(staged_files(files), kind, extras)
 
 
-def read_complete_exports(files: DataFrame, kinds: Sequence[Kind]) -> dict[Kind, DataFrame]:
-    """The staged tables of ``kinds``, for the exports that have a file of every one of them."""
-    staged = staged_files(files)
+def converted_files(spark: SparkSession, outputs: Outputs) -> DataFrame:
+    """The part files that a conversion wrote, else those of an export to the same root.
+
+    They come like ``staged_files``, with their ``branch``, ``period`` and ``kind``.
+    """
+    conversion, export = outputs.folder("converted"), f"{outputs.root}/{EXPORTED_TABLES}"
+    if exists(spark, conversion):
+        parts = read_parts(spark, conversion, "file string, period date, branch string")
+    elif exists(spark, export):
+        parts = read_parts(spark, export, EXPORT_FOLDERS).withColumn("period", period_of("month"))
+    else:
+        raise FileNotFoundError(f"no converted tables in {conversion} or {export}")
+    return parts.select("path", *EXPORT, kind_of("file").alias("kind"), "content")
+
+
+def read_complete_exports(staged: DataFrame, kinds: Sequence[Kind]) -> dict[Kind, DataFrame]:
+    """The tables of ``kinds`` in ``staged_files``, for the exports that have all of them."""
     chosen = staged.join(complete(export_gaps(staged, kinds)), list(EXPORT), "semi")
     return {kind: _read_kind(chosen, kind) for kind in kinds}
 

@@ -1,17 +1,32 @@
 """Paths on the cluster's file systems, and intermediate results that outlive an executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.session import is_local
 
 _SCRATCH_SETTING = "spark.tillroll.scratch"
 
+# Spark's file sources pass over these names, except those with both a leading _ and an = in them.
+_HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+
+
+class Entry(NamedTuple):
+    """A file or folder, as its file system describes it."""
+
+    path: str
+    modified_ms: int
+    length: int
+    is_folder: bool
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as it understands it."""
@@ -25,12 +40,48 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, and those above it."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, as Spark reports the files below it."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
+def literal_glob(path: str) -> str:
+    """The glob that matches only ``path``."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
+def entry_at(spark: SparkSession, path: str) -> Entry:
+    """The file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return _entry(file_system.getFileStatus(location))
+
+
+def hidden_entries(spark: SparkSession, folder: str, depth: int) -> list[Entry]:
+    """What Spark's file sources would pass over, down to ``depth`` levels below ``folder``.
+
+    Each level is listed and filtered inside the JVM, so only the finds reach Python.
+    """
+    file_system, level = _locate(spark, folder)
+    hadoop, found = spark._jvm.org.apache.hadoop.fs, []
+    for remaining in reversed(range(depth)):
+        found += map(_entry, file_system.listStatus(level, hadoop.GlobFilter(_HIDDEN_NAMES)))
+        if remaining:
+            level = hadoop.FileUtil.stat2Paths(file_system.listStatus(level))
+    return [entry for entry in dict.fromkeys(found) if not re.search("/_[^/]*=[^/]*$", entry.path)]
+
+
+def _entry(status) -> Entry:
+    path = status.getPath().toString()
+    return Entry(path, status.getModificationTime(), status.getLen(), status.isDirectory())
+
+
 def input_paths(source: DataFrame) -> DataFrame:
     """The ``path`` of each file that Spark has listed for ``source``, spelled as in ``qualified``.
 
@@ -44,6 +95,13 @@ def input_paths(source: DataFrame) -> DataFrame:
     return listed.selectExpr(f"replace({unescaped}, ':///', ':/') AS path")
 
 
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether there are any ``column=value`` folders directly below ``path``."""
+    file_system, location = _locate(spark, path)
+    named = spark._jvm.org.apache.hadoop.fs.GlobFilter("*=*")
+    return file_system.exists(location) and len(file_system.listStatus(location, named)) > 0
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders directly below ``path``, sorted."""
     file_system, location = _locate(spark, path)
@@ -139,4 +197,11 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The ``rows`` of another session as a table of this one. Their scan keeps its settings."""
+    return no_rows(spark, rows.schema).union(rows)

@@ -7,8 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.schemas import BINARY_FILE_SCHEMA, TABLE_SCHEMAS
-from tillroll.sources.inputs import UPLOADS, as_listing, read_table, table_path
-from tillroll.storage import exists, fresh_folder, input_paths
+from tillroll.session import with_settings
+from tillroll.sources.inputs import (
+    FEW_ROWS_AT_A_TIME,
+    FOLDER_DEPTH,
+    UPLOADS,
+    as_listing,
+    read_table,
+    table_path,
+)
+from tillroll.storage import (
+    exists,
+    fresh_folder,
+    hidden_entries,
+    input_paths,
+    literal_glob,
+    qualified,
+)
 
 
 def watch_table(
@@ -17,6 +32,8 @@ def watch_table(
     """The rows of the Parquet files that land in a table, read with its declared schema."""
     # As a glob of one alternative, the table may be a folder of files or a single file.
     path = table_path(root, f"{{{name}}}")
+    if name == UPLOADS:
+        spark = with_settings(spark, FEW_ROWS_AT_A_TIME)
     return _reader(spark, TABLE_SCHEMAS[name], files_per_batch).parquet(path)
 
 
@@ -24,13 +41,20 @@ def watch_uploads(spark: SparkSession, root: str, files_per_batch: int | None =
     """The listing of arriving uploads: from the folder ``dbf_files``, else from that table.
 
     A file is known by its path, so a corrected file must come in a new delivery folder. In a
-    folder, Spark passes over files that are empty.
+    folder, Spark passes over files that are empty or whose own name starts with ``_`` or ``.``.
+    Neither can be a sound upload, and the batch jobs list both.
     """
     folder = f"{root}/{UPLOADS}"
     if not exists(spark, folder):
         return watch_table(spark, root, UPLOADS, files_per_batch)
     reader = _reader(spark, BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
-    return as_listing(reader.option("recursiveFileLookup", True).load(folder), folder)
+    # A stream takes one glob, and enters a folder with a hidden name only if that names it.
+    above = len(qualified(spark, folder)) - len(UPLOADS)
+    hidden = [e.path[above:] for e in hidden_entries(spark, folder, FOLDER_DEPTH) if e.is_folder]
+    # Expanding the braces takes off one level of escapes.
+    choices = ",".join(literal_glob(literal_glob(name)) for name in [UPLOADS, *hidden])
+    folders = f"{root}/{{{choices}}}"
+    return as_listing(reader.option("recursiveFileLookup", True).load(folders), folder)
 
 
 def replay_table(spark: SparkSession, root: str, name: str, batches: int = 3) -> DataFrame:

@@ -1,42 +1,60 @@
 """Updating a plain Parquet table from a stream, exactly once.
 
-A batch's changes go to a journal under the batch's number. The months that they touch are then
-rebuilt from the journal and replace those months of the table. Both steps can be repeated, and the
-table is never its own input, so a stop at any point loses and doubles nothing.
+The table is divided into *cells*: a month and a bucket of branches. A batch's changes are folded
+into the cells that they touch, and the result goes first to a journal and from there into the
+table. The journal only ever holds the latest batch. If a stop leaves it unfinished, the table is
+still as the batch before left it; if not, copying can be repeated. So nothing is lost or doubled.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.session import task_count
-from tillroll.sinks.folders import replace_partitions
-from tillroll.storage import no_rows, partition_values, read_stored, store
+from tillroll.operators.joins import stack
+from tillroll.sinks.folders import replacing
+from tillroll.storage import exists, make_folder, partition_values, read_stored, store
 
 Fold = Callable[[DataFrame], DataFrame]
 
+# The number of buckets in a new table. A large chain should set more; a table keeps its number.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.tillroll.streamBuckets", 8
 
-def append_batch(changes: DataFrame, journal: str, batch: int, month: str = "period") -> DataFrame:
-    """Record a batch; return all entries of the months it touches, each with its ``batch``."""
-    spark = changes.sparkSession
-    schema = changes.withColumn("batch", F.lit(batch).cast("bigint")).schema
-    store(changes.coalesce(task_count(spark)), f"{journal}/batch={batch}", month)
-    touched = partition_values(spark, f"{journal}/batch={batch}", month)
-    if not touched:
-        return no_rows(spark, schema)
-    reader = spark.read.schema(schema).option("basePath", journal)
-    return reader.parquet(f"{journal}/batch=*/{month}={{{','.join(touched)}}}")
+
+def branch_bucket(spark: SparkSession, folder: str) -> Column:
+    """The bucket of a row's ``branch`` in the tables below ``folder``."""
+    if not partition_values(spark, f"{folder}/layout", "buckets"):
+        wanted = spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
+        make_folder(spark, f"{folder}/layout/buckets={int(wanted)}")
+    (buckets,) = partition_values(spark, f"{folder}/layout", "buckets")
+    return F.pmod(F.xxhash64("branch"), F.lit(int(buckets))).cast("int")
+
+
+def in_cells_of(changes: DataFrame, month: str = "period") -> Column:
+    """A filter for the cells that ``changes`` fall in. The calendar and the buckets bound them."""
+    cell = F.concat_ws("/", month, "bucket")
+    return cell.isin(changes.agg(F.collect_set(cell)).first()[0])
 
 
 def update_table(
     changes: DataFrame, folder: str, batch: int, fold: Fold, month: str = "period"
 ) -> None:
-    """Record a batch and rebuild the months it touches. ``fold`` turns entries into table rows."""
-    entries = append_batch(changes, f"{folder}/journal", batch, month)
-    rows = fold(entries).coalesce(task_count(changes.sparkSession))
-    replace_partitions(rows, f"{folder}/table", month)
+    """Replace the cells that a batch touches by the ``fold`` of their rows and its ``changes``.
+
+    ``fold`` can tell the two apart by ``batch``, which is lower for the table's rows.
+    """
+    spark, journal, table = changes.sparkSession, f"{folder}/journal", f"{folder}/table"
+    stamp = {"bucket": branch_bucket(spark, folder), "batch": F.lit(batch)}
+    changes = store(changes.withColumns(stamp), f"{folder}/changes")
+    schema = fold(changes).withColumns(stamp).drop("batch").schema
+    if not (exists(spark, f"{journal}/batch={batch}") and exists(spark, f"{journal}/_SUCCESS")):
+        before = read_stored(spark, table, schema).where(in_cells_of(changes, month))
+        after = fold(stack([before.withColumn("batch", F.lit(batch - 1)), changes]))
+        cells = after.withColumns(stamp).hint("rebalance", month, "bucket")
+        replacing(cells, ["batch", month, "bucket"], keep_others=False).parquet(journal)
+    cells = read_stored(spark, f"{journal}/batch={batch}", schema)
+    replacing(cells, [month, "bucket"], keep_others=True).parquet(table)
 
 
 def read_result(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

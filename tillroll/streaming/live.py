@@ -38,7 +38,7 @@ def follow(
 
     match result:
         case "reports":
-            uploads.ingest_uploads(files(), input_root, folder)
+            uploads.ingest_uploads(spark, files(), input_root, folder)
             return uploads.ingested_summaries(spark, folder)
         case "deliveries":
             return uploads.follow_deliveries(files(), folder)

@@ -14,7 +14,7 @@ from tillroll.streaming.feeds import replay_table
 def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Uploads converted and reported as they arrive; returns the group and center summaries."""
     output_root = fresh_folder(spark, "backfill")
-    uploads.ingest_uploads(replay_table(spark, root, UPLOADS), root, output_root)
+    uploads.ingest_uploads(spark, replay_table(spark, root, UPLOADS), root, output_root)
     return uploads.ingested_summaries(spark, output_root)
 
 

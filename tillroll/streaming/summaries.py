@@ -20,10 +20,11 @@ from tillroll.operators.periods import periods_in
 from tillroll.reports.naming import in_named_group, item_totals_by_group
 from tillroll.reports.sales import GROUP_NAMES
 from tillroll.schemas import EXPORT
-from tillroll.storage import checkpoint
+from tillroll.storage import checkpoint, read_stored, store
 from tillroll.streaming.feeds import catch_up
-from tillroll.streaming.journal import append_batch, read_result, update_table
+from tillroll.streaming.journal import branch_bucket, in_cells_of, read_result, update_table
 
+_BILL = [*EXPORT, "bill_no"]
 _GROUP_SALES_SCHEMA = """branch string, period date, group_number bigint, group_name string,
     sales decimal(38,2), taxes decimal(38,2), total decimal(38,2), last_upload date"""
 _PAIRED_SALES_SCHEMA = """branch string, period date, rev_center bigint, pairs bigint,
@@ -81,10 +82,10 @@ def follow_paired_sales(lines: DataFrame, bills: DataFrame, folder: str) -> Data
 
     A line pairs with each record of its bill that was uploaded within a week of it. Either stream
     may lag by any amount, so a join of streams could never drop its state. Instead both sides wait
-    in a journal, summed per bill and upload, and each batch adds the pairs that it completes.
+    in a table, summed per bill and upload. A batch joins its lines to all bills and its bills to
+    the earlier lines, within its own months and buckets, so rows that have met never meet again.
     """
-    bill = [*EXPORT, "bill_no"]
-    upload = [*bill, "upload_date"]
+    upload = [*_BILL, "upload_date"]
     figures = (tally("pairs"), QUANTITY, SALES_VAT)
     both = stack(
         [
@@ -97,24 +98,33 @@ def follow_paired_sales(lines: DataFrame, bills: DataFrame, folder: str) -> Data
         return combine(partials, [*EXPORT, "rev_center"], figures)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        keys = [*upload, "line", "rev_center"]
+        spark, keys = rows.sparkSession, [*upload, "line", "rev_center"]
         arrived = summarize(rows, keys, [tally("copies"), QUANTITY, SALES_VAT])
-        waiting = append_batch(arrived, f"{folder}/sides", batch)
-        pairs = (
-            waiting.where("line")
-            .alias("l")
-            .join(waiting.where("NOT line").alias("b"), bill)
-            .where(f"abs(datediff(l.upload_date, b.upload_date)) <= {DAYS_BETWEEN_RUNS}")
-            .where(f"greatest(l.batch, b.batch) = {batch}")
-            .selectExpr(
-                *EXPORT,
-                "b.rev_center",
-                "l.copies * b.copies AS pairs",
-                "l.quantity * b.copies AS quantity",
-                "l.sales_vat * b.copies AS sales_vat",
-            )
-        )
+        arrived = arrived.withColumn("bucket", branch_bucket(spark, folder))
+        cells = arrived.hint("rebalance", "period", "bucket")
+        new = store(cells, f"{folder}/sides/batch={batch}", "period", "bucket")
+        schema = new.withColumn("batch", F.lit(batch)).schema
+        old = read_stored(spark, f"{folder}/sides", schema)
+        old = old.where(in_cells_of(new) & (F.col("batch") < batch)).drop("batch")
+        pairs = _pairs(new, new.unionByName(old)).union(_pairs(old, new))
         update_table(add_up(pairs), folder, batch, add_up)
 
     catch_up(both.where("bill_no IS NOT NULL"), folder, handle)
     return read_result(lines.sparkSession, folder, _PAIRED_SALES_SCHEMA)
+
+
+def _pairs(lines: DataFrame, bills: DataFrame) -> DataFrame:
+    """The figures of the lines among ``lines`` that pair with bills among ``bills``."""
+    return (
+        lines.where("line")
+        .alias("l")
+        .join(bills.where("NOT line").alias("b"), _BILL)
+        .where(f"abs(datediff(l.upload_date, b.upload_date)) <= {DAYS_BETWEEN_RUNS}")
+        .selectExpr(
+            *EXPORT,
+            "b.rev_center",
+            "l.copies * b.copies AS pairs",
+            "l.quantity * b.copies AS quantity",
+            "l.sales_vat * b.copies AS sales_vat",
+        )
+    )

@@ -17,24 +17,25 @@ from tillroll.session import run_together
 from tillroll.sinks.outputs import Outputs
 from tillroll.sources.completeness import complete, export_gaps
 from tillroll.sources.dbf_headers import IS_SOUND, inspect_uploads, open_files, rejected_files
-from tillroll.storage import materialize
+from tillroll.storage import in_session, materialize
 from tillroll.streaming.feeds import catch_up
 from tillroll.streaming.journal import read_result, update_table
 
 
-def ingest_uploads(files: DataFrame, input_root: str, output_root: str) -> None:
+def ingest_uploads(
+    spark: SparkSession, files: DataFrame, input_root: str, output_root: str
+) -> None:
     """Convert a stream of uploads and refresh the reports of the exports that they change.
 
     Only a file that becomes current has any effect. Its converted table is replaced in place, and
     so are its export's six reports once that has all seven kinds. The other tables that the
     reports need come from the archive. The log ``rejected_files`` lists what was not sound.
     """
-    outputs = Outputs(output_root)
-    lookups = cache(partial(branch_lookups, files.sparkSession, input_root, outputs))
+    outputs, archive = Outputs(output_root), _archive(spark, output_root)
+    lookups = cache(partial(branch_lookups, spark, input_root, outputs))
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        spark = arrived.sparkSession
-        archive = _archive(spark, output_root)
+        arrived = in_session(spark, arrived)
         current = archive.add(arrived, batch)
         promoted = current.where(F.col("batch") == batch)
 
@@ -47,7 +48,8 @@ def ingest_uploads(files: DataFrame, input_root: str, output_root: str) -> None:
                 publish_per_export(reports, outputs, exports, keep_others=True)
 
         convert = partial(convert_files, open_files(arrived, promoted), outputs, keep_others=True)
-        log = partial(outputs.log, "rejected_files", rejected_files(archive.arrivals()))
+        rejected = rejected_files(archive.arrivals().where(F.col("batch") == batch))
+        log = partial(outputs.log, f"rejected_files/batch={batch}", rejected)
         run_together(spark, [refresh_reports, convert, log])
 
     catch_up(files, output_root, handle)
