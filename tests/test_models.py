@@ -82,6 +82,21 @@ def test_outlook_continues_a_weekly_pattern(spark):
     assert_same_rows(forecast.forecast_coming_days(bills), outlook)
 
 
+def test_outlook_weighs_each_day_by_the_chance_of_trading(spark):
+    takings = [("shut on Mondays", n, 100) for n in range(91) if n % 7]
+    takings += [("every other Monday", n, 100) for n in range(91) if n % 14]
+    takings += [("gone", n, 100) for n in range(14)] + [("new", 90, 100)]
+    outlook = defaultdict(set)
+    for branch, day, sales in forecast.forecast_coming_days(daily_bills(spark, takings)).collect():
+        outlook[branch].add((day.weekday() == 0, sales))
+    assert outlook == {
+        "shut on Mondays": {(True, 0), (False, 100)},
+        "every other Monday": {(True, 50), (False, 100)},
+        "gone": {(True, 0), (False, 0)},
+        "new": {(True, 100), (False, 100)},
+    }
+
+
 def test_category_labels_and_splits(spark, root):
     labels = database(root).sql("""
         SELECT descript, simple_group
@@ -160,3 +175,15 @@ def test_suggestions_recover_hidden_dishes_better_than_the_chain_wide_ranking(sp
     ranking = [dish for dish, _ in chain_wide.most_common()]
     plain = {p for b in branches for p in [(b, d) for d in ranking if (b, d) not in offered][:5]}
     assert len(suggested & hidden) > 1.3 * len(plain & hidden)
+
+
+@pytest.mark.parametrize("others", [100, 5000])
+def test_niche_is_served_however_large_the_chain(spark, others):
+    chance = random.Random(1)
+    menus = (chance.sample(range(50), 5) for _ in range(others))
+    rows = [(f"other {n}", f"dish {dish}", 0.2) for n, own in enumerate(menus) for dish in own]
+    rows += [(f"japanese {n}", dish, 0.5) for n in range(10) for dish in ("sushi", "ramen")]
+    rows.append(("sushi bar", "sushi", 1.0))
+    shares = spark.createDataFrame(rows, ["branch", "dish", "share"])
+    suggested = suggestions.suggest_dishes(shares, shares.withColumnRenamed("dish", "descript"))
+    assert suggested.where("branch = 'sushi bar' AND place = 1").first().dish == "ramen"

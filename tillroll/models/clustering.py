@@ -14,7 +14,7 @@ BRANCHES_PER_TASK = 100_000
 
 
 def cluster_branches(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add each branch's ``cluster``, by the Euclidean distance between ``profile`` arrays.
+    """Add each branch's ``cluster``, by the Euclidean distance of ``profile`` arrays or vectors.
 
     k-means samples its starting points partition by partition, so the rows are first laid out in
     a way that depends on the data alone. Of several starts, each run until no branch moves, the
@@ -25,10 +25,11 @@ def cluster_branches(profiles: DataFrame, clusters: int) -> DataFrame:
     count = profiles.count()
     if min(count, clusters) < 2:
         return profiles.selectExpr("*", "0 AS cluster")
+    is_array = dict(profiles.dtypes)["profile"].startswith("array")
     points = checkpoint(
         profiles.repartition(1 + count // BRANCHES_PER_TASK, "branch")
         .sortWithinPartitions("branch")
-        .withColumn("features", array_to_vector("profile"))
+        .withColumn("features", array_to_vector("profile") if is_array else profiles["profile"])
     )
     starts = (
         KMeans(k=clusters, seed=seed, initSteps=4, tol=1e-12, maxIter=500, predictionCol="cluster")

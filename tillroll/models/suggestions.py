@@ -1,11 +1,14 @@
 """Dishes that a branch doesn't offer yet, but that sell well at branches like it.
 
-Branches are clustered into peer groups by what they sell, and each group's dishes are ranked
-once. No two branches are ever compared, so the work grows in step with the chain.
+A branch has three groups of peers: its cluster by what it sells, the branches that sell its
+speciality, and the whole chain. Each group's dishes are ranked once. No two branches are ever
+compared and no dish is ruled out, so the work grows in step with the chain, and a niche of a few
+branches is served however many others there are.
 """
 
 import math
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +16,16 @@ from tillroll.functions.measures import QUANTITY
 from tillroll.functions.text import comparable_name
 from tillroll.models.clustering import cluster_branches
 from tillroll.operators.aggregates import combine
+from tillroll.operators.joins import match, stack
+from tillroll.operators.ordering import top_per_key
 from tillroll.reports.naming import totals_by_dish
 from tillroll.storage import materialize
 
-# A dish is proven once this share of the branches sells it, and at least two do. That also bounds
-# the number of proven dishes, at the length of an average menu divided by this share.
-PROVEN_SHARE = 0.02
+# Dishes are hashed into this many dimensions for clustering, which bounds the size of a centre.
+PROFILE_DIMENSIONS = 4_096
 
-MAX_PEER_GROUPS = 50
+# What the whole chain's taste counts for beside the cluster's. It matters where that offers little.
+CHAIN_AFFINITY = 0.1
 
 
 def dish_shares(lines: DataFrame, menu: DataFrame) -> DataFrame:
@@ -33,73 +38,82 @@ def dish_shares(lines: DataFrame, menu: DataFrame) -> DataFrame:
     return sold.join(totals, "branch").selectExpr("branch", "dish", share)
 
 
-def suggest_dishes(shares: DataFrame, menu: DataFrame, count: int = 5) -> DataFrame:
-    """Each branch's ``count`` best proven dishes that were never on its menu, ``place`` from 1.
+def suggest_dishes(
+    shares: DataFrame, menu: DataFrame, count: int = 5, clusters: int | None = None
+) -> DataFrame:
+    """Each branch's ``count`` best dishes that were never on its menu, ``place`` from 1.
 
-    ``expected_share`` is the dish's mean share over the branch's ``peers``, of which
-    ``peers_selling`` sell it. The average branch counts as one more peer, so that a branch unlike
-    any other is offered what sells across the chain.
+    ``expected_share`` is the dish's mean share over the ``peers`` that put it forward, of which
+    ``peers_selling`` sell it. Dishes are ranked by that times the branch's affinity to those peers.
+    There are as many ``clusters`` as the square root of the number of branches, unless given.
     """
     shares = materialize(shares)
     branches = shares.select("branch").distinct().count()
-    proven = materialize(
-        shares.groupBy("dish")
-        .agg(F.count("*").alias("sellers"), F.expr(f"double(sum(share)) / {branches} AS average"))
-        .where(F.col("sellers") >= max(2, math.ceil(PROVEN_SHARE * branches)))
-    )
-    groups = min(MAX_PEER_GROUPS, math.isqrt(branches))
-    members = materialize(cluster_branches(_profiles(shares, proven), groups).drop("profile"))
-    offered = F.collect_set(comparable_name("descript")).alias("offered")
+    peers = materialize(_peer_groups(shares, branches, clusters or math.isqrt(branches)))
+    listed = menu.select("branch", comparable_name("descript").alias("dish"))
+    offered = materialize(listed.union(shares.select("branch", "dish")).distinct())
 
     # At most the whole menu is struck from a ranking, so nothing further down can make the list.
-    contenders = f"slice(ranking, 1, size(offered) + {count})"
-    best = f"slice(filter({contenders}, e -> NOT array_contains(offered, e.dish)), 1, {count})"
+    depths = offered.groupBy("branch").agg((F.count("*") + count).cast("int").alias("depth"))
+    rankings = _rankings(shares, peers, depths.agg(F.max("depth")).first()[0] or count)
+    candidates = (
+        peers.where("affinity > 0")
+        .join(depths, "branch")
+        .withColumn("place", F.explode(F.expr("sequence(1, depth)")))
+        .join(rankings, ["group", "place"])
+        .join(offered, ["branch", "dish"], "anti")
+    )
+    case = "struct(affinity * expected_share AS merit, expected_share, peers, peers_selling)"
+    best_cases = candidates.groupBy("branch", "dish").agg(F.expr(f"max({case}) AS best"))
     return (
-        members.join(menu.groupBy("branch").agg(offered), "branch")
-        .join(_rankings(shares, proven, members, groups), "cluster")
-        .selectExpr("branch", "members", f"posexplode({best}) AS (ahead, entry)")
-        .selectExpr(
-            "branch",
-            "ahead + 1 AS place",
-            "entry.dish",
-            "entry.shares / members AS expected_share",
-            "members - 1 AS peers",
-            "entry.peers_selling",
-        )
+        top_per_key(best_cases, ["branch"], [F.desc("best.merit"), "dish"], count)
+        .select("branch", "place", "dish", "best.*")
+        .drop("merit")
     )
 
 
-def _profiles(shares: DataFrame, proven: DataFrame) -> DataFrame:
-    """Square roots of the proven dishes' shares, so that best sellers don't drown the rest."""
-    return (
-        shares.join(proven.select("dish", "sellers"), "dish", "left")
-        .groupBy("branch")
-        .agg(F.expr("collect_list(IF(sellers > 0, struct(dish, sqrt(share)), NULL)) AS sold"))
-        .withColumn("dishes", proven.agg(F.array_sort(F.collect_list("dish"))).scalar())
-        .withColumn("zeros", F.expr("map_from_arrays(dishes, array_repeat(0D, size(dishes)))"))
-        .selectExpr(
-            "branch",
-            """map_values(map_zip_with(
-                zeros, map_from_entries(sold), (dish, zero, root) -> coalesce(root, zero)
-            )) AS profile""",
-        )
-        .where("size(profile) > 0")
+def _peer_groups(shares: DataFrame, branches: int, clusters: int) -> DataFrame:
+    """Each ``group`` with its branches, and their ``affinity``: how much they heed that group.
+
+    A branch's speciality is the shared dish that most sets it apart. All who sell that dish are in
+    its group, and the branch heeds them in proportion to the dish's share of its own sales.
+    """
+    clustered = cluster_branches(_profiles(shares), clusters)
+    sellers = shares.groupBy("dish").agg(F.count("*").alias("sellers")).where("sellers > 1")
+    most_telling = [F.expr(f"share * ln({branches} / sellers)").desc(), "dish"]
+    shared = match(shares, sellers, "dish", "inner", scope=())
+    specialities = materialize(top_per_key(shared, ["branch"], most_telling, 1))
+    selling = shares.join(specialities.select("dish").distinct(), "dish").join(
+        specialities.selectExpr("branch", "dish", "double(share) AS affinity"),
+        ["branch", "dish"],
+        "left",
     )
+    return stack(
+        [
+            clustered.selectExpr("branch", "'cluster ' || cluster AS group", "1D AS affinity"),
+            clustered.selectExpr("branch", "'chain' AS group", f"{CHAIN_AFFINITY}D AS affinity"),
+            selling.selectExpr("branch", "'sells ' || dish AS group", "affinity"),
+        ]
+    )
+
 
+def _profiles(shares: DataFrame) -> DataFrame:
+    """Sparse vectors of the square roots of shares, so that best sellers don't drown the rest."""
+    terms = "flatten(collect_list(array_repeat(dish, int(ceil(100 * sqrt(share)))))) AS terms"
+    hashing = HashingTF(numFeatures=PROFILE_DIMENSIONS, inputCol="terms", outputCol="profile")
+    return hashing.transform(shares.groupBy("branch").agg(F.expr(terms))).drop("terms")
 
-def _rankings(shares: DataFrame, proven: DataFrame, members: DataFrame, groups: int) -> DataFrame:
-    """Each peer group's number of ``members`` and its ``ranking`` of all proven dishes."""
-    in_group = (
-        shares.join(proven, "dish", "semi")
-        .join(members, "branch")
-        .groupBy("cluster", "dish")
-        .agg(F.sum("share").alias("own"), F.count("*").alias("selling"))
+
+def _rankings(shares: DataFrame, peers: DataFrame, depth: int) -> DataFrame:
+    """Each group's first ``depth`` dishes, as they look to a member that doesn't sell them."""
+    sold = (
+        peers.join(shares, "branch")
+        .groupBy("group", "dish")
+        .agg(F.sum("share").alias("shares"), F.count("*").alias("peers_selling"))
     )
-    entry = "average + coalesce(own, 0) AS shares, dish, coalesce(selling, 0) AS peers_selling"
-    return (
-        proven.selectExpr("dish", "average", f"explode(sequence(0, {groups - 1})) AS cluster")
-        .join(in_group, ["cluster", "dish"], "left")
-        .groupBy("cluster")
-        .agg(F.expr(f"sort_array(collect_list(struct({entry})), false) AS ranking"))
-        .join(members.groupBy("cluster").agg(F.count("*").alias("members")), "cluster")
+    sizes = peers.groupBy("group").agg(F.expr("count(*) - 1 AS peers"))
+    return materialize(
+        top_per_key(sold, ["group"], [F.desc("shares"), "dish"], depth)
+        .join(sizes, "group")
+        .withColumn("expected_share", F.expr("try_divide(double(shares), peers)"))
     )
