@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.analytics import baskets, channels, estimates, groups, items, trends
+from tillroll.analytics import baskets, bridge, channels, estimates, groups, items, trends
 from tillroll.sources.inputs import read_table, read_tables
 
 
@@ -72,6 +72,11 @@ def price_changes(spark: SparkSession, root: str) -> DataFrame:
     return items.price_changes(read_table(spark, root, "sdet"))
 
 
+def sales_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Each branch's monthly change in item sales, by prices, quantities, new and lost items."""
+    return bridge.sales_bridge(read_table(spark, root, "sdet"))
+
+
 def item_identity(spark: SparkSession, root: str) -> DataFrame:
     """One chain-wide identity for the branches' own item numbers."""
     return items.identities(read_table(spark, root, "menu"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.audits import bills, categories, contents, deliveries, keys, lines
+from tillroll.audits import bills, categories, contents, deliveries, keys, lines, restatements
 from tillroll.operators.joins import stack
 from tillroll.reports.layouts import REPORTED_KINDS
 from tillroll.reports.lookups import shared_lookups
@@ -33,12 +33,18 @@ def delivery_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_increments(spark: SparkSession, root: str) -> DataFrame:
     """What each of the overlapping bill uploads added, so that weeks can be summed."""
-    return deliveries.delivery_increments(read_uploads(spark, root))
+    return deliveries.delivery_increments(read_uploads(spark, root, [SLS]))
 
 
 def delivery_changes(spark: SparkSession, root: str) -> DataFrame:
     """Item lines altered or voided after they had been reported."""
-    return deliveries.changed_lines(read_uploads(spark, root))
+    return deliveries.changed_lines(read_uploads(spark, root, [SDET]))
+
+
+def restated_months(spark: SparkSession, root: str) -> DataFrame:
+    """The figures of the group and center summaries that a month sent again would change."""
+    uploads = read_uploads(spark, root, REPORTED_KINDS)
+    return restatements.restatements(uploads, read_loaded(spark, root, REPORTED_KINDS))
 
 
 def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
