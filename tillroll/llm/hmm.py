@@ -6,6 +6,7 @@ up, and only the sums, as large as the model, are collected.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,8 @@ STRETCH = 256
 
 _PORTION_SYMBOLS = 1 << 18
 
-# Each state's emissions start from this many symbols in their overall proportions.
-_EMISSION_PRIOR = 2_000
+# Each state's emissions start from this count for each symbol, in the symbols' overall proportions.
+_EMISSION_PRIOR = 0.1
 
 
 class Hmm(NamedTuple):
@@ -72,9 +73,11 @@ class Hmm(NamedTuple):
 
 def baum_welch(sequences: DataFrame, symbols: int, states: int, iterations: int) -> Hmm:
     """Fit a model to the non-empty arrays in the column ``symbols`` of a stored table."""
-    model = _estimate(
-        _total_counts(sequences, lambda *own: _first_counts(*own, symbols, states), symbols, states)
-    )
+    first_counts = partial(_first_counts, alphabet=symbols, states=states)
+    counts = _total_counts(sequences, first_counts, symbols, states)
+    # States that start from the same kind of text would otherwise stay alike for ever.
+    noise = np.random.default_rng(0).uniform(0.5, 1.5, counts.emission.shape)
+    model = _estimate(counts._replace(emission=counts.emission * noise))
     for _ in range(iterations):
         single_precision = Hmm(*(part.astype(np.float32) for part in model))
         counts = _total_counts(sequences, single_precision.expected_counts, symbols, states)
@@ -132,7 +135,7 @@ def _first_counts(symbols: np.ndarray, offsets: np.ndarray, alphabet: int, state
 def _estimate(counts: Hmm) -> Hmm:
     """Probabilities from counts, smoothed so that no sequence is impossible."""
     overall = counts.emission.sum(axis=1, keepdims=True) + 1
-    emission = counts.emission + _EMISSION_PRIOR * overall / overall.sum()
+    emission = counts.emission + _EMISSION_PRIOR * overall / overall.mean()
     start, transition = counts.start + 0.1, counts.transition + 0.1
     return Hmm(
         start / start.sum(),
