@@ -79,7 +79,8 @@ def test_odd_rows_are_reported_and_only_tainted_ones_dropped(spark):
     texts = [*ODD_TEXTS, f"{sentence(2, 200_000)} {shouted}", item, item, item]
     ids = [*range(len(ODD_TEXTS)), 100, 101, 101, None]
     docs = documents(spark, texts, ids)
-    overlaps = find_overlaps(docs, benchmark(spark, [None, "", "word", item, item], [1, 2, 3, 4, 4]))
+    items = benchmark(spark, [None, "", "word", item, item], [1, 2, 3, 4, 4])
+    overlaps = find_overlaps(docs, items)
 
     span = [(0, 20, 4, 0)]
     tainted = [(100, True, [(200_000, 200_020, 4, 0)]), *((n, True, span) for n in ids[-3:])]

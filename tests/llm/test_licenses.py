@@ -31,7 +31,8 @@ def test_alignment_scores_like_the_full_table_within_its_band(template, words, d
         for j, word in enumerate(words):
             if abs(j - i - diagonal) <= band:
                 paired = table.get((i - 1, j - 1), 0) + (2 if word == wanted else -1)
-                table[i, j] = max(0, paired, table.get((i - 1, j), 0) - 1, table.get((i, j - 1), 0) - 1)
+                skipped = max(table.get((i - 1, j), 0), table.get((i, j - 1), 0)) - 1
+                table[i, j] = max(0, paired, skipped)
     assert align(template, words, diagonal, band).score == max(table.values(), default=0)
 
 
@@ -65,7 +66,8 @@ def test_all_notices_are_found_to_the_end_of_a_long_text(spark):
 
 def test_own_templates_and_ties_between_them(spark):
     terms = sentence(5, 30)
-    templates = [Template(name, "text", text) for name, text in zip("bacd", [terms, terms, "", None])]
+    texts = {"b": terms, "a": terms, "empty": "", "null": None}
+    templates = [Template(name, "text", text) for name, text in texts.items()]
     ((found,),) = scan(spark, [terms], templates=templates)
     assert found.license == "b"
 

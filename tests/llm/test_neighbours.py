@@ -24,7 +24,7 @@ def table(spark, rows):
 
 
 def recall(found, vectors, step, k) -> float:
-    """The share of the true neighbours of every ``step``-th vector; also checks scores and ranks."""
+    """The share found of every ``step``-th vector's true neighbours. Checks scores and ranks."""
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)
     best = np.argsort(-scores, axis=1, kind="stable")[:, :k]

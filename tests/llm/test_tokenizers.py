@@ -55,7 +55,7 @@ def hard_texts(ranks):
     glued = [b"".join(chance.choices(tokens, k=12)).decode(errors="ignore") for _ in range(400)]
     points = [point for point in range(0x32400) if not 0xD800 <= point < 0xE000]
     anything = ["a".join(map(chr, chance.choices(points, k=30))) for _ in range(200)]
-    runs = [unit * n for unit in ("a", "ab", " ", "\n", "-", "é", "7") for n in (255, 256, 257, 3000)]
+    runs = [unit * n for unit in ("ab", *"a \n-é7") for n in (255, 256, 257, 3000)]
     special = ["<|endoftext|>", "a <|endoftext|><|endoftext|> b's  <|endoftext|", " <|endoftext|>s"]
     long = [sentence(1, 200_000), "z" * 100_000, "".join(chance.choices("etaoinshr", k=20_000))]
     return ODD_TEXTS + glued + anything + runs + special + long

@@ -15,9 +15,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import BROADCAST_ROWS, broadcast_if_few
 from tillroll.llm.texts import whole_text
-from tillroll.operators.joins import match
+from tillroll.operators.joins import BROADCAST_ROWS, broadcast_if_few, match
 from tillroll.storage import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"

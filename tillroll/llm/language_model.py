@@ -48,7 +48,7 @@ _PARTIAL_SCORES = """
 class Lexicon(NamedTuple):
     """The common words, most frequent first, and their counts.
 
-    The first ``emitted`` are symbols of their own. The symbol ``emitted`` is the class of all others.
+    The first ``emitted`` are symbols of their own. The next symbol is the class of all others.
     """
 
     words: pa.Array
@@ -134,7 +134,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     class_events = events - int((lexicon.counts[: lexicon.emitted] + 1).sum())
     rare_logs = F.coalesce("rare_log_counts", F.lit(0.0))
     base = F.col("log_counts") + rare_logs - F.col("n_tokens") * math.log10(events)
-    in_class = F.col("classed_log_counts") + rare_logs - F.col("n_classed") * math.log10(class_events)
+    in_class = F.col("classed_log_counts") + rare_logs
+    in_class -= F.col("n_classed") * math.log10(class_events)
     return partial.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",

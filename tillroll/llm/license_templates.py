@@ -35,7 +35,12 @@ _GNU = {
 }
 
 # The conditions of Creative Commons licenses, and the combinations in which they are offered.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "SA": "ShareAlike",
+    "ND": "NoDerivatives",
+}
 _COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 # What comes before the name in a notice. The bare "under" catches all other verbs.

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import combine, list_sums, offsets_of, ranges, scramble, tally, to_lists
 from tillroll.llm.dart_minhash import signatures
 from tillroll.llm.set_links import BLOCK_SETS, link_similar
-from tillroll.llm.tables import broadcast_if_few
 from tillroll.llm.texts import characters_of, is_visible, map_texts, whole_text, words_of
 from tillroll.operators.components import connected_components
+from tillroll.operators.joins import broadcast_if_few
 from tillroll.storage import materialize
 
 
@@ -155,4 +155,5 @@ def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
         .where("members > 1")
         .drop("members")
     )
-    return materialize(bands.join(broadcast_if_few(shared), "band").select("group", "id").distinct())
+    members = bands.join(broadcast_if_few(shared), "band").select("group", "id")
+    return materialize(members.distinct())

@@ -1,4 +1,4 @@
-"""Reading the corpus tables, and the two ways in which a table is known to be small."""
+"""Reading the corpus tables, and choosing the rows that a model may learn from."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.texts import whole_text
 from tillroll.sources.inputs import table_path
 
-# Rows of one or two numbers that may be broadcast: some 50 MB as a hash table.
-BROADCAST_ROWS = 1_000_000
-
 
 def read_corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``root``, with all its columns."""
@@ -20,11 +17,6 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def broadcast_if_few(keys: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a stored table of narrow rows for broadcast if it has few; else joins shuffle it."""
-    return F.broadcast(keys) if keys.count() <= most_rows else keys
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``size`` labelled ids.
 

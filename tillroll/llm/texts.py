@@ -35,6 +35,11 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
     return portions(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit)
 
 
+def batch_portions(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Batches cut down to about ``limit`` bytes of their column ``text``."""
+    return (batch[rows] for batch in batches for rows in text_portions(batch["text"], limit))
+
+
 def map_texts(
     function: Callable[[pa.Array], pa.Array],
     text: str | Column,
