@@ -2,9 +2,13 @@
 
     spark-submit corpus_pipeline.py INPUT_ROOT OUTPUT_PATH
 
-The input root holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``. The filters
+The input root holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``. Filters
 learn from the labels of the documents that reach them. Each stage's result is written as Parquet to
 the shared checkpoint folder and read again, so a lost executor costs tasks of one stage only.
+
+The four filters pass rows on unchanged, with any extra columns. A null text counts as empty, long
+texts are read whole, and empty tables give an empty result. Without labels the two learned filters
+reject nothing. Of repeated rows, and of copies, the one with the least id stays.
 """
 
 import argparse
@@ -53,7 +57,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     digest = F.sha2(whole_text("text"), 256).alias("text_sha256")
     restored = F.sha2(byte_bpe.decode("token_ids", ranks), 256) == F.col("text_sha256")
     encoded = byte_bpe.encode(docs, ranks, keep=[*described, digest])
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": restored})
+    length = F.size("token_ids").cast("long")
+    return encoded.withColumns({"n_tokens": length, "round_trip": restored})
 
 
 STAGES = [
