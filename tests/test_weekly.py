@@ -179,7 +179,7 @@ def test_reports_from_tables_written_here(spark, awkward_root, tmp_path, written
 
     for kind in REPORTED_KINDS:
         rows = by_hand.rows_of(tmp_path / "loaded", kind.table)
-        reread = [[None if value in NULL_TOKENS else value for value in row] for row in rows]
+        reread = [(b, *(None if cell in NULL_TOKENS else cell for cell in row)) for b, *row in rows]
         build.write_table(tmp_path / "loaded", kind.table, reread)
     outputs = Outputs(str(tmp_path / "out"), RUN_DATE)
     branch_reports.run_staged_reports(spark, awkward_root, outputs.root, RUN_DATE, tables.root)
