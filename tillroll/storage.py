@@ -82,6 +82,11 @@ def _entry(status) -> Entry:
     return Entry(path, status.getModificationTime(), status.getLen(), status.isDirectory())
 
 
+def file_count(source: DataFrame) -> int:
+    """The number of files that Spark has listed for ``source``."""
+    return len(source._jdf.inputFiles())
+
+
 def input_paths(source: DataFrame) -> DataFrame:
     """The ``path`` of each file that Spark has listed for ``source``, spelled as in ``qualified``.
 

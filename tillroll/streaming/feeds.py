@@ -18,9 +18,9 @@ from tillroll.sources.inputs import (
 )
 from tillroll.storage import (
     exists,
+    file_count,
     fresh_folder,
     hidden_entries,
-    input_paths,
     literal_glob,
     qualified,
 )
@@ -63,12 +63,12 @@ def replay_table(spark: SparkSession, root: str, name: str, batches: int = 3) ->
     A batch is made of whole files, so a table with too few is first copied into more.
     """
     table = read_table(spark, root, name)
-    if input_paths(table).count() < batches:
+    if file_count(table) < batches:
         root = fresh_folder(spark, "replay")
         rows_per_file = max(1, math.ceil(table.count() / batches))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(table_path(root, name))
         table = read_table(spark, root, name)
-    return watch_table(spark, root, name, math.ceil(input_paths(table).count() / batches))
+    return watch_table(spark, root, name, math.ceil(file_count(table) / batches))
 
 
 def catch_up(
