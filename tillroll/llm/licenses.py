@@ -74,8 +74,10 @@ def winnow(grams: Sequence[int], window: int = WINDOW) -> list[int]:
     return sorted({min(places, key=grams.__getitem__) for places in windows})
 
 
-def align(template: Sequence[int], words: Sequence[int], diagonal: int, band: int) -> Alignment:
+def align(template: list[int], words: list[int], diagonal: int, band: int) -> Alignment:
     """Smith-Waterman, with template word ``i`` kept within ``band`` of word ``diagonal + i``."""
+    if template and diagonal >= 0 and words[diagonal : diagonal + len(template)] == template:
+        return Alignment(_REWARD * len(template), template, diagonal, diagonal + len(template))
     # A cell is its score and the chain of the places of its equal words, latest first.
     empty = best = (0, None)
     row = [empty] * (2 * band + 2)
