@@ -55,7 +55,7 @@ def merge_uploads(spark: SparkSession, input_root: str, output_root: str) -> Dat
 
         kept = loaded.join(files, list(EXPORT), "anti")
         period_sizes = summary.groupBy("period").agg(F.sum("rows_after").alias("size"))
-        emptied = periods_in(period_sizes.where("size = 0"))
+        emptied = periods_in(period_sizes.where("size = 0").where(in_due_period))
         path = f"{output_root}/{kind.table}"
         replace_partitions(kept.unionByName(uploaded[kind]), path, "period", emptied)
         return summary
