@@ -36,7 +36,6 @@ STATISTICS = (
     "repeated_trigram_share",
     "words_per_line",
     "repeated_line_share",
-    "finished_line_share",
 )
 
 
@@ -59,7 +58,7 @@ def train_quality(
 ) -> Forest:
     """Fit trees to at most ``sample_size`` of the ``docs`` that have ``labels``.
 
-    Executors compute the statistics. Only those are collected, 160 bytes for each document.
+    Executors compute the statistics. Only those are collected, under 200 bytes for a document.
     """
     sample = (
         labelled_sample(docs, labels, label, sample_size)
@@ -94,7 +93,7 @@ def _statistics(texts: pa.Array) -> np.ndarray:
     found = {
         **_of_characters(characters, kinds),
         **_of_words(words, kinds),
-        **_of_lines(characters, words, kinds),
+        **_of_lines(characters, words),
     }
     return np.column_stack([found[name] for name in STATISTICS]).astype(np.float64)
 
@@ -137,17 +136,15 @@ def _of_words(words: Words, kinds: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def _of_lines(characters: Characters, words: Words, kinds: np.ndarray) -> dict[str, np.ndarray]:
+def _of_lines(characters: Characters, words: Words) -> dict[str, np.ndarray]:
     """Lines without words don't count."""
     breaks = np.flatnonzero(characters.points == ord("\n"))
     bounds = np.union1d([0], np.searchsorted(words.starts, breaks))
     offsets = np.searchsorted(bounds, words.offsets)
     hashes = span_hashes(words.hashes, bounds[:-1], bounds[1:])
-    finished = kinds[words.ends[bounds[1:] - 1] - 1] == _KINDS.index("full_stop")
     return {
         "words_per_line": _mean(np.diff(bounds), offsets),
         "repeated_line_share": _repeated_share(hashes, offsets),
-        "finished_line_share": _mean(finished, offsets),
     }
 
 
