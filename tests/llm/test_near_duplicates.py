@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sentence
 from tests.support.compare import assert_same_rows
+from tillroll.llm import set_links
 from tillroll.llm.arrays import offsets_of, scramble
 from tillroll.llm.dart_minhash import signatures
 from tillroll.llm.near_duplicates import drop_near_duplicates, duplicate_classes
@@ -70,7 +71,7 @@ def test_signature_does_not_depend_on_the_other_sets():
     assert all((sign([own], 160) == row).all() for own, row in zip(sets, together))
 
 
-@pytest.mark.parametrize("block_sets", [6, 512])
+@pytest.mark.parametrize("block_sets", [3, 6, 512])
 def test_links_connect_exactly_the_similar_sets_of_a_group(spark, block_sets):
     chance = random.Random(3)
     sets = [list(range(start, start + 18)) for start in chance.sample(range(130), 70)]
@@ -88,7 +89,24 @@ def test_crowd_of_near_copies_costs_one_link_each(spark):
     assert_same_rows(links.where("a <> b"), [(n, 0) for n in range(1, 3000)])
 
 
-@pytest.mark.parametrize("block_sets", [16, 512])
+def test_crowd_that_only_shares_boilerplate_is_regrouped_not_tiled(spark, monkeypatch):
+    sets = spark.range(3000).selectExpr(
+        "id", "sequence(-10L, -1L) || sequence(id div 2 * 10, id div 2 * 10 + 9) AS elements"
+    )
+    link_tiles, places = set_links._link_tiles, []
+
+    def counting(tiles, *arguments):
+        places.append(tiles.count())
+        return link_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(set_links, "_link_tiles", counting)
+    members, sets = sets.selectExpr("0L AS group", "id"), sets.selectExpr("*", "20 AS size")
+    links = link_similar(members, sets, 0.8, block_sets=10).where("a <> b").distinct()
+    assert_same_rows(links, [(n + 1, n) for n in range(0, 3000, 2)])
+    assert places == [3000]
+
+
+@pytest.mark.parametrize("block_sets", [2, 512])
 def test_classes_are_those_of_all_pairs(spark, block_sets):
     chance = random.Random(4)
     chain = [prose(1, 150)]

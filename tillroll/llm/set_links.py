@@ -1,10 +1,15 @@
 """Linking the similar sets within groups, without listing the pairs of a group.
 
 A task compares the sets of one tile by a matrix product and returns only a spanning forest of what
-it finds, at most one link for each set. A group that fits a block is one tile. A crowded group is
-first compared with one of its members, which settles a crowd of near copies in linear time. It is
-then dealt into blocks, and every two blocks make a tile unless both are settled. So any two similar
-sets of a group end up connected, and no task holds more than two blocks.
+it finds, at most one link for each set. A group that fits a block is one tile. A crowded group
+takes up to three steps, none of which loses a link:
+
+1. It is compared with one of its members, which settles a crowd of near copies in linear time.
+2. If many stay open, prefix filtering takes out those that merely share some boilerplate, again in
+   linear time, and regroups them by their rare elements.
+3. The rest are dealt into blocks, and every two blocks make a tile unless both are settled.
+
+So any two similar sets of a group end up connected, and no task holds more than two blocks.
 """
 
 import numpy as np
@@ -13,13 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import from_lists, owners_of
-from tillroll.operators.joins import broadcast_if_few
+from tillroll.operators.joins import broadcast_if_few, match
 from tillroll.storage import materialize
 
-# The sets in a block. One with more than _USUAL_SIZE elements takes the room of several.
+# The sets in a block. One with more than _USUAL_SIZE elements takes the room of several,
+# up to half a block.
 BLOCK_SETS = 512
 _USUAL_SIZE = 2_000
 
+# With up to this many open blocks, tiles move less data than prefix filtering would.
+_FEW_BLOCKS = 16
+
 # Shared elements that go into one matrix product.
 _COLUMNS = 4_096
 
@@ -33,7 +42,7 @@ def link_similar(
     ``elements`` and their number, ``size``. Both should be stored tables. Links lead from a set to
     the least id that it is connected to within the tile, not always to a similar set.
     """
-    room = F.greatest(F.lit(1), F.col("size") / _USUAL_SIZE) / block_sets
+    room = F.expr(f"least(0.5D, greatest(1, size / {_USUAL_SIZE}) / {block_sets})")
     crowded = materialize(
         members.join(sets.select("id", "size"), "id")
         .groupBy("group")
@@ -42,44 +51,81 @@ def link_similar(
         .drop("blocks")
     )
     crowded = broadcast_if_few(crowded)
-    tiles = members.join(crowded, "group", "anti").selectExpr("*", "0 AS low", "0 AS high")
+    tiles = _single_tiles(members.join(crowded, "group", "anti"))
     if crowded.isEmpty():
         return _link_tiles(tiles, sets, threshold)
 
+    crowd = materialize(members.join(crowded, "group"))
     pivots = sets.selectExpr("id AS pivot", "elements AS pivot_elements", "size AS pivot_size")
+    pivots = materialize(pivots.join(crowded, "pivot", "semi"))
     shared = F.size(F.array_intersect("elements", "pivot_elements"))
     settled = shared / (F.col("size") + F.col("pivot_size") - shared) >= threshold
-    crowds = materialize(
-        members.join(crowded, "group")
-        .groupBy("id", "pivot")
-        .agg(F.collect_list("group").alias("groups"))
-        .join(sets, "id")
+    verdicts = materialize(
+        sets.join(broadcast_if_few(crowd.select("id", "pivot").distinct()), "id")
         .join(pivots, "pivot")
-        .select("id", "pivot", "groups", settled.alias("settled"), room.alias("room"))
+        .select("id", "pivot", settled.alias("settled"), room.alias("room"))
     )
-    tiles = tiles.unionByName(_crowd_tiles(crowds.withColumn("group", F.explode("groups"))))
-    to_pivots = crowds.where("settled").selectExpr("id AS a", "pivot AS b")
+    crowd = crowd.join(verdicts, ["id", "pivot"])
+    blocks = _count_blocks(crowd)
+    vast = blocks.where(F.col("open") > _FEW_BLOCKS).select("group")
+    if not vast.isEmpty():
+        dense, regrouped = _thin_out(crowd.join(vast, "group"), sets, threshold)
+        crowd = crowd.join(vast, "group", "anti").unionByName(dense)
+        blocks, tiles = _count_blocks(crowd), tiles.unionByName(_single_tiles(regrouped))
+    tiles = materialize(tiles.unionByName(_crowd_tiles(crowd, blocks)))
+    to_pivots = verdicts.where("settled").selectExpr("id AS a", "pivot AS b")
     return _link_tiles(tiles, sets, threshold).union(to_pivots)
 
 
-def _crowd_tiles(crowds: DataFrame) -> DataFrame:
-    """Each member with its tiles. Open blocks count up from 0, and settled ones down from -1."""
-    blocks = materialize(
-        crowds.groupBy("group")
-        .agg(
-            F.expr("int(ceil(sum(IF(settled, 0, room)))) AS open"),
-            F.expr("int(ceil(sum(IF(settled, room, 0)))) AS closed"),
-        )
-        .where("open > 0")
+def _thin_out(crowd: DataFrame, sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The members made almost wholly of common elements, and small groups that serve the others.
+
+    With all elements ordered from rare to common, two similar sets share one of their first few
+    (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007). If its holders fit a
+    block, they are a new group. If not, both sets stay in their crowd.
+    """
+    held = sets.join(broadcast_if_few(materialize(crowd.select("id", "room").distinct())), "id")
+    held = held.select("id", "size", "room", F.explode("elements").alias("element"))
+    shared = held.groupBy("element").agg(
+        F.expr("count(*) AS holders"),
+        F.expr("sum(room) > 1 AS common"),
+        F.expr("bit_xor(xxhash64(id)) AS group"),
     )
-    own = "int(IF(settled, -1 - pmod(xxhash64(id), closed), pmod(xxhash64(id), open)))"
-    others = "sequence(IF(settled, 0, -closed), open - 1)"
+    prefix = f"slice(ranked, 1, int(greatest(0, size(ranked) - floor({threshold} * size) + 1)))"
+    prefixes = materialize(
+        match(held, shared.where("holders > 1"), "element", "inner", scope=())
+        .groupBy("id", "size")
+        .agg(F.expr("sort_array(collect_list(struct(holders, element, common, group))) AS ranked"))
+        .selectExpr("id", f"inline({prefix})")
+        .selectExpr("id", "IF(common, NULL, group) AS group")
+        .distinct()
+    )
+    return crowd.join(prefixes.where("group IS NULL"), "id", "semi"), prefixes.dropna()
+
+
+def _count_blocks(crowd: DataFrame) -> DataFrame:
+    """For each group that isn't all settled, its numbers of ``open`` and ``closed`` blocks."""
+    blocks = crowd.groupBy("group").agg(
+        F.expr("int(ceil(sum(IF(settled, 0, room)))) AS open"),
+        F.expr("int(ceil(sum(IF(settled, room, 0)))) AS closed"),
+    )
+    return materialize(blocks.where("open > 0"))
+
+
+def _single_tiles(members: DataFrame) -> DataFrame:
+    return members.selectExpr("group", "id", "0 AS low", "0 AS high")
+
+
+def _crowd_tiles(crowd: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each member with its tiles. Open blocks count up from 0, and settled ones down from -1."""
+    own = "int(IF(settled, -1 - pmod(xxhash64(id), closed), pmod(xxhash64(id), open))) AS own"
+    other = "explode(sequence(IF(settled, 0, -closed), open - 1)) AS other"
     return (
-        crowds.join(broadcast_if_few(blocks), "group")
-        .selectExpr("group", "id", f"{own} AS own", f"explode({others}) AS other")
+        crowd.join(broadcast_if_few(blocks), "group")
+        .selectExpr("*", own, other)
+        # A tile compares all its sets, so a block needs one of its own only if there is no other.
+        .where("own <> other OR open + closed = 1")
         .selectExpr("group", "id", "least(own, other) AS low", "greatest(own, other) AS high")
-        # A tile compares all its sets, and every open block shares one with the pivot's.
-        .where("low < high")
     )
 
 
@@ -91,7 +137,7 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataFram
         least = _least_connected(shared / (sizes[:, None] + sizes - shared) >= threshold, ids)
         return pa.table({"a": ids[least < ids], "b": least[least < ids]})
 
-    filled = tiles.join(sets.select("id", "elements"), "id")
+    filled = sets.select("id", "elements").join(broadcast_if_few(tiles), "id")
     return filled.groupBy("group", "low", "high").applyInArrow(link, "a long, b long")
 
 
