@@ -27,7 +27,7 @@ from tillroll.sources.dbf_records import Encodings, decode_blocks, record_blocks
 from tillroll.sources.inputs import read_sheets, read_uploads
 from tillroll.sources.paths import staged_files
 from tillroll.sources.staged import converted_files, read_complete_exports
-from tillroll.storage import checkpoint, materialize, read_stored, scratch_folder, store
+from tillroll.storage import materialize, read_stored, scratch_folder, shuffled_once, store
 
 logger = logging.getLogger(__name__)
 
@@ -60,11 +60,15 @@ def process_uploads(
     )
     gaps = materialize(export_gaps(catalog, KINDS.values(), IS_SOUND))
     exports = complete(gaps)
-    files = open_files(uploads, current_files(catalog).join(exports, list(EXPORT), "semi"))
+
+    def build() -> None:
+        files = open_files(uploads, current_files(catalog).join(exports, list(EXPORT), "semi"))
+        build_exports(files, exports, lookups, outputs, encodings=encodings)
+
     steps = [
+        build,
         partial(outputs.log, "rejected_files", rejected_files(catalog)),
         partial(outputs.log, "skipped_exports", incomplete(gaps)),
-        partial(build_exports, files, exports, lookups, outputs, encodings=encodings),
     ]
     run_together(spark, steps)
     return gaps
@@ -82,7 +86,7 @@ def build_exports(
 
     The files are read and dealt out once, for both. Returns their sales by menu group.
     """
-    spark, blocks = files.sparkSession, checkpoint(record_blocks(files))
+    spark, blocks = files.sparkSession, shuffled_once(record_blocks(files))
 
     def report() -> DataFrame:
         # The reports read each table several times, so it is decoded once, into Parquet.

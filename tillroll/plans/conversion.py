@@ -33,7 +33,7 @@ from tillroll.sources.dbf_records import (
     record_cells,
 )
 from tillroll.sources.inputs import read_uploads
-from tillroll.storage import checkpoint
+from tillroll.storage import checkpoint, shuffled_once
 
 # With the branch innermost there are few parent folders, which the commit makes one by one.
 _FOLDERS = {"file": "output_name", "period": "period", "branch": "branch"}
@@ -57,8 +57,10 @@ def run_conversion(
     catalog = catalog_uploads(uploads)
 
     def convert() -> DataFrame:
-        current = open_files(uploads, current_files(catalog))
-        return outputs.log("converted_files", convert_files(current, outputs, encodings=encodings))
+        blocks = shuffled_once(record_blocks(open_files(uploads, current_files(catalog))))
+        write = partial(convert_blocks, blocks, outputs, encodings=encodings)
+        _, summary = run_together(spark, [write, partial(shuffled_once, _summary(blocks, outputs))])
+        return outputs.log("converted_files", summary)
 
     reject = partial(outputs.log, "rejected_files", rejected_files(catalog))
     converted, _ = run_together(spark, [convert, reject])
@@ -73,28 +75,17 @@ def convert_files(
     keep_others: bool = False,
     encodings: Encodings = None,
     block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
+) -> None:
     """``convert_blocks`` for inspected ``files``."""
-    blocks = checkpoint(record_blocks(files, block_bytes))
-    return convert_blocks(blocks, outputs, keep_others, encodings)
+    blocks = shuffled_once(record_blocks(files, block_bytes))
+    convert_blocks(blocks, outputs, keep_others, encodings)
 
 
 def convert_blocks(
     blocks: DataFrame, outputs: Outputs, keep_others: bool = False, encodings: Encodings = None
-) -> DataFrame:
-    """Write checkpointed ``record_blocks`` as UTF-8 CSV: a row number, then a live record's fields.
-
-    Returns one row per file with its ``fields``, ``row_count`` and number of ``null_values``.
-    """
-    spark, path = blocks.sparkSession, outputs.folder("converted")
-    suffix = f"_{outputs.run_date}.csv" if outputs.run_date else ".csv"
-    blocks = blocks.withColumns(
-        {
-            "output_name": F.concat("kind", F.lit(suffix)),
-            "fields": F.array_join("header.fields.name", ","),
-            "width": F.size("header.fields") + 1,
-        }
-    )
+) -> None:
+    """Write dealt ``record_blocks`` as UTF-8 CSV: a row number, then a live record's fields."""
+    spark, path, blocks = blocks.sparkSession, outputs.folder("converted"), _named(blocks, outputs)
     multiline = F.col("line_breaks") | F.col("fields").rlike(r"[\r\n]")
 
     def write(part: DataFrame, width: int | None, keep: bool) -> None:
@@ -108,7 +99,6 @@ def convert_blocks(
     usual = partial(write, blocks.where(~multiline), None, keep_others)
     _, by_width = run_together(spark, [usual, set_aside])
     run_together(spark, (partial(write, part, width, True) for width, part in by_width.items()))
-    return _summary(blocks)
 
 
 def deletable_files(catalog: DataFrame, converted: DataFrame) -> DataFrame:
@@ -135,6 +125,17 @@ def deletable_files(catalog: DataFrame, converted: DataFrame) -> DataFrame:
     )
 
 
+def _named(blocks: DataFrame, outputs: Outputs) -> DataFrame:
+    suffix = f"_{outputs.run_date}.csv" if outputs.run_date else ".csv"
+    return blocks.withColumns(
+        {
+            "output_name": F.concat("kind", F.lit(suffix)),
+            "fields": F.array_join("header.fields.name", ","),
+            "width": F.size("header.fields") + 1,
+        }
+    )
+
+
 def _rows(blocks: DataFrame, encodings: Encodings, as_lines: bool) -> DataFrame:
     """Each block's header and live records, at their ``place``, as ``cells`` or a line of them."""
 
@@ -152,12 +153,15 @@ def _rows(blocks: DataFrame, encodings: Encodings, as_lines: bool) -> DataFrame:
     return blocks.select(*_FOLDERS.values(), F.posexplode(rows).alias("place", "cells"))
 
 
-def _summary(blocks: DataFrame) -> DataFrame:
+def _summary(blocks: DataFrame, outputs: Outputs) -> DataFrame:
+    """One row per file with its ``fields``, ``row_count`` and number of ``null_values``."""
+
     def nulls_in(record: Column) -> Column:
         return F.size(F.filter(record_cells(record), F.isnull))
 
     return (
-        blocks.withColumn("nulls", F.transform(F.filter(block_records(), is_live), nulls_in))
+        _named(blocks, outputs)
+        .withColumn("nulls", F.transform(F.filter(block_records(), is_live), nulls_in))
         .groupBy(*EXPORT, "kind", F.col("path").alias("source_path"), "output_name", "fields")
         .agg(
             F.expr("sum(size(nulls)) AS row_count"),

@@ -22,7 +22,7 @@ from tillroll.session import run_together
 from tillroll.sinks.folders import read_csv, read_parts, write_csv, write_csv_per_place
 from tillroll.sinks.outputs import Outputs
 from tillroll.sources.csv_files import ROW_NO, header_labels, read_rows
-from tillroll.storage import checkpoint, store
+from tillroll.storage import shuffled_once, store
 
 _BY_MONTH = {"period": "period"}
 
@@ -33,10 +33,9 @@ _BY_EXPORT = {**_BY_MONTH, "branch_name": "branch"}
 def publish_report(report: Report, rows: Detail | DataFrame, outputs: Outputs) -> DataFrame:
     """Write a report for all branches in a few large files, replacing the run's earlier ones.
 
-    Each export's rows are together and in order. Returns them, numbered in a detail report. Those
-    are written only as CSV, so whoever reads the result has them joined and numbered again.
+    Each export's rows are together and in order. Returns them, numbered in a detail report.
     """
-    rows = rows.numbered() if report.is_detail else checkpoint(rows.repartition(*EXPORT))
+    rows = shuffled_once(rows.numbered() if report.is_detail else rows.repartition(*EXPORT))
     path = outputs.folder("reports", report.name)
     write_csv(rows, path, report.fields, _BY_MONTH, ["branch", *report.order])
     return rows.select(*EXPORT, *report.columns)
