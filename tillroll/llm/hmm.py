@@ -5,7 +5,7 @@ Models", 1989) over its sequences, many side by side, and returns expected count
 up, and only the sums, as large as the model, are collected.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillroll.llm.arrays import from_lists, offsets_of, owners_of, ranges, tally
+from tillroll.llm.arrays import from_lists, owners_of, ranges, tally
 from tillroll.llm.texts import portions
 
 # Training cuts sequences into stretches this long, which bounds the memory of the backward pass.
@@ -46,7 +46,7 @@ class Hmm(NamedTuple):
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> "Hmm":
         """How often each start, transition and emission is used, given the sequences."""
-        _, steps = _side_by_side(symbols, offsets)
+        steps = list(_side_by_side(symbols.astype(np.intp), offsets)[1])
         forward = list(self._forward(steps))
         moves = np.zeros(self.transition.shape)
         ahead = self.emission[:0]
@@ -60,7 +60,7 @@ class Hmm(NamedTuple):
         emitted = [np.bincount(seen, own, len(self.emission)) for own in posteriors.copy("C")]
         return Hmm(forward[0][0].sum(axis=0), moves * self.transition, np.transpose(emitted))
 
-    def _forward(self, steps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _forward(self, steps: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """At each step: the states' chances given the symbols so far, and that symbol's chance."""
         expected, adding = self.start[None, :], np.ones_like(self.start[:, None])
         for step in steps:
@@ -144,10 +144,11 @@ def _estimate(counts: Hmm) -> Hmm:
     )
 
 
-def _side_by_side(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+def _side_by_side(
+    symbols: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, Iterator[np.ndarray]]:
     """The sequences from longest to shortest, and at each step the symbols of those that last."""
     sizes = np.diff(offsets)
     order = np.argsort(-sizes, kind="stable")
-    lasting = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
-    by_step = symbols[offsets[order][ranges(0, lasting)] + owners_of(lasting)].astype(np.intp)
-    return order, np.split(by_step, offsets_of(lasting)[1:-1])
+    starts, lasting = offsets[order], len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
+    return order, (symbols[step:].take(starts[:count]) for step, count in enumerate(lasting))

@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.llm.arrays import list_sums, offsets_of, to_lists
+from tillroll.llm.arrays import from_lists, list_sums, offsets_of, to_lists
 from tillroll.llm.hmm import Hmm, baum_welch
-from tillroll.llm.texts import map_texts, text_portions, whole_text
+from tillroll.llm.texts import batch_portions, map_texts, whole_text
 from tillroll.storage import materialize
 
-_PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 4 << 20
 
 # The end token is spelled as the one string that no word can be.
 _END = ""
@@ -42,7 +42,7 @@ _LEAST_EMITTED = 3
 
 _PARTIAL_SCORES = """
     n_tokens long, n_known long, n_classed long, log_counts double, classed_log_counts double,
-    hidden_score double, rare_words array<string>"""
+    rare_words array<string>, hidden_score double"""
 
 
 class Lexicon(NamedTuple):
@@ -116,8 +116,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_common_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_portions(batch["text"], _PORTION_BYTES):
-                yield _partial_scores(batch[rows], lexicon, hmm)
+            parts = batch_portions([batch], _PORTION_BYTES)
+            sums = pa.Table.from_batches(_unigram_sums(part, lexicon) for part in parts)
+            # The recursion takes a step for each token of the longest text, so all go side by side.
+            hidden = pa.array(hmm.log10_likelihoods(*from_lists(sums["symbols"])))
+            yield from sums.drop("symbols").append_column("hidden_score", hidden).to_batches()
 
     texts = docs.select("doc_id", whole_text("text").alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PARTIAL_SCORES)])
@@ -155,14 +158,13 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in text_portions(batch["text"], _PORTION_BYTES):
-            tokens, _ = tokenize(batch["text"][rows])
-            yield pa.record_batch(tokens.value_counts().flatten(), ["word", "count"])
+    for part in batch_portions(batches, 2 * _PORTION_BYTES):
+        tokens, _ = tokenize(part["text"])
+        yield pa.record_batch(tokens.value_counts().flatten(), ["word", "count"])
 
 
-def _partial_scores(rows: pa.RecordBatch, lexicon: Lexicon, hmm: Hmm) -> pa.RecordBatch:
-    """All that can be said of each text without the counts of its ``rare_words``."""
+def _unigram_sums(rows: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
+    """Each text's ``symbols``, and its sums as far as they go without its ``rare_words``."""
     tokens, offsets = tokenize(rows["text"])
     places = lexicon.places(tokens)
     log_counts = np.log10(np.append(lexicon.counts, 0) + 1)[places]
@@ -174,7 +176,7 @@ def _partial_scores(rows: pa.RecordBatch, lexicon: Lexicon, hmm: Hmm) -> pa.Reco
         "n_classed": list_sums(classed, offsets),
         "log_counts": list_sums(log_counts, offsets),
         "classed_log_counts": list_sums(log_counts * classed, offsets),
-        "hidden_score": hmm.log10_likelihoods(np.minimum(places, lexicon.emitted), offsets),
+        "symbols": to_lists(np.minimum(places, lexicon.emitted), offsets),
         "rare_words": to_lists(tokens.filter(rare), offsets_of(list_sums(rare, offsets))),
     }
     return pa.record_batch(columns)

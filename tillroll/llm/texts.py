@@ -1,7 +1,7 @@
 """Handing texts to numpy in portions of bounded size, as code points and as hashed words."""
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +35,7 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
     return portions(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit)
 
 
-def batch_portions(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def batch_portions(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Batches cut down to about ``limit`` bytes of their column ``text``."""
     return (batch[rows] for batch in batches for rows in text_portions(batch["text"], limit))
 
