@@ -81,9 +81,11 @@ def test_counts_of_hard_texts(spark, merges, count, hard_texts):
     assert counts == [count(text) for text in hard_texts]
 
 
-def test_ids_and_round_trip_of_hard_texts(spark, ranks, encode, hard_texts):
+@pytest.mark.parametrize("common_words", [0, 3000])
+def test_ids_and_round_trip_of_hard_texts(spark, ranks, encode, hard_texts, common_words):
     ids = [None if n % 7 == 0 else n // 2 for n in range(len(hard_texts))]
-    encoded = byte_bpe.encode(documents(spark, hard_texts, ids), ranks, keep=["doc_id", "words"])
+    docs = documents(spark, hard_texts, ids)
+    encoded = byte_bpe.encode(docs, ranks, keep=["doc_id", "words"], common_words=common_words)
     assert_same_rows(
         encoded.withColumn("decoded", byte_bpe.decode("token_ids", ranks)),
         [(n, "extra", encode(text), (text or "").encode()) for n, text in zip(ids, hard_texts)],

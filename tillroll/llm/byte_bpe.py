@@ -2,31 +2,37 @@
 
 Each block of texts becomes one row that holds the block's distinct words as arrays of bytes. Spark
 folds the ranked merges over each of those arrays, looking ranks up in a literal map, and then puts
-the texts together from the encoded words. Words are distinct by block rather than over the corpus,
-because joining a corpus-wide list back to the texts would shuffle every word of every text. As it
-is, nothing is shuffled.
+the texts together from the encoded words. Joining a corpus-wide list of words back to the texts
+would shuffle every word of every text. So only the commonest words are folded once for the corpus
+and travel with the tasks, and the rest are folded once for each block. No text is shuffled.
 
 A null or empty text has no ids. Each row is encoded on its own and whole, repeats included.
 """
 
 import base64
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from tillroll.functions.text import once
 from tillroll.llm.arrays import to_lists
 from tillroll.llm.pretokenizer import BLOCK_BYTES, distinct_words
-from tillroll.llm.texts import text_portions, whole_text
+from tillroll.llm.texts import batch_portions, whole_text
 from tillroll.llm.vocabularies import token_bounds
 
 # The fold is quadratic in a word's length, so longer words are merged beforehand, with a heap.
 LONGEST_FOLDED = 256
 
+# A word that travels with the tasks has at most this many bytes, which bounds their total.
+_LONGEST_COMMON = 24
+
 # The fold's state has one number for each token, made of these fields from high to low: the rank
 # of its merge with the next token, its place, its id and the next token's id. The least number is
 # thus the merge that is due. Structs would say the same at twice the time.
@@ -43,22 +49,30 @@ def encode(
     ranks: dict[bytes, int],
     keep: Sequence[str | Column] = ("doc_id",),
     text: str | Column = "text",
+    *,
+    common_words: int = 500_000,
+    sample_texts: int = 50_000,
 ) -> DataFrame:
-    """The ``keep`` columns of each row, and the ``token_ids`` of its text."""
+    """The ``keep`` columns of each row, and the ``token_ids`` of its text.
+
+    The ``common_words`` are picked from about ``sample_texts`` rows. Which they are decides only
+    how often a word is folded, never its ids.
+    """
     if max(ranks.values()) >= _NO_TOKEN:
         raise ValueError(f"ranks must be below {_NO_TOKEN}")
     rows = docs.select(F.struct(*keep).alias("kept"), whole_text(text).alias("text"))
-    numbers = ArrayType(IntegerType())
-    member = StructType().add(rows.schema["kept"]).add("places", numbers)
-    block = StructType().add("words", ArrayType(numbers)).add("texts", ArrayType(member))
+    rank_map = _rank_map(ranks)
+    sample = rows.sample(min(1.0, sample_texts / max(1, rows.count())), seed=0).select("text")
+    common = _encode_common_words(sample, common_words, ranks, rank_map)
+
+    member = StructType().add(rows.schema["kept"]).add("places", ArrayType(IntegerType()))
+    block = StructType.fromDDL("merged array<array<int>>, unmerged array<array<int>>")
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_portions(batch["text"], BLOCK_BYTES):
-                yield _as_block(batch[part], ranks)
+        return (_as_block(part, common, ranks) for part in batch_portions(batches, BLOCK_BYTES))
 
     def merge_words(rank_map: Column) -> Column:
-        return F.transform("words", lambda word: _merge(word, rank_map))
+        return F.concat("merged", F.transform("unmerged", lambda word: _merge(word, rank_map)))
 
     def assemble(encoded: Column) -> Column:
         def ids_of(text: Column) -> Column:
@@ -66,8 +80,8 @@ def encode(
 
         return F.transform("texts", lambda text: F.struct(text["kept"], ids_of(text)))
 
-    texts = _let(_let(_rank_map(ranks), merge_words), assemble)
-    blocks = rows.mapInArrow(in_blocks, block)
+    texts = once(once(rank_map, merge_words), assemble)
+    blocks = rows.mapInArrow(in_blocks, block.add("texts", ArrayType(member)))
     return blocks.select(F.inline(texts).alias("kept", "token_ids")).select("kept.*", "token_ids")
 
 
@@ -82,11 +96,52 @@ def decode(token_ids: str | Column, ranks: dict[bytes, int]) -> Column:
     return joined.cast("binary").alias("decoded")
 
 
-def _as_block(rows: pa.RecordBatch, ranks: dict[bytes, int]) -> pa.RecordBatch:
-    """One row: the distinct words as the ids that merging starts from, and the texts' words."""
+def _encode_common_words(
+    texts: DataFrame, count: int, ranks: dict[bytes, int], rank_map: Column
+) -> pa.Table:
+    """The ``count`` most frequent short words in ``texts``: each ``word`` and its ``ids``."""
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batch_portions(batches, BLOCK_BYTES):
+            words, places, _ = distinct_words(part["text"])
+            yield pa.record_batch({"word": words, "uses": np.bincount(places)})
+
+    def spell_out(words: pa.Array) -> pa.Array:
+        return _starting_ids(words, ranks)
+
+    return (
+        texts.mapInArrow(count_words, "word binary, uses long")
+        .where(F.length("word") <= _LONGEST_COMMON)
+        .groupBy("word")
+        .agg(F.sum("uses").alias("uses"))
+        .orderBy(F.desc("uses"), "word")
+        .limit(count)
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism, "word")
+        .withColumn("start", F.arrow_udf(spell_out, "array<int>")("word"))
+        .select("word", once(rank_map, lambda bound: _merge(F.col("start"), bound)).alias("ids"))
+        .toArrow()
+    )
+
+
+def _as_block(rows: pa.RecordBatch, common: pa.Table, ranks: dict[bytes, int]) -> pa.RecordBatch:
+    """One row: the distinct words, the common ones first, and each text as places among them."""
+    words, places, offsets = distinct_words(rows["text"])
+    found = pc.index_in(words, common["word"])
+    moved_to = np.argsort(np.argsort(np.asarray(found.is_null()), kind="stable")).astype(np.int32)
+    members = {"kept": rows["kept"], "places": to_lists(moved_to[places], offsets)}
+    whole = {
+        "merged": common["ids"].take(found.drop_null()).combine_chunks(),
+        "unmerged": _starting_ids(words.filter(found.is_null()), ranks),
+        "texts": pa.record_batch(members).to_struct_array(),
+    }
+    return pa.record_batch({name: to_lists(own, [0, len(own)]) for name, own in whole.items()})
+
+
+def _starting_ids(words: pa.Array, ranks: dict[bytes, int]) -> pa.Array:
+    """Each word as the ids of its bytes, unless it is a token as a whole or too long to fold."""
     byte_ids = [ranks[bytes([byte])] for byte in range(256)]
 
-    def starting_ids(word: bytes) -> list[int]:
+    def ids_of(word: bytes) -> list[int]:
         if word in ranks:
             return [ranks[word]]
         if len(word) <= LONGEST_FOLDED:
@@ -94,13 +149,7 @@ def _as_block(rows: pa.RecordBatch, ranks: dict[bytes, int]) -> pa.RecordBatch:
         bounds = token_bounds(word, lambda pair: ranks.get(b"".join(pair)))
         return [ranks[word[start:end]] for start, end in pairwise(bounds)]
 
-    words, places, offsets = distinct_words(rows["text"])
-    members = {"kept": rows["kept"], "places": to_lists(places, offsets)}
-    whole = {
-        "words": pa.array(map(starting_ids, words.to_pylist()), pa.list_(pa.int32())),
-        "texts": pa.record_batch(members).to_struct_array(),
-    }
-    return pa.record_batch({name: to_lists(own, [0, len(own)]) for name, own in whole.items()})
+    return pa.array(map(ids_of, words.to_pylist()), pa.list_(pa.int32()))
 
 
 def _rank_map(ranks: dict[bytes, int]) -> Column:
@@ -122,7 +171,7 @@ def _merge(word: Column, rank_map: Column) -> Column:
             rank = F.coalesce(rank_map[(pair % _BUCKETS).cast("int")][pair], F.lit(_NO_TOKEN))
             return F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(pair)
 
-        fields = _let(F.shiftleft(token, _ID_BITS).bitwiseOR(following), ranked)
+        fields = once(F.shiftleft(token, _ID_BITS).bitwiseOR(following), ranked)
         return fields.bitwiseOR(F.shiftleft(place.cast("long"), _PLACE_SHIFT))
 
     def token_of(fields: Column) -> Column:
@@ -141,7 +190,7 @@ def _merge(word: Column, rank_map: Column) -> Column:
                 .otherwise(entry(n, merged, fields.bitwiseAND(_NO_TOKEN))),
             )
 
-        return F.when(merged < _NO_TOKEN, _let(place, close_up)).otherwise(state)
+        return F.when(merged < _NO_TOKEN, once(place, close_up)).otherwise(state)
 
     def first_entry(token: Column, n: Column) -> Column:
         return entry(n, token.cast("long"), F.coalesce(F.get(word, n + 1), F.lit(_NO_TOKEN)))
@@ -149,17 +198,12 @@ def _merge(word: Column, rank_map: Column) -> Column:
     folded = F.aggregate(
         word,
         F.transform(word, first_entry),
-        lambda state, _: _let(F.array_min(state), lambda best: apply(state, best)),
+        lambda state, _: once(F.array_min(state), lambda best: apply(state, best)),
         lambda state: F.transform(state, lambda fields: token_of(fields).cast("int")),
     )
     return F.when(F.size(word).between(2, LONGEST_FOLDED), folded).otherwise(word)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.aggregate(F.array(), value, lambda same, _: same, body)
-
-
 def _literal(value: list, data_type: str) -> Column:
     """A large constant. The optimizer parses it once, where ``lit`` would plan every element."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
