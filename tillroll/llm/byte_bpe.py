@@ -12,6 +12,7 @@ A null or empty text has no ids. Each row is encoded on its own and whole, repea
 import base64
 import json
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,9 +24,13 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tillroll.functions.text import once
 from tillroll.llm.arrays import to_lists
-from tillroll.llm.pretokenizer import BLOCK_BYTES, distinct_words
+from tillroll.llm.pretokenizer import distinct_words
 from tillroll.llm.texts import batch_portions, whole_text
 from tillroll.llm.vocabularies import token_bounds
+from tillroll.storage import materialize
+
+# The text in a block. As one row, with every id an object, it takes some twenty times that.
+BLOCK_BYTES = 4 << 20
 
 # The fold is quadratic in a word's length, so longer words are merged beforehand, with a heap.
 LONGEST_FOLDED = 256
@@ -41,7 +46,7 @@ _PLACE_SHIFT, _RANK_SHIFT = 2 * _ID_BITS, 2 * _ID_BITS + _PLACE_BITS
 _NO_TOKEN = (1 << _ID_BITS) - 1
 
 # Spark searches a map from its start, so the rank map is dealt into this (prime) number of maps.
-_BUCKETS = 32_749
+_BUCKETS = 16_381
 
 
 def encode(
@@ -50,8 +55,8 @@ def encode(
     keep: Sequence[str | Column] = ("doc_id",),
     text: str | Column = "text",
     *,
-    common_words: int = 500_000,
-    sample_texts: int = 50_000,
+    common_words: int = 300_000,
+    sample_texts: int = 30_000,
 ) -> DataFrame:
     """The ``keep`` columns of each row, and the ``token_ids`` of its text.
 
@@ -109,7 +114,7 @@ def _encode_common_words(
     def spell_out(words: pa.Array) -> pa.Array:
         return _starting_ids(words, ranks)
 
-    return (
+    common = materialize(
         texts.mapInArrow(count_words, "word binary, uses long")
         .where(F.length("word") <= _LONGEST_COMMON)
         .groupBy("word")
@@ -117,10 +122,10 @@ def _encode_common_words(
         .orderBy(F.desc("uses"), "word")
         .limit(count)
         .repartition(texts.sparkSession.sparkContext.defaultParallelism, "word")
-        .withColumn("start", F.arrow_udf(spell_out, "array<int>")("word"))
-        .select("word", once(rank_map, lambda bound: _merge(F.col("start"), bound)).alias("ids"))
-        .toArrow()
+        .select("word", F.arrow_udf(spell_out, "array<int>")("word").alias("ids"))
     )
+    merged = once(rank_map, lambda bound: _merge(F.col("ids"), bound))
+    return common.withColumn("ids", merged).toArrow().combine_chunks()
 
 
 def _as_block(rows: pa.RecordBatch, common: pa.Table, ranks: dict[bytes, int]) -> pa.RecordBatch:
@@ -146,20 +151,28 @@ def _starting_ids(words: pa.Array, ranks: dict[bytes, int]) -> pa.Array:
             return [ranks[word]]
         if len(word) <= LONGEST_FOLDED:
             return [byte_ids[byte] for byte in word]
-        bounds = token_bounds(word, lambda pair: ranks.get(b"".join(pair)))
+        bounds = token_bounds(word, partial(_joined_rank, ranks))
         return [ranks[word[start:end]] for start, end in pairwise(bounds)]
 
     return pa.array(map(ids_of, words.to_pylist()), pa.list_(pa.int32()))
 
 
+def _joined_rank(ranks: dict[bytes, int], pair: Sequence[bytes], but: bytes = b"") -> int | None:
+    joined = b"".join(pair)
+    return None if joined == but else ranks.get(joined)
+
+
 def _rank_map(ranks: dict[bytes, int]) -> Column:
-    """For every two tokens that spell a third, its rank by their two ids."""
+    """Each token's rank, by the ids of the two tokens that it is merged from.
+
+    The bytes within a token merge in the same order wherever it stands, so there is one such pair.
+    """
     buckets = [{} for _ in range(_BUCKETS)]
     for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            if token[:cut] in ranks and token[cut:] in ranks:
-                pair = ranks[token[:cut]] << _ID_BITS | ranks[token[cut:]]
-                buckets[pair % _BUCKETS][pair] = rank
+        _, cut, *rest = token_bounds(token, partial(_joined_rank, ranks, but=token))
+        if rest == [len(token)]:
+            pair = ranks[token[:cut]] << _ID_BITS | ranks[token[cut:]]
+            buckets[pair % _BUCKETS][pair] = rank
     return _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
 
 

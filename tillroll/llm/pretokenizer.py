@@ -17,9 +17,6 @@ from tillroll.llm.texts import Characters, characters_of, text_portions
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Text whose distinct words are encoded together. More of it finds more repeats, and takes memory.
-BLOCK_BYTES = 16 << 20
-
 # The letters of contractions have classes of their own. BLANK is white space other than a space.
 _Class = IntEnum("_Class", "LETTER STMD RV E L NUMBER OTHER QUOTE SPACE BLANK END", start=0)
 _State = IntEnum(

@@ -15,10 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from tillroll.llm.arrays import list_sums, offsets_of
-from tillroll.llm.pretokenizer import BLOCK_BYTES, distinct_words
+from tillroll.llm.pretokenizer import distinct_words
 from tillroll.llm.texts import map_texts
 from tillroll.llm.vocabularies import MergeList, token_bounds
 
+# Text whose distinct words are counted together. More of it finds more repeats, and takes memory.
+BLOCK_BYTES = 16 << 20
+
 
 class CountingTransducer:
     """Counts the tokens of a word by one table lookup for each byte.
