@@ -175,17 +175,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def shuffled_once(rows: DataFrame) -> DataFrame:
-    """Run the shuffles of ``rows`` now, and let every later reader start from their output.
-
-    Nothing is written besides. The lineage stays, so what a lost executor held is computed again.
-    """
-    spark, plan = rows.sparkSession, rows._jdf
-    shuffled = plan.queryExecution().toRdd()
-    table = spark._jsparkSession.internalCreateDataFrame(shuffled, plan.schema(), False)
-    return DataFrame(table, spark)
-
-
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path`` and return a reader of that table."""
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
