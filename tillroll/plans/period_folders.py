@@ -13,7 +13,7 @@ from tillroll.functions.dates import month_code, period_of
 from tillroll.operators.ordering import number_rows
 from tillroll.schemas import EXPORT, KINDS, TEXT, Field, Kind
 from tillroll.session import run_together
-from tillroll.sinks.folders import read_csv, write_csv
+from tillroll.sinks.folders import read_csv, write_csv_tree
 from tillroll.sinks.outputs import EXPORT_FOLDERS, EXPORTED_TABLES
 from tillroll.sources.csv_files import ROW_NO
 from tillroll.sources.inputs import read_loaded
@@ -37,7 +37,7 @@ def export_tables(spark: SparkSession, tables: Mapping[Kind, DataFrame], path: s
     def export(kind: Kind) -> None:
         rows = number_rows(tables[kind], EXPORT, ["rec_no"])
         named = rows.withColumns({"month": month, "file": staged_name(kind)})
-        write_csv(named, path, (ROW_NO, *kind.fields), folders, ["row_no"], keep_others=True)
+        write_csv_tree(named, path, (ROW_NO, *kind.fields), folders, ["row_no"], keep_others=True)
 
     run_together(spark, (partial(export, kind) for kind in tables))
 

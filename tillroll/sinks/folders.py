@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import stack
 from tillroll.schemas import BINARY_FILE_SCHEMA, TEXT, Field
 from tillroll.session import task_count
+from tillroll.sinks import mounted
 from tillroll.storage import exists, has_partitions, no_rows, partition_values
 
 logger = logging.getLogger(__name__)
@@ -31,6 +33,8 @@ _NO_SIDE_FILES = {
     "fs.file.impl.disable.cache": True,
 }
 
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 def replacing(rows: DataFrame, folders: Sequence[str], keep_others: bool) -> DataFrameWriter:
     """A writer that replaces its whole target or, with ``keep_others``, the folders it fills."""
@@ -63,6 +67,44 @@ def write_csv(
     logger.info("wrote %s", path)
 
 
+def write_csv_tree(
+    rows: DataFrame,
+    path: str,
+    fields: Sequence[Field],
+    folders: Mapping[str, str],
+    order: Sequence[str],
+    keep_others: bool = False,
+    header: bool = True,
+    finished: bool = False,
+) -> None:
+    """``write_csv`` for very many folders. On a mounted file system the tasks fill the new ones.
+
+    Without ``header``, the headers are among the rows and no file is cut into parts. With
+    ``finished``, the one field holds whole lines of CSV.
+    """
+    part_rows = PART_ROWS if header else 0
+    options = {"header": header, "maxRecordsPerFile": part_rows}
+    options |= _FINISHED_LINES if finished else {}
+    root = mounted.mounted_path(rows.sparkSession, path)
+    if root is None:
+        write_csv(rows, path, fields, folders, order, keep_others, **options)
+        return
+
+    texts = {Field(f"cell_{n}", TEXT, field.label): field for n, field in enumerate(fields)}
+    columns = {**folders, **{text.name: field.name for text, field in texts.items()}}
+    cells = rows.sortWithinPartitions(*folders.values(), *order).selectExpr(
+        *(f"string({column}) AS {name}" for name, column in columns.items())
+    )
+    quoted = [text.name for text, field in texts.items() if field.type == TEXT and not finished]
+    labels = [field.label for field in fields] if header else None
+    with mounted.filling_new_folders(cells, root, [*folders], quoted, labels, part_rows) as rest:
+        rest = rest.withColumn("place", F.monotonically_increasing_id())
+        layout = path, [*texts], {name: name for name in folders}, ["place"]
+        write_csv(rest, *layout, keep_others, **options, **_NO_MARKER)
+    if not keep_others:
+        Path(root, "_SUCCESS").touch()
+
+
 def write_csv_per_place(
     rows: DataFrame,
     places: DataFrame,
@@ -111,14 +153,17 @@ def write_cells(
 def write_nothing(spark: SparkSession, path: str) -> None:
     """Replace an output folder by one without files."""
     writer = replacing(no_rows(spark, "folder int, cell int"), ["folder"], keep_others=False)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).csv(path)
+    writer.options(**_NO_MARKER).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, fields: Sequence[Field], folders: str) -> DataFrame:
     """Read back what ``write_csv`` wrote. ``folders`` is the schema of the folder columns."""
-    schema = ", ".join([*(f"{field.name} {field.type}" for field in fields), folders])
+    cells = ", ".join(f"{field.name} {field.type}" for field in fields)
+    schema = f"{cells}, {folders}"
     if not exists(spark, path):
         return no_rows(spark, schema)
+    if (root := mounted.mounted_path(spark, path)) and mounted.has_many_folders(root):
+        return mounted.read_cells(mounted.list_parts(spark, root, folders), cells)
     return spark.read.schema(schema).options(header=True, multiLine=True, **_DIALECT).csv(path)
 
 
