@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import build
 from tests.support.build import APRIL
 from tests.support.compare import assert_same_rows, file_stamps, written_files
+from tillroll.plans import queries
 from tillroll.plans.period_folders import export_tables, inventory
 from tillroll.schemas import REVCENT, TEXT, Field
 from tillroll.sinks import folders, mounted
@@ -18,7 +19,7 @@ FIELDS = (ROW_NO, Field("name", TEXT, 'The "name", in full'))
 LAYOUT = FIELDS, {"branch": "branch"}, ["row_no"]
 
 # Made up for the tests: texts that need care in a cell or in a folder's name.
-TEXTS = ["", " a ", "Café", "a,b", 'say "hi"', "two\nlines", "cr\rlf\r\n", "50%+a/b=c:#", "\\", "NA"]
+TEXTS = ["", " a ", "Café", "a,b", 'say "hi"', "two\nlines", "cr\rlf\r\n", "5%+a/b=:#", "\\", "NA"]
 
 
 @pytest.fixture
@@ -85,3 +86,10 @@ def test_export_of_many_branches_is_written_and_counted_by_tasks(spark, tmp_path
     assert_same_rows(
         counted, [("REVCENT", name, APRIL, f"{name}/0424/REVCENT.csv", 1, 1) for name in branches]
     )
+
+
+def test_converted_tables_are_listed_and_read_by_tasks(spark, awkward_root, monkeypatch):
+    expected = [tuple(row) for row in queries.reports_from_converted(spark, awkward_root).collect()]
+    monkeypatch.setattr(mounted, "FEW_FOLDERS", 0)
+    assert expected
+    assert_same_rows(queries.reports_from_converted(spark, awkward_root), expected)

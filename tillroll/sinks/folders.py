@@ -146,8 +146,8 @@ def write_cells(
     """
     fields = [Field(f"cell_{place}", TEXT) for place in range(width or 1)]
     rows = rows.selectExpr("*", *(f"cells[{n}] AS {field.name}" for n, field in enumerate(fields)))
-    options = {"header": False, "maxRecordsPerFile": 0, **({} if width else _FINISHED_LINES)}
-    write_csv(rows, path, fields, folders, order, keep_others, **options)
+    layout = path, fields, folders, order
+    write_csv_tree(rows, *layout, keep_others, header=False, finished=not width)
 
 
 def write_nothing(spark: SparkSession, path: str) -> None:
@@ -172,6 +172,8 @@ def read_parts(spark: SparkSession, path: str, folders: str) -> DataFrame:
     schema = f"{BINARY_FILE_SCHEMA}, {folders}"
     if not has_partitions(spark, path):
         return no_rows(spark, schema)
+    if (root := mounted.mounted_path(spark, path)) and mounted.has_many_folders(root):
+        return mounted.with_content(mounted.list_parts(spark, root, folders))
     return spark.read.format("binaryFile").schema(schema).load(path)
 
 

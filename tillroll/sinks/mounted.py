@@ -127,6 +127,12 @@ def list_parts(spark: SparkSession, root: str, folders: str) -> DataFrame:
     return checkpoint(files.repartition(max(cores, math.ceil(weight / _TASK_BYTES)), "path"))
 
 
+def with_content(parts: DataFrame) -> DataFrame:
+    """Add the ``content`` to ``list_parts``. A file is opened only if a query uses that."""
+    read = F.udf(lambda path: Path(path).read_bytes(), "binary", useArrow=False)
+    return parts.withColumn("content", read("path"))
+
+
 def read_cells(parts: DataFrame, schema: str) -> DataFrame:
     """The rows below the headers of ``list_parts``, typed by position, with the folder columns."""
     columns, files = StructType.fromDDL(schema), parts.drop("length")
