@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import build
 from tests.support.build import APRIL
 from tests.support.compare import assert_same_rows, file_stamps, written_files
+from tests.support.small_chain import deliver
 from tillroll.plans import queries
 from tillroll.plans.period_folders import export_tables, inventory
 from tillroll.schemas import REVCENT, TEXT, Field
@@ -35,9 +36,15 @@ def left_to_spark(monkeypatch):
     counts, write_csv = [], folders.write_csv
 
     def counting(rows, *arguments, **options):
-        rows = rows.localCheckpoint()
-        counts.append(rows.count())
-        write_csv(rows, *arguments, **options)
+        seen = rows.sparkSession.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        write_csv(rows.mapInArrow(count, rows.schema), *arguments, **options)
+        counts.append(seen.value)
 
     monkeypatch.setattr(folders, "write_csv", counting)
     return counts
@@ -93,3 +100,18 @@ def test_converted_tables_are_listed_and_read_by_tasks(spark, awkward_root, monk
     monkeypatch.setattr(mounted, "FEW_FOLDERS", 0)
     assert expected
     assert_same_rows(queries.reports_from_converted(spark, awkward_root), expected)
+
+
+@pytest.fixture
+def uploaded(roots, monkeypatch):
+    """An input root with one delivery from each of two branches, whose outputs count as many."""
+    for branch in ("Quay", "Mill"):
+        deliver(roots[0], branch, "2024-04-07", [1, 2])
+    monkeypatch.setattr(mounted, "FEW_FOLDERS", 2)
+    return roots[0]
+
+
+def test_branch_reports_are_written_and_totalled_by_tasks(spark, uploaded, left_to_spark):
+    totals = queries.branch_reports(spark, uploaded).where("report = 'GROUP_SALES'")
+    assert_same_rows(totals.select("branch", "row_count"), [("Quay", 2), ("Mill", 2)])
+    assert set(left_to_spark) == {0}

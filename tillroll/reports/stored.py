@@ -19,7 +19,13 @@ from tillroll.reports.layouts import BRANCH, REPORTS, Report
 from tillroll.reports.sales import Detail
 from tillroll.schemas import EXPORT, TEXT
 from tillroll.session import run_together
-from tillroll.sinks.folders import read_csv, read_parts, write_csv, write_csv_per_place
+from tillroll.sinks.folders import (
+    read_csv,
+    read_parts,
+    write_csv,
+    write_csv_per_place,
+    write_csv_tree,
+)
 from tillroll.sinks.outputs import Outputs
 from tillroll.sources.csv_files import ROW_NO, header_labels, read_rows
 from tillroll.storage import checkpoint, store
@@ -59,7 +65,7 @@ def publish_per_export(
         layout = path, report.fields, _BY_EXPORT, report.order
         if report.is_detail:
             numbered = rows.numbered()
-            write_csv(numbered, *layout, keep_others)
+            write_csv_tree(numbered, *layout, keep_others)
             empty = exports.join(rows.transactions.select(*EXPORT).distinct(), list(EXPORT), "anti")
             write_csv_per_place(numbered.limit(0), empty, *layout, keep_others=True)
         else:
