@@ -1,17 +1,34 @@
 """Repeatable k-means over branches."""
 
+import sys
+import zlib
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
+from operator import add
 
+import numpy as np
+from pyspark import RDD, Broadcast, cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, Vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.session import run_together
 from tillroll.storage import checkpoint
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESTARTS = 4
+MAX_STEPS = 500
 BRANCHES_PER_TASK = 100_000
 
+# MLlib collects every centre in full at every step, so it only gets centres of this many numbers.
+SMALL_CENTRES = 1 << 16
+
+_MOVERS_PER_TASK = 5_000
+
 
 def cluster_branches(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add each branch's ``cluster``, by the Euclidean distance of ``profile`` arrays or vectors.
@@ -31,13 +48,75 @@ def cluster_branches(profiles: DataFrame, clusters: int) -> DataFrame:
         .sortWithinPartitions("branch")
         .withColumn("features", array_to_vector("profile") if is_array else profiles["profile"])
     )
+    is_small = clusters * len(points.first().features) <= SMALL_CENTRES
+    steps = {"initSteps": 4, "tol": 1e-12, "maxIter": MAX_STEPS if is_small else 0}
     starts = (
-        KMeans(k=clusters, seed=seed, initSteps=4, tol=1e-12, maxIter=500, predictionCol="cluster")
-        for seed in range(RESTARTS)
+        KMeans(k=clusters, seed=seed, predictionCol="cluster", **steps) for seed in range(RESTARTS)
     )
     models = run_together(spark, (partial(start.fit, points) for start in starts))
+    if not is_small:
+        spread = points.repartition(1 + count // _MOVERS_PER_TASK, "branch")
+        return _cluster_by_moves(spread, [np.array(model.clusterCenters()) for model in models])
     best = min(
         models,
         key=lambda m: (m.summary.clusterSizes.count(0), float(f"{m.summary.trainingCost:.9e}")),
     )
     return best.transform(points).drop("features")
+
+
+def _cluster_by_moves(points: DataFrame, starts: list[np.ndarray]) -> DataFrame:
+    """Replace the ``features`` by the ``cluster``, by the best outcome of the starting centres."""
+    spark = points.sparkSession
+    vectors = points.select("features").rdd.map(lambda row: row.features).cache()
+    try:
+        outcomes = run_together(spark, (partial(_settle, vectors, start) for start in starts))
+    finally:
+        vectors.unpersist()
+    _, best = min(outcomes, key=lambda outcome: outcome[0])
+    nearest = F.udf(lambda vector: _nearest(vector, best)[0], "int", useArrow=False)
+    return checkpoint(points.withColumn("cluster", nearest("features")).drop("features"))
+
+
+def _settle(vectors: RDD, centres: np.ndarray) -> tuple[tuple[int, float], Broadcast]:
+    """Run k-means to its end. Returns the number of empty clusters and the cost, and the centres.
+
+    A step collects only how the moving branches change the clusters' sums, which is mostly zeros.
+    """
+    totals, now = np.zeros((len(centres), centres.shape[1] + 1)), None
+    for _ in range(MAX_STEPS):
+        before, now = now, vectors.context.broadcast((centres.T.copy(), (centres**2).sum(axis=1)))
+        moves = vectors.mapPartitions(partial(_moves, before=before, now=now))
+        changes = moves.reduceByKey(add).mapValues(zlib.compress).collect()
+        if before:
+            before.destroy()
+        if not changes:
+            break
+        for cluster, change in changes:
+            totals[cluster] += np.frombuffer(zlib.decompress(change))
+            if members := totals[cluster, -1]:
+                centres[cluster] = totals[cluster, :-1] / members
+    cost = vectors.map(lambda vector: _nearest(vector, now)[1]).sum()
+    return (int(np.sum(totals[:, -1] == 0)), float(f"{cost:.9e}")), now
+
+
+def _moves(
+    vectors: Iterator[Vector], before: Broadcast | None, now: Broadcast
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each cluster that gains or loses members, the change of their sum and their count."""
+    changes = defaultdict(float)
+    for vector in vectors:
+        old, new = _nearest(vector, before)[0] if before else None, _nearest(vector, now)[0]
+        if new != old:
+            member = np.append(vector.toArray(), 1)
+            changes[new] += member
+            if old is not None:
+                changes[old] -= member
+    return iter(changes.items())
+
+
+def _nearest(vector: Vector, centres: Broadcast) -> tuple[int, float]:
+    """The nearest of the centres, and the square of the distance to it."""
+    by_dimension, squares = centres.value
+    used = by_dimension[vector.indices] if isinstance(vector, SparseVector) else by_dimension
+    distances = squares - 2 * (vector.values @ used) + vector.values @ vector.values
+    return int(distances.argmin()), float(distances.min())

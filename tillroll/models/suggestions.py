@@ -16,7 +16,7 @@ from tillroll.functions.measures import QUANTITY
 from tillroll.functions.text import comparable_name
 from tillroll.models.clustering import cluster_branches
 from tillroll.operators.aggregates import combine
-from tillroll.operators.joins import match, stack
+from tillroll.operators.joins import match, shuffle_if_large, stack
 from tillroll.operators.ordering import top_per_key
 from tillroll.reports.naming import totals_by_dish
 from tillroll.storage import materialize
@@ -47,7 +47,7 @@ def suggest_dishes(
     ``peers_selling`` sell it. Dishes are ranked by that times the branch's affinity to those peers.
     There are as many ``clusters`` as the square root of the number of branches, unless given.
     """
-    shares = materialize(shares)
+    shares = shuffle_if_large(materialize(shares))
     branches = shares.select("branch").distinct().count()
     peers = materialize(_peer_groups(shares, branches, clusters or math.isqrt(branches)))
     listed = menu.select("branch", comparable_name("descript").alias("dish"))
@@ -60,8 +60,8 @@ def suggest_dishes(
         peers.where("affinity > 0")
         .join(depths, "branch")
         .withColumn("place", F.explode(F.expr("sequence(1, depth)")))
-        .join(rankings, ["group", "place"])
-        .join(offered, ["branch", "dish"], "anti")
+        .join(shuffle_if_large(rankings), ["group", "place"])
+        .join(shuffle_if_large(offered), ["branch", "dish"], "anti")
     )
     case = "struct(affinity * expected_share AS merit, expected_share, peers, peers_selling)"
     best_cases = candidates.groupBy("branch", "dish").agg(F.expr(f"max({case}) AS best"))

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schemas import EXPORT
+from tillroll.session import source_bytes
 
 # Rows of a few numbers or a path that may be broadcast: 50 to 150 MB as a hash table.
 BROADCAST_ROWS = 1_000_000
 
+# Lists repeat from month to month, so as a hash table they take some fifty times their file size.
+SMALL_FILE_BYTES = 512 << 10
+
 
 def match(
     rows: DataFrame,
@@ -26,10 +30,12 @@ def match(
     By default these are the rules of the reports: unmatched rows stay, a null key matches a null
     key, and a key entered twice yields two rows. The result has one copy of the key columns.
 
-    No side is hinted. The lists grow with the chain, so Spark broadcasts them while they measure
-    under its threshold, and beyond it shuffles and splits the partitions that are skewed. It can
-    split only a join that shares no shuffle with an aggregate, and a null-safe join never does.
+    The branches' lists grow with the chain, so Spark may broadcast them only while they are small.
+    Beyond that it shuffles and splits the partitions that are skewed. It can split only a join
+    that shares no shuffle with an aggregate, and a null-safe join never does.
     """
+    if "branch" in scope:
+        entries = shuffle_if_large(entries)
     if not nulls_match:
         entries = entries.where(f"{key} IS NOT NULL")
     renamed = {name: f"_entry_{name}" for name in (*scope, key)}
@@ -43,6 +49,11 @@ def broadcast_if_few(keys: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFr
     return F.broadcast(keys) if keys.count() <= most_rows else keys
 
 
+def shuffle_if_large(table: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a table that only looks small because it compresses well."""
+    return table.hint("merge") if source_bytes(table) > SMALL_FILE_BYTES else table
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str = "rec_no"
 ) -> DataFrame:

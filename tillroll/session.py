@@ -59,14 +59,18 @@ def task_count(rows: DataFrame) -> int:
 def _source_splits(rows: DataFrame) -> int:
     """The splits of the files and checkpoints behind ``rows``, known without running a job."""
     split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    sources, splits = rows._jdf.queryExecution().analyzed().collectLeaves(), 0
-    checkpoints = [0]
-    for source in map(sources.apply, range(sources.size())):
-        if source.nodeName() == "LogicalRelation":
-            splits += source.relation().sizeInBytes() / split_bytes
-        elif source.nodeName() == "LogicalRDD":
-            checkpoints.append(source.rdd().getNumPartitions())
-    return max(math.ceil(splits), *checkpoints)
+    checkpoints = (source.rdd().getNumPartitions() for source in _sources(rows, "LogicalRDD"))
+    return max([math.ceil(source_bytes(rows) / split_bytes), *checkpoints])
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``, known without running a job."""
+    return sum(source.relation().sizeInBytes() for source in _sources(rows, "LogicalRelation"))
+
+
+def _sources(rows: DataFrame, kind: str) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == kind]
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
