@@ -115,3 +115,8 @@ def test_branch_reports_are_written_and_totalled_by_tasks(spark, uploaded, left_
     totals = queries.branch_reports(spark, uploaded).where("report = 'GROUP_SALES'")
     assert_same_rows(totals.select("branch", "row_count"), [("Quay", 2), ("Mill", 2)])
     assert set(left_to_spark) == {0}
+
+
+def test_masters_are_merged_from_reports_that_tasks_list(spark, uploaded):
+    lines = queries.weekly_masters(spark, uploaded).where("report = 'GROUP_SALES'")
+    assert_same_rows(lines.select("master_pos", "row_no"), [(0, 0), (1, 1), (2, 0), (3, 1)])
