@@ -15,6 +15,7 @@ from tillroll.plans.period_folders import export_tables, inventory
 from tillroll.schemas import REVCENT, TEXT, Field
 from tillroll.sinks import folders, mounted
 from tillroll.sources.csv_files import ROW_NO
+from tillroll.streaming.live import follow
 
 FIELDS = (ROW_NO, Field("name", TEXT, 'The "name", in full'))
 LAYOUT = FIELDS, {"branch": "branch"}, ["row_no"]
@@ -120,3 +121,11 @@ def test_branch_reports_are_written_and_totalled_by_tasks(spark, uploaded, left_
 def test_masters_are_merged_from_reports_that_tasks_list(spark, uploaded):
     lines = queries.weekly_masters(spark, uploaded).where("report = 'GROUP_SALES'")
     assert_same_rows(lines.select("master_pos", "row_no"), [(0, 0), (1, 1), (2, 0), (3, 1)])
+
+
+def test_ingest_adds_a_branch_beside_the_others_by_tasks(spark, roots, left_to_spark):
+    for branch in ("Quay", "Mill"):
+        deliver(roots[0], branch, "2024-04-07", [1, 2])
+        summaries = follow(spark, *roots, "reports")
+    assert {row.branch for row in summaries.collect()} == {"Quay", "Mill"}
+    assert set(left_to_spark) == {0}
