@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.support import build
 from tests.support.build import APRIL
 from tests.support.compare import assert_same_rows, file_stamps, written_files
-from tests.support.small_chain import deliver
+from tests.support.small_chain import RUN_DATE, deliver
 from tillroll.plans import queries
 from tillroll.plans.period_folders import export_tables, inventory
+from tillroll.plans.refresh import run_refresh
 from tillroll.schemas import REVCENT, TEXT, Field
 from tillroll.sinks import folders, mounted
 from tillroll.sources.csv_files import ROW_NO
@@ -129,3 +130,9 @@ def test_ingest_adds_a_branch_beside_the_others_by_tasks(spark, roots, left_to_s
         summaries = follow(spark, *roots, "reports")
     assert {row.branch for row in summaries.collect()} == {"Quay", "Mill"}
     assert set(left_to_spark) == {0}
+
+
+def test_refresh_is_written_by_tasks(spark, uploaded, roots, left_to_spark):
+    actions = run_refresh(spark, uploaded, roots[1], RUN_DATE).select("branch", "action")
+    assert_same_rows(actions, [("Quay", "new"), ("Mill", "new")])
+    assert set(left_to_spark) == {0}
