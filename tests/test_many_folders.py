@@ -136,3 +136,9 @@ def test_refresh_is_written_by_tasks(spark, uploaded, roots, left_to_spark):
     actions = run_refresh(spark, uploaded, roots[1], RUN_DATE).select("branch", "action")
     assert_same_rows(actions, [("Quay", "new"), ("Mill", "new")])
     assert set(left_to_spark) == {0}
+
+
+def test_weekly_job_leaves_only_the_master_to_sparks_writer(spark, uploaded, left_to_spark):
+    master = queries.weekly_run(spark, uploaded).collect()
+    assert {row.branch for row in master} == {"Quay", "Mill"}
+    assert sum(left_to_spark) == len(master)
