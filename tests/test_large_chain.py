@@ -1,11 +1,22 @@
 """The ways of working that only a large chain needs, brought on by lowering their thresholds."""
 
 import random
+import re
 
 from pyspark.ml.linalg import Vectors
 
+from tests.support import build
+from tests.support.build import APRIL
 from tests.support.compare import assert_same_rows
+from tillroll.cli import run_query
 from tillroll.models import clustering
+from tillroll.reports import sales
+from tillroll.sources.inputs import read_tables
+
+
+def plan_of(result, capsys) -> str:
+    result.explain()
+    return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
 
 def test_wide_centres_settle_by_moves_to_the_same_clusters(spark, monkeypatch):
@@ -17,3 +28,22 @@ def test_wide_centres_settle_by_moves_to_the_same_clusters(spark, monkeypatch):
     monkeypatch.setattr(clustering, "SMALL_CENTRES", 0)
     monkeypatch.setattr(clustering, "_MOVERS_PER_TASK", 100)
     assert_same_rows(clustering.cluster_branches(profiles, 6).select("branch", "cluster"), expected)
+
+
+def test_lines_are_named_and_numbered_in_one_shuffle(spark, awkward_root, capsys):
+    tables = read_tables(spark, awkward_root, "sdet", "menu", "pos_pages")
+    plan = plan_of(sales.group_sales(*tables).numbered(), capsys)
+    steps = re.findall(r"\bExchange|ShuffledHashJoin", plan)
+    assert steps == ["ShuffledHashJoin", "Exchange", "Exchange"]
+
+
+def test_detail_report_comes_unchanged_from_its_files(spark, tmp_path, capsys):
+    # Made up for the test: names that CSV could lose or confuse.
+    names = [None, "", " ", '"', '""', "NA", "a,b", "a\r\nb", "a\rb", "a\r", "\\", '\\"', "a\0"]
+    keys = [("Quay", APRIL, n, n) for n in range(len(names))]
+    build.write_table(tmp_path, "sdet", [(*key, key[2]) for key in keys])
+    build.write_table(tmp_path, "menu", [(*key, name) for key, name in zip(keys, names)])
+    build.write_table(tmp_path, "pos_pages", [])
+    report = run_query(spark, str(tmp_path), "group_sales")
+    assert "Exchange" not in plan_of(report, capsys)
+    assert_same_rows(report.select("row_no", "descript"), [*enumerate(names)])

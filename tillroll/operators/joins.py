@@ -15,6 +15,9 @@ BROADCAST_ROWS = 1_000_000
 # Lists repeat from month to month, so as a hash table they take some fifty times their file size.
 SMALL_FILE_BYTES = 512 << 10
 
+# The column with the number of the task that a row has been dealt to.
+TASK = "_task"
+
 
 def match(
     rows: DataFrame,
@@ -32,9 +35,12 @@ def match(
 
     The branches' lists grow with the chain, so Spark may broadcast them only while they are small.
     Beyond that it shuffles and splits the partitions that are skewed. It can split only a join
-    that shares no shuffle with an aggregate, and a null-safe join never does.
+    that shares no shuffle with an aggregate, and a null-safe join never does. Sides that have been
+    dealt out by a ``TASK`` in the scope are joined where they are.
     """
-    if "branch" in scope:
+    if TASK in scope:
+        entries = entries.hint("shuffle_hash")
+    elif "branch" in scope:
         entries = shuffle_if_large(entries)
     if not nulls_match:
         entries = entries.where(f"{key} IS NOT NULL")

@@ -9,15 +9,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_few, match
+from tillroll.operators.joins import TASK, broadcast_if_few, match
 from tillroll.session import task_count
 from tillroll.storage import checkpoint, materialize
 
 BLOCK_SPAN = 250_000
 
+# A task sorts about this many rows at most, so that it need not spill.
+_TASK_ROWS = 2_000_000
+
 # A block with this many rows for each number in its span is crowded by repeated rows.
 _CROWDING = 4
 
+Deal = Callable[[DataFrame], DataFrame]
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int
@@ -87,15 +92,22 @@ def number_joined_rows(
 
     The joins are applied to a count of each block's keys. That tells how large the blocks will be
     without joining the rows twice, and leaves the rows a single join in which the block salts
-    the key. Only the last column of ``on`` may be null. With ``sort_groups``, the groups too are
-    dealt to the tasks in order.
+    the key. If the rows have all of ``by`` themselves, that join shares the numbering's shuffle.
+    Only the last column of ``on`` may be null. With ``sort_groups``, the groups too are dealt to
+    the tasks in order.
     """
     *scope, key = on
     blocks = _in_blocks(rows, order, block_span)
     keys = materialize(join(blocks.groupBy(*on, "_block").agg(F.count("*").alias("_size"))))
     sizes = keys.groupBy(*by, "_block").agg(F.sum("_size").alias("_size"))
-    joined = match(blocks, keys.drop("_size"), key, "inner", scope=[*scope, "_block"])
-    return _number_blocks(joined, sizes, by, order, block_span, sort_groups)
+    names, scope = keys.drop("_size"), [*scope, "_block"]
+
+    def join_in_tasks(deal: Deal) -> DataFrame:
+        return match(deal(blocks), deal(names), key, "inner", scope=[*scope, TASK, "_start"])
+
+    joined = match(blocks, names, key, "inner", scope=scope)
+    dealt = join_in_tasks if {*by} <= {*scope} else None
+    return _number_blocks(joined, sizes, by, order, block_span, sort_groups, dealt)
 
 
 def _in_blocks(rows: DataFrame, order: Sequence[str], block_span: int) -> DataFrame:
@@ -109,42 +121,50 @@ def _number_blocks(
     order: Sequence[str],
     block_span: int,
     sort_groups: bool = False,
+    dealt: Callable[[Deal], DataFrame] | None = None,
 ) -> DataFrame:
     """Number the rows in one shuffle, given the ``sizes`` of their blocks.
 
     A group of one block goes to a task by its hash. Only the blocks of longer groups, or all with
     ``sort_groups``, are looked up in a table of places. Only crowded groups are counted first.
+    ``dealt`` may give the dealt-out ``blocks`` in a cheaper way than dealing them out whole.
     """
-    tasks, group = task_count(blocks), Window.partitionBy(*by)
+    group = Window.partitionBy(*by)
     sizes = sizes.withColumns(
         {
             "_start": _sum_over("_size", _earlier(by, ["_block"])),
             "_long": F.count("*").over(group) > 1,
             "_crowded": F.max("_size").over(group) > _CROWDING * block_span,
         }
-    ).where(F.lit(sort_groups) | F.col("_long") | F.col("_crowded"))
-    placed_rows, any_crowded = sizes.selectExpr("sum(_size)", "bool_or(_crowded)").first()
+    ).withColumn("_placed", F.lit(sort_groups) | F.col("_long") | F.col("_crowded"))
+    figures = "sum(_size)", "sum(IF(_placed, _size, 0))", "bool_or(_crowded)"
+    all_rows, placed_rows, any_crowded = sizes.selectExpr(*figures).first()
+    tasks = max(task_count(blocks), (all_rows or 0) // _TASK_ROWS)
 
     task, start = F.pmod(F.hash(*by), F.lit(tasks)), F.lit(0).cast("bigint")
-    rows = blocks
     if placed_rows:
-        places = running_totals(sizes, [], [*by, "_block"], _before="_size").selectExpr(
+        totals = running_totals(sizes.where("_placed"), [], [*by, "_block"], _before="_size")
+        places = totals.selectExpr(
             *by, "_block", "_start", "_crowded", f"int(_before * {tasks} div {placed_rows}) AS _at"
         )
-        rows = blocks.join(broadcast_if_few(materialize(places)), [*by, "_block"], "left")
+        places = broadcast_if_few(materialize(places))
         task, start = F.coalesce("_at", task), F.coalesce("_start", start)
 
+    def place(rows: DataFrame) -> DataFrame:
+        return rows.join(places, [*by, "_block"], "left") if placed_rows else rows
+
+    def deal(rows: DataFrame) -> DataFrame:
+        usual = place(rows).where("_crowded IS NOT TRUE" if any_crowded else "true")
+        addressed = usual.select(*rows.columns, task.alias(TASK), start.alias("_start"))
+        return addressed.repartitionById(tasks, TASK)
+
     columns = blocks.drop("_block").columns
-    in_block = Window.partitionBy("_task", *by, "_block").orderBy(*order)
-    numbered = (
-        (rows.where("_crowded IS NOT TRUE") if any_crowded else rows)
-        .withColumn("_task", task)
-        .repartitionById(tasks, "_task")
-        .select(*columns, (start + F.row_number().over(in_block) - 1).alias("row_no"))
-    )
+    in_block = Window.partitionBy(TASK, *by, "_block").orderBy(*order)
+    row_no = (F.col("_start") + F.row_number().over(in_block) - 1).alias("row_no")
+    numbered = (dealt(deal) if dealt else deal(blocks)).select(*columns, row_no)
     if not any_crowded:
         return numbered
-    copies = _number_copies(rows.where("_crowded").select(columns), by, order, block_span)
+    copies = _number_copies(place(blocks).where("_crowded").select(columns), by, order, block_span)
     both = numbered.union(copies)
     return both.repartitionByRange(tasks, *by, "row_no") if sort_groups else both
 

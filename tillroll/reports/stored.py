@@ -22,6 +22,7 @@ from tillroll.session import run_together
 from tillroll.sinks.folders import (
     read_csv,
     read_parts,
+    store_csv,
     write_csv,
     write_csv_per_place,
     write_csv_tree,
@@ -40,11 +41,15 @@ def publish_report(report: Report, rows: Detail | DataFrame, outputs: Outputs) -
     """Write a report for all branches in a few large files, replacing the run's earlier ones.
 
     Each export's rows are together and in order. Returns them, numbered in a detail report. Those
-    are written only as CSV, so whoever reads the result has them joined and numbered again.
+    are read from the files, so they are joined and numbered only once.
     """
     rows = rows.numbered() if report.is_detail else checkpoint(rows.repartition(*EXPORT))
     path = outputs.folder("reports", report.name)
-    write_csv(rows, path, report.fields, _BY_MONTH, ["branch", *report.order])
+    layout = path, report.fields, _BY_MONTH, ["branch", *report.order]
+    if report.is_detail:
+        rows = store_csv(rows, *layout)
+    else:
+        write_csv(rows, *layout)
     return rows.select(*EXPORT, *report.columns)
 
 

@@ -1,6 +1,7 @@
 """Writing partitioned folders of CSV or Parquet so that a rerun replaces what it should."""
 
 import logging
+import uuid
 from collections.abc import Collection, Mapping, Sequence
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from tillroll.operators.joins import stack
 from tillroll.schemas import BINARY_FILE_SCHEMA, TEXT, Field
 from tillroll.session import task_count
 from tillroll.sinks import mounted
-from tillroll.storage import exists, has_partitions, no_rows, partition_values
+from tillroll.storage import exists, has_partitions, literal_glob, no_rows, partition_values
 
 logger = logging.getLogger(__name__)
 
@@ -67,6 +68,24 @@ def write_csv(
     logger.info("wrote %s", path)
 
 
+def store_csv(
+    rows: DataFrame,
+    path: str,
+    fields: Sequence[Field],
+    folders: Mapping[str, str],
+    order: Sequence[str],
+) -> DataFrame:
+    """``write_csv``, and return the same rows from the files.
+
+    Null and empty text are both an empty cell, but the text has quotes, which tells them apart.
+    """
+    write_csv(rows, path, fields, folders, order, emptyValue='""')
+    places = (F.col(column).alias(name) for name, column in folders.items())
+    schema = rows.select(*(field.name for field in fields), *places).schema
+    options = {"header": True, "multiLine": True, "nullValue": uuid.uuid4().hex, **_DIALECT}
+    return rows.sparkSession.read.schema(schema).options(**options).csv(literal_glob(path))
+
+
 def write_csv_tree(
     rows: DataFrame,
     path: str,
