@@ -3,6 +3,8 @@
 import random
 import re
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.ml.linalg import Vectors
 
 from tests.support import build
@@ -11,6 +13,7 @@ from tests.support.compare import assert_same_rows
 from tillroll.cli import run_query
 from tillroll.models import clustering
 from tillroll.reports import sales
+from tillroll.sources import inputs
 from tillroll.sources.inputs import read_tables
 
 
@@ -47,3 +50,31 @@ def test_detail_report_comes_unchanged_from_its_files(spark, tmp_path, capsys):
     report = run_query(spark, str(tmp_path), "group_sales")
     assert "Exchange" not in plan_of(report, capsys)
     assert_same_rows(report.select("row_no", "descript"), [*enumerate(names)])
+
+
+@pytest.fixture
+def scan_tasks(spark, tmp_path, monkeypatch):
+    """Run a query over lines that fill many small splits; gives its rows and its widest stage."""
+    build.write_table(tmp_path, "sdet", [("Quay", APRIL, n, n % 50, 1) for n in range(2000)])
+    for name in ("menu", "pos_pages"):
+        build.write_table(tmp_path, name, [("Quay", APRIL, 0, 1, "name", 1)])
+    (file,) = (p for p in tmp_path.rglob("*.parquet") if p.is_file() and "sdet" in str(p))
+    pq.write_table(pq.read_table(file), file, row_group_size=50)
+    monkeypatch.setattr(inputs, "SORTED_SPLIT_BYTES", file.stat().st_size // 30)
+
+    def run(name):
+        context = spark.sparkContext
+        context.setLocalProperty("spark.jobGroup.id", name)
+        rows = run_query(spark, str(tmp_path), name).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        status = context.statusTracker()
+        jobs = map(status.getJobInfo, status.getJobIdsForGroup(name))
+        stages = filter(None, (status.getStageInfo(n) for job in jobs for n in job.stageIds))
+        return rows, max(stage.numTasks for stage in stages)
+
+    return run
+
+
+def test_preview_sorts_small_splits(scan_tasks):
+    rows, tasks = scan_tasks("preview_head")
+    assert sorted(row.rec_no for row in rows) == [0, 1, 2, 3, 4] and tasks >= 30

@@ -9,7 +9,14 @@ from tillroll.reports.lookups import shared_lookups
 from tillroll.schemas import SDET, SLS
 from tillroll.sinks.outputs import Outputs
 from tillroll.sources.dbf_headers import catalog_uploads
-from tillroll.sources.inputs import read_loaded, read_sheets, read_table, read_tables, read_uploads
+from tillroll.sources.inputs import (
+    read_for_sorting,
+    read_loaded,
+    read_sheets,
+    read_table,
+    read_tables,
+    read_uploads,
+)
 from tillroll.sources.workbooks import open_workbooks, workbook_entries
 
 
@@ -127,7 +134,7 @@ def refund_matching(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_head(spark: SparkSession, root: str) -> DataFrame:
     """The first five item lines of every branch and month, to check a load by eye."""
-    return contents.preview(read_table(spark, root, "sdet"), SDET)
+    return contents.preview(read_for_sorting(spark, root, "sdet"), SDET)
 
 
 def staged_cell_check(spark: SparkSession, root: str) -> DataFrame:

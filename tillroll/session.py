@@ -58,9 +58,13 @@ def task_count(rows: DataFrame) -> int:
 
 def _source_splits(rows: DataFrame) -> int:
     """The splits of the files and checkpoints behind ``rows``, known without running a job."""
-    split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     checkpoints = (source.rdd().getNumPartitions() for source in _sources(rows, "LogicalRDD"))
-    return max([math.ceil(source_bytes(rows) / split_bytes), *checkpoints])
+    return max([math.ceil(source_bytes(rows) / split_bytes(rows.sparkSession)), *checkpoints])
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
 def source_bytes(rows: DataFrame) -> int:

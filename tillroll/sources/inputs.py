@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import broadcast_if_few, stack
 from tillroll.schemas import KINDS, LISTING_SCHEMA, TABLE_SCHEMAS, Kind
-from tillroll.session import with_settings
+from tillroll.session import split_bytes, with_settings
 from tillroll.sources.workbooks import WIDTHS, read_shared_workbook
 from tillroll.storage import (
     entry_at,
@@ -38,6 +38,9 @@ FOLDER_DEPTH = 4
 # Parquet is read thousands of rows at a time, which is gigabytes where each row holds a file.
 FEW_ROWS_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "8"}
 
+# A stored item line takes under ten bytes, and some 150 in memory while it is being sorted.
+SORTED_SPLIT_BYTES = 8 << 20
+
 
 def table_path(root: str, name: str) -> str:
     """Where the table ``name`` lies."""
@@ -65,6 +68,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_for_sorting(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``read_table`` in small splits, for a job whose reading tasks sort all that they read."""
+    splits = {"spark.sql.files.maxPartitionBytes": str(min(split_bytes(spark), SORTED_SPLIT_BYTES))}
+    return in_session(spark, read_table(with_settings(spark, splits), root, name))
+
+
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order named."""
     return [read_table(spark, root, name) for name in names]
