@@ -172,3 +172,10 @@ def test_ingest_follows_a_folder(spark, roots, interrupted):
     assert len(written_tables(live / "converted")["SDET.csv", "2024-04-01", "Pier"]) == 1
     rejected = spark.read.parquet(f"{live}/logs/rejected_files").select("path", "status")
     assert_same_rows(rejected, [(damaged, "bad_header")])
+
+
+def test_stream_with_state_writes_one_file_for_each_cell(spark, roots):
+    bills = [("Quay", build.APRIL, n, n, build.APRIL, 1, n) for n in range(100)]
+    build.write_table(roots[0], "sls", bills)
+    assert follow(spark, *roots, "weekly-takings").count() == 100
+    assert len(list(Path(roots[1], "live", "weekly-takings", "table").rglob("*.parquet"))) == 1

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import stack
+from tillroll.session import with_settings
 from tillroll.sinks.folders import replacing
-from tillroll.storage import exists, make_folder, partition_values, read_stored, store
+from tillroll.storage import exists, in_session, make_folder, partition_values, read_stored, store
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -44,9 +45,12 @@ def update_table(
 
     ``fold`` can tell the two apart by ``batch``, which is lower for the table's rows.
     """
-    spark, journal, table = changes.sparkSession, f"{folder}/journal", f"{folder}/table"
+    # A stream with state turns adaptive execution off, and with it the gathering of a cell's rows.
+    # Every task would then write a file into every cell.
+    spark = with_settings(changes.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+    journal, table = f"{folder}/journal", f"{folder}/table"
     stamp = {"bucket": branch_bucket(spark, folder), "batch": F.lit(batch)}
-    changes = store(changes.withColumns(stamp), f"{folder}/changes")
+    changes = in_session(spark, store(changes.withColumns(stamp), f"{folder}/changes"))
     schema = fold(changes).withColumns(stamp).drop("batch").schema
     if not (exists(spark, f"{journal}/batch={batch}") and exists(spark, f"{journal}/_SUCCESS")):
         before = read_stored(spark, table, schema).where(in_cells_of(changes, month))
