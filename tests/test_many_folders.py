@@ -13,8 +13,11 @@ from tests.support.small_chain import RUN_DATE, deliver
 from tillroll.plans import queries
 from tillroll.plans.period_folders import export_tables, inventory
 from tillroll.plans.refresh import run_refresh
+from tillroll.reports.layouts import ITEM_SALES_GROUP
+from tillroll.reports.stored import read_checked_report
 from tillroll.schemas import REVCENT, TEXT, Field
 from tillroll.sinks import folders, mounted
+from tillroll.sinks.outputs import Outputs
 from tillroll.sources.csv_files import ROW_NO
 from tillroll.streaming.live import follow
 
@@ -142,3 +145,15 @@ def test_weekly_job_leaves_only_the_master_to_sparks_writer(spark, uploaded, lef
     master = queries.weekly_run(spark, uploaded).collect()
     assert {row.branch for row in master} == {"Quay", "Mill"}
     assert sum(left_to_spark) == len(master)
+
+
+def test_cut_off_report_is_found_among_many_that_tasks_list(spark, tmp_path):
+    outputs, count = Outputs(str(tmp_path), RUN_DATE), mounted.FEW_FOLDERS
+    month = Path(outputs.folder("reports", ITEM_SALES_GROUP.name), f"period={APRIL}")
+    for n in range(count):
+        text = f"Group Number,Group,Sales,Taxes,Total,Branch\n1,Soups,2,1,1,{n}\n"
+        Path(month, f"branch_name={n}").mkdir(parents=True)
+        # Made up for the test: the first branch's report ends in the middle of its row.
+        Path(month, f"branch_name={n}", "part-0.csv").write_text(text if n else text[:-6])
+    _, readable = read_checked_report(spark, ITEM_SALES_GROUP, outputs, f"{tmp_path}/rows")
+    assert_same_rows(readable.select("branch"), [(str(n),) for n in range(1, count)])
