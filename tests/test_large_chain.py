@@ -9,9 +9,11 @@ from pyspark.ml.linalg import Vectors
 
 from tests.support import build
 from tests.support.build import APRIL
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tillroll.cli import run_query
 from tillroll.models import clustering
+from tillroll.operators import joins
+from tillroll.plain_sql import statements
 from tillroll.reports import sales
 from tillroll.sources import inputs
 from tillroll.sources.inputs import read_tables
@@ -78,3 +80,19 @@ def scan_tasks(spark, tmp_path, monkeypatch):
 def test_preview_sorts_small_splits(scan_tasks):
     rows, tasks = scan_tasks("preview_head")
     assert sorted(row.rec_no for row in rows) == [0, 1, 2, 3, 4] and tasks >= 30
+
+
+@pytest.fixture
+def large_lists(monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_FILE_BYTES", 0)
+
+
+@pytest.mark.parametrize("task_rows", [1_000_000, 3_000])
+def test_lines_meet_their_bills_export_by_export(
+    spark, sample_root, large_lists, monkeypatch, capsys, task_rows
+):
+    monkeypatch.setattr(joins, "TASK_ROWS", task_rows)
+    result = run_query(spark, sample_root, "category_by_channel")
+    plan = plan_of(result, capsys)
+    assert "ShuffledHashJoin" in plan and ("Union" in plan) == (task_rows == 3_000)
+    assert_matches_sql(result, statements("analytics")["category_by_channel"], sample_root)

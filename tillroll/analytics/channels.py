@@ -1,12 +1,14 @@
 """Takings by sales channel, that is, by revenue center."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import week_start
 from tillroll.functions.measures import BILL_TOTALS, LINES, SALES_VAT, TAKINGS, TRANS, amount, ratio
 from tillroll.operators.aggregates import combine, subtotals
-from tillroll.operators.joins import match
+from tillroll.operators.joins import match, within_exports
 from tillroll.reports.breakdowns import payment_names
 from tillroll.reports.lookups import center_lookup
 from tillroll.reports.naming import (
@@ -71,10 +73,14 @@ def by_category(
 
     A line takes the center of its bill's last record. Only that join sees single lines.
     """
-    placed = match(lines, last_bill_states(bills, "rev_center"), "bill_no")
+    placed = within_exports(_with_centers, lines, bills)
     measures = (LINES, SALES_VAT)
     totals = totals_by_group(placed, menu, pages, measures, also_by=["rev_center"])
     totals = match(totals, centers, "rev_center", nulls_match=False)
     named = combine(totals, ["period", "page_name", "rc_name"], measures)
     named = match(named, group_lookup, "page_name", scope=()).join(rc_lookup, "rc_name", "left")
     return combine(named, ["period", "simple_group", "simple_revcent"], measures)
+
+
+def _with_centers(lines: DataFrame, bills: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return match(lines, last_bill_states(bills, "rev_center", scope=scope), "bill_no", scope=scope)

@@ -1,13 +1,14 @@
 """Joins within an export, under the matching rules of the reports."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schemas import EXPORT
-from tillroll.session import source_bytes
+from tillroll.session import source_bytes, task_count
+from tillroll.storage import materialize
 
 # Rows of a few numbers or a path that may be broadcast: 50 to 150 MB as a hash table.
 BROADCAST_ROWS = 1_000_000
@@ -18,6 +19,9 @@ SMALL_FILE_BYTES = 512 << 10
 # The column with the number of the task that a row has been dealt to.
 TASK = "_task"
 
+# Tasks are dealt about this many rows each, and no export that has more.
+TASK_ROWS = 1_000_000
+
 
 def match(
     rows: DataFrame,
@@ -50,6 +54,32 @@ def match(
     return joined.drop(*renamed.values())
 
 
+def within_exports(join: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+    """``join(*tables, scope=...)``, whose joins and groups all have the ``scope`` among their keys.
+
+    Unless all but the first table are small enough to broadcast, they are dealt out once, with each
+    export's rows in the same task, and ``join`` then needs no shuffle. Exports too large for that
+    are joined apart, spread by the joins' own keys.
+    """
+    if max(map(source_bytes, tables[1:])) <= SMALL_FILE_BYTES:
+        return join(*tables, scope=EXPORT)
+    sizes = materialize(stack(table.select(*EXPORT) for table in tables).groupBy(*EXPORT).count())
+    rows, most = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    tasks = max(task_count(tables[0]), rows // TASK_ROWS)
+
+    def in_tasks(usual: Iterable[DataFrame]) -> DataFrame:
+        task = F.pmod(F.hash(*EXPORT), F.lit(tasks))
+        dealt = (table.withColumn(TASK, task).repartitionById(tasks, TASK) for table in usual)
+        return join(*dealt, scope=(*EXPORT, TASK)).drop(TASK)
+
+    if most <= TASK_ROWS:
+        return in_tasks(tables)
+    large = F.broadcast(sizes.where(F.col("count") > TASK_ROWS))
+    usual = in_tasks(table.join(large, list(EXPORT), "anti") for table in tables)
+    apart = join(*(table.join(large, list(EXPORT), "semi") for table in tables), scope=EXPORT)
+    return usual.unionByName(apart)
+
+
 def broadcast_if_few(keys: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a stored table of narrow rows for broadcast if it has few; else joins shuffle it."""
     return F.broadcast(keys) if keys.count() <= most_rows else keys

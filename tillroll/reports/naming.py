@@ -69,9 +69,9 @@ def first_entries(entries: DataFrame, number: str, *columns: str) -> DataFrame:
     return first_per_key(entries.where(f"{number} IS NOT NULL"), [*EXPORT, number], columns)
 
 
-def last_bill_states(bills: DataFrame, *columns: str) -> DataFrame:
+def last_bill_states(bills: DataFrame, *columns: str, scope: Sequence[str] = EXPORT) -> DataFrame:
     """One row per numbered bill: ``columns`` of its last record, as it was finally settled."""
-    return last_per_key(bills.where("bill_no IS NOT NULL"), [*EXPORT, "bill_no"], columns)
+    return last_per_key(bills.where("bill_no IS NOT NULL"), [*scope, "bill_no"], columns)
 
 
 def with_dish_names(rows: DataFrame, menu: DataFrame) -> DataFrame:
