@@ -96,3 +96,8 @@ def test_lines_meet_their_bills_export_by_export(
     plan = plan_of(result, capsys)
     assert "ShuffledHashJoin" in plan and ("Union" in plan) == (task_rows == 3_000)
     assert_matches_sql(result, statements("analytics")["category_by_channel"], sample_root)
+
+
+def test_bill_sketches_are_made_from_small_splits(scan_tasks):
+    rows, tasks = scan_tasks("approx_bills_per_group")
+    assert [(row.bills, row.all_bills) for row in rows] == [(50, 50)] and tasks >= 30

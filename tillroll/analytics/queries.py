@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import baskets, bridge, channels, estimates, groups, items, trends
-from tillroll.sources.inputs import read_table, read_tables
+from tillroll.sources.inputs import read_for_sorting, read_table, read_tables
 
 
 def daily_sales_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +94,8 @@ def frequent_item_sets(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_bills_per_group(spark: SparkSession, root: str) -> DataFrame:
     """On about how many of the chain's bills each menu group appears in a month."""
-    return estimates.bills_per_group(*read_tables(spark, root, "sdet", "menu", "pos_pages"))
+    lists = read_tables(spark, root, "menu", "pos_pages")
+    return estimates.bills_per_group(read_for_sorting(spark, root, "sdet"), *lists)
 
 
 def approx_bill_quantiles(spark: SparkSession, root: str) -> DataFrame:
