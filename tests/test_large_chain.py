@@ -14,9 +14,11 @@ from tillroll.cli import run_query
 from tillroll.models import clustering
 from tillroll.operators import joins
 from tillroll.plain_sql import statements
+from tillroll.plans.dashboard import wide_lines
 from tillroll.reports import sales
+from tillroll.reports.lookups import shared_lookups
 from tillroll.sources import inputs
-from tillroll.sources.inputs import read_tables
+from tillroll.sources.inputs import read_loaded, read_tables
 
 
 def plan_of(result, capsys) -> str:
@@ -101,3 +103,10 @@ def test_lines_meet_their_bills_export_by_export(
 def test_bill_sketches_are_made_from_small_splits(scan_tasks):
     rows, tasks = scan_tasks("approx_bills_per_group")
     assert [(row.bills, row.all_bills) for row in rows] == [(50, 50)] and tasks >= 30
+
+
+def test_extract_shuffles_each_table_once(spark, awkward_root, large_lists, capsys):
+    extract = wide_lines(read_loaded(spark, awkward_root), shared_lookups(spark, awkward_root))
+    shuffles = re.findall(r"\bExchange.*", plan_of(extract, capsys))
+    assert len([line for line in shuffles if joins.TASK in line or "branch" in line]) == 7
+    assert_matches_sql(extract, statements("plans")["dashboard_extract"], awkward_root)

@@ -6,12 +6,13 @@ first entry counts, of a bill settled twice the last, and a null matches nothing
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import LINE_AMOUNT
-from tillroll.operators.joins import first_per_key, match
+from tillroll.operators.joins import first_per_key, match, within_exports
 from tillroll.operators.periods import periods_in
 from tillroll.reports.breakdowns import payment_names
 from tillroll.reports.lookups import Lookup, Lookups, shared_lookups
@@ -21,7 +22,7 @@ from tillroll.sinks.folders import replace_partitions
 from tillroll.sources.inputs import read_loaded
 from tillroll.storage import read_stored
 
-_LINE_COLUMNS = (*EXPORT, "rec_no", "bill_no", "ord_date", "ref_no", "quanty", "price_paid")
+_LINE_COLUMNS = ("rec_no", "bill_no", "ord_date", "ref_no", "quanty", "price_paid")
 _ITEM_NAMES = ("descript", "page_name", "page_desc", "simple_group")
 _BILL_NAMES = ("rc_name", "simple_revcent", "tpago_name")
 
@@ -31,21 +32,33 @@ def wide_lines(tables: Mapping[Kind, DataFrame], lookups: Lookups) -> DataFrame:
 
     The names are gathered per item and per bill first, so the lines take part in only two joins.
     """
-    groups = first_entries(tables[PAGES], "page_num", "page_name", "page_type")
-    groups = match(groups, first_entries(tables[PAGETYPE], "page_type", "page_desc"), "page_type")
-    items = first_entries(tables[MENU], "ref_no", "descript", "page_num")
-    items = match(items, _with_first_category(groups, lookups.groups), "page_num")
-
-    centers = first_entries(tables[REVCENT], "rev_center", "rc_name")
-    methods = first_entries(payment_names(tables[TIPOPAG]), "pay_type", "tpago_name")
-    bills = last_bill_states(tables[SLS], "rev_center", "pay_type")
-    bills = match(bills, _with_first_category(centers, lookups.centers), "rev_center")
-    bills = match(bills, methods, "pay_type")
-
-    lines = tables[SDET].selectExpr(*_LINE_COLUMNS, f"{LINE_AMOUNT} AS sales_vat")
-    lines = match(lines, bills.select(*EXPORT, "bill_no", *_BILL_NAMES), "bill_no")
-    lines = match(lines, items.select(*EXPORT, "ref_no", *_ITEM_NAMES), "ref_no")
-    return lines.select(*_LINE_COLUMNS, "sales_vat", *_ITEM_NAMES, *_BILL_NAMES)
+    kinds = SDET, SLS, MENU, PAGES, PAGETYPE, REVCENT, TIPOPAG
+
+    def join(*parts: DataFrame, scope: Sequence[str]) -> DataFrame:
+        return _named_lines(dict(zip(kinds, parts)), lookups, scope)
+
+    return within_exports(join, *(tables[kind] for kind in kinds))
+
+
+def _named_lines(
+    tables: Mapping[Kind, DataFrame], lookups: Lookups, scope: Sequence[str]
+) -> DataFrame:
+    firsts, join = partial(first_entries, scope=scope), partial(match, scope=scope)
+    groups = firsts(tables[PAGES], "page_num", "page_name", "page_type")
+    groups = join(groups, firsts(tables[PAGETYPE], "page_type", "page_desc"), "page_type")
+    items = firsts(tables[MENU], "ref_no", "descript", "page_num")
+    items = join(items, _with_first_category(groups, lookups.groups), "page_num")
+
+    centers = firsts(tables[REVCENT], "rev_center", "rc_name")
+    methods = firsts(payment_names(tables[TIPOPAG]), "pay_type", "tpago_name")
+    bills = last_bill_states(tables[SLS], "rev_center", "pay_type", scope=scope)
+    bills = join(bills, _with_first_category(centers, lookups.centers), "rev_center")
+    bills = join(bills, methods, "pay_type")
+
+    lines = tables[SDET].selectExpr(*scope, *_LINE_COLUMNS, f"{LINE_AMOUNT} AS sales_vat")
+    lines = join(lines, bills.select(*scope, "bill_no", *_BILL_NAMES), "bill_no")
+    lines = join(lines, items.select(*scope, "ref_no", *_ITEM_NAMES), "ref_no")
+    return lines.select(*EXPORT, *_LINE_COLUMNS, "sales_vat", *_ITEM_NAMES, *_BILL_NAMES)
 
 
 def run_extract(

@@ -64,9 +64,11 @@ def in_named_center(rows: DataFrame) -> DataFrame:
     return rows.where("rev_center IS NOT NULL AND rc_name IS NOT NULL")
 
 
-def first_entries(entries: DataFrame, number: str, *columns: str) -> DataFrame:
+def first_entries(
+    entries: DataFrame, number: str, *columns: str, scope: Sequence[str] = EXPORT
+) -> DataFrame:
     """A list without repeats: ``columns`` of the first record of each non-null ``number``."""
-    return first_per_key(entries.where(f"{number} IS NOT NULL"), [*EXPORT, number], columns)
+    return first_per_key(entries.where(f"{number} IS NOT NULL"), [*scope, number], columns)
 
 
 def last_bill_states(bills: DataFrame, *columns: str, scope: Sequence[str] = EXPORT) -> DataFrame:
