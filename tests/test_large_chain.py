@@ -110,3 +110,15 @@ def test_extract_shuffles_each_table_once(spark, awkward_root, large_lists, caps
     shuffles = re.findall(r"\bExchange.*", plan_of(extract, capsys))
     assert len([line for line in shuffles if joins.TASK in line or "branch" in line]) == 7
     assert_matches_sql(extract, statements("plans")["dashboard_extract"], awkward_root)
+
+
+@pytest.mark.parametrize(
+    ("package", "name"),
+    [
+        ("reports", "sales_by_group_type"),
+    ],
+)
+def test_large_lists_are_not_broadcast(spark, awkward_root, large_lists, capsys, package, name):
+    result = run_query(spark, awkward_root, name)
+    assert not re.search(r"BroadcastHashJoin \[branch", plan_of(result, capsys))
+    assert_matches_sql(result, statements(package)[name], awkward_root)
