@@ -122,3 +122,10 @@ def test_large_lists_are_not_broadcast(spark, awkward_root, large_lists, capsys,
     result = run_query(spark, awkward_root, name)
     assert not re.search(r"BroadcastHashJoin \[branch", plan_of(result, capsys))
     assert_matches_sql(result, statements(package)[name], awkward_root)
+
+
+def test_dish_sets_are_the_same_when_named_export_by_export(spark, sample_root, monkeypatch):
+    expected = run_query(spark, sample_root, "frequent_item_sets").collect()
+    monkeypatch.setattr(joins, "SMALL_FILE_BYTES", 0)
+    assert expected
+    assert_same_rows(run_query(spark, sample_root, "frequent_item_sets"), expected)

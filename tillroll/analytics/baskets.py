@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.itemsets import frequent_sets, weighted_baskets
-from tillroll.operators.joins import stack
+from tillroll.operators.joins import stack, within_exports
 from tillroll.reports.naming import with_dish_names
 from tillroll.schemas import EXPORT
 
@@ -42,7 +42,7 @@ def dish_sets(
     max_size: int = 4,
 ) -> DataFrame:
     """Sets of two or more dishes in at least ``min_baskets`` and ``min_support`` of all baskets."""
-    baskets = _baskets(with_dish_names(lines, menu), [], "descript")
+    baskets = _baskets(within_exports(with_dish_names, lines, menu), [], "descript")
     total = baskets.agg(F.sum("weight")).first()[0] or 0
     needed = max(min_baskets, math.ceil(total * min_support))
     return stack(frequent_sets(baskets, [], needed, max_size)[1:]).selectExpr(

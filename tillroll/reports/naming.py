@@ -76,10 +76,10 @@ def last_bill_states(bills: DataFrame, *columns: str, scope: Sequence[str] = EXP
     return last_per_key(bills.where("bill_no IS NOT NULL"), [*scope, "bill_no"], columns)
 
 
-def with_dish_names(rows: DataFrame, menu: DataFrame) -> DataFrame:
+def with_dish_names(rows: DataFrame, menu: DataFrame, scope: Sequence[str] = EXPORT) -> DataFrame:
     """Add ``descript`` to rows with a ``ref_no``, once each, and drop those that get no name."""
-    names = first_entries(menu, "ref_no", "descript").where("descript <> ''")
-    return match(rows, names, "ref_no", "inner")
+    names = first_entries(menu, "ref_no", "descript", scope=scope).where("descript <> ''")
+    return match(rows, names, "ref_no", "inner", scope=scope)
 
 
 def totals_by_dish(lines: DataFrame, menu: DataFrame, measures: Sequence[Measure]) -> DataFrame:
