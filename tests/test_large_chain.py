@@ -129,3 +129,10 @@ def test_dish_sets_are_the_same_when_named_export_by_export(spark, sample_root,
     monkeypatch.setattr(joins, "SMALL_FILE_BYTES", 0)
     assert expected
     assert_same_rows(run_query(spark, sample_root, "frequent_item_sets"), expected)
+
+
+def test_group_summary_broadcasts_no_large_menu(spark, awkward_root, large_lists, capsys):
+    totals = sales.group_totals(*read_tables(spark, awkward_root, "sdet", "menu", "pos_pages"))
+    summary = sales.item_sales_group(totals)
+    assert "Broadcast" not in plan_of(summary, capsys)
+    assert_matches_sql(summary, statements("reports")["item_sales_group"], awkward_root)
