@@ -116,6 +116,7 @@ def test_extract_shuffles_each_table_once(spark, awkward_root, large_lists, caps
     ("package", "name"),
     [
         ("reports", "sales_by_group_type"),
+        ("analytics", "sales_rollup"),
     ],
 )
 def test_large_lists_are_not_broadcast(spark, awkward_root, large_lists, capsys, package, name):
