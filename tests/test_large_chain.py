@@ -117,6 +117,7 @@ def test_extract_shuffles_each_table_once(spark, awkward_root, large_lists, caps
     [
         ("reports", "sales_by_group_type"),
         ("analytics", "sales_rollup"),
+        ("audits", "unmapped_names"),
     ],
 )
 def test_large_lists_are_not_broadcast(spark, awkward_root, large_lists, capsys, package, name):
