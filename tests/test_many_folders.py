@@ -157,3 +157,8 @@ def test_cut_off_report_is_found_among_many_that_tasks_list(spark, tmp_path):
         Path(month, f"branch_name={n}", "part-0.csv").write_text(text if n else text[:-6])
     _, readable = read_checked_report(spark, ITEM_SALES_GROUP, outputs, f"{tmp_path}/rows")
     assert_same_rows(readable.select("branch"), [(str(n),) for n in range(1, count)])
+
+
+def test_conversion_is_written_by_tasks(spark, uploaded, left_to_spark):
+    assert queries.convert_tables(spark, uploaded).count() == 14
+    assert set(left_to_spark) == {0}
