@@ -96,9 +96,10 @@ def decode(token_ids: str | Column, ranks: dict[bytes, int]) -> Column:
     for token, rank in ranks.items():
         tokens[rank] = base64.b64encode(token).decode()
     # Only strings can be joined in linear time. The casts leave the bytes as they are.
-    pieces = _literal(tokens, "array<binary>").cast("array<string>")
-    joined = F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "")
-    return joined.cast("binary").alias("decoded")
+    # The vocabulary itself stays binary, or the plan would spell out every token of it.
+    pieces = _literal(tokens, "array<binary>")
+    texts = F.transform(token_ids, lambda token: F.get(pieces, token).cast("string"))
+    return F.array_join(texts, "").cast("binary").alias("decoded")
 
 
 def _encode_common_words(
