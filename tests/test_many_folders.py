@@ -10,7 +10,7 @@ from tests.support import build
 from tests.support.build import APRIL
 from tests.support.compare import assert_same_rows, file_stamps, written_files
 from tests.support.small_chain import RUN_DATE, deliver
-from tillroll.plans import queries
+from tillroll.plans import masters, queries
 from tillroll.plans.period_folders import export_tables, inventory
 from tillroll.plans.refresh import run_refresh
 from tillroll.reports.layouts import ITEM_SALES_GROUP
@@ -141,7 +141,10 @@ def test_refresh_is_written_by_tasks(spark, uploaded, roots, left_to_spark):
     assert set(left_to_spark) == {0}
 
 
-def test_weekly_job_leaves_only_the_master_to_sparks_writer(spark, uploaded, left_to_spark):
+def test_weekly_job_leaves_only_the_master_to_sparks_writer(
+    spark, uploaded, left_to_spark, monkeypatch
+):
+    monkeypatch.setattr(masters, "write_csv", folders.write_csv)
     master = queries.weekly_run(spark, uploaded).collect()
     assert {row.branch for row in master} == {"Quay", "Mill"}
     assert sum(left_to_spark) == len(master)
