@@ -28,7 +28,7 @@ from tillroll.sinks.folders import (
     write_csv_tree,
 )
 from tillroll.sinks.outputs import Outputs
-from tillroll.sources.csv_files import ROW_NO, header_labels, read_rows
+from tillroll.sources.csv_files import ROW_NO, header_labels, read_checked_rows
 from tillroll.storage import checkpoint, store
 
 _BY_MONTH = {"period": "period"}
@@ -107,7 +107,7 @@ def read_checked_report(
         F.array_contains("labels", BRANCH.label).alias("signed"),
     )
     fields = [replace(f, name="signer") if f == BRANCH else f for f in report.fields]
-    rows = store(read_rows(files, fields, checked=True), scratch)
+    rows = store(read_checked_rows(files, fields), scratch)
 
     sound = F.col("intact") & (
         ~F.col("signed") | F.col("signer").eqNullSafe(without_null_tokens(F.col("branch")))

@@ -2,30 +2,32 @@
 
 Spark's CSV source applies one column order to all files, cannot tell a row's position, and cannot
 split a file whose cells hold line breaks. Here each file is cut into blocks of whole rows, which
-are spread over the cluster and then split into cells by built-in string functions.
+are spread over the cluster and then split into cells by built-in string functions, which skip
+the fields that a query doesn't use. To check every cell, the tasks split whole columns instead.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tillroll.functions.text import parse, without_null_tokens
 from tillroll.schemas import NUMBER, TEXT, Field
 from tillroll.session import task_count
+from tillroll.sources.csv_cells import CELL, ROW, split_blocks
 
 # The leading column with a blank header, which numbers the rows.
 ROW_NO = Field("row_no", NUMBER, "")
 
 BLOCK_ROWS = 20_000
 
-# A cell is an optional quoted part, then anything up to a comma or line break. The quantifiers are
-# possessive, so matching takes linear time and no stack, however long a cell is.
-_CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_ROW = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-_CLOSED_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_CLOSED_ROW = rf"^{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
-_HEADER = rf"^\x{{FEFF}}?+[\r\n]*+({_ROW})[\r\n]*+"
+# A file is left whole unless it has more than this many bytes for each row of a block.
+_ROW_BYTES = 64
+
+_HEADER = rf"^\x{{FEFF}}?+[\r\n]*+({ROW})[\r\n]*+"
 
 
 def header_labels() -> Column:
@@ -34,54 +36,81 @@ def header_labels() -> Column:
     return F.transform(_quote_aware_cells(header), _unquoted)
 
 
-def read_rows(
-    files: DataFrame, fields: Sequence[Field], block_rows: int = BLOCK_ROWS, checked: bool = False
-) -> DataFrame:
+def read_rows(files: DataFrame, fields: Sequence[Field], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The data rows of UTF-8 ``files``: their file's columns, ``rec_no`` and the typed ``fields``.
 
     ``rec_no`` is the row's position in its file, from 0. A field that a file lacks is null, and so
-    is a cell that is empty, holds a null token or doesn't parse. ``checked`` adds whether a row is
-    ``intact``: it has as many cells as the header, no open quote, and no field that doesn't parse.
-    A file without data rows then has one row, with a null ``rec_no``.
+    is a cell that is empty, holds a null token or doesn't parse.
     """
     kept = [column for column in files.columns if column != "content"]
-    body = F.regexp_replace(F.col("content").cast("string"), _HEADER, "")
-    one_block = F.lit(rf"(?:{_ROW}[\r\n]*+){{1,{block_rows}}}+")
     places = {
         f"{field.name}_at": F.array_position("labels", field.label).cast("int") - 1
         for field in fields
     }
-    blocks = (
-        files.withColumn("labels", header_labels())
-        .withColumns({**places, "width": F.size("labels")})
-        .withColumn("blocks", F.regexp_extract_all(body, one_block, 0))
-        .selectExpr(*kept, *places, "width", "posexplode_outer(blocks) AS (block_no, block)")
-        .repartition(task_count(files), "path", "block_no")
-    )
-    explode = F.posexplode_outer if checked else F.posexplode
-    cells = (
-        blocks.select("*", explode(F.regexp_extract_all("block", F.lit(_ROW), 0)))
+    return (
+        _row_blocks(files, places, block_rows, F.lit(True))
+        .select("*", F.posexplode(F.regexp_extract_all("block", F.lit(ROW), 0)))
         .withColumn("cells", _cells(F.col("col")))
-        .withColumn("whole", (F.size("cells") == F.col("width")) & F.col("col").rlike(_CLOSED_ROW))
         .selectExpr(
             *kept,
-            "whole",
             f"block_no * {block_rows}L + pos AS rec_no",
             *(f"get(cells, {field.name}_at) AS {field.name}" for field in fields),
         )
         .withColumns({field.name: _unquoted(F.col(field.name)) for field in fields})
+        .withColumns({field.name: _value(field) for field in fields})
     )
 
-    def value(field: Field) -> Column:
-        if field.type == TEXT:
-            return without_null_tokens(F.col(field.name))
-        return parse(F.col(field.name), field.type)
 
+def read_checked_rows(
+    files: DataFrame, fields: Sequence[Field], block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """``read_rows``, and whether each is ``intact``.
+
+    Such a row has as many cells as the header, no open quote, and no field that doesn't parse.
+    A file without data rows has one row, with a null ``rec_no``.
+    """
+    places = (F.array_position("labels", field.label) for field in fields)
+    is_long = F.length("content") > block_rows * _ROW_BYTES
+    blocks = _row_blocks(files, {"layout": F.array(F.size("labels"), *places)}, block_rows, is_long)
+    pairs = (f"{field.name}_usual {field.type}, {field.name} string" for field in fields)
+    added = StructType.fromDDL(", ".join(["place bigint, whole boolean", *pairs]))
+    types = {field.name: to_arrow_type(added[f"{field.name}_usual"].dataType) for field in fields}
+    cells = blocks.mapInArrow(
+        partial(split_blocks, types=types),
+        StructType([*blocks.drop("layout", "block").schema, *added]),
+    )
     intact = F.col("whole")
     for field in fields:
-        intact &= value(field).isNotNull() | without_null_tokens(F.col(field.name)).isNull()
-    values = {field.name: value(field) for field in fields}
-    return cells.withColumns({**values, **({"intact": intact} if checked else {})}).drop("whole")
+        if field.type != TEXT:
+            intact &= without_null_tokens(F.col(field.name)).isNull() | _value(field).isNotNull()
+    return cells.select(
+        *(column for column in files.columns if column != "content"),
+        F.expr(f"block_no * {block_rows}L + place AS rec_no"),
+        *(F.coalesce(f"{field.name}_usual", _value(field)).alias(field.name) for field in fields),
+        intact.alias("intact"),
+    )
+
+
+def _row_blocks(
+    files: DataFrame, layout: dict[str, Column], block_rows: int, is_long: Column
+) -> DataFrame:
+    """Each file's blocks of data rows, dealt out with the ``layout`` that its ``labels`` give."""
+    kept = [column for column in files.columns if column != "content"]
+    body = F.regexp_replace(F.col("content").cast("string"), _HEADER, "")
+    one_block = F.lit(rf"(?:{ROW}[\r\n]*+){{1,{block_rows}}}+")
+    blocks = F.when(is_long, F.regexp_extract_all(body, one_block, 0)).otherwise(F.array(body))
+    return (
+        files.withColumn("labels", header_labels())
+        .withColumns({**layout, "blocks": blocks})
+        .selectExpr(*kept, *layout, "posexplode_outer(blocks) AS (block_no, block)")
+        .repartition(task_count(files), "path", "block_no")
+    )
+
+
+def _value(field: Field) -> Column:
+    if field.type == TEXT:
+        return without_null_tokens(F.col(field.name))
+    return parse(F.col(field.name), field.type)
 
 
 def _cells(row: Column) -> Column:
@@ -89,7 +118,7 @@ def _cells(row: Column) -> Column:
 
 
 def _quote_aware_cells(row: Column) -> Column:
-    return F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    return F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(f"({CELL}),"), 1)
 
 
 def _unquoted(cell: Column) -> Column:
