@@ -23,11 +23,11 @@ from tillroll.sources.dbf_headers import (
     open_files,
     rejected_files,
 )
-from tillroll.sources.dbf_records import Encodings, decode_blocks, record_blocks
+from tillroll.sources.dbf_records import Encodings, decode_table, record_blocks
 from tillroll.sources.inputs import read_sheets, read_uploads
 from tillroll.sources.paths import staged_files
 from tillroll.sources.staged import converted_files, read_complete_exports
-from tillroll.storage import checkpoint, materialize, read_stored, scratch_folder, store
+from tillroll.storage import checkpoint, materialize, scratch_folder, store
 
 logger = logging.getLogger(__name__)
 
@@ -87,12 +87,11 @@ def build_exports(
     def report() -> DataFrame:
         # The reports read each table several times, so it is decoded once, into Parquet.
         with scratch_folder(spark) as scratch:
-            records = decode_blocks(blocks, REPORTED_KINDS, encodings).drop("path")
-            records.write.partitionBy("kind").parquet(f"{scratch}/records")
-            tables = {
-                kind: read_stored(spark, f"{scratch}/records/kind={kind.name}", kind.table_schema)
+            decoding = (
+                partial(store, decode_table(blocks, kind, encodings), f"{scratch}/{kind.table}")
                 for kind in REPORTED_KINDS
-            }
+            )
+            tables = dict(zip(REPORTED_KINDS, run_together(spark, decoding)))
             reports = all_reports(tables, lookups)
             publish_per_export(reports, outputs, exports, keep_others)
         return reports[ITEM_SALES_GROUP]

@@ -5,14 +5,18 @@ over the cluster before any value is decoded. One large file therefore holds up
 drops the decoding of every field that a query doesn't use.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tillroll.functions.text import NUMERAL, csv_cell, decode, once, parse
 from tillroll.schemas import DATE, EXPORT, TEXT, Field, Kind
 from tillroll.session import task_count
+from tillroll.sources.dbf_cells import LIVE_FLAG, typed_cells
 from tillroll.sources.dbf_headers import IS_SOUND
 
 # Kinds that the tills write in a fixed encoding, whatever their header's code page mark says.
@@ -22,9 +26,6 @@ KIND_ENCODINGS = {"MENU": "ISO-8859-1", "PAGES": "ISO-8859-1"}
 MARK_ENCODINGS = {1: "cp437"}
 UNMARKED_ENCODING = "windows-1252"
 
-# The first byte of a record that has not been deleted.
-LIVE_FLAG = b" "
-
 BLOCK_BYTES = 4 << 20
 
 Encodings = Mapping[str, str] | None
@@ -130,14 +131,40 @@ def decode_blocks(
             *(f"substr(col, {f.name}_at.start, {f.name}_at.width) AS {f.name}" for f in fields),
         )
     )
+    return records.select(*kept, "rec_no", *(_value(f, encodings).alias(f.name) for f in fields))
 
-    def value(field: Field) -> Column:
-        if field.type == TEXT:
-            return _text(F.col(field.name), F.col("code_page"), encodings)
-        digits = F.col(field.name).cast("string")
-        return _date(digits) if field.type == DATE else parse(digits, field.type)
 
-    return records.select(*kept, "rec_no", *(value(field).alias(field.name) for field in fields))
+def decode_table(blocks: DataFrame, kind: Kind, encodings: Encodings = None) -> DataFrame:
+    """The live records in the ``record_blocks`` of ``kind``, laid out like its loaded table.
+
+    For a job that keeps every field this is much cheaper than ``decode_blocks``, as the tasks
+    decode a column at a time. In turn, Spark cannot drop the fields that a query doesn't use.
+    """
+    fields, table = kind.fields, StructType.fromDDL(kind.table_schema)
+    pairs = (f"{field.name}_usual {field.type}, {field.name} binary" for field in fields)
+    added = StructType.fromDDL(", ".join(["place bigint", *pairs]))
+    wanted = [(f.name, f.label, to_arrow_type(table[f.name].dataType)) for f in fields]
+    kept = ["upload_date", *EXPORT, "kind", "header.code_page", "records_before"]
+    own = blocks.where(F.col("kind") == kind.name)
+    cells = map_blocks(own, kept, partial(typed_cells, wanted=wanted), added)
+    values = {f.name: F.coalesce(f"{f.name}_usual", _value(f, encodings)) for f in fields}
+    rec_no = F.expr("records_before + place")
+    return cells.withColumns({**values, "rec_no": rec_no}).select(*table.names)
+
+
+def map_blocks(
+    blocks: DataFrame,
+    kept: Sequence[str],
+    work: Callable,
+    added: StructType,
+    encodings: Encodings = None,
+) -> DataFrame:
+    """Let each task ``work`` on its ``live_records``, giving the columns ``kept`` and ``added``."""
+    rules = _encoding_rules(F.col("header.code_page"), encodings)
+    encoding = F.coalesce(*(F.when(*rule) for rule in rules), F.lit(UNMARKED_ENCODING))
+    layout = F.struct("header.record_length", "header.fields", encoding.alias("encoding"))
+    described = blocks.select(*kept, F.to_json(layout).alias("layout"), "block")
+    return described.mapInArrow(work, StructType([*described.schema[: len(kept)], *added]))
 
 
 def record_cells(record: Column, encodings: Encodings = None, quoted: bool = False) -> Column:
@@ -177,15 +204,27 @@ def _slices(data: Column, step: Column, size: Column | None = None) -> Column:
     return once(data, cut)
 
 
+def _value(field: Field, encodings: Encodings) -> Column:
+    if field.type == TEXT:
+        return _text(F.col(field.name), F.col("code_page"), encodings)
+    digits = F.col(field.name).cast("string")
+    return _date(digits) if field.type == DATE else parse(digits, field.type)
+
+
 def _date(digits: Column) -> Column:
     parts = F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2)
     return F.when(digits.rlike(r"^(?!0000)\d{8} *\z"), F.concat_ws("-", *parts).try_cast(DATE))
 
 
-def _text(raw: Column, code_page: Column, encodings: Encodings) -> Column:
-    """Text in the encoding of its kind or file, without its padding of spaces and NULs."""
+def _encoding_rules(code_page: Column, encodings: Encodings) -> list[tuple[Column, str]]:
+    """Conditions with their encodings. The first that applies to a file counts."""
     by_kind = {**KIND_ENCODINGS, **(encodings or {})}
     rules = [(F.col("kind") == kind, encoding) for kind, encoding in by_kind.items()]
-    rules += [(code_page == mark, encoding) for mark, encoding in MARK_ENCODINGS.items()]
+    return rules + [(code_page == mark, encoding) for mark, encoding in MARK_ENCODINGS.items()]
+
+
+def _text(raw: Column, code_page: Column, encodings: Encodings) -> Column:
+    """Text in the encoding of its kind or file, without its padding of spaces and NULs."""
+    rules = _encoding_rules(code_page, encodings)
     readings = (F.when(applies, decode(raw, encoding)) for applies, encoding in rules)
     return F.rtrim(F.coalesce(*readings, decode(raw, UNMARKED_ENCODING)), F.lit(" \0"))
