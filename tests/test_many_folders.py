@@ -1,5 +1,6 @@
 """Outputs with a folder per branch are written and read by the tasks, and stay plain CSV."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,9 @@ from tillroll.schemas import REVCENT, TEXT, Field
 from tillroll.sinks import folders, mounted
 from tillroll.sinks.outputs import Outputs
 from tillroll.sources.csv_files import ROW_NO
+from tillroll.streaming.feeds import watch_uploads
 from tillroll.streaming.live import follow
+from tillroll.streaming.uploads import ingest_uploads, ingested_summaries
 
 FIELDS = (ROW_NO, Field("name", TEXT, 'The "name", in full'))
 LAYOUT = FIELDS, {"branch": "branch"}, ["row_no"]
@@ -135,6 +138,28 @@ def test_ingest_adds_a_branch_beside_the_others_by_tasks(spark, roots, left_to_s
     assert set(left_to_spark) == {0}
 
 
+def test_tasks_replace_only_the_files_of_their_own_run(spark, rows, tmp_path, left_to_spark):
+    tree, fresh, fewer = tmp_path / "tree", tmp_path / "fresh", rows.where("row_no < 2")
+    with mounted.renewing_own_files(spark):
+        folders.write_csv_tree(rows.where("branch = 'NA'"), str(tree), *LAYOUT, keep_others=True)
+    with mounted.renewing_own_files(spark):
+        folders.write_csv_tree(rows.repartition(3), str(tree), *LAYOUT, keep_others=True)
+        folders.write_csv_tree(fewer, str(tree), *LAYOUT, keep_others=True)
+    assert left_to_spark == [0, len(TEXTS) + 1, 2]
+    folders.write_csv_tree(fewer, str(fresh), *LAYOUT)
+    assert written_files(tree) == written_files(fresh)
+
+
+def test_ingest_replaces_an_earlier_batch_by_tasks(spark, roots, left_to_spark):
+    deliver(roots[0], "Quay", "2024-04-07", [1, 2])
+    for file in Path(roots[0]).rglob("*.DBF"):
+        os.utime(file, (1.7e9, 1.7e9))
+    deliver(roots[0], "Quay", "2024-04-14", [1, 2, 4])
+    ingest_uploads(spark, watch_uploads(spark, roots[0], files_per_batch=7), *roots)
+    assert_same_rows(ingested_summaries(spark, roots[1]).select("total"), [(7,), (7,)])
+    assert set(left_to_spark) == {0}
+
+
 def test_refresh_is_written_by_tasks(spark, uploaded, roots, left_to_spark):
     actions = run_refresh(spark, uploaded, roots[1], RUN_DATE).select("branch", "action")
     assert_same_rows(actions, [("Quay", "new"), ("Mill", "new")])

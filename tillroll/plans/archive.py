@@ -5,15 +5,17 @@ decoding, or even keeping, the original files.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import broadcast_if_few
 from tillroll.schemas import EXPORT, Kind
+from tillroll.session import run_together
 from tillroll.sources.dbf_headers import CATALOG_SCHEMA, catalog_uploads, current_files, open_files
-from tillroll.sources.dbf_records import read_records
-from tillroll.storage import materialize, partition_values, read_stored, store
+from tillroll.sources.dbf_records import decode_table, record_blocks
+from tillroll.storage import checkpoint, materialize, partition_values, read_stored, store
 
 
 @dataclass(frozen=True)
@@ -43,16 +45,24 @@ class UploadArchive:
         The arrivals are written last, and adding a batch again replaces it, so a stop at any
         point is harmless.
         """
+        return self.add_and_open(uploads, batch)[0]
+
+    def add_and_open(self, uploads: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """``add``; also returns the ``record_blocks`` of the batch's files that came to count."""
         catalog = catalog_uploads(uploads)
         earlier = self.arrivals().where(F.col("batch") < batch).join(catalog, list(EXPORT), "semi")
         known = earlier.unionByName(catalog.withColumn("batch", F.lit(batch)))
         current = materialize(current_files(known, F.desc("batch")))
         promoted = open_files(uploads, current.where(F.col("batch") == batch))
-        records = read_records(promoted, self.kinds).drop("path")
-        in_order = records.sortWithinPartitions("kind", "period", "branch")
-        store(in_order, f"{self.path}/records/batch={batch}", "kind", "period")
+        blocks = checkpoint(record_blocks(promoted))
+
+        def keep(kind: Kind) -> None:
+            in_order = decode_table(blocks, kind).sortWithinPartitions("period", "branch")
+            store(in_order, f"{self.path}/records/batch={batch}/kind={kind.name}", "period")
+
+        run_together(self.spark, (partial(keep, kind) for kind in self.kinds))
         store(catalog, f"{self.path}/arrivals/batch={batch}")
-        return current
+        return current, blocks
 
     def tables(self, files: DataFrame) -> dict[Kind, DataFrame]:
         """The live records of current ``files``, laid out like the loaded tables.

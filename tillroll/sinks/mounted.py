@@ -41,6 +41,8 @@ _TASK_BYTES, _OPENING_BYTES = 32 << 20, 4 << 10
 
 _BATCH_ROWS = 20_000
 
+_RUN_SETTING = "spark.tillroll.run"
+
 # How Spark spells a value in a folder's name.
 _ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -52,6 +54,19 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
     return rest if scheme == "file" else None
 
 
+@contextmanager
+def renewing_own_files(spark: SparkSession) -> Iterator[None]:
+    """Let the tasks replace the files that this block itself has written, and only those.
+
+    They are known by a random mark in their names, which no other run has.
+    """
+    spark.conf.set(_RUN_SETTING, uuid.uuid4().hex)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_RUN_SETTING)
+
+
 @contextmanager
 def filling_new_folders(
     cells: DataFrame,
@@ -65,20 +80,26 @@ def filling_new_folders(
 
     ``cells`` has only text columns, first the ``folders``, and is sorted within each task. Those
     named in ``quoted`` get quotes where they need them. The new files come into view only if the
-    block ends well. No earlier file is touched: replacing a folder is left to Spark's overwrite.
+    block ends well. Replacing a folder is left to Spark's overwrite, unless it holds nothing but
+    what the enclosing ``renewing_own_files`` has written.
     """
-    token = uuid.uuid4().hex
+    run = cells.sparkSession.conf.get(_RUN_SETTING, "")
+    token = run + uuid.uuid4().hex
+    own_name = rf"part-\d+-{run}[0-9a-f]+\.c\d+\.csv"
     staging = Path(root, f".staging-{token}")
     heading = f"{','.join(_quoted(pa.array(header)).to_pylist())}\n".encode() if header else b""
 
     def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, moves = TaskContext.get(), {}
+        task, moves, outdated = TaskContext.get(), {}, []
         attempt = staging / f"attempt-{task.taskAttemptId()}"
         attempt.mkdir(parents=True)
         for folder, runs in groupby(_runs(batches, folders, quoted), key=itemgetter(0)):
             if os.path.exists(f"{root}/{folder}"):
-                yield from (rows for _, rows, _ in runs)
-                continue
+                earlier = os.listdir(f"{root}/{folder}")
+                if not (run and all(re.fullmatch(own_name, name) for name in earlier)):
+                    yield from (rows for _, rows, _ in runs)
+                    continue
+                outdated += [f"{root}/{folder}/{name}" for name in earlier]
             pieces = _in_parts((lines for _, _, lines in runs), part_rows or sys.maxsize)
             for part, own in groupby(pieces, key=itemgetter(0)):
                 staged = f"{attempt}/{len(moves)}"
@@ -89,7 +110,7 @@ def filling_new_folders(
                     file.writelines(_as_bytes(lines) for _, lines in own)
         if moves:
             # A task may run more than once. Its list names the files of one finished attempt.
-            (attempt / "moves").write_text(json.dumps(moves))
+            (attempt / "moves").write_text(json.dumps([outdated, moves]))
             (attempt / "moves").replace(staging / f"{task.partitionId()}.json")
 
     try:
@@ -188,8 +209,11 @@ def _folder_name(name: str, value: str) -> str:
     return f"{name}={_ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', value) or _NO_VALUE}"
 
 
-def _move(moves: str) -> None:
-    for staged, target in json.loads(Path(moves).read_text()).items():
+def _move(listed: str) -> None:
+    outdated, moves = json.loads(Path(listed).read_text())
+    for own_file in outdated:
+        Path(own_file).unlink(missing_ok=True)
+    for staged, target in moves.items():
         if not os.path.exists(target):
             os.makedirs(os.path.dirname(target), exist_ok=True)
             os.rename(staged, target)

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import last_per_key, stack
 from tillroll.plans.archive import UploadArchive
-from tillroll.plans.conversion import convert_files
+from tillroll.plans.conversion import convert_blocks
 from tillroll.reports.layouts import ITEM_SALES_GROUP, ITEM_SALES_RC, REPORTED_KINDS, Report
 from tillroll.reports.lookups import branch_lookups
 from tillroll.reports.sales import all_reports
 from tillroll.reports.stored import publish_per_export, read_report
 from tillroll.schemas import EXPORT, KINDS
 from tillroll.session import run_together
+from tillroll.sinks.mounted import renewing_own_files
 from tillroll.sinks.outputs import Outputs
 from tillroll.sources.completeness import complete, export_gaps
-from tillroll.sources.dbf_headers import IS_SOUND, inspect_uploads, open_files, rejected_files
+from tillroll.sources.dbf_headers import IS_SOUND, inspect_uploads, rejected_files
 from tillroll.storage import in_session, materialize
 from tillroll.streaming.feeds import catch_up
 from tillroll.streaming.journal import read_result, update_table
@@ -36,7 +37,7 @@ def ingest_uploads(
 
     def handle(arrived: DataFrame, batch: int) -> None:
         arrived = in_session(spark, arrived)
-        current = archive.add(arrived, batch)
+        current, blocks = archive.add_and_open(arrived, batch)
         promoted = current.where(F.col("batch") == batch)
 
         def refresh_reports() -> None:
@@ -47,12 +48,13 @@ def ingest_uploads(
                 reports = all_reports(tables, lookups())
                 publish_per_export(reports, outputs, exports, keep_others=True)
 
-        convert = partial(convert_files, open_files(arrived, promoted), outputs, keep_others=True)
+        convert = partial(convert_blocks, blocks, outputs, keep_others=True)
         rejected = rejected_files(archive.arrivals().where(F.col("batch") == batch))
         log = partial(outputs.log, f"rejected_files/batch={batch}", rejected)
         run_together(spark, [refresh_reports, convert, log])
 
-    catch_up(files, output_root, handle)
+    with renewing_own_files(spark):
+        catch_up(files, output_root, handle)
 
 
 def ingested_summaries(spark: SparkSession, output_root: str) -> DataFrame:
