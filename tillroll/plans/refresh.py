@@ -17,6 +17,7 @@ from tillroll.operators.joins import stack
 from tillroll.plans.branch_reports import build_exports
 from tillroll.reports.lookups import Lookups, branch_lookups
 from tillroll.schemas import EXPORT, KINDS
+from tillroll.session import with_settings
 from tillroll.sinks.outputs import Outputs
 from tillroll.sources.dbf_headers import (
     CATALOG_COLUMNS,
@@ -24,8 +25,15 @@ from tillroll.sources.dbf_headers import (
     current_files,
     inspect_uploads,
 )
-from tillroll.sources.inputs import FILE_VERSION, pick_files, read_uploads, unseen_files
+from tillroll.sources.inputs import (
+    FEW_ROWS_AT_A_TIME,
+    FILE_VERSION,
+    pick_files,
+    read_uploads,
+    unseen_files,
+)
 from tillroll.storage import (
+    in_session,
     materialize,
     no_rows,
     partition_values,
@@ -102,12 +110,15 @@ def _build_in_waves(
     files: DataFrame, owed: DataFrame, waves: int, lookups: Lookups, outputs: Outputs
 ) -> None:
     spark, ledger = files.sparkSession, f"{outputs.root}/ledger"
-    wave_of_export = F.pmod(F.xxhash64(*EXPORT), waves)
+    wave_of_export = F.pmod(F.xxhash64(*EXPORT), waves) if waves > 1 else F.lit(0)
     first_entry = 1 + max(map(int, partition_values(spark, ledger, "entry")), default=0)
     with scratch_folder(spark) as scratch:
-        # Sorting the files by wave once spares each wave a scan of the whole listing.
         opened = inspect_uploads(files).withColumn("wave", wave_of_export)
-        opened = store(opened, f"{scratch}/files", "wave")
+        if waves > 1:
+            # Sorting the files by wave once spares each wave a scan of the whole listing.
+            schema = store(opened, f"{scratch}/files", "wave").schema
+            reader = with_settings(spark, FEW_ROWS_AT_A_TIME).read.schema(schema)
+            opened = in_session(spark, reader.parquet(f"{scratch}/files"))
         for wave in range(waves):
             due = owed.where(wave_of_export == wave)
             exports, wave_files = due.select(*EXPORT), opened.where(F.col("wave") == wave)
