@@ -45,3 +45,12 @@ def usual_values(cells: pa.Array, wanted: pa.DataType) -> pa.Array:
 def left_over(cells: pa.Array, values: pa.Array) -> pa.Array:
     """The cells that have no value among ``values``, the others null."""
     return pc.if_else(values.is_null(), cells, pa.scalar(None, cells.type))
+
+
+def csv_cells(cells: pa.Array) -> pa.Array:
+    """Texts as CSV cells, quoted only where they have to be."""
+    special = pc.match_substring_regex(cells, '[",\r\n]')
+    if not pc.any(special).as_py():
+        return cells
+    enclosed = pc.binary_join_element_wise('"', pc.replace_substring(cells, '"', '""'), '"', "")
+    return pc.if_else(special, enclosed, cells)

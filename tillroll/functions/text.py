@@ -69,6 +69,14 @@ def parse(text: Column, column_type: str) -> Column:
     raise ValueError(f"cannot read text as {column_type}")
 
 
+def byte_meanings(encoding: str) -> str:
+    """What each byte stands for on its own. Refuses an encoding that ``decode`` cannot apply."""
+    meanings = bytes(range(256)).decode(encoding, errors="replace")
+    if len(meanings) != 256:
+        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte encoding")
+    return meanings
+
+
 def decode(raw: Column, encoding: str) -> Column:
     """Bytes as text, in UTF-8 or any single-byte encoding. Undefined bytes become U+FFFD.
 
@@ -76,21 +84,12 @@ def decode(raw: Column, encoding: str) -> Column:
     """
     if codecs.lookup(encoding).name == "utf-8":
         return F.make_valid_utf8(raw.cast("string"))
-    meanings = bytes(range(256)).decode(encoding, errors="replace")
-    if len(meanings) != 256:
-        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte encoding")
+    meanings = byte_meanings(encoding)
     changes = {chr(byte): meant for byte, meant in enumerate(meanings) if chr(byte) != meant}
     text = F.decode(raw, BYTES_AS_TEXT)
     return F.translate(text, "".join(changes), "".join(changes.values())) if changes else text
 
 
-def csv_cell(text: Column) -> Column:
-    """Text as a CSV cell, quoted only where it has to be."""
-    doubled = F.replace(text, F.lit('"'), F.lit('""'))
-    # The pattern matches, as a whole, any text that has more to it than harmless characters.
-    return F.regexp_replace(doubled, r'(?s)^[^",\r\n]*+.+', '"$0"')
-
-
 def comparable_name(name: str) -> Column:
     """A name in lower case, without outer spaces and with single spaces inside."""
     return F.lower(F.regexp_replace(F.trim(name), " +", " "))

@@ -9,14 +9,15 @@ cell, a pass for each number of fields. A file of several blocks becomes several
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillroll.functions.text import csv_cell
 from tillroll.schemas import EXPORT, KINDS
 from tillroll.session import run_together
 from tillroll.sinks.folders import write_cells
 from tillroll.sinks.outputs import Outputs
+from tillroll.sources import dbf_texts
 from tillroll.sources.dbf_headers import (
     IS_SOUND,
     catalog_uploads,
@@ -24,14 +25,7 @@ from tillroll.sources.dbf_headers import (
     open_files,
     rejected_files,
 )
-from tillroll.sources.dbf_records import (
-    BLOCK_BYTES,
-    Encodings,
-    block_records,
-    is_live,
-    record_blocks,
-    record_cells,
-)
+from tillroll.sources.dbf_records import BLOCK_BYTES, Encodings, map_blocks, record_blocks
 from tillroll.sources.inputs import read_uploads
 from tillroll.storage import checkpoint
 
@@ -136,31 +130,15 @@ def deletable_files(catalog: DataFrame, converted: DataFrame) -> DataFrame:
 
 
 def _rows(blocks: DataFrame, encodings: Encodings, as_lines: bool) -> DataFrame:
-    """Each block's header and live records, at their ``place``, as ``cells`` or a line of them."""
-
-    def row(first: Column, others: Column) -> Column:
-        cells = F.concat(F.array(first), others)
-        return F.array(F.array_join(cells, ",", "")) if as_lines else cells
-
-    def numbered(record: Column, place: Column) -> Column:
-        number = (F.col("live_before") + place).cast("string")
-        return row(number, record_cells(record, encodings, quoted=as_lines))
-
-    names = F.col("header.fields.name")
-    header = row(F.lit(""), F.transform(names, csv_cell) if as_lines else names)
-    rows = F.concat(F.array(header), F.transform(F.filter(block_records(), is_live), numbered))
-    return blocks.select(*_FOLDERS.values(), F.posexplode(rows).alias("place", "cells"))
+    """Each block's header and live records, at their ``place``, as ``cells`` or as one text."""
+    render = dbf_texts.as_lines if as_lines else dbf_texts.as_cells
+    added = StructType.fromDDL("place bigint, cells array<string>")
+    return map_blocks(blocks, [*_FOLDERS.values(), "live_before"], render, added, encodings)
 
 
 def _summary(blocks: DataFrame) -> DataFrame:
-    def nulls_in(record: Column) -> Column:
-        return F.size(F.filter(record_cells(record), F.isnull))
-
-    return (
-        blocks.withColumn("nulls", F.transform(F.filter(block_records(), is_live), nulls_in))
-        .groupBy(*EXPORT, "kind", F.col("path").alias("source_path"), "output_name", "fields")
-        .agg(
-            F.expr("sum(size(nulls)) AS row_count"),
-            F.expr("sum(aggregate(nulls, 0L, (sum, n) -> sum + n)) AS null_values"),
-        )
-    )
+    file = [*EXPORT, "kind", "source_path", "output_name", "fields"]
+    added = StructType.fromDDL("row_count bigint, null_values bigint")
+    named = blocks.withColumnRenamed("path", "source_path")
+    counted = map_blocks(named, file, dbf_texts.counts, added)
+    return counted.groupBy(*file).agg(*(F.sum(name).alias(name) for name in added.names))

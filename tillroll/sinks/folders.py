@@ -99,13 +99,15 @@ def write_csv_tree(
     """``write_csv`` for very many folders. On a mounted file system the tasks fill the new ones.
 
     Without ``header``, the headers are among the rows and no file is cut into parts. With
-    ``finished``, the one field holds whole lines of CSV.
+    ``finished``, the one field holds whole lines of CSV, with a line feed between any two.
     """
     part_rows = PART_ROWS if header else 0
     options = {"header": header, "maxRecordsPerFile": part_rows}
     options |= _FINISHED_LINES if finished else {}
     root = mounted.mounted_path(rows.sparkSession, path)
     if root is None:
+        if finished:
+            rows, order = _line_by_line(rows, fields[0]), [*order, "line_no"]
         write_csv(rows, path, fields, folders, order, keep_others, **options)
         return
 
@@ -117,6 +119,7 @@ def write_csv_tree(
     quoted = [text.name for text, field in texts.items() if field.type == TEXT and not finished]
     labels = [field.label for field in fields] if header else None
     with mounted.filling_new_folders(cells, root, [*folders], quoted, labels, part_rows) as rest:
+        rest = _line_by_line(rest, *texts) if finished else rest
         rest = rest.withColumn("place", F.monotonically_increasing_id())
         layout = path, [*texts], {name: name for name in folders}, ["place"]
         write_csv(rest, *layout, keep_others, **options, **_NO_MARKER)
@@ -161,7 +164,7 @@ def write_cells(
 ) -> None:
     """``write_csv`` for arrays of ``width`` text ``cells``, among which are the headers.
 
-    Without a width, each array holds one finished line of CSV, which must have no line break.
+    Without a width, each array holds one text of finished lines, with no line break in a cell.
     """
     fields = [Field(f"cell_{place}", TEXT) for place in range(width or 1)]
     rows = rows.selectExpr("*", *(f"cells[{n}] AS {field.name}" for n, field in enumerate(fields)))
@@ -209,3 +212,9 @@ def replace_partitions(
     for value in {str(v) for v in emptied} & {*partition_values(rows.sparkSession, path, column)}:
         nothing.parquet(f"{path}/{column}={value}")
     logger.info("wrote %s", path)
+
+
+def _line_by_line(rows: DataFrame, lines: Field) -> DataFrame:
+    others = [column for column in rows.columns if column != lines.name]
+    each = F.posexplode(F.split(lines.name, "\n"))
+    return rows.select(*others, each.alias("line_no", lines.name))

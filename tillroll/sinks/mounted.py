@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.functions.cells import csv_cells
 from tillroll.storage import checkpoint, qualified
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -87,7 +88,7 @@ def filling_new_folders(
     token = run + uuid.uuid4().hex
     own_name = rf"part-\d+-{run}[0-9a-f]+\.c\d+\.csv"
     staging = Path(root, f".staging-{token}")
-    heading = f"{','.join(_quoted(pa.array(header)).to_pylist())}\n".encode() if header else b""
+    heading = f"{','.join(csv_cells(pa.array(header)).to_pylist())}\n".encode() if header else b""
 
     def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, moves, outdated = TaskContext.get(), {}, []
@@ -172,7 +173,7 @@ def _runs(
         changes = np.any([np.asarray(pc.not_equal(key[1:], key[:-1])) for key in keys], axis=0)
         starts = [0, *(np.flatnonzero(changes) + 1).tolist()]
         names = batch.schema.names[len(folders) :]
-        cells = [_quoted(batch[name]) if name in quoted else batch[name] for name in names]
+        cells = [csv_cells(batch[name]) if name in quoted else batch[name] for name in names]
         lines = pc.binary_join_element_wise(*cells, ",", null_handling="replace")
         lines = pc.binary_join_element_wise(lines, "", "\n")
         places = zip(*(key.take(starts).to_pylist() for key in keys))
@@ -191,14 +192,6 @@ def _in_parts(runs: Iterable[pa.Array], part_rows: int) -> Iterator[tuple[int, p
             lines, done = lines[count:], done + count
 
 
-def _quoted(cells: pa.Array) -> pa.Array:
-    special = pc.match_substring_regex(cells, '[",\r\n]')
-    if not pc.any(special).as_py():
-        return cells
-    enclosed = pc.binary_join_element_wise('"', pc.replace_substring(cells, '"', '""'), '"', "")
-    return pc.if_else(special, enclosed, cells)
-
-
 def _as_bytes(lines: pa.Array) -> pa.Buffer:
     _, offsets, data = lines.buffers()
     bounds = np.frombuffer(offsets, np.int32, lines.offset + len(lines) + 1)

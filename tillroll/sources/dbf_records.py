@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tillroll.functions.text import NUMERAL, csv_cell, decode, once, parse
+from tillroll.functions.text import byte_meanings, decode, once, parse
 from tillroll.schemas import DATE, EXPORT, TEXT, Field, Kind
 from tillroll.session import task_count
 from tillroll.sources.dbf_cells import LIVE_FLAG, typed_cells
@@ -161,32 +161,14 @@ def map_blocks(
 ) -> DataFrame:
     """Let each task ``work`` on its ``live_records``, giving the columns ``kept`` and ``added``."""
     rules = _encoding_rules(F.col("header.code_page"), encodings)
+    for _, name in rules:
+        byte_meanings(name)
     encoding = F.coalesce(*(F.when(*rule) for rule in rules), F.lit(UNMARKED_ENCODING))
     layout = F.struct("header.record_length", "header.fields", encoding.alias("encoding"))
     described = blocks.select(*kept, F.to_json(layout).alias("layout"), "block")
     return described.mapInArrow(work, StructType([*described.schema[: len(kept)], *added]))
 
 
-def record_cells(record: Column, encodings: Encodings = None, quoted: bool = False) -> Column:
-    """All fields of a block's record as text, null where a field holds no valid value.
-
-    With ``quoted``, the texts are ready to be joined into a line of CSV.
-    """
-
-    def cell(field: Column) -> Column:
-        raw, letter = F.substr(record, field["start"], field["width"]), field["type"]
-        plain, text = F.trim(raw.cast("string")), _text(raw, F.col("header.code_page"), encodings)
-        return (
-            F.when(letter.isin("N", "F"), F.when(plain.rlike(NUMERAL), plain))
-            .when(letter == "C", csv_cell(text) if quoted else text)
-            .when(letter == "D", once(plain, _date).cast("string"))
-            .when(plain.isin("T", "Y"), "True")
-            .when(plain.isin("F", "N"), "False")
-        )
-
-    return F.transform("header.fields", cell)
-
-
 def _has_line_break(block: Column) -> Column:
     return F.contains(block, F.lit(b"\n")) | F.contains(block, F.lit(b"\r"))
 
