@@ -190,3 +190,17 @@ def test_cut_off_report_is_found_among_many_that_tasks_list(spark, tmp_path):
 def test_conversion_is_written_by_tasks(spark, uploaded, left_to_spark):
     assert queries.convert_tables(spark, uploaded).count() == 14
     assert set(left_to_spark) == {0}
+
+
+def test_one_month_is_listed_by_several_tasks(spark, tmp_path, monkeypatch):
+    build.write_files(tmp_path, {f"period={APRIL}/branch={n}/part.csv": b"a\n" for n in range(99)})
+    busy, checkpoint = [], mounted.checkpoint
+
+    def watched(files):
+        busy.append(files.select(F.spark_partition_id()).distinct().count())
+        return checkpoint(files)
+
+    monkeypatch.setattr(mounted, "checkpoint", watched)
+    parts = mounted.list_parts(spark, str(tmp_path), "period date, branch int")
+    assert_same_rows(parts.select("period", "branch"), [(APRIL, n) for n in range(99)])
+    assert busy[0] >= min(2, spark.sparkContext.defaultParallelism)

@@ -19,6 +19,7 @@ from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from pathlib import Path
 from urllib.parse import unquote
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -135,11 +136,14 @@ def list_parts(spark: SparkSession, root: str, folders: str) -> DataFrame:
     """
     context, columns = spark.sparkContext, StructType.fromDDL(folders)
     names, cores = columns.names, context.defaultParallelism
-    tops = [entry.name for entry in _visible(root) if entry.is_dir()]
-    found = context.parallelize(tops, max(1, min(len(tops), cores))).flatMap(
-        lambda top: (
+    tops = [entry.path for entry in _visible(root) if entry.is_dir()]
+    # There may be one top folder for all branches, so the tasks share out what is in each.
+    shares = 1 if len(tops) > FEW_FOLDERS else cores
+    work = [(top, share) for share in range(shares) for top in tops]
+    found = context.parallelize(work, cores).flatMap(
+        lambda own: (
             (path, length, *map(values.get, names))
-            for path, length, values in _files_below(f"{root}/{top}", {})
+            for path, length, values in _files_below(own[0], {}, own[1], shares)
         )
     )
     schema = ", ".join(["path string", "length long", *(f"{name} string" for name in names)])
@@ -217,11 +221,15 @@ def _visible(folder: str) -> list[os.DirEntry]:
         return [e for e in entries if not re.fullmatch(r"\..*|_[^=]*|.*\._COPYING_", e.name)]
 
 
-def _files_below(folder: str, above: dict) -> Iterator[tuple[str, int, dict]]:
-    """The path and length of each file, and the values in the names of its folders."""
+def _files_below(
+    folder: str, above: dict, share: int = 0, shares: int = 1
+) -> Iterator[tuple[str, int, dict]]:
+    """The path and length of each file in one ``share`` of a folder, and its folders' values."""
     name, _, value = os.path.basename(folder).partition("=")
     values = {**above, name: None if value == _NO_VALUE else unquote(value)}
     for entry in _visible(folder):
+        if crc32(os.fsencode(entry.name)) % shares != share:
+            continue
         if entry.is_dir():
             yield from _files_below(entry.path, values)
         elif length := entry.stat().st_size:
