@@ -17,6 +17,7 @@ from tillroll.plain_sql import statements
 from tillroll.plans.dashboard import wide_lines
 from tillroll.reports import sales
 from tillroll.reports.lookups import shared_lookups
+from tillroll.session import source_bytes
 from tillroll.sources import inputs
 from tillroll.sources.inputs import read_loaded, read_tables
 
@@ -138,3 +139,22 @@ def test_group_summary_broadcasts_no_large_menu(spark, awkward_root, large_lists
     summary = sales.item_sales_group(totals)
     assert "Broadcast" not in plan_of(summary, capsys)
     assert_matches_sql(summary, statements("reports")["item_sales_group"], awkward_root)
+
+
+@pytest.fixture
+def matched_in_shares(spark, awkward_root, large_lists, monkeypatch, capsys):
+    """Check a result's rows, and that it matches a list of 40 shares in as many tasks."""
+
+    def check(package, name, listed, make=None):
+        size = source_bytes(*read_tables(spark, awkward_root, listed))
+        monkeypatch.setattr(joins, "LIST_SHARE_BYTES", size // 40)
+        result = make() if make else run_query(spark, awkward_root, name)
+        tasks = size // joins.LIST_SHARE_BYTES
+        assert re.search(rf"Exchange.*{joins.TASK}.*, {tasks}\)", plan_of(result, capsys))
+        assert_matches_sql(result, statements(package)[name], awkward_root)
+
+    return check
+
+
+def test_group_types_are_matched_in_tasks_that_follow_the_menu(matched_in_shares):
+    matched_in_shares("reports", "sales_by_group_type", "menu")

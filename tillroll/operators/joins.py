@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.schemas import EXPORT
+from tillroll.schemas import EXPORT, NUMBER
 from tillroll.session import source_bytes, task_count
 from tillroll.storage import materialize
 
@@ -16,6 +16,9 @@ BROADCAST_ROWS = 1_000_000
 # Lists repeat from month to month, so as a hash table they take some fifty times their file size.
 SMALL_FILE_BYTES = 512 << 10
 
+# A task that matches totals to a large list is dealt about this much of the list's files.
+LIST_SHARE_BYTES = 256 << 10
+
 # The column with the number of the task that a row has been dealt to.
 TASK = "_task"
 
@@ -54,6 +57,24 @@ def match(
     return joined.drop(*renamed.values())
 
 
+def match_totals(totals: DataFrame, entries: DataFrame, number: str) -> DataFrame:
+    """``match`` for figures that are summed per export and ``number``, so that no key is frequent.
+
+    The session's shuffle partitions would each get ever more of a growing list. Here the tasks grow
+    in number with the list instead, and each sorts a share of about the same size.
+    """
+    size = source_bytes(entries)
+    if size <= SMALL_FILE_BYTES:
+        return match(totals, entries, number)
+    tasks = max(task_count(totals), size // LIST_SHARE_BYTES)
+    task = F.pmod(F.hash(*EXPORT, F.col(number).cast(NUMBER)), F.lit(tasks))
+    totals, entries = (
+        side.withColumn(TASK, task).repartitionById(tasks, TASK) for side in (totals, entries)
+    )
+    # Unlike a hash table, a sort can spill where a list has one number very many times.
+    return match(totals.hint("merge"), entries, number, scope=(*EXPORT, TASK)).drop(TASK)
+
+
 def within_exports(join: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
     """``join(*tables, scope=...)``, whose joins and groups all have the ``scope`` among their keys.
 

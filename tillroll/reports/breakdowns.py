@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import BILL_TOTALS, LINE_TOTALS, LINES, QUANTITY
 from tillroll.operators.aggregates import combine, summarize
-from tillroll.operators.joins import broadcast_if_few, match, stack
+from tillroll.operators.joins import broadcast_if_few, match, match_totals, stack
 from tillroll.reports.naming import totals_by_group
 from tillroll.schemas import EXPORT
 from tillroll.storage import materialize
@@ -19,7 +19,7 @@ def sales_by_group_type(
     """Lines, quantity and sales per export and group type. Lines without a type stay, as null."""
     measures = (LINES, QUANTITY, *LINE_TOTALS)
     names = page_types.select(*EXPORT, "page_type", "page_desc")
-    typed = match(totals_by_group(lines, menu, pages, measures), names, "page_type")
+    typed = match_totals(totals_by_group(lines, menu, pages, measures), names, "page_type")
     return combine(typed, [*EXPORT, "page_type", "page_desc"], measures)
 
 

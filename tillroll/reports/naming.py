@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.functions.measures import Measure
 from tillroll.operators.aggregates import Keys, combine, summarize
-from tillroll.operators.joins import first_per_key, last_per_key, match
+from tillroll.operators.joins import first_per_key, last_per_key, match, match_totals
 from tillroll.schemas import EXPORT
 
 
@@ -38,9 +38,10 @@ def item_totals_by_group(
     also_by: Sequence[str] = (),
 ) -> DataFrame:
     """``totals_by_group`` for figures that are already summed per export and ``ref_no``."""
-    on_menu = match(per_item, menu.select(*EXPORT, "ref_no", "page_num"), "ref_no")
+    on_menu = match_totals(per_item, menu.select(*EXPORT, "ref_no", "page_num"), "ref_no")
     per_group = combine(on_menu, [*EXPORT, "page_num", *also_by], measures)
-    return match(per_group, pages.select(*EXPORT, "page_num", "page_name", "page_type"), "page_num")
+    groups = pages.select(*EXPORT, "page_num", "page_name", "page_type")
+    return match_totals(per_group, groups, "page_num")
 
 
 def totals_by_center(
