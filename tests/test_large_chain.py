@@ -158,3 +158,13 @@ def matched_in_shares(spark, awkward_root, large_lists, monkeypatch, capsys):
 
 def test_group_types_are_matched_in_tasks_that_follow_the_menu(matched_in_shares):
     matched_in_shares("reports", "sales_by_group_type", "menu")
+
+
+def test_group_summary_is_matched_in_tasks_that_follow_the_menu(
+    spark, awkward_root, matched_in_shares
+):
+    def summary():
+        tables = read_tables(spark, awkward_root, "sdet", "menu", "pos_pages")
+        return sales.item_sales_group(sales.group_totals(*tables))
+
+    matched_in_shares("reports", "item_sales_group", "menu", summary)
