@@ -168,3 +168,7 @@ def test_group_summary_is_matched_in_tasks_that_follow_the_menu(
         return sales.item_sales_group(sales.group_totals(*tables))
 
     matched_in_shares("reports", "item_sales_group", "menu", summary)
+
+
+def test_rollup_is_matched_in_tasks_that_follow_the_groups(matched_in_shares):
+    matched_in_shares("analytics", "sales_rollup", "pos_pages")
