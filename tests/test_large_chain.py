@@ -172,3 +172,7 @@ def test_group_summary_is_matched_in_tasks_that_follow_the_menu(
 
 def test_rollup_is_matched_in_tasks_that_follow_the_groups(matched_in_shares):
     matched_in_shares("analytics", "sales_rollup", "pos_pages")
+
+
+def test_unmapped_names_are_matched_in_tasks_that_follow_the_centers(matched_in_shares):
+    matched_in_shares("audits", "unmapped_names", "revcent")

@@ -52,7 +52,7 @@ def totals_by_center(
     Bills of unknown centers stay, with a null name. A key may occur more than once.
     """
     per_center = summarize(bills, [*EXPORT, "rev_center", *also_by], measures)
-    return match(per_center, centers.select(*EXPORT, "rev_center", "rc_name"), "rev_center")
+    return match_totals(per_center, centers.select(*EXPORT, "rev_center", "rc_name"), "rev_center")
 
 
 def in_named_group(rows: DataFrame) -> DataFrame:
