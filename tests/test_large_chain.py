@@ -9,7 +9,7 @@ from pyspark.ml.linalg import Vectors
 
 from tests.support import build
 from tests.support.build import APRIL
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, database
 from tillroll.cli import run_query
 from tillroll.models import clustering
 from tillroll.operators import joins
@@ -176,3 +176,40 @@ def test_rollup_is_matched_in_tasks_that_follow_the_groups(matched_in_shares):
 
 def test_unmapped_names_are_matched_in_tasks_that_follow_the_centers(matched_in_shares):
     matched_in_shares("audits", "unmapped_names", "revcent")
+
+
+@pytest.fixture
+def summed_in_small_splits(scan_tasks, tmp_path):
+    """Check a query's rows over lines that mix all exports, and that many tasks share them."""
+    exports = [(f"Quay {n}", APRIL.replace(month=month)) for n in range(6) for month in (3, 4)]
+    lines = [(*exports[n % 12], n, n, n % 7, 1, 0, APRIL, n % 11, n % 3) for n in range(2000)]
+    tables = {"sdet": lines, "group_lookup": [(0, "name 1", "category")]}
+    for name in ("menu", "pos_pages", "pagetype"):
+        tables[name] = [(*key, n, n, f"name {n}", n % 3) for key in exports for n in range(8)]
+    for name in (*tables, "sls", "revcent", "rc_lookup"):
+        build.write_table(tmp_path, name, tables.get(name, []))
+    (file,) = (tmp_path / "sdet.parquet").iterdir()
+    pq.write_table(pq.read_table(file), file, row_group_size=50)
+
+    def check(package, name):
+        rows, tasks = scan_tasks(name)
+        assert_same_rows(rows, database(tmp_path).sql(statements(package)[name]).fetchall())
+        assert rows and tasks >= 30
+
+    return check
+
+
+@pytest.mark.parametrize(
+    ("package", "name"),
+    [
+        ("reports", "item_sales_group"),
+        ("reports", "sales_by_group_type"),
+        ("audits", "unmapped_names"),
+        ("audits", "report_reconciliation"),
+        ("analytics", "group_growth"),
+        ("analytics", "top_items"),
+        ("models", "price_elasticity"),
+    ],
+)
+def test_mixed_lines_are_summed_in_small_splits(summed_in_small_splits, package, name):
+    summed_in_small_splits(package, name)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import baskets, bridge, channels, estimates, groups, items, trends
-from tillroll.sources.inputs import read_for_sorting, read_table, read_tables
+from tillroll.sources.inputs import read_for_sorting, read_for_summing, read_table, read_tables
 
 
 def daily_sales_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -49,32 +49,32 @@ def sales_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def group_growth(spark: SparkSession, root: str) -> DataFrame:
     """Month-on-month change of each branch's menu groups, new and vanished ones included."""
-    return groups.growth(*read_tables(spark, root, "sdet", "menu", "pos_pages"))
+    return groups.growth(*read_for_summing(spark, root, "sdet", "menu", "pos_pages"))
 
 
 def top_items(spark: SparkSession, root: str) -> DataFrame:
     """The ten best-selling items of each branch and month."""
-    return items.best_sellers(*read_tables(spark, root, "sdet", "menu"))
+    return items.best_sellers(*read_for_summing(spark, root, "sdet", "menu"))
 
 
 def item_abc_classes(spark: SparkSession, root: str) -> DataFrame:
     """All dishes ranked by sales and split into the classes A, B and C."""
-    return items.abc_classes(*read_tables(spark, root, "sdet", "menu"))
+    return items.abc_classes(*read_for_summing(spark, root, "sdet", "menu"))
 
 
 def unsold_items(spark: SparkSession, root: str) -> DataFrame:
     """Menu items that sold nothing in a month, with the month in which they last did."""
-    return items.unsold(*read_tables(spark, root, "sdet", "menu"))
+    return items.unsold(*read_for_summing(spark, root, "sdet", "menu"))
 
 
 def price_changes(spark: SparkSession, root: str) -> DataFrame:
     """When a branch changed an item's price, as seen from the sold lines."""
-    return items.price_changes(read_table(spark, root, "sdet"))
+    return items.price_changes(*read_for_summing(spark, root, "sdet"))
 
 
 def sales_bridge(spark: SparkSession, root: str) -> DataFrame:
     """Each branch's monthly change in item sales, by prices, quantities, new and lost items."""
-    return bridge.sales_bridge(read_table(spark, root, "sdet"))
+    return bridge.sales_bridge(*read_for_summing(spark, root, "sdet"))
 
 
 def item_identity(spark: SparkSession, root: str) -> DataFrame:
@@ -105,4 +105,4 @@ def approx_bill_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_best_sellers(spark: SparkSession, root: str) -> DataFrame:
     """The dishes that make up at least half a percent of the chain's item lines in a month."""
-    return estimates.common_dishes(*read_tables(spark, root, "sdet", "menu"))
+    return estimates.common_dishes(*read_for_summing(spark, root, "sdet", "menu"))

@@ -11,7 +11,9 @@ from tillroll.sinks.outputs import Outputs
 from tillroll.sources.dbf_headers import catalog_uploads
 from tillroll.sources.inputs import (
     read_for_sorting,
+    read_for_summing,
     read_loaded,
+    read_loaded_for_summing,
     read_sheets,
     read_table,
     read_tables,
@@ -51,7 +53,7 @@ def delivery_changes(spark: SparkSession, root: str) -> DataFrame:
 def restated_months(spark: SparkSession, root: str) -> DataFrame:
     """The figures of the group and center summaries that a month sent again would change."""
     uploads = read_uploads(spark, root, REPORTED_KINDS)
-    return restatements.restatements(uploads, read_loaded(spark, root, REPORTED_KINDS))
+    return restatements.restatements(uploads, read_loaded_for_summing(spark, root, REPORTED_KINDS))
 
 
 def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +68,7 @@ def repeated_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def unmapped_names(spark: SparkSession, root: str) -> DataFrame:
     """Group and center names that the shared lookups don't cover, with the money they carry."""
-    tables = read_tables(spark, root, "sdet", "sls", "menu", "pos_pages", "revcent")
+    tables = read_for_summing(spark, root, "sdet", "sls", "menu", "pos_pages", "revcent")
     return categories.unmapped_names(*tables, shared_lookups(spark, root))
 
 
@@ -83,7 +85,7 @@ def lookup_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Why the detail, group and category reports disagree."""
-    tables = read_tables(spark, root, "sdet", "menu", "pos_pages", "group_lookup")
+    tables = read_for_summing(spark, root, "sdet", "menu", "pos_pages", "group_lookup")
     return categories.report_reconciliation(*tables)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models import categories, elasticity, expected_sales, forecast, segments, suggestions
-from tillroll.sources.inputs import read_table, read_tables
+from tillroll.sources.inputs import read_for_summing, read_table, read_tables
 
 
 def expected_daily_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -29,16 +29,16 @@ def suggest_item_category(spark: SparkSession, root: str) -> DataFrame:
 
 def branch_segments(spark: SparkSession, root: str) -> DataFrame:
     """The branches in five segments, by what their guests order."""
-    tables = read_tables(spark, root, "sdet", "menu", "pos_pages", "group_lookup")
+    tables = read_for_summing(spark, root, "sdet", "menu", "pos_pages", "group_lookup")
     return segments.segment_branches(segments.category_profiles(*tables))
 
 
 def price_elasticity(spark: SparkSession, root: str) -> DataFrame:
     """How demand for each dish responds to its price."""
-    return elasticity.price_elasticity(*read_tables(spark, root, "sdet", "menu"))
+    return elasticity.price_elasticity(*read_for_summing(spark, root, "sdet", "menu"))
 
 
 def menu_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """Five dishes for each branch to add, learned from what sells at similar branches."""
-    lines, menu = read_tables(spark, root, "sdet", "menu")
+    lines, menu = read_for_summing(spark, root, "sdet", "menu")
     return suggestions.suggest_dishes(suggestions.dish_shares(lines, menu), menu)

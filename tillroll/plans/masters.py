@@ -26,7 +26,7 @@ from tillroll.session import run_together, task_count
 from tillroll.sinks.folders import read_csv, write_csv, write_csv_per_place, write_nothing
 from tillroll.sinks.outputs import Outputs
 from tillroll.sources.completeness import complete, export_gaps, loaded_kinds
-from tillroll.sources.inputs import read_loaded, read_table
+from tillroll.sources.inputs import read_loaded_for_summing, read_table
 from tillroll.storage import materialize, no_rows, partition_values, scratch_folder
 
 
@@ -78,7 +78,7 @@ def run_masters(
     """
     outputs = Outputs(output_root, run_date)
     roster = read_table(spark, input_root, "branches")
-    tables = read_loaded(spark, input_root, REPORTED_KINDS)
+    tables = read_loaded_for_summing(spark, input_root, REPORTED_KINDS)
     loaded = materialize(loaded_kinds(tables))
     periods = periods_in(loaded.where("kind IN ('SDET', 'SLS')"))
     reports = all_reports(tables, shared_lookups(spark, input_root))

@@ -10,7 +10,7 @@ from tillroll.reports.lookups import branch_lookups, center_lookup, group_lookup
 from tillroll.reports.stored import publish_report
 from tillroll.schemas import EXPORT
 from tillroll.sinks.outputs import Outputs
-from tillroll.sources.inputs import read_sheets, read_table, read_tables
+from tillroll.sources.inputs import read_for_summing, read_sheets, read_table, read_tables
 from tillroll.sources.paths import staged_files
 from tillroll.sources.staged import read_complete_exports
 
@@ -71,7 +71,7 @@ def staged_group_sales_vat_added(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_group_type(spark: SparkSession, root: str) -> DataFrame:
     """Quantity and sales per branch, month and group type, such as kitchen or cellar."""
-    tables = read_tables(spark, root, "sdet", "menu", "pos_pages", "pagetype")
+    tables = read_for_summing(spark, root, "sdet", "menu", "pos_pages", "pagetype")
     return breakdowns.sales_by_group_type(*tables)
 
 
@@ -86,4 +86,4 @@ def lines_with_bills(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _group_totals(spark: SparkSession, root: str) -> DataFrame:
-    return sales.group_totals(*read_tables(spark, root, "sdet", "menu", "pos_pages"))
+    return sales.group_totals(*read_for_summing(spark, root, "sdet", "menu", "pos_pages"))

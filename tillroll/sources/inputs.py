@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import broadcast_if_few, stack
-from tillroll.schemas import KINDS, LISTING_SCHEMA, TABLE_SCHEMAS, Kind
+from tillroll.schemas import KINDS, LISTING_SCHEMA, SDET, TABLE_SCHEMAS, Kind
 from tillroll.session import split_bytes, with_settings
 from tillroll.sources.workbooks import WIDTHS, read_shared_workbook
 from tillroll.storage import (
@@ -79,6 +79,16 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, name) for name in names]
 
 
+def read_for_summing(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """``read_tables`` with the item lines in small splits, for a job that sums them per item.
+
+    A reading task holds a sum for each item that it meets. Unless the lines happen to be stored
+    export by export, that can be one for every line, and as much memory as sorting them takes.
+    """
+    readers = {SDET.table: read_for_sorting}
+    return [readers.get(name, read_table)(spark, root, name) for name in names]
+
+
 def read_loaded(
     spark: SparkSession, root: str, kinds: Iterable[Kind] = tuple(KINDS.values())
 ) -> dict[Kind, DataFrame]:
@@ -86,6 +96,13 @@ def read_loaded(
     return {kind: read_table(spark, root, kind.table) for kind in kinds}
 
 
+def read_loaded_for_summing(
+    spark: SparkSession, root: str, kinds: Sequence[Kind]
+) -> dict[Kind, DataFrame]:
+    """The loaded POS tables of ``kinds``, as ``read_for_summing`` reads them."""
+    return dict(zip(kinds, read_for_summing(spark, root, *(kind.table for kind in kinds))))
+
+
 def as_listing(binary_files: DataFrame, folder: str) -> DataFrame:
     """Rows of Spark's ``binaryFile`` source as a listing, with paths relative to ``folder``."""
     prefix = qualified(binary_files.sparkSession, folder).rstrip("/") + "/"
