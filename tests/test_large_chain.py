@@ -213,3 +213,7 @@ def summed_in_small_splits(scan_tasks, tmp_path):
 )
 def test_mixed_lines_are_summed_in_small_splits(summed_in_small_splits, package, name):
     summed_in_small_splits(package, name)
+
+
+def test_rollup_sums_mixed_lines_in_small_splits(summed_in_small_splits):
+    summed_in_small_splits("analytics", "sales_rollup")

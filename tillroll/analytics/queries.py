@@ -44,7 +44,7 @@ def category_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Sales by menu group with subtotals per branch, per month and for the whole chain."""
-    return groups.rollup(*read_tables(spark, root, "sdet", "menu", "pos_pages"))
+    return groups.rollup(*read_for_summing(spark, root, "sdet", "menu", "pos_pages"))
 
 
 def group_growth(spark: SparkSession, root: str) -> DataFrame:
